@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from marketmart.functions.aggregates import sum_counts
 from marketmart.functions.times import parse_timestamp
 from marketmart.operators.joins import union_all
-from marketmart.sources.schemas import SOURCES
+from marketmart.sources.schemas import SOURCES, quoted
 
-INTEGER_FORM = r"\A[+-]?\d++\z"
+TIME_LENGTHS = [len("yyyy-MM-dd"), len("yyyy-MM-dd HH:mm:ss")]
 DECIMAL_FORM = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
+SPARK_TYPES = {"integer": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
+
 TIME_COLUMNS = [f"{table}.{column}" for table, export in SOURCES.items() for column in export.times]
 
 
@@ -48,15 +50,24 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Cast each column of a table that holds only text to the type inferred for it."""
+    inferred = dict(infer_types({"rows": rows}).select("column_name", "inferred_type").collect())
+    values = {name: F.nullif(quoted(name), F.lit("")) for name in rows.columns}
+    return rows.withColumns({name: value.cast(SPARK_TYPES[inferred[name]]) for name, value in values.items()})
+
+
 def _count_kinds(rows: DataFrame) -> DataFrame:
     """The number of ``fields`` of each ``kind`` per column. A table without rows still lists its columns."""
     value = F.col("value")
+    # Ordered so that nearly every value meets just one regular expression.
+    is_time = F.octet_length(value).isin(TIME_LENGTHS) & F.isnotnull(parse_timestamp(value))
     kind = (
         F.when(F.coalesce(value, F.lit("")) == "", "empty")
-        .when(value.rlike(INTEGER_FORM), "integer")
-        .when(value.rlike(DECIMAL_FORM), "double")
-        .when(F.isnotnull(parse_timestamp(value)), "timestamp")
-        .otherwise("string")
+        .when(is_time, "timestamp")
+        .when(~value.rlike(DECIMAL_FORM), "string")
+        .when(value.contains(".") | value.contains("e") | value.contains("E"), "double")
+        .otherwise("integer")
     )
     fields = rows.select(F.posexplode(F.array("*")).alias("position", "value"))
     found = fields.groupBy("position", kind.alias("kind")).agg(F.count("*").alias("fields"))

@@ -8,12 +8,12 @@ repair needs. So the texts are cut into records and fields by regular expression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.bronze.inference import INTEGER_FORM
 from marketmart.functions.times import TIME_FORM
 from marketmart.sources.schemas import SOURCES
 
 REVIEW_COLUMNS = list(SOURCES["reviews"].types)
-FIELDS_BEFORE_MESSAGE = REVIEW_COLUMNS.index("review_comment_message")
+_SCORE = REVIEW_COLUMNS.index("review_score")
+_MESSAGE = REVIEW_COLUMNS.index("review_comment_message")
 
 BRONZE_SCHEMA = f"file_name string, {SOURCES['reviews'].schema}"
 QUARANTINE_SCHEMA = "file_name string, record_number int, record_text string"
@@ -24,6 +24,8 @@ _FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 _LINE_ENDS = r"(?:\r?\n)*+"
 _RECORD = rf"\G{_LINE_ENDS}(?!\z)({_FIELD}(?:,{_FIELD})*+{_LINE_ENDS})"
 
+_WHOLE_NUMBER = r"\A[+-]?\d++\z"
+
 # A record begins with its review id and order id, each of 32 hex digits.
 _RECORD_START = r'\A"?\p{XDigit}{32}"?(?:,|\r?\n|\z)'
 
@@ -36,11 +38,15 @@ def parse_review_files(files: DataFrame) -> DataFrame:
     place in the file.
     """
     texts = F.regexp_extract_all("csv_text", F.lit(_RECORD))
-    records = files.select("file_name", F.posexplode(texts).alias("record_number", "record_text"))
-    split = records.where("record_number > 0").withColumn("fields", _split_fields("record_text"))
-    judged = split.withColumn("is_valid", _is_review(F.col("fields")))
-    usable = judged.withColumn("fields", F.expr("if(is_valid, fields, NULL)"))
-    return usable.select("file_name", "record_number", "record_text", "is_valid", *_review_columns("fields"))
+    # Splitting before the explode keeps later filters from being pushed into the split and repeating it.
+    records = F.transform(
+        texts,
+        lambda text, number: F.struct(
+            number.alias("record_number"), text.alias("record_text"), _split_fields(text).alias("fields")
+        ),
+    )
+    judged = files.select("file_name", F.inline(records)).where("record_number > 0").withColumn("is_valid", _is_review())
+    return judged.select("file_name", "record_number", "record_text", "is_valid", *_review_columns("is_valid"))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -63,19 +69,18 @@ def repair_records(quarantine: DataFrame) -> DataFrame:
     Returns one row per damaged review, with the number of its first record, its ``fragments``, the
     ``defect``, ``is_repaired`` and, if it is, the review columns.
     """
-    reviews = _join_fragments(quarantine).withColumn("fields", _requote_message("record_text"))
-    fields = F.col("fields")
-    ends_in_time = F.get(fields, 5).rlike(TIME_FORM) | F.get(fields, 6).rlike(TIME_FORM)
-    is_whole = F.array_size(_split_fields("record_text")) == len(REVIEW_COLUMNS)
-    judged = reviews.withColumn("is_repaired", F.coalesce(_is_review(fields) & ends_in_time, F.lit(False)))
+    reviews = _join_fragments(quarantine).withColumn("fields", _split_fields(_quote_message("record_text")))
+    ends_in_time = F.exists(F.slice("fields", _MESSAGE + 2, 2), lambda field: field.rlike(TIME_FORM))
+    has_all_fields = F.array_size(_split_fields("record_text")) == len(REVIEW_COLUMNS)
     defect = (
         F.when(F.expr("is_repaired AND fragments > 1"), "unquoted_line_break")
         .when(F.col("is_repaired"), "unquoted_comma")
-        .when(is_whole | ends_in_time, "unreadable_score")
+        .when(has_all_fields | ends_in_time, "unreadable_score")
         .otherwise("incomplete")
     )
-    usable = judged.withColumn("defect", defect).withColumn("fields", F.expr("if(is_repaired, fields, NULL)"))
-    return usable.select("file_name", "record_number", "fragments", "defect", "is_repaired", *_review_columns("fields"))
+    return reviews.withColumn("is_repaired", (_is_review() & ends_in_time).eqNullSafe(True)).select(
+        "file_name", "record_number", "fragments", defect.alias("defect"), "is_repaired", *_review_columns("is_repaired")
+    )
 
 
 def _join_fragments(quarantine: DataFrame) -> DataFrame:
@@ -100,32 +105,32 @@ def _join_fragments(quarantine: DataFrame) -> DataFrame:
     )
 
 
-def _requote_message(text: str) -> Column:
-    """A record's fields once everything between its leading fields and its two times is put in quotes."""
-    parts = rf"(?s)\A((?:{_FIELD},){{{FIELDS_BEFORE_MESSAGE}}})(.*)((?:,[^,\r\n]*+){{2}}){_LINE_ENDS}\z"
+def _quote_message(text: str) -> Column:
+    """The record with everything between its leading fields and its two times put in quotes."""
+    parts = rf"(?s)\A((?:{_FIELD},){{{_MESSAGE}}})(.*)((?:,[^,\r\n]*+){{2}}){_LINE_ENDS}\z"
     head, message, tail = (F.regexp_extract(text, parts, group) for group in (1, 2, 3))
     quote = F.lit('"')
-    return _split_fields(F.concat(head, quote, F.replace(message, quote, F.lit('""')), quote, tail))
+    return F.concat(head, quote, F.replace(message, quote, F.lit('""')), quote, tail)
 
 
 def _split_fields(text: Column | str) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(rf"\G,({_FIELD})"))
+    """The values of one record: without their quotes, and null if empty."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
 
-def _value(fields: Column | str, position: int) -> Column:
-    """A field without its quotes; null if it is empty or absent."""
-    field = F.get(fields, position)
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(F.like(field, F.lit('"%"')), inner).otherwise(field), F.lit(""))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(rf"\G,({_FIELD})")), unquote)
 
 
-def _is_review(fields: Column) -> Column:
-    score = _value(fields, REVIEW_COLUMNS.index("review_score"))
-    has_score = score.rlike(INTEGER_FORM) & F.isnotnull(score.try_cast("int"))
-    return (F.array_size(fields) == len(REVIEW_COLUMNS)) & (F.isnull(score) | has_score)
+def _is_review() -> Column:
+    score = F.get("fields", _SCORE)
+    is_readable = score.rlike(_WHOLE_NUMBER) & F.isnotnull(score.try_cast("int"))
+    return (F.array_size("fields") == len(REVIEW_COLUMNS)) & (F.isnull(score) | is_readable)
 
 
-def _review_columns(fields: str) -> list[Column]:
-    types = SOURCES["reviews"].types
-    return [_value(fields, position).try_cast(types[name]).alias(name) for position, name in enumerate(types)]
+def _review_columns(condition: str) -> list[Column]:
+    return [
+        F.expr(f"try_cast(if({condition}, get(fields, {position}), NULL) AS {type_name}) AS {name}")
+        for position, (name, type_name) in enumerate(SOURCES["reviews"].types.items())
+    ]

@@ -27,7 +27,8 @@ def safe_divide(dividend: Column, divisor: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, rounded half up to two decimals; null if ``whole`` is zero."""
-    hundredths = F.call_function("div", part.cast("decimal(30,0)") * 20_000 + whole, F.nullifzero(whole) * 2)
+    part, whole = part.cast("decimal(20,0)"), F.nullifzero(whole).cast("decimal(20,0)")
+    hundredths = F.call_function("div", part * 20_000 + whole, whole * 2)
     return (hundredths * Decimal("0.01")).cast("decimal(18,2)")
 
 

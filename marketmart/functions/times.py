@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss, or yyyy-MM-dd for midnight. Spark's cast alone would accept many more forms.
-TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+TIME_FORM = r"\A(?!0000)\d{4}+-\d{2}+-\d{2}+(?: \d{2}+:\d{2}+:\d{2}+)?+\z"
 
 SATURDAY = 5
 
@@ -44,6 +44,6 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(end, start)
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Whole seconds from one timestamp column to another, untouched by daylight saving."""
-    return (F.col(end) - F.col(start)).cast("bigint")
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one timestamp to another, untouched by daylight saving."""
+    return (end - start).cast("bigint")

@@ -37,6 +37,12 @@ def coverage(silver: Tables) -> DataFrame:
     return union_all(map(summarize, LOCATED_KINDS))
 
 
+def missing_prefixes(silver: Tables) -> DataFrame:
+    """The zip prefixes that members use and the address data lacks, with the members that each leaves off the map."""
+    used = _members_per_prefix(silver).where(F.isnotnull("zip_code_prefix"))
+    return used.join(_positions(silver), "zip_code_prefix", "anti")
+
+
 def trace_outliers(silver: Tables, raw: Tables, territory: Territory = Territory()) -> DataFrame:
     """All raw points of the prefixes that put a customer or seller outside the territory.
 
@@ -44,12 +50,7 @@ def trace_outliers(silver: Tables, raw: Tables, territory: Territory = Territory
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     is_outside = territory.excludes(latitude, longitude)
-    affected = (
-        _all_members(silver)
-        .groupBy("zip_code_prefix")
-        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}s") for kind in LOCATED_KINDS))
-        .join(_positions(silver).where(is_outside), "zip_code_prefix", "semi")
-    )
+    affected = _members_per_prefix(silver).join(_positions(silver).where(is_outside), "zip_code_prefix", "semi")
     sign_fix = (
         F.when(territory.contains(-latitude, longitude), "latitude")
         .when(territory.contains(latitude, -longitude), "longitude")
@@ -85,3 +86,8 @@ def _members(silver: Tables, kind: str) -> DataFrame:
 
 def _all_members(silver: Tables) -> DataFrame:
     return union_all(_members(silver, kind) for kind in LOCATED_KINDS)
+
+
+def _members_per_prefix(silver: Tables) -> DataFrame:
+    counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}s") for kind in LOCATED_KINDS]
+    return _all_members(silver).groupBy("zip_code_prefix").agg(*counts)

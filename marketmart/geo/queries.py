@@ -27,6 +27,11 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.coverage(Silver.from_raw(spark, data_dir))
 
 
+def missing_zip_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zip prefixes that the address data lacks, with the customers and sellers that use them."""
+    return positions.missing_prefixes(Silver.from_raw(spark, data_dir))
+
+
 def coordinate_outlier_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw points behind implausible coordinates, and whether a change of sign would fix them."""
     raw = RawTables(spark, data_dir)

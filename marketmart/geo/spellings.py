@@ -1,6 +1,6 @@
 """What the cleanup of city names achieves, and the typos that it leaves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.aggregates import sorted_list, sum_counts
@@ -79,13 +79,15 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     two. Spellings are one edit apart exactly when they share such a pattern, and linking each to the least
     one that has the pattern connects them all.
     """
-    patterns = (
-        spellings.selectExpr("prefix", "node", "explode(sequence(0, 2 * length(node.city))) AS gap")
-        .selectExpr(
-            "struct(prefix, node.state, left(node.city, int(gap DIV 2)) AS head,"
-            " substr(node.city, int((gap + 1) DIV 2) + 1) AS tail) AS pattern",
-            "node",
-        )
+    # The table is small for the work it causes, so it is spread over all cores first.
+    spread = spellings.repartition(spellings.sparkSession.sparkContext.defaultParallelism, "prefix", "node")
+    patterns = spread.withColumn("gap", F.expr("explode(sequence(0, 2 * length(node.city)))")).selectExpr(
+        "node",
+        "prefix",
+        "node.state",
+        "left(node.city, int(gap DIV 2)) AS head",
+        "substr(node.city, int((gap + 1) DIV 2) + 1) AS tail",
     )
-    shared = patterns.groupBy("pattern").agg(F.min("node").alias("least"), F.count("*").alias("spellings"))
-    return lookup(patterns, shared.where("spellings > 1"), "pattern").select("node", "least")
+    # The spellings that share a pattern differ in one character, so there are no more than the alphabet has.
+    least = F.min("node").over(Window.partitionBy("head", "tail", "prefix", "state"))
+    return patterns.select("node", least.alias("least"))

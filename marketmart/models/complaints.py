@@ -55,6 +55,6 @@ class ComplaintModel:
 
 
 def _words() -> Column:
-    """The distinct words of title and message. Going through capitals folds letters with two small forms."""
-    text = F.lower(F.upper(F.concat_ws(" ", "review_comment_title", "review_comment_message")))
+    """The distinct words of title and message. They are capitalised, since some letters have two small forms."""
+    text = F.upper(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.sources.schemas import quoted
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep each key's first row in ``order``.
@@ -21,5 +23,5 @@ def keep_least_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The choice doesn't depend on row order or partitioning, so a rerun or a retried task picks the same row.
     """
-    order = [F.asc_nulls_last(name) for name in rows.columns if name not in key]
+    order = [F.asc_nulls_last(quoted(name)) for name in rows.columns if name not in key]
     return first_per_key(rows, key, order) if order else rows.distinct()

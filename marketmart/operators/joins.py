@@ -1,13 +1,11 @@
-"""Joins, unions and comparisons of keys."""
+"""Joins and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.functions.aggregates import sum_counts
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -17,50 +15,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key, however unevenly the rows spread over keys.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; a null key matches nothing. Nothing is hinted:
-    Spark broadcasts ``table`` if it is small, and otherwise splits the partition of a hot key over
-    several tasks.
-    """
-    names = [key] if isinstance(key, str) else list(key)
-    aliases = {name: f"_lookup_{name}" for name in names}
-    condition = [_splittable(name) == _splittable(alias) for name, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
-def _splittable(name: str) -> Column:
-    """The column's value, as an expression by which nothing else is partitioned.
-
-    Adaptive execution splits a skewed join only if the join has its two shuffles to itself. Joined on
-    the bare column, it would share one with the deduplication before it or an aggregate after it, and
-    the whole hot key would land in one task.
-    """
-    return F.coalesce(name, name)
-
-
-def compare_keys(references: DataFrame, keys: DataFrame) -> DataFrame:
-    """Compare a foreign key column with the key column it refers to, in both directions. Returns one row.
-
-    - ``child_rows``: all references; ``null_references``: the null ones.
-    - ``orphan_rows``: non-null references without a key; ``missing_keys``: the distinct values among them.
-    - ``childless_parents``: key rows that nothing refers to.
-    - ``repeated_keys``: key values that occur more than once.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; a null key matches nothing. Nothing is hinted: Spark
+    broadcasts ``table`` if it finds it small, and otherwise splits the partition of a hot key over several tasks.
 
-    Both sides are counted per value instead of joined, so neither a hot reference nor a repeated key
-    multiplies rows.
+    Adaptive execution makes that split only for a join that has its two shuffles to itself. Joined on the bare
+    key, it would share one with the deduplication before it or with an aggregate after it, and the whole hot key
+    would land in one task. So it joins on ``greatest(key, key)``: the same value, but a partitioning of its own.
     """
-    uses = references.toDF("value").selectExpr("value", "true AS is_child")
-    definitions = keys.toDF("value").selectExpr("value", "false AS is_child")
-    per_value = (
-        uses.unionByName(definitions)
-        .groupBy("value")
-        .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
-    )
-    is_missing = F.expr("value IS NOT NULL AND parents = 0")
-    return per_value.agg(
-        sum_counts("children").alias("child_rows"),
-        sum_counts("children", F.isnull("value")).alias("null_references"),
-        sum_counts("children", is_missing).alias("orphan_rows"),
-        F.count_if(is_missing).alias("missing_keys"),
-        sum_counts("parents", F.expr("value IS NULL OR children = 0")).alias("childless_parents"),
-        F.expr("count_if(parents > 1) AS repeated_keys"),
-    )
+    aliases = {name: f"_lookup_{name}" for name in ([key] if isinstance(key, str) else key)}
+    equal = " AND ".join(f"greatest({name}, {name}) = greatest({alias}, {alias})" for name, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())

@@ -2,7 +2,7 @@
 
 The table is sorted into consecutive ranges. Each range is processed by its own task, and what it needs
 to know about the others comes from a summary with one row per range. There are no more ranges than
-shuffle partitions, so the summary is small enough for an unpartitioned window and for a broadcast.
+shuffle partitions, so the summary is small enough to collect, to broadcast or to put in one window.
 """
 
 from collections.abc import Sequence
@@ -19,10 +19,12 @@ SEQUENCE = "_sequence"
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a first column that numbers the rows in ``order`` without gaps. ``order`` must have no ties."""
     ranged = _sort_into_ranges(rows, order)
-    sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
-    shifts = sizes.select(RANGE, (_before_range("size") - F.col("first") + start).alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), RANGE)
-    return numbered.select((F.col(SEQUENCE) + F.col("_shift")).alias(name), *rows.columns)
+    shifts, number = {}, start
+    for part, size, first in sorted(ranged.groupBy(RANGE).agg(F.count("*"), F.min(SEQUENCE)).collect()):
+        shifts[part] = number - first
+        number += size
+    by_range = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    return ranged.select(F.expr(f"{SEQUENCE} + array({by_range})[{RANGE}]").alias(name), *rows.columns)
 
 
 def accumulate(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
     bronze/  silver/  quality/   the tables of the latest run
     gold/a/  gold/b/             the published star, and the slot in which the next one is built
+    reports/                     the tables that dashboards read
     runs/  published/            one small record per run that was started, and per run that was published
 
 Publishing writes a single record, so all six Gold tables change together. One job at a time may write.
@@ -38,6 +39,7 @@ class Warehouse:
         self.bronze = self._folder("bronze")
         self.silver = self._folder("silver")
         self.quality = self._folder("quality")
+        self.reports = self._folder("reports")
 
     def gold(self) -> TableFolder:
         """The Gold tables that last passed the gate. They stay intact until the second rebuild after theirs."""

@@ -1,29 +1,27 @@
-"""Investigations for when a check fires: where rows get lost or multiplied, and why payments don't add up."""
+"""Investigations for when a check fires: where rows are repeated, orphaned, lost or multiplied."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.aggregates import sum_counts
-from marketmart.functions.numbers import MONEY_TOTAL, differs
 from marketmart.gold.fact import REJECTION_REASONS, item_outcomes
-from marketmart.gold.orders import order_value
-from marketmart.gold.star import Star
-from marketmart.operators.joins import compare_keys, union_all
-from marketmart.rules import DEFAULT_RULES, Calendar, Rules
+from marketmart.operators.joins import union_all
+from marketmart.operators.keys import ForeignKey, compare_keys
+from marketmart.rules import Calendar
+from marketmart.silver.geolocation import PREFIX
 from marketmart.sources.schemas import SOURCES
 from marketmart.sources.tables import Tables
 
-# The references between Silver tables: child, its column, parent.
-REFERENCES = (
-    ("order_items", "order_id", "orders"),
-    ("payments", "order_id", "orders"),
-    ("reviews", "order_id", "orders"),
-    ("orders", "customer_id", "customers"),
-    ("order_items", "seller_id", "sellers"),
-    ("order_items", "product_id", "products"),
-    ("products", "product_category_name", "category_translation"),
-    ("customers", "customer_zip_code_prefix", "geolocation"),
-    ("sellers", "seller_zip_code_prefix", "geolocation"),
+SILVER_FOREIGN_KEYS = (
+    ForeignKey("order_items", "order_id", "orders", "order_id"),
+    ForeignKey("payments", "order_id", "orders", "order_id"),
+    ForeignKey("reviews", "order_id", "orders", "order_id"),
+    ForeignKey("orders", "customer_id", "customers", "customer_id"),
+    ForeignKey("order_items", "seller_id", "sellers", "seller_id"),
+    ForeignKey("order_items", "product_id", "products", "product_id"),
+    ForeignKey("products", "product_category_name", "category_translation", "product_category_name"),
+    ForeignKey("customers", "customer_zip_code_prefix", "geolocation", PREFIX),
+    ForeignKey("sellers", "seller_zip_code_prefix", "geolocation", PREFIX),
 )
 
 # The inner joins of the fact, each with the reason for which it loses items.
@@ -51,12 +49,7 @@ def source_key_audit(raw: Tables) -> DataFrame:
 
 def source_orphan_audit(silver: Tables) -> DataFrame:
     """Every reference between Silver tables, checked in both directions before the fact's joins hide the orphans."""
-
-    def audit(child: str, column: str, parent: str) -> DataFrame:
-        compared = compare_keys(silver.read(child, column), silver.read(parent, *SOURCES[parent].key))
-        return compared.drop("repeated_keys").selectExpr(f"'{child}' AS child", f"'{parent}' AS parent", "*")
-
-    return union_all(audit(*reference) for reference in REFERENCES)
+    return compare_keys(silver, SILVER_FOREIGN_KEYS).drop("repeated_keys")
 
 
 def join_fanout_audit(silver: Tables, calendar: Calendar = Calendar()) -> DataFrame:
@@ -99,26 +92,6 @@ def fanout_breakdown(silver: Tables) -> DataFrame:
     )
 
 
-def payment_mismatch_causes(star: Star, silver: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The orders whose payments differ from their items' value, each with its likely cause.
-
-    Instalments carry interest, and mixing payment types leaves rounding behind; the rest is unexplained.
-    """
-    values = star.items("order_id", "price", "freight_value").groupBy("order_id").agg(order_value().alias("items_total"))
-    cause = (
-        F.when(F.max("payment_installments") > 1, "installments")
-        .when(F.min("payment_type") < F.max("payment_type"), "several_payment_types")
-        .otherwise("unexplained")
-    )
-    payments = (
-        silver.read("payments").groupBy("order_id").agg(F.sum("payment_value").alias("paid_total"), cause.alias("cause"))
-    )
-    items_total, paid_total = F.col("items_total"), F.col("paid_total")
-    difference = (paid_total - items_total).cast(MONEY_TOTAL).alias("difference")
-    mismatched = values.join(payments, "order_id").where(differs(paid_total, items_total, rules.payment_tolerance))
-    return mismatched.select("order_id", items_total, paid_total, difference, "cause")
-
-
 def _with_row_count(orders: DataFrame, silver: Tables, table: str) -> DataFrame:
     """Add, in a column named ``table``, how many rows a left join with that table makes of one."""
     counts = silver.read(table, "order_id").groupBy("order_id").agg(F.count("*").alias(table))

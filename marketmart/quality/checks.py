@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from marketmart.functions.aggregates import sum_counts
 from marketmart.functions.numbers import differs, flag, percent
 from marketmart.functions.text import map_lookup
-from marketmart.gold.dimensions import LOCATED_KINDS, MEMBER_KINDS
+from marketmart.gold.dimensions import LOCATED_KINDS
 from marketmart.gold.fact import FACT
 from marketmart.gold.orders import order_value
-from marketmart.operators.joins import compare_keys, union_all
+from marketmart.operators.joins import union_all
+from marketmart.operators.keys import ForeignKey, compare_keys
 from marketmart.rules import DEFAULT_RULES, Rules, Territory
 from marketmart.sources.tables import Tables
 
+RESULT_TYPE = "decimal(18,2)"
+
 # What is expected of each check. A "zero" check that counts anything is a defect and closes the gate. "known"
 # checks measure accepted gaps in the source data, and the "monitor" check only follows a trend.
 EXPECTATIONS = {
@@ -45,6 +48,13 @@ ROW_DEFECTS = {
     "negative_delivery_days": "delivery_days < 0",
 }
 
+FACT_FOREIGN_KEYS = (
+    ForeignKey(FACT, "customer_key", "dim_customer", "customer_key"),
+    ForeignKey(FACT, "seller_key", "dim_seller", "seller_key"),
+    ForeignKey(FACT, "product_key", "dim_product", "product_key"),
+    ForeignKey(FACT, "order_date_key", "dim_date", "date_key"),
+)
+
 
 def quality_report(gold: Tables, expected_rows: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per check, in name order. ``expected_rows`` is the number of Silver items that the fact should hold.
@@ -53,14 +63,16 @@ def quality_report(gold: Tables, expected_rows: int, rules: Rules = DEFAULT_RULE
     """
     results = [
         _fact_checks(gold.read(FACT), expected_rows, rules),
-        *(_key_checks(gold, kind, f"{kind}_key") for kind in MEMBER_KINDS),
-        _key_checks(gold, "date", "order_date_key"),
         _prefix_check(gold.read("dim_location")),
         *(_position_checks(gold.read(f"dim_{kind}"), kind, rules.territory) for kind in LOCATED_KINDS),
     ]
-    report = union_all(map(_as_rows, results)).withColumn("expected", map_lookup("check_name", EXPECTATIONS))
-    judged = report.withColumn("is_critical", flag(F.expr("expected = 'zero' AND result_count > 0")))
-    return judged.orderBy("check_name")
+    return (
+        union_all([_key_checks(gold), *map(_as_rows, results)])
+        .withColumn("expected", map_lookup("check_name", EXPECTATIONS))
+        .withColumn("is_critical", flag(F.expr("expected = 'zero' AND result_count > 0")))
+        .coalesce(1)
+        .sortWithinPartitions("check_name")
+    )
 
 
 def _fact_checks(fact: DataFrame, expected_rows: int, rules: Rules) -> DataFrame:
@@ -85,11 +97,14 @@ def _fact_checks(fact: DataFrame, expected_rows: int, rules: Rules) -> DataFrame
     )
 
 
-def _key_checks(gold: Tables, kind: str, foreign_key: str) -> DataFrame:
-    compared = compare_keys(gold.read(FACT, foreign_key), gold.read(f"dim_{kind}", f"{kind}_key"))
-    return compared.selectExpr(
-        f"orphan_rows + null_references AS orphan_{kind}s", f"repeated_keys AS duplicate_{kind}_keys"
+def _key_checks(gold: Tables) -> DataFrame:
+    """The orphans and the repeated keys of each dimension, already with a row per check."""
+    compared = compare_keys(gold, FACT_FOREIGN_KEYS, "bigint").withColumn("kind", F.expr("replace(parent, 'dim_')"))
+    results = compared.selectExpr(
+        "stack(2, concat('orphan_', kind, 's'), orphan_rows + null_references,"
+        " concat('duplicate_', kind, '_keys'), repeated_keys) AS (check_name, result_count)"
     )
+    return results.selectExpr("check_name", f"CAST(result_count AS {RESULT_TYPE})")
 
 
 def _prefix_check(locations: DataFrame) -> DataFrame:
@@ -106,5 +121,5 @@ def _position_checks(dimension: DataFrame, kind: str, territory: Territory) -> D
 
 def _as_rows(results: DataFrame) -> DataFrame:
     """Turn one row with a column per check into a row per check."""
-    counts = results.selectExpr(*(f"CAST({name} AS decimal(18,2))" for name in results.columns))
+    counts = results.selectExpr(*(f"CAST({name} AS {RESULT_TYPE})" for name in results.columns))
     return counts.unpivot([], None, "check_name", "result_count")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.gold.build import build_gold
 from marketmart.gold.star import LiveStar
-from marketmart.quality import audits, checks, gate
+from marketmart.quality import audits, checks, gate, payments
 from marketmart.silver.clean import Silver
 from marketmart.sources.scratch import scratch_folder, store_result
 from marketmart.sources.tables import RawTables, TableFolder
@@ -47,4 +47,10 @@ def fanout_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments differ from their items' value, each with its likely cause."""
     silver = Silver.from_raw(spark, data_dir)
-    return audits.payment_mismatch_causes(LiveStar(spark, silver), silver)
+    return payments.mismatch_causes(LiveStar(spark, silver), silver)
+
+
+def payment_surcharge_by_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How mismatches and the amount paid on top grow with the number of instalments."""
+    silver = Silver.from_raw(spark, data_dir)
+    return payments.surcharge_by_installments(LiveStar(spark, silver), silver)

@@ -79,7 +79,7 @@ def order_stage_durations(silver: Tables) -> DataFrame:
     Stages that end before they begin are counted apart, as ``negative_orders``.
     """
     group = ["purchase_month", "stage"]
-    spans = [seconds_between(start, end).alias(stage) for stage, (start, end) in STAGES.items()]
+    spans = [seconds_between(F.col(start), F.col(end)).alias(stage) for stage, (start, end) in STAGES.items()]
     durations = (
         silver.read("orders")
         .select(F.trunc(F.to_date(PURCHASED), "month").alias("purchase_month"), *spans)

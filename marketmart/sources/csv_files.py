@@ -1,5 +1,6 @@
 """CSV as the marketplace exports it: UTF-8, a header, quotes where needed and inner quotes doubled."""
 
+import csv
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.sources.schemas import SOURCES, to_ddl
 from marketmart.sources.tables import project
 
-# By default Spark treats a backslash as an escape and trims what it writes.
+# By default Spark treats backslash and NUL as escapes and trims what it writes.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -22,7 +24,7 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null and empty text both become an empty field."""
-    rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -35,13 +37,18 @@ def read_csv(
     shifting or losing data. If no field spans lines, turn ``multiline`` off so that large files are split
     over tasks.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    as_text = reader.csv(path)
-    if not types:
-        return as_text
-    if missing := [name for name in types if name not in as_text.columns]:
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    columns, types = next(csv.reader([header.value])), types or {}
+    if missing := [name for name in types if name not in columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return reader.schema(to_ddl({name: types.get(name, "string") for name in as_text.columns})).csv(path)
+
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+    if multiline:
+        # Left to detect the line end itself, Spark also rewrites the line breaks inside quoted fields.
+        reader = reader.options(multiLine=True, lineSep="\r\n" if header.value.endswith("\r") else "\n")
+    return reader.schema(to_ddl({name: types.get(name, "string") for name in columns})).csv(path)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketmart.sources import files
-from marketmart.sources.schemas import EXPORTS
+from marketmart.sources.schemas import EXPORTS, quoted
 
 
 class Tables(Protocol):
@@ -114,4 +114,4 @@ def small_frame(spark: SparkSession, rows: list[dict[str, Any]], schema: str) ->
 
 def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns, or all if none is given."""
-    return rows.select(*columns) if columns else rows
+    return rows.selectExpr(*map(quoted, columns)) if columns else rows
