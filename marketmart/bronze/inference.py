@@ -14,7 +14,6 @@ from marketmart.functions.times import parse_timestamp
 from marketmart.operators.joins import union_all
 from marketmart.sources.schemas import SOURCES, quoted
 
-TIME_LENGTHS = [len("yyyy-MM-dd"), len("yyyy-MM-dd HH:mm:ss")]
 DECIMAL_FORM = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 SPARK_TYPES = {"integer": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
@@ -60,11 +59,9 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 def _count_kinds(rows: DataFrame) -> DataFrame:
     """The number of ``fields`` of each ``kind`` per column. A table without rows still lists its columns."""
     value = F.col("value")
-    # Ordered so that nearly every value meets just one regular expression.
-    is_time = F.octet_length(value).isin(TIME_LENGTHS) & F.isnotnull(parse_timestamp(value))
     kind = (
         F.when(F.coalesce(value, F.lit("")) == "", "empty")
-        .when(is_time, "timestamp")
+        .when(F.isnotnull(parse_timestamp("value")), "timestamp")
         .when(~value.rlike(DECIMAL_FORM), "string")
         .when(value.contains(".") | value.contains("e") | value.contains("E"), "double")
         .otherwise("integer")

@@ -1,5 +1,6 @@
 """Cleaning and presenting text."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -42,5 +43,4 @@ def format_label(name: Column | str, value: Column) -> Column:
 
 def map_lookup(code: Column | str, names: Mapping[str, str]) -> Column:
     """The name that a fixed list gives to a code; null if it is not listed."""
-    listed = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.try_element_at(listed, code)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(names)), "map<string, string>"), code)

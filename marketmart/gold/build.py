@@ -4,11 +4,14 @@ from marketmart.gold.dimensions import DIMENSIONS, dimension
 from marketmart.gold.fact import FACT, fact_order_items
 from marketmart.rules import Calendar
 from marketmart.session import map_concurrently
-from marketmart.sources.tables import TableFolder, Tables
+from marketmart.sources.scratch import materialize
+from marketmart.sources.tables import Frames, TableFolder, Tables
 
 
 def build_gold(silver: Tables, gold: TableFolder, calendar: Calendar = Calendar()) -> None:
-    """Replace the five dimensions and the fact in ``gold``."""
+    """Replace the five dimensions and the fact in ``gold``. Silver need not be stored."""
     spark = gold.spark
+    # The only Silver table that is read more than once.
+    silver = Frames({"geolocation": materialize(silver.read("geolocation"))}, silver)
     map_concurrently(spark, lambda name: gold.overwrite(name, dimension(spark, silver, name, calendar)), DIMENSIONS)
     gold.overwrite(FACT, fact_order_items(silver, gold, calendar))

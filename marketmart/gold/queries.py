@@ -18,7 +18,7 @@ from marketmart.sources.scratch import materialize, scratch_folder, store_result
 BACKFILL_LOADS = {0: 1, 2017: 2, 2018: 3, 2019: 4}
 
 
-def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_date_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension for all the years in which orders were placed."""
     calendar = dimensions.covering_calendar(Silver.from_raw(spark, data_dir))
     return store_result("dim_date", dimensions.dim_date(spark, calendar))

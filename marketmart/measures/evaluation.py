@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from marketmart.gold.star import Star
 from marketmart.measures.catalog import MEASURES
-from marketmart.measures.model import Measure, Test, Total
-from marketmart.operators.joins import union_all
+from marketmart.measures.model import FACT_ROW, Measure, Test, Total
+from marketmart.operators.joins import union_all, with_blank_row
 from marketmart.operators.ranking import leaders
 from marketmart.sources.scratch import materialize
 
 Grouping = frozenset[str]
 
+_UNGROUPED: Grouping = frozenset()
 _SLICE_ROWS = Total(F.count, None)
 
 
@@ -25,7 +26,7 @@ def evaluate(
     filters: Mapping[str, Test] | None = None,
     subtotals: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
-    """One row per group of ``by`` that has fact rows passing ``filters``; exactly one row if ``by`` is empty.
+    """One row per group of ``by`` that has fact rows passing ``filters``. A grand total always has its row.
 
     ``measures`` are names from the catalog, or measures of one's own by name. ``filters`` maps fact or
     dimension columns to tests, such as ``{"review_score": lambda score: score <= 2}``. They are given per
@@ -51,12 +52,12 @@ def evaluate(
     if any(_reaches_out(total, grouping) for grouping in groupings for total in totals):
         levels = materialize(slices.withColumn("_everything", F.lit(0)))
         slices = union_all(_gather(levels, names, axes, grouping) for grouping in groupings)
-    if by:
-        slices = slices.where(f"{names[_SLICE_ROWS]} > 0")
-    else:
-        slices = slices.agg(F.lit(0).alias("_grain"), *(F.first(name).alias(name) for name in names.values()))
+    slices = slices.where((F.col(names[_SLICE_ROWS]) > 0) | _is_at(_UNGROUPED, axes))
 
-    values = [m.formula(*(F.expr(names[total]) for total in m.totals)).alias(name) for name, m in measures.items()]
+    values = [
+        measure.formula(*(F.expr(names[total]) for total in measure.totals)).alias(name)
+        for name, measure in measures.items()
+    ]
     totalled = [F.expr("CAST(_grain AS int) AS totalled")] if subtotals else []
     return slices.select(*totalled, *by, *values)
 
@@ -93,9 +94,12 @@ def _aggregate(
     for name, test in filters.items():
         if name not in disputed:
             rows = rows.where(test(F.col(name)))
+    rows = rows.withColumn(FACT_ROW, F.lit(True))
     aggregates = [total.expression(disputed).alias(name) for total, name in names.items()]
     if len(grains) == 1:
         return rows.groupBy(*axes).agg(F.lit(0).alias("_grain"), *aggregates)
+    if _UNGROUPED in grains:
+        rows = with_blank_row(rows)
     sets = [[name for name in axes if name in grain] for grain in grains]
     return rows.groupingSets(sets, *axes).agg(F.grouping_id().alias("_grain"), *aggregates)
 

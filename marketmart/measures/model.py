@@ -18,6 +18,9 @@ from marketmart.functions.numbers import safe_divide
 
 Test = Callable[[Column], Column]
 
+# A column that the evaluation fills on every fact row, so that rows can be counted like values.
+FACT_ROW = "_fact_row"
+
 
 @dataclass(frozen=True)
 class Total:
@@ -38,7 +41,7 @@ class Total:
 
     def expression(self, filters: Mapping[str, Test]) -> Column:
         """The aggregate over the rows that pass its own conditions and those ``filters`` that it doesn't ignore."""
-        value = F.col(self.column) if self.column else F.lit(1)
+        value = F.col(self.column or FACT_ROW)
         heeded = [(name, test) for name, test in filters.items() if name not in self.ignored]
         for name, test in (*self.conditions, *heeded):
             value = F.when(test(F.col(name)), value)

@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Grouping sets over no rows give no grand total, and over this one they do."""
+    return rows.unionByName(rows.sparkSession.range(0, 1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key, however unevenly the rows spread over keys.
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.functions.aggregates import sum_money
+from marketmart.functions.aggregates import sum_counts, sum_money
 from marketmart.functions.numbers import money_or_zero, safe_divide
 from marketmart.gold.star import Star
 from marketmart.measures.evaluation import evaluate
+from marketmart.operators.joins import with_blank_row
 
 HEADLINE_MEASURES = (
     "total_revenue",
@@ -33,13 +34,14 @@ def revenue_trend(star: Star) -> DataFrame:
     """
     period = ["year", "month", "day_of_month"]
     levels = (
-        evaluate(star, ["total_revenue", "total_orders"], period)
+        with_blank_row(evaluate(star, ["total_revenue", "total_orders"], period))
         .rollup(*period)
         .agg(
             F.get(F.lit(["day", "month", "year", "all"]), F.bit_count(F.grouping_id())).alias("grain"),
             sum_money("total_revenue").alias("total_revenue"),
-            F.sum("total_orders").alias("total_orders"),
+            sum_counts("total_orders").alias("total_orders"),
         )
+        .where("total_orders > 0 OR grain = 'all'")
     )
     return levels.select("grain", *period, "total_revenue", "total_orders")
 

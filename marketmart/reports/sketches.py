@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.aggregates import sum_counts
 from marketmart.gold.star import Star
+from marketmart.operators.joins import with_blank_row
 from marketmart.sources.tables import Tables
 
 # 2^14 registers: at most 16 kB per summary, and a standard error of 0.8%.
@@ -35,12 +37,18 @@ def daily_summaries(star: Star) -> DataFrame:
 def period_estimates(summaries: DataFrame) -> DataFrame:
     """Items, orders and customers per month, per year and over ``all`` given days, from the daily summaries alone."""
     days = summaries.withColumns({"year": F.date_format("date", "yyyy"), "month": F.date_format("date", "yyyy-MM")})
-    periods = days.rollup("year", "month").agg(
-        F.sum("items").alias("items"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    return (
+        with_blank_row(days)
+        .rollup("year", "month")
+        .agg(
+            F.expr("if(grouping(year) = 1, 'all', coalesce(month, year)) AS period"),
+            sum_counts("items").alias("items"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        )
+        .where(F.isnotnull("period"))
+        .drop("year", "month")
     )
-    return periods.selectExpr("coalesce(month, year, 'all') AS period", "items", "approx_orders", "approx_customers")
 
 
 def delivery_percentiles(star: Star, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:

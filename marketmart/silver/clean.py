@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketmart.functions.times import parse_timestamp
 from marketmart.operators.dedupe import keep_least_version
@@ -20,7 +19,7 @@ VERSIONED_TABLES = ("orders", "reviews")
 def type_times(rows: DataFrame, table: str, *, strict: bool = False) -> DataFrame:
     """Turn those time columns of an export that ``rows`` has into timestamps."""
     names = [name for name in EXPORTS[table].times if name in rows.columns]
-    return rows.withColumns({name: parse_timestamp(F.col(name), strict=strict) for name in names}) if names else rows
+    return rows.withColumns({name: parse_timestamp(name, strict=strict) for name in names}) if names else rows
 
 
 @dataclass(frozen=True)
