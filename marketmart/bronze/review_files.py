@@ -45,8 +45,12 @@ def parse_review_files(files: DataFrame) -> DataFrame:
             number.alias("record_number"), text.alias("record_text"), _split_fields(text).alias("fields")
         ),
     )
-    judged = files.select("file_name", F.inline(records)).where("record_number > 0").withColumn("is_valid", _is_review())
-    return judged.select("file_name", "record_number", "record_text", "is_valid", *_review_columns("is_valid"))
+    return (
+        files.select("file_name", F.inline(records))
+        .where("record_number > 0")
+        .withColumn("is_valid", _is_review())
+        .select("file_name", "record_number", "record_text", "is_valid", *_review_columns("is_valid"))
+    )
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -78,8 +82,10 @@ def repair_records(quarantine: DataFrame) -> DataFrame:
         .when(has_all_fields | ends_in_time, "unreadable_score")
         .otherwise("incomplete")
     )
-    return reviews.withColumn("is_repaired", (_is_review() & ends_in_time).eqNullSafe(True)).select(
-        "file_name", "record_number", "fragments", defect.alias("defect"), "is_repaired", *_review_columns("is_repaired")
+    return (
+        reviews.withColumn("is_repaired", (_is_review() & ends_in_time).eqNullSafe(True))
+        .withColumn("defect", defect)
+        .select("file_name", "record_number", "fragments", "defect", "is_repaired", *_review_columns("is_repaired"))
     )
 
 

@@ -28,7 +28,8 @@ FROM (UNPIVOT (SELECT {type: typeof(COLUMNS(*)), text: nullif(COLUMNS(*)::VARCHA
     ON COLUMNS(*) INTO NAME column_name VALUE field)
 UNION ALL
 SELECT 'category_translation' AS table_name, column_name, field.*
-FROM (UNPIVOT (SELECT {type: typeof(COLUMNS(*)), text: nullif(COLUMNS(*)::VARCHAR, '')} AS "\0" FROM raw_category_translation)
+FROM (UNPIVOT (SELECT {type: typeof(COLUMNS(*)), text: nullif(COLUMNS(*)::VARCHAR, '')} AS "\0"
+    FROM raw_category_translation)
     ON COLUMNS(*) INTO NAME column_name VALUE field)
 UNION ALL
 SELECT 'geolocation' AS table_name, column_name, field.*

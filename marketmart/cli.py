@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import logging
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,15 +22,29 @@ from marketmart.quality.gate import QualityGateError
 from marketmart.rules import Calendar, Rules
 from marketmart.session import build_session
 from marketmart.sources.schemas import SOURCES
+from marketmart.streaming.feeds import read_feed
+from marketmart.streaming.job import StreamJob
+from marketmart.streaming.orders import LateDeliveryMonitor, OrderStatusTracker
+from marketmart.streaming.reviews import ReviewFileIngest
+from marketmart.streaming.sales import DailyRevenue, PaymentReconciliation
 
-# Python exits with 1 on a technical failure and argparse with 2 on wrong usage. A scheduler should retry neither this
-# nor the latter, and alert the owners of the data on this one.
+# Lets a scheduler alert the owners of the data instead of retrying. A technical failure exits with 1.
 EXIT_GATE_FAILED = 3
 
+STREAM_JOBS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
+    "review_files": lambda warehouse, folder: ReviewFileIngest(warehouse.spark, folder),
+    "order_status": lambda warehouse, folder: OrderStatusTracker(warehouse.spark, folder),
+    "late_deliveries": lambda warehouse, folder: LateDeliveryMonitor(warehouse.spark, folder),
+    "payment_balances": lambda warehouse, folder: PaymentReconciliation(warehouse.spark, folder),
+    "daily_revenue": lambda warehouse, folder: DailyRevenue(warehouse.spark, folder, warehouse.silver),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("marketmart").setLevel(logging.INFO)
     try:
         options.run(options)
     except QualityGateError as error:
@@ -45,6 +60,7 @@ def _rebuild(options: argparse.Namespace) -> None:
         options.warehouse,
         source_format=options.format,
         file_names=dict(options.file),
+        single_line=options.single_line,
         quarantine=options.quarantine,
         resume=options.resume,
         rules=Rules(calendar=Calendar(options.first_day, options.last_day)),
@@ -64,6 +80,14 @@ def _measure(options: argparse.Namespace) -> None:
     _emit(result.orderBy(*options.by) if options.by else result, options)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    job = STREAM_JOBS[options.job](warehouse, f"{warehouse.root}/streams/{options.job}")
+    feeds = [read_feed(warehouse.spark, f"{options.feeds}/{export}", export) for export in job.exports]
+    job.start(*feeds, every=options.every).awaitTermination()
+    _emit(job.result(), options)
+
+
 def _query(options: argparse.Namespace) -> None:
     _emit(all_queries()[options.name](build_session(), options.data_dir), options)
 
@@ -113,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("warehouse", help="the folder of the warehouse")
     command.add_argument("--format", choices=["csv", "parquet"], default="csv")
     command.add_argument("--file", type=_file_name, action="append", default=[], metavar="TABLE=FILE")
+    command.add_argument("--single-line", nargs="+", choices=SOURCES, default=[], metavar="TABLE")
     command.add_argument("--quarantine", action="store_true", help="set aside the items that would fail the gate")
     command.add_argument("--resume", action="store_true", help="keep the tables that the latest run finished")
     command.add_argument("--first-day", type=date.fromisoformat, default=Calendar.first_day)
@@ -130,6 +155,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
     command.add_argument("--where", type=_condition, action="append", default=[], help="a SQL test of one column")
 
+    command = commands.add_parser("stream", parents=[output], help="keep a table current from feeds of Parquet files")
+    command.set_defaults(run=_stream)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("feeds", help="the folder in which each export has a subfolder of its name")
+    command.add_argument("warehouse")
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
+
     command = commands.add_parser("query", parents=[output], help="run a ready-made query on raw Parquet tables")
     command.set_defaults(run=_query)
     command.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -1,5 +1,6 @@
 WITH affected AS (
-    SELECT zip_code_prefix, count(*) FILTER (kind = 'customer') AS customers, count(*) FILTER (kind = 'seller') AS sellers
+    SELECT zip_code_prefix, count(*) FILTER (kind = 'customer') AS customers,
+        count(*) FILTER (kind = 'seller') AS sellers
     FROM located_members
     WHERE NOT (latitude BETWEEN -35 AND 6 AND longitude BETWEEN -75 AND -30)
     GROUP BY zip_code_prefix

@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT customer_id, least(greatest(coalesce(min(year(order_purchase_timestamp)), 2019), 2016), 2019) - 2015 AS first_load
+    SELECT customer_id, least(greatest(coalesce(min(year(order_purchase_timestamp)), 2019), 2016), 2019) - 2015
+        AS first_load
     FROM silver_customers LEFT JOIN silver_orders USING (customer_id)
     GROUP BY customer_id
 )

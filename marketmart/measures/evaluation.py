@@ -58,7 +58,7 @@ def evaluate(
         measure.formula(*(F.expr(names[total]) for total in measure.totals)).alias(name)
         for name, measure in measures.items()
     ]
-    totalled = [F.expr("CAST(_grain AS int) AS totalled")] if subtotals else []
+    totalled = [F.expr(f"int(_grain % {1 << len(by)}) AS totalled")] if subtotals else []
     return slices.select(*totalled, *by, *values)
 
 

@@ -4,7 +4,8 @@ WITH pairs AS (
     FROM sold_items
     GROUP BY ALL
 ), states AS (
-    SELECT customer_state AS state, sum(price)::DECIMAL(28, 2) AS state_revenue, count(DISTINCT order_id) AS state_orders
+    SELECT customer_state AS state, sum(price)::DECIMAL(28, 2) AS state_revenue,
+        count(DISTINCT order_id) AS state_orders
     FROM sold_items
     GROUP BY ALL
 )

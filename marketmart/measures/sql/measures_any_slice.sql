@@ -16,7 +16,8 @@ SELECT
     total_revenue / total_orders AS average_order_value,
     count(*) AS total_items_sold,
     avg(price) AS average_item_price,
-    if(count(DISTINCT [seller_city]) FILTER (in_top_city) = 1, min(city_label) FILTER (in_top_city), '') AS top_seller_city,
+    if(count(DISTINCT [seller_city]) FILTER (in_top_city) = 1, min(city_label) FILTER (in_top_city), '')
+        AS top_seller_city,
     (sum(price) FILTER (in_top_city))::DECIMAL(28, 2) AS top_seller_city_revenue,
     avg(delivery_days) AS average_delivery_days,
     avg(estimate_accuracy_days) AS avg_estimate_accuracy_days,

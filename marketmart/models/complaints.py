@@ -49,9 +49,10 @@ class ComplaintModel:
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Each review's key and label with its ``complaint_probability``. Unknown words carry no evidence."""
         review = ["review_id", "order_id", "is_low_score"]
-        words = lookup(reviews.select(*review, F.explode_outer(_words()).alias("word")), self.vocabulary, "word", "left")
+        words = reviews.select(*review, F.explode_outer(_words()).alias("word"))
         log_odds = F.zeroifnull(F.sum("evidence")) + self.base_log_odds
-        return words.groupBy(*review).agg((1 / (1 + F.exp(-log_odds))).alias("complaint_probability"))
+        probability = (1 / (1 + F.exp(-log_odds))).alias("complaint_probability")
+        return lookup(words, self.vocabulary, "word", "left").groupBy(*review).agg(probability)
 
 
 def _words() -> Column:

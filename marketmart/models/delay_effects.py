@@ -66,4 +66,5 @@ def _solve_states(cells: DataFrame, totals: list[Row], mean: float, penalty: flo
     )
     by_sellers = np.array([absorbed[name].toArray() for name in names])
     items, days = np.array([(row.items, row.days) for row in totals], dtype=float).T
-    return np.linalg.solve(np.diag(items + penalty) - by_sellers[:, :-1], days - items * mean - by_sellers[:, -1]).tolist()
+    coefficients = np.diag(items + penalty) - by_sellers[:, :-1]
+    return np.linalg.solve(coefficients, days - items * mean - by_sellers[:, -1]).tolist()

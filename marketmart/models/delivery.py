@@ -21,9 +21,16 @@ from marketmart.sources.schemas import PROMISED
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import TableFolder
 
-# Each of these, unless missing or negative, enters as its logarithm; otherwise a flag stands in for it.
-QUANTITIES = ("distance_km", "promised_days", "weight_g", "freight_per_item")
 PACE_KEYS = ("seller_id", "customer_state")
+QUANTITIES = ("distance_km", "promised_days", "weight_g", "freight_per_item")
+
+# A quantity that is missing or negative is replaced by a flag, so every order can be scored.
+FEATURES = {
+    **{f"{key}_pace": f"zeroifnull({key}_pace)" for key in PACE_KEYS},
+    **{f"log_{name}": f"if({name} >= 0, log1p({name}), 0)" for name in QUANTITIES},
+    **{f"lacks_{name}": f"if({name} >= 0, 0, 1)" for name in QUANTITIES},
+    "root_distance_km": "sqrt(zeroifnull(distance_km))",
+}
 
 # A seller's or state's pace is pulled towards the typical one, as if it had this many more typical orders.
 PRIOR_ORDERS = 5
@@ -32,17 +39,20 @@ RIDGE_PENALTY = 1e-4
 
 @dataclass(frozen=True)
 class Target:
-    """What is learned: from which orders, as which ``label``, and how a linear ``score`` becomes a prediction."""
+    """What is learned, in SQL: the ``label``, null where unknown, and the ``prediction`` from a linear ``score``."""
 
     family: str
-    known_when: str
     label: str
     prediction: str
 
 
 # The logarithm makes the fit aim at the typical delivery instead of chasing the slow tail.
-DELIVERY_DAYS = Target("gaussian", "delivery_days >= 0", "log1p(delivery_days)", "expm1(greatest(least(score, 10), 0))")
-LATE_RISK = Target("binomial", "was_late IS NOT NULL", "was_late", "1 / (1 + exp(-score))")
+_LOG_DAYS = "if(delivery_days >= 0, log1p(delivery_days), NULL)"
+
+TARGETS = {
+    "delivery_days": Target("gaussian", _LOG_DAYS, "expm1(greatest(least(score, 10), 0))"),
+    "late_risk": Target("binomial", "was_late", "1 / (1 + exp(-score))"),
+}
 
 
 def describe_orders(star: LiveStar) -> DataFrame:
@@ -74,29 +84,27 @@ class DeliveryModel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._paces = TableFolder(spark, folder)
+        self._histories = TableFolder(spark, folder)
         self._record_path = f"{folder}/model.json"
 
-    def fit(self, orders: DataFrame, target: Target) -> None:
-        """Learn from those described ``orders`` whose outcome is known. The folder must not hold a model yet."""
+    def fit(self, orders: DataFrame, target: str) -> None:
+        """Learn one of the ``TARGETS`` from the described ``orders`` whose outcome is known.
+
+        They are read several times, so they should be stored. The folder must not hold a model yet.
+        """
         if files.exists(self._spark, self._record_path):
             raise FileExistsError(f"{self._record_path} already holds a model")
-        known = orders.where(target.known_when).withColumn("pace", F.expr("log1p(if(delivery_days >= 0, delivery_days, NULL))"))
-        size, typical = known.agg(F.count("*"), F.zeroifnull(F.avg("pace"))).first()
-        training = known.withColumn("excess", F.col("pace") - typical)
-
-        def store_paces(key: str) -> None:
-            paces = training.groupBy(key).agg(F.sum("excess").alias("total"), F.count("excess").alias("orders"))
-            self._paces.overwrite(key, paces)
-
-        map_concurrently(self._spark, store_paces, PACE_KEYS)
-        intercept, weights = 0.0, []
-        if size:
-            examples = materialize(self._with_features(training).selectExpr("features", f"{target.label} AS label"))
-            estimator = GeneralizedLinearRegression(family=target.family, regParam=RIDGE_PENALTY, tol=1e-4)
-            fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-            intercept, weights = fitted.intercept, fitted.coefficients.tolist()
-        record = {"intercept": intercept, "weights": weights, "prediction": target.prediction}
+        known = orders.withColumn("label", F.expr(TARGETS[target].label)).where(F.isnotnull("label"))
+        size, typical = known.agg(F.count("*"), F.zeroifnull(F.avg(F.expr(_LOG_DAYS)))).first()
+        training = known.withColumn("excess", F.expr(_LOG_DAYS) - typical)
+
+        def store_history(key: str) -> None:
+            history = training.groupBy(key).agg(F.sum("excess").alias("total"), F.count("excess").alias("orders"))
+            self._histories.overwrite(key, history)
+
+        map_concurrently(self._spark, store_history, PACE_KEYS)
+        intercept, weights = self._regress(training, TARGETS[target].family) if size else (0.0, {})
+        record = {"target": target, "intercept": intercept, "weights": weights}
         files.write_record(self._spark, self._record_path, record)
 
     def predict(self, orders: DataFrame) -> DataFrame:
@@ -104,21 +112,27 @@ class DeliveryModel:
         record = files.read_record(self._spark, self._record_path)
         if record is None:
             raise FileNotFoundError(f"{self._record_path} holds no fitted model")
-        terms = (F.get("features", position) * weight for position, weight in enumerate(record["weights"]))
-        described = self._with_features(orders.withColumn("excess", F.lit(None).cast("double")))
-        scored = described.withColumn("score", sum(terms, F.lit(record["intercept"])))
-        return scored.select(*orders.columns, F.expr(record["prediction"]).alias("prediction"))
+        terms = (F.expr(FEATURES[name]) * weight for name, weight in record["weights"].items())
+        return (
+            self._with_paces(orders.withColumn("excess", F.lit(None).cast("double")))
+            .withColumn("score", sum(terms, F.lit(record["intercept"])))
+            .select(*orders.columns, F.expr(TARGETS[record["target"]].prediction).alias("prediction"))
+        )
+
+    def _regress(self, training: DataFrame, family: str) -> tuple[float, dict[str, float]]:
+        features = F.array(*map(F.expr, FEATURES.values()))
+        examples = materialize(self._with_paces(training).select("label", features.alias("features")))
+        estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-4)
+        fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
+        return fitted.intercept, dict(zip(FEATURES, fitted.coefficients.tolist(), strict=True))
+
+    def _with_paces(self, orders: DataFrame) -> DataFrame:
+        """Add how much slower than typical the other orders of the seller and of the state were.
 
-    def _with_features(self, orders: DataFrame) -> DataFrame:
-        """A training order's own ``excess`` is taken out of the paces, or the fit would learn to trust them too much."""
+        A training order's own ``excess`` is left out, or the fit would learn to trust the paces too much.
+        """
+        pace = F.expr(f"(total - zeroifnull(excess)) / (orders - int(excess IS NOT NULL) + {PRIOR_ORDERS})")
         for key in PACE_KEYS:
-            others = f"(total - zeroifnull(excess)) / (orders - int(excess IS NOT NULL) + {PRIOR_ORDERS})"
-            with_history = lookup(orders, self._paces.read(key), key, "left")
-            orders = with_history.withColumn(f"{key}_pace", F.expr(f"zeroifnull({others})")).drop("total", "orders")
-        features = [
-            *(f"{key}_pace" for key in PACE_KEYS),
-            *(f"if({name} >= 0, log1p({name}), 0)" for name in QUANTITIES),
-            *(f"if({name} >= 0, 0, 1)" for name in QUANTITIES),
-            "sqrt(zeroifnull(distance_km))",
-        ]
-        return orders.withColumn("features", F.array(*map(F.expr, features)))
+            with_history = lookup(orders, self._histories.read(key), key, "left")
+            orders = with_history.withColumn(f"{key}_pace", pace).drop("total", "orders")
+        return orders

@@ -27,13 +27,14 @@ def weekly_forecast(star: Star, start: date, weeks: int = 13, calendar: Calendar
     daily = evaluate(star, ["total_revenue"], ["product_category", "date"])
     day = F.datediff("date", F.lit(start))
     weighted = F.when(day < 0, F.zeroifnull("total_revenue") * F.pow(2.0, day / HALF_LIFE_DAYS))
+    sold_by_week = [F.expr(f"sum(total_revenue) FILTER (WHERE week = {week})") for week in range(weeks)]
     categories = (
         daily.withColumn("week", F.floor(day / 7))
         .groupBy("product_category")
         .agg(
             F.sum(weighted).alias("level_sum"),
             F.sum(weighted * day).alias("slope_sum"),
-            F.array(*(F.expr(f"sum(total_revenue) FILTER (WHERE week = {week})") for week in range(weeks))).alias("actual"),
+            F.array(*sold_by_week).alias("actual"),
         )
         .where(F.isnotnull("level_sum"))
     )

@@ -14,7 +14,7 @@ from marketmart.models import regions
 from marketmart.models.categories import suggest_categories
 from marketmart.models.complaints import ComplaintModel, commented_reviews
 from marketmart.models.delay_effects import delay_effects
-from marketmart.models.delivery import DELIVERY_DAYS, LATE_RISK, DeliveryModel, Target, describe_orders
+from marketmart.models.delivery import DeliveryModel, describe_orders
 from marketmart.models.forecast import weekly_forecast
 from marketmart.silver.clean import Silver
 from marketmart.sources.scratch import materialize, scratch_folder
@@ -36,13 +36,13 @@ def seller_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery days predicted at purchase for each held-out order."""
-    predictions = _predict_held_out_orders(spark, data_dir, DELIVERY_DAYS)
+    predictions = _predict_held_out_orders(spark, data_dir, "delivery_days")
     return predictions.selectExpr("order_id", "delivery_days AS actual_days", "prediction AS predicted_days")
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out order's risk of arriving after its promised date."""
-    predictions = _predict_held_out_orders(spark, data_dir, LATE_RISK)
+    predictions = _predict_held_out_orders(spark, data_dir, "late_risk")
     return predictions.selectExpr("order_id", "was_late", "prediction AS late_risk")
 
 
@@ -63,7 +63,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_forecast(LiveStar.from_raw(spark, data_dir), FORECAST_FROM)
 
 
-def _predict_held_out_orders(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+def _predict_held_out_orders(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     orders = materialize(describe_orders(LiveStar.from_raw(spark, data_dir)))
     model = DeliveryModel(spark, scratch_folder(spark, "model"))
     model.fit(orders.where(F.col("date") < HOLD_OUT_FROM), target)

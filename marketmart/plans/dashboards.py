@@ -49,4 +49,5 @@ def refresh_dashboards(warehouse: Warehouse, dashboards: Sequence[str] = ()) ->
     """
     star = warehouse.star()
     reports = {report.__name__: report for name in dashboards or DASHBOARDS for report in DASHBOARDS[name]}
-    return map_concurrently(warehouse.spark, lambda name: warehouse.reports.overwrite(name, reports[name](star)), reports)
+    folder = warehouse.reports
+    return map_concurrently(warehouse.spark, lambda name: folder.overwrite(name, reports[name](star)), reports)

@@ -9,7 +9,7 @@ from marketmart.bronze.ingest import export_csv
 from marketmart.functions.numbers import money_or_zero
 from marketmart.gold.dimensions import key_tables
 from marketmart.gold.fact import FACT, fact_order_items
-from marketmart.plans.rebuild import QUARANTINE, QUARANTINE_REASONS, Rebuild, rebuild
+from marketmart.plans.rebuild import QUARANTINE, QUARANTINE_REASONS, rebuild
 from marketmart.plans.updates import fact_table, merge_order_updates, orders_table, refresh_fact
 from marketmart.plans.warehouse import Warehouse
 from marketmart.quality.gate import QualityGateError
@@ -45,21 +45,6 @@ def warehouse_publish_with_quarantine(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: abandon a rebuild during the fact, then resume it. One row per table, with its attempt."""
-    target = scratch_folder(spark, "warehouse")
-    abandoned = Rebuild(RawTables(spark, data_dir), Warehouse(spark, target))
-    abandoned.store_silver()
-    abandoned.store_dimensions()
-    # The worst that a crash can leave behind: fact files that look readable, without the record of a finished table.
-    silver, gold = abandoned.layers["silver"], abandoned.layers["gold"]
-    fact_order_items(silver, gold, Calendar()).write.parquet(gold.path(FACT))
-
-    with suppress(QualityGateError):
-        rebuild(spark, data_dir, target, source_format="parquet", resume=True)
-    return Warehouse(spark, target).load_audit()
-
-
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Silver orders, merge the feed of updates into them and return the stored table."""
     raw = RawTables(spark, data_dir)

@@ -1,7 +1,8 @@
 """The full load: exports through Bronze, Silver and Gold to the quality gate and publication."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from marketmart.sources.schemas import SOURCES
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import RawTables
 
+log = logging.getLogger(__name__)
+
 REPORT = "quality_report"
 QUARANTINE = "quarantined_items"
 QUARANTINE_REASONS = (*REJECTION_REASONS, *ROW_DEFECTS)
@@ -32,14 +35,16 @@ def rebuild(
     *,
     source_format: str = "csv",
     file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
     quarantine: bool = False,
     resume: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> Warehouse:
     """Rebuild the warehouse in ``target`` from the nine exports in ``source``, and publish it if it is sound.
 
-    CSV exports are named ``<table>.csv`` or as ``file_names`` says. Parquet exports are named
-    ``raw_<table>.parquet``; being typed and columnar already, they stand in for Bronze.
+    CSV exports are named ``<table>.csv`` or as ``file_names`` says. A huge file can be split over tasks only if
+    no field spans lines, which ``single_line`` vouches for. Parquet exports are named ``raw_<table>.parquet``;
+    being typed and columnar already, they stand in for Bronze.
 
     With ``quarantine``, the items that would fail the gate are set aside and the rest is published. With
     ``resume``, the tables that the latest run has finished are kept and only the others are built.
@@ -47,7 +52,7 @@ def rebuild(
     Raises ``QualityGateError`` if a critical check fails. The report is stored either way, and the Gold tables
     that were published before stay readable.
     """
-    formats = {"csv": CsvExports(spark, source, file_names or {}), "parquet": RawTables(spark, source)}
+    formats = {"csv": CsvExports(spark, source, file_names or {}, single_line), "parquet": RawTables(spark, source)}
     warehouse = Warehouse(spark, target)
     Rebuild(formats[source_format], warehouse, rules, quarantine=quarantine, resume=resume).run()
     return warehouse
@@ -83,17 +88,24 @@ class Rebuild:
         self.check_and_publish()
 
     def store_silver(self) -> None:
-        """Clean the nine tables, after loading them into Bronze if they are CSV."""
-        raw = self._exports
-        if isinstance(raw, CsvExports):
-            self._store("bronze", SOURCES, raw.read)
-            raw = self.layers["bronze"]
-        self._store("silver", SOURCES, Silver(raw).read)
+        """Clean the nine tables, each after loading it into Bronze if it is CSV."""
+
+        def store(name: str) -> None:
+            raw = self._exports
+            if isinstance(raw, CsvExports):
+                self._store("bronze", name, partial(raw.read, name))
+                raw = self.layers["bronze"]
+            self._store("silver", name, partial(Silver(raw).read, name))
+
+        map_concurrently(self._spark, store, SOURCES)
 
     def store_dimensions(self) -> None:
         """Build the five dimensions where readers don't see them yet."""
-        silver, calendar = self.layers["silver"], self._rules.calendar
-        self._store("gold", DIMENSIONS, lambda name: dimension(self._spark, silver, name, calendar))
+
+        def store(name: str) -> None:
+            self._store("gold", name, lambda: dimension(self._spark, self.layers["silver"], name, self._rules.calendar))
+
+        map_concurrently(self._spark, store, DIMENSIONS)
 
     def store_fact(self) -> None:
         """Build the fact, partitioned by purchase year, and the quarantine if there is to be one."""
@@ -104,22 +116,23 @@ class Rebuild:
             defects = (F.when(F.expr(condition), defect) for defect, condition in ROW_DEFECTS.items())
             return materialize(screen_items(*inputs).withColumn("reason", F.coalesce("reason", *defects)))
 
-        def fact(_: str) -> DataFrame:
+        def fact() -> DataFrame:
             rows = screened().where("reason IS NULL").drop("reason") if self._quarantine else fact_order_items(*inputs)
             return rows.withColumn("year", F.expr("int(order_date_key DIV 10000)"))
 
-        self._store("gold", [FACT], fact, partition_by=["year"])
+        self._store("gold", FACT, fact, partition_by=["year"])
         if self._quarantine:
-            self._store("quality", [QUARANTINE], lambda _: screened().where("reason IS NOT NULL"))
+            self._store("quality", QUARANTINE, lambda: screened().where("reason IS NOT NULL"))
 
     def check_and_publish(self) -> None:
         """Store the quality report, and publish Gold unless the gate raises."""
         quality = self.layers["quality"]
         set_aside = quality.record(QUARANTINE).row_count if self._quarantine else 0
         expected_rows = self.layers["silver"].record("order_items").row_count - set_aside
-        self._store("quality", [REPORT], lambda _: quality_report(self.layers["gold"], expected_rows, self._rules))
+        self._store("quality", REPORT, lambda: quality_report(self.layers["gold"], expected_rows, self._rules))
         gate.enforce(quality.read(REPORT))
         self._warehouse.publish(self._run)
+        log.info("Run %d is published", self._run.number)
 
     def _open_run(self, resume: bool) -> Run:
         paths = [self._exports.path(name) for name in SOURCES]
@@ -133,10 +146,9 @@ class Rebuild:
             raise ValueError(f"Run {latest.number} can't be resumed, because its exports or settings have changed")
         return latest or self._warehouse.start_run(settings)
 
-    def _store(
-        self, layer: str, names: Iterable[str], build: Callable[[str], DataFrame], partition_by: Sequence[str] = ()
-    ) -> None:
-        def store(name: str) -> None:
-            self.layers[layer].overwrite(name, build(name), partition_by, run=self._run.number, attempt=self._attempt)
-
-        map_concurrently(self._spark, store, [name for name in names if (layer, name) not in self._finished])
+    def _store(self, layer: str, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> None:
+        if (layer, name) in self._finished:
+            log.info("Kept %s.%s from an earlier attempt", layer, name)
+            return
+        record = self.layers[layer].overwrite(name, build(), partition_by, run=self._run.number, attempt=self._attempt)
+        log.info("Stored %d rows in %s.%s", record.row_count, layer, name)

@@ -38,8 +38,9 @@ def merge_order_updates(orders: MergeTable, updates: DataFrame) -> None:
     So batches may be merged in any order and any number of times.
     """
     newest = first_per_key(updates, ["order_id"], [F.desc("updated_at"), F.desc("update_id")])
-    stored = orders.read().where(F.isnotnull("update_id")).selectExpr("order_id", "struct(updated_at, update_id) AS stored")
-    newer = newest.join(stored, "order_id", "left").where("stored IS NULL OR stored < struct(updated_at, update_id)")
+    version = F.struct("updated_at", "update_id")
+    stored = orders.read().where(F.isnotnull("update_id")).select("order_id", version.alias("stored"))
+    newer = newest.join(stored, "order_id", "left").where(F.isnull("stored") | (F.col("stored") < version))
     orders.upsert(type_times(newer, "order_updates"))
 
 

@@ -3,6 +3,7 @@
     bronze/  silver/  quality/   the tables of the latest run
     gold/a/  gold/b/             the published star, and the slot in which the next one is built
     reports/                     the tables that dashboards read
+    streams/                     the tables and checkpoints of streaming jobs
     runs/  published/            one small record per run that was started, and per run that was published
 
 Publishing writes a single record, so all six Gold tables change together. One job at a time may write.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.gold.star import StoredStar
 from marketmart.sources import files
+from marketmart.sources.schemas import quoted
 from marketmart.sources.tables import LoadRecord, TableFolder, TableNotReady, small_frame
 
 AUDIT_SCHEMA = "layer string, table_name string, row_count bigint, attempt int"
@@ -52,11 +54,17 @@ class Warehouse:
         """The published star, for measures, reports and models."""
         return StoredStar(self.gold())
 
-    def register_views(self) -> None:
-        """Make the published Gold tables available to ``spark.sql`` under their names."""
-        gold = self.gold()
-        for name in gold.records():
-            gold.read(name).createOrReplaceTempView(name)
+    def register_views(self, database: str | None = None) -> None:
+        """Offer the published Gold tables to SQL under their names, and the others as ``<layer>_<name>``.
+
+        The views are temporary, or permanent in an existing ``database``. They point at one publication, so call
+        this again after each rebuild.
+        """
+        for prefix, folder in {"bronze_": self.bronze, "silver_": self.silver, "": self.gold()}.items():
+            for name, record in folder.records().items():
+                view = f"VIEW {database}.{prefix}{name}" if database else f"TEMPORARY VIEW {prefix}{name}"
+                stored = f"{record.table_format}.{quoted(folder.path(name))}"
+                self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM {stored}")
 
     def load_audit(self) -> DataFrame:
         """The tables that the latest run has finished, with their rows and the attempt that wrote them."""

@@ -32,9 +32,9 @@ def source_key_audit(raw: Tables) -> DataFrame:
     """Per raw table, how many rows deduplication will remove and how many keys have conflicting versions."""
 
     def audit(name: str) -> DataFrame:
-        rows = raw.read(name)
+        rows, key = raw.read(name), SOURCES[name].key
         versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-        keys = versions.groupBy(*SOURCES[name].key).agg(F.expr("sum(_copies) AS copies"), F.expr("count(*) AS versions"))
+        keys = versions.groupBy(*key).agg(F.expr("sum(_copies) AS copies"), F.expr("count(*) AS versions"))
         return keys.selectExpr(
             f"'{name}' AS table_name",
             "coalesce(sum(copies), 0) AS row_count",
@@ -58,7 +58,8 @@ def join_fanout_audit(silver: Tables, calendar: Calendar = Calendar()) -> DataFr
     ``reviews`` and ``payments`` show what joining those tables unreduced would do. They are computed from
     counts per order, so the multiplied rows are never built.
     """
-    orders = item_outcomes(silver, calendar).groupBy("order_id").agg(
+    items = item_outcomes(silver, calendar)
+    orders = items.groupBy("order_id").agg(
         F.expr("count(*) AS items"),
         F.expr("count_if(reason IS NULL) AS kept"),
         *(F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in REJECTION_REASONS),

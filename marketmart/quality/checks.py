@@ -70,8 +70,7 @@ def quality_report(gold: Tables, expected_rows: int, rules: Rules = DEFAULT_RULE
         union_all([_key_checks(gold), *map(_as_rows, results)])
         .withColumn("expected", map_lookup("check_name", EXPECTATIONS))
         .withColumn("is_critical", flag(F.expr("expected = 'zero' AND result_count > 0")))
-        .coalesce(1)
-        .sortWithinPartitions("check_name")
+        .orderBy("check_name")
     )
 
 

@@ -1,5 +1,6 @@
 WITH per_order AS (
-    SELECT count(DISTINCT review_score) AS scores, any_value(total_payment_value) - sum(price + freight_value) AS balance
+    SELECT count(DISTINCT review_score) AS scores,
+        any_value(total_payment_value) - sum(price + freight_value) AS balance
     FROM gold_fact_order_items
     GROUP BY order_id
 ), results (check_name, result, expected) AS (
@@ -34,15 +35,18 @@ WITH per_order AS (
     UNION ALL SELECT 'customers_without_geo', count(*), 'known'
         FROM gold_dim_customer WHERE customer_latitude + customer_longitude IS NULL
     UNION ALL SELECT 'customers_out_of_bounds', count(*), 'known'
-        FROM gold_dim_customer WHERE NOT (customer_latitude BETWEEN -35 AND 6 AND customer_longitude BETWEEN -75 AND -30)
+        FROM gold_dim_customer
+        WHERE NOT (customer_latitude BETWEEN -35 AND 6 AND customer_longitude BETWEEN -75 AND -30)
     UNION ALL SELECT 'sellers_without_geo', count(*), 'known'
         FROM gold_dim_seller WHERE seller_latitude + seller_longitude IS NULL
     UNION ALL SELECT 'sellers_out_of_bounds', count(*), 'known'
         FROM gold_dim_seller WHERE NOT (seller_latitude BETWEEN -35 AND 6 AND seller_longitude BETWEEN -75 AND -30)
     UNION ALL SELECT 'payment_discrepancies', count(*), 'known'
         FROM per_order WHERE abs(balance) > 0.01
-    UNION ALL SELECT 'late_delivery_percent', floor(10000 * sum(is_late_delivery) / nullif(sum(is_delivered), 0) + 0.5) / 100, 'monitor'
+    UNION ALL SELECT 'late_delivery_percent',
+        floor(10000 * sum(is_late_delivery) / nullif(sum(is_delivered), 0) + 0.5) / 100, 'monitor'
         FROM gold_fact_order_items
 )
-SELECT check_name, result::DECIMAL(18, 2) AS result_count, expected, (expected = 'zero' AND result > 0)::INT AS is_critical
+SELECT check_name, result::DECIMAL(18, 2) AS result_count, expected,
+    (expected = 'zero' AND result > 0)::INT AS is_critical
 FROM results

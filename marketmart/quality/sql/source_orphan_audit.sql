@@ -12,11 +12,15 @@ WITH matches (child, parent, child_row, reference, parent_key) AS (
     UNION ALL SELECT 'order_items', 'products', c.order_id, c.product_id, p.product_id
         FROM silver_order_items AS c FULL JOIN silver_products AS p ON c.product_id = p.product_id
     UNION ALL SELECT 'products', 'category_translation', c.product_id, c.product_category_name, p.product_category_name
-        FROM silver_products AS c FULL JOIN silver_category_translation AS p ON c.product_category_name = p.product_category_name
-    UNION ALL SELECT 'customers', 'geolocation', c.customer_id, c.customer_zip_code_prefix, p.geolocation_zip_code_prefix
-        FROM silver_customers AS c FULL JOIN silver_geolocation AS p ON c.customer_zip_code_prefix = p.geolocation_zip_code_prefix
+        FROM silver_products AS c FULL JOIN silver_category_translation AS p
+            ON c.product_category_name = p.product_category_name
+    UNION ALL SELECT 'customers', 'geolocation', c.customer_id, c.customer_zip_code_prefix,
+        p.geolocation_zip_code_prefix
+        FROM silver_customers AS c FULL JOIN silver_geolocation AS p
+            ON c.customer_zip_code_prefix = p.geolocation_zip_code_prefix
     UNION ALL SELECT 'sellers', 'geolocation', c.seller_id, c.seller_zip_code_prefix, p.geolocation_zip_code_prefix
-        FROM silver_sellers AS c FULL JOIN silver_geolocation AS p ON c.seller_zip_code_prefix = p.geolocation_zip_code_prefix
+        FROM silver_sellers AS c FULL JOIN silver_geolocation AS p
+            ON c.seller_zip_code_prefix = p.geolocation_zip_code_prefix
 )
 SELECT
     child, parent,

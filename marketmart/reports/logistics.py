@@ -115,7 +115,7 @@ def open_order_backlog(silver: Tables, calendar: Calendar = Calendar()) -> DataF
         lookup(orders, members(silver, "customer", ["customer_state"]), "customer_id")
         .withColumns({"opens": opens, "falls_overdue": falls_overdue, "closes": closes})
         .where("opens < closes")
-        .selectExpr("customer_state", "stack(3, opens, 1, 0, falls_overdue, 0, 1, closes, -1, -1) AS (day, open, overdue)")
+        .selectExpr("*", "stack(3, opens, 1, 0, falls_overdue, 0, 1, closes, -1, -1) AS (day, open, overdue)")
         .groupBy("customer_state", "day")
         .agg(F.sum("open").alias("open"), F.sum("overdue").alias("overdue"))
     )

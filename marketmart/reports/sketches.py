@@ -54,11 +54,12 @@ def period_estimates(summaries: DataFrame) -> DataFrame:
 def delivery_percentiles(star: Star, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """The median and the slow tail of delivery days per customer state, one row per percentile."""
     estimates = F.percentile_approx("delivery_days", [percent / 100 for percent in percentiles], PERCENTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     states = (
         star.items("customer_state", "delivery_days")
         .where(F.isnotnull("delivery_days"))
         .groupBy("customer_state")
-        .agg(F.count("*").alias("delivered_items"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("days"))
+        .agg(F.count("*").alias("delivered_items"), by_percentile.alias("days"))
     )
     rows = states.select("*", F.explode("days").alias("percentile", "delivery_days"))
     return rows.select("customer_state", "percentile", "delivered_items", "delivery_days")

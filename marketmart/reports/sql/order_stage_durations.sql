@@ -19,5 +19,6 @@ WITH durations AS (
     WHERE duration IS NOT NULL
     GROUP BY purchase_month, stage
 )
-SELECT * EXCLUDE (in_order), in_order[(orders + 1) // 2] AS median_seconds, in_order[(9 * orders + 9) // 10] AS p90_seconds
+SELECT * EXCLUDE (in_order), in_order[(orders + 1) // 2] AS median_seconds,
+    in_order[(9 * orders + 9) // 10] AS p90_seconds
 FROM sorted

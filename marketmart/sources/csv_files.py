@@ -19,7 +19,7 @@ DIALECT = {
 }
 
 # A file whose fields may span lines is read by a single task, so written files are kept to this size.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -24,6 +24,8 @@ class StreamJob(ABC):
     After a failure Spark delivers the unfinished batch again, so ``store`` must be safe to repeat.
     """
 
+    # The exports whose feeds ``transform`` takes, in order.
+    exports: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

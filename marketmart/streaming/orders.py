@@ -25,6 +25,8 @@ class OrderStatusTracker(StreamJob):
     than in stream state, where all updates of one order would have to fit in a single value.
     """
 
+    exports = ("order_updates",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = AppendTable(spark, f"{folder}/history", HISTORY_SCHEMA)
@@ -44,6 +46,7 @@ class OrderStatusTracker(StreamJob):
 class LateDeliveryMonitor(StreamJob):
     """Keeps the share of late deliveries among the delivery reports of every seven days that start at a midnight."""
 
+    exports = ("order_updates",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

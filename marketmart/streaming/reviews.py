@@ -24,6 +24,8 @@ LATEST_SCHEMA = (
 class ReviewFileIngest(StreamJob):
     """Appends valid records to ``bronze`` and the others to ``quarantine``, and keeps each order's latest review."""
 
+    exports = ("review_files",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bronze = AppendTable(spark, f"{folder}/bronze", BRONZE_SCHEMA)

@@ -31,6 +31,8 @@ class DailyRevenue(StreamJob):
     partition of a dominant seller or product.
     """
 
+    exports = ("order_items",)
+
     def __init__(self, spark: SparkSession, folder: str, silver: Tables, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self.silver = silver
@@ -78,6 +80,7 @@ class PaymentReconciliation(StreamJob):
     holds one small row per order, and an order's items are never multiplied by its payments.
     """
 
+    exports = ("order_items", "payments")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:

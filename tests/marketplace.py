@@ -36,7 +36,9 @@ def money(amount: str | int | None) -> Decimal | None:
     return None if amount is None else Decimal(amount)
 
 
-def order(order_id, customer="c1", status="delivered", bought="2017-03-01", delivered="2017-03-09", promised="2017-03-20"):
+def order(
+    order_id, customer="c1", status="delivered", bought="2017-03-01", delivered="2017-03-09", promised="2017-03-20"
+):
     return row("orders", order_id, customer, status, bought, bought, bought, delivered, promised)
 
 
@@ -79,7 +81,8 @@ def marketplace(**tables: Rows) -> dict[str, Rows]:
 
 
 def raw_frames(spark: SparkSession, **tables: Rows) -> Frames:
-    return Frames({name: small_frame(spark, rows, EXPORTS[name].schema) for name, rows in marketplace(**tables).items()})
+    tables = marketplace(**tables)
+    return Frames({name: small_frame(spark, rows, EXPORTS[name].schema) for name, rows in tables.items()})
 
 
 def silver_of(spark: SparkSession, **tables: Rows) -> Silver:
@@ -148,6 +151,10 @@ def awkward_marketplace(seed: int) -> dict[str, Rows]:
     def amount() -> Decimal | None:
         return money(pick(AMOUNTS))
 
+    def item_row(number: int) -> dict[str, Any]:
+        references = [some_order(), number, reference("product"), reference("seller")]
+        return row("order_items", *references, time(), amount(), amount())
+
     def review_row() -> dict[str, Any]:
         score = pick([None, -1, 0, 1, 1, 2, 3, 4, 5, 5, 6])
         return row("reviews", pick("ab"), some_order(), score, pick(COMMENTS), pick(COMMENTS), time(), time())
@@ -167,10 +174,7 @@ def awkward_marketplace(seed: int) -> dict[str, Rows]:
     english = {"a": "lamps", "b": "lamps", "c": None, "d": "y" * 51, "e": "rugs", "unused": "vases"}
     tables = {
         "orders": [order_row(order_id) for order_id in ids["order"] + rng.choices(ids["order"], k=30)],
-        "order_items": [
-            row("order_items", some_order(), number, reference("product"), reference("seller"), time(), amount(), amount())
-            for number in range(300)
-        ],
+        "order_items": [item_row(number) for number in range(300)],
         "payments": [payment_row(number) for number in range(150)],
         "reviews": [review_row() for _ in range(200)],
         "customers": [address("customers", member) for member in ids["customer"]],

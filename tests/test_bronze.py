@@ -20,7 +20,8 @@ TIMES = "2017-03-10 00:00:00,2017-03-11 08:00:00"
 
 
 def parse(spark, *texts):
-    return parse_review_files(frame(spark, "file_name string, csv_text string", [(f"{n}", t) for n, t in enumerate(texts)]))
+    landed = [(str(number), text) for number, text in enumerate(texts)]
+    return parse_review_files(frame(spark, "file_name string, csv_text string", landed))
 
 
 def in_file_order(records, *columns):

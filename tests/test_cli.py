@@ -6,7 +6,7 @@ from marketmart.catalog import all_queries
 from marketmart.cli import EXIT_GATE_FAILED, main
 from marketmart.plans.warehouse import Warehouse
 from marketmart.sources.schemas import SOURCES
-from tests.marketplace import item, marketplace, order, review
+from tests.marketplace import item, marketplace, order, review, update, write_export
 from tests.support import rows_of
 
 
@@ -36,6 +36,13 @@ def test_from_csv_files_to_measures_and_dashboards(spark, tmp_path, capsys):
     assert rows_of(Warehouse(spark, warehouse).reports.read("executive_kpis", "total_revenue")) == [(530,)]
 
 
+def test_a_stream_catches_up_and_shows_its_table(spark, tmp_path, capsys):
+    updates = [update(1, 1, order("o1", status="shipped")), update(2, 2, order("o1"))]
+    write_export(tmp_path / "feeds" / "order_updates" / "1.parquet", "order_updates", updates)
+    assert main(["stream", "order_status", str(tmp_path / "feeds"), str(tmp_path / "warehouse")]) == 0
+    assert "shipped>delivered" in capsys.readouterr().out
+
+
 def test_a_query_is_shown_in_its_own_order(spark, sample_dir, capsys):
     assert main(["query", "estimate_accuracy", sample_dir]) == 0
     shown = capsys.readouterr().out

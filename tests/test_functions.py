@@ -71,8 +71,8 @@ def test_date_parts(spark):
 
 
 def test_names_lose_accents_hyphens_case_and_outer_spaces_only(spark):
-    cases = {" São-Tomé ": "sao tome", "IBIAÇÁ": "ibiaca", "-a-": "a", "a  b\t": "a  b\t", "a\u0303": "a\u0303", None: None}
-    check(spark, text.normalize_name, "name string", cases)
+    cases = {" São-Tomé ": "sao tome", "IBIAÇÁ": "ibiaca", "-a-": "a", "a  b\t": "a  b\t", "a\u0303": "a\u0303"}
+    check(spark, text.normalize_name, "name string", cases | {None: None})
     check(spark, text.normalize_code, "code string", {" sp ": "SP", "rj\t": "RJ\t"})
 
 

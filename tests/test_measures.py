@@ -16,7 +16,8 @@ from marketmart.sources.tables import TableFolder
 from tests.marketplace import item, order, review, row, star_of
 from tests.support import assert_same_table, rows_of
 
-STAR_COLUMNS = [*FACT_TYPES, *DATE_COLUMNS, *(name for kind in ATTRIBUTES for name in (f"{kind}_id", *ATTRIBUTES[kind]))]
+MEMBER_COLUMNS = [name for kind in ATTRIBUTES for name in (f"{kind}_id", *ATTRIBUTES[kind])]
+STAR_COLUMNS = [*FACT_TYPES, *DATE_COLUMNS, *MEMBER_COLUMNS]
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +131,8 @@ def test_tied_cities_have_no_name_and_add_up(spark):
         sellers=[row("sellers", f"s{n}", None, city, "SP") for n, city in enumerate(["a", "b", "c"])],
         order_items=[item("o1", n, seller=f"s{n}", price=price) for n, price in enumerate([100, 100, 99])],
     )
-    assert rows_of(evaluate(star, ["top_seller_city", "top_seller_city_revenue"])) == [("", 200)]
+    top_city = evaluate(star, ["top_seller_city", "top_seller_city_revenue"], ["seller_id"], subtotals=[()])
+    assert rows_of(top_city) == [(0, "s0", "A", 100), (0, "s1", "B", 100), (0, "s2", "C", 99), (1, None, "", 200)]
 
 
 def test_measures_of_ones_own(spark):

@@ -12,7 +12,7 @@ from marketmart.gold.star import LiveStar
 from marketmart.models import queries
 from marketmart.models.categories import suggest_categories
 from marketmart.models.complaints import ComplaintModel, commented_reviews
-from marketmart.models.delivery import DELIVERY_DAYS, LATE_RISK, DeliveryModel, describe_orders
+from marketmart.models.delivery import TARGETS, DeliveryModel, describe_orders
 from marketmart.models.forecast import weekly_forecast
 from marketmart.models.regions import find_centres
 from marketmart.silver.clean import Silver
@@ -62,7 +62,8 @@ def test_delay_effects_equal_a_dense_ridge_regression(spark, data_dir):
     mean = items.delivery_days.mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (items.delivery_days - mean))
 
-    found = {f"{kind}_{member}": rest for kind, member, *rest in queries.seller_delay_effects(spark, data_dir).collect()}
+    rows = queries.seller_delay_effects(spark, data_dir).collect()
+    found = {f"{kind}_{member}": rest for kind, member, *rest in rows}
     expected = zip(design.columns, design.sum(), mean + effects, strict=True)
     assert found == {name: [count, pytest.approx(days, abs=1e-9)] for name, count, days in expected}
 
@@ -74,7 +75,8 @@ def test_predicted_delivery_days_beat_the_median(spark, sample_dir, sold):
     assert sorted(found.order_id) == sorted(orders[orders.date >= queries.HOLD_OUT_FROM].order_id)
     assert found.predicted_days.between(0, 1000).all()
     judged = found[found.actual_days >= 0]
-    assert (judged.actual_days - judged.predicted_days).abs().mean() <= 0.92 * (judged.actual_days - median).abs().mean()
+    error = (judged.actual_days - judged.predicted_days).abs().mean()
+    assert error <= 0.92 * (judged.actual_days - median).abs().mean()
 
 
 def test_late_orders_get_the_higher_risk(spark, sample_dir):
@@ -86,7 +88,7 @@ def test_late_orders_get_the_higher_risk(spark, sample_dir):
 def test_a_stored_model_predicts_without_knowing_the_outcome(spark, awkward_dir, tmp_path):
     silver = Silver.from_raw(spark, awkward_dir)
     orders = materialize(describe_orders(LiveStar(spark, silver)))
-    DeliveryModel(spark, str(tmp_path)).fit(orders, DELIVERY_DAYS)
+    DeliveryModel(spark, str(tmp_path)).fit(orders, "delivery_days")
 
     nothing_yet = dict.fromkeys([APPROVED, DISPATCHED, DELIVERED], F.lit(None).cast("timestamp_ntz"))
     just_placed = silver.read("orders").withColumns({"order_status": F.lit("created"), **nothing_yet})
@@ -96,10 +98,10 @@ def test_a_stored_model_predicts_without_knowing_the_outcome(spark, awkward_dir,
     assert_same_table(with_outcome, without)
     assert with_outcome.toPandas().prediction.between(0, 1e5).all()
     with pytest.raises(FileExistsError):
-        model.fit(orders, LATE_RISK)
+        model.fit(orders, "late_risk")
 
 
-@pytest.mark.parametrize("target", [DELIVERY_DAYS, LATE_RISK], ids=["days", "risk"])
+@pytest.mark.parametrize("target", TARGETS)
 @pytest.mark.parametrize("deliveries", [[None], ["2017-03-09"], ["2017-03-09", "2017-03-29"]])
 def test_a_model_with_nothing_to_learn_still_predicts(spark, tmp_path, target, deliveries):
     star = star_of(
@@ -141,8 +143,8 @@ def test_suggested_categories_beat_the_commonest_one(spark, sample_dir):
 
 
 def test_a_product_cannot_teach_the_model_its_own_category(spark, awkward_dir):
-    products = members(Silver.from_raw(spark, awkward_dir), "product").withColumn("product_category", F.col("product_id"))
-    found = suggest_categories(products).toPandas()
+    products = members(Silver.from_raw(spark, awkward_dir), "product")
+    found = suggest_categories(products.withColumn("product_category", F.col("product_id"))).toPandas()
     assert found.suggested_category.isin(found.product_id).all()
     assert (found.suggested_category != found.product_id).all()
 
@@ -153,7 +155,8 @@ def test_the_forecast_beats_a_flat_one(spark, sample_dir, sold):
     found = queries.revenue_forecast(spark, sample_dir).toPandas()
     assert found.product_category.value_counts().to_dict() == dict.fromkeys(history.product_category, 13)
     for category, week, actual in found[["product_category", "week_start", "actual_revenue"]].itertuples(index=False):
-        assert actual == sold.price[(sold.product_category == category) & sold.date.between(week, week + timedelta(6))].sum()
+        in_week = sold.date.between(week, week + timedelta(6))
+        assert actual == sold.price[in_week & (sold.product_category == category)].sum()
     weeks = found.groupby("week_start")[["actual_revenue", "forecast_revenue"]].sum().astype(float)
     error = (weeks.actual_revenue - weeks.forecast_revenue).abs().mean()
     assert error <= 0.8 * (weeks.actual_revenue - flat).abs().mean()

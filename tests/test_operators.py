@@ -66,7 +66,8 @@ def test_running_totals_carry_across_ranges(spark):
     ranked = sorted(rows, key=lambda row: (-row[1], row[0]))
     totals = list(itertools.accumulate(value for _, value in ranked))
     expected = [(*row, position + 1, totals[position], totals[-1]) for position, row in enumerate(ranked)]
-    assert rows_of(accumulate(frame(spark, "id int, value int", rows), [F.desc("value"), "id"], "value")) == sorted(expected)
+    found = accumulate(frame(spark, "id int, value int", rows), [F.desc("value"), "id"], "value")
+    assert rows_of(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("targets", [[], [50], [10, 20, 190], [-(2**63), 2**63 - 1], list(range(0, 200, 6))])
@@ -81,7 +82,8 @@ def test_rankings(spark):
     scores = [("x", "a", 9), ("x", "b", 9), ("x", "c", 1), ("y", "d", 2), ("y", "e", None), ("z", "f", None)]
     rows = frame(spark, "team string, name string, score int", scores)
     assert rows_of(top_with_ties(rows, ["team"], "score", 1), "name") == [("a",), ("b",), ("d",), ("f",)]
-    assert rows_of(top_k(rows, [F.desc("score"), F.asc("name")], 3), "position", "name") == [(1, "a"), (2, "b"), (3, "d")]
+    podium = top_k(rows, [F.desc("score"), F.asc("name")], 3)
+    assert rows_of(podium, "position", "name") == [(1, "a"), (2, "b"), (3, "d")]
     assert rows_of(leaders(rows, ["team"], "name", "score"), "team", "leader.*") == [("x", None, 18), ("y", "d", 2)]
 
 
@@ -93,9 +95,10 @@ def test_percentiles_are_exact(spark):
         "dense": [rng.randint(4090, 4100) for _ in range(500)],
         "wide": [rng.randint(-(10**6), 10**6) for _ in range(501)],
     }
-    histogram = [(name, value, count) for name, values in groups.items() for value, count in Counter(values).items()]
+    counts = [(name, value, count) for name, values in groups.items() for value, count in Counter(values).items()]
+    histogram = frame(spark, "name string, value bigint, n bigint", counts)
     percentages = {"least": 0, "median": 50, "p90": 90, "greatest": 100}
-    found = exact_percentiles(frame(spark, "name string, value bigint, n bigint", histogram), ["name"], "value", "n", percentages)
+    found = exact_percentiles(histogram, ["name"], "value", "n", percentages)
     assert rows_of(found) == sorted(
         (name, *(sorted(values)[max(math.ceil(len(values) * p / 100), 1) - 1] for p in percentages.values()))
         for name, values in groups.items()
@@ -116,7 +119,8 @@ def test_repeated_pairs_are_exact_under_any_ranking(spark, item_weight):
     sizes = [1, 2, 3, 5] * 15 + [20, 60, 90, 100]
     baskets = [sorted({int(100 * rng.random() ** 2) for _ in range(size)}) for size in sizes]
     together = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
-    contents = frame(spark, "basket int, item int", [(basket, item) for basket, items in enumerate(baskets) for item in items])
+    links = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    contents = frame(spark, "basket int, item int", links)
     assert rows_of(repeated_pairs(contents, item_weight)) == sorted((*pair, n) for pair, n in together.items() if n > 1)
 
 

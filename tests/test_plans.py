@@ -48,7 +48,9 @@ def test_only_a_sound_star_is_published(spark, tmp_path):
         assert rows_of(warehouse.quality.read(QUARANTINE), "price", "reason") == [(-5, "negative_amount")]
 
     warehouse.register_views()
-    assert rows_of(spark.sql("SELECT seller_city FROM fact_order_items JOIN dim_seller USING (seller_key)")) == [("vila",)]
+    warehouse.register_views("default")
+    assert rows_of(spark.sql("SELECT price FROM silver_order_items")) == [(-5,), (20,)]
+    assert rows_of(spark.sql("SELECT year, price FROM default.fact_order_items")) == [(2017, 20)]
 
 
 def test_a_crashed_rebuild_resumes_without_redoing_anything(spark, tmp_path, monkeypatch):

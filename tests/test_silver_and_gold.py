@@ -58,8 +58,12 @@ def test_missing_and_untranslated_categories_are_unknown(spark):
 
 def test_the_largest_single_payment_names_the_type(spark):
     payments = [
-        *(payment("o1", n, kind, value) for n, (kind, value) in enumerate([("voucher", 30), ("voucher", 30), ("card", 40)])),
-        *(payment("o2", n, kind, value) for n, (kind, value) in enumerate([("a", None), (None, -5), ("b", -5)])),
+        payment("o1", 1, "voucher", 30),
+        payment("o1", 2, "voucher", 30),
+        payment("o1", 3, "card", 40),
+        payment("o2", 1, "card", None),
+        payment("o2", 2, None, -5),
+        payment("o2", 3, "voucher", -5),
     ]
     summary = payment_summary(silver_of(spark, payments=payments).read("payments"))
     assert rows_of(summary) == [("o1", "card", 100, 3, 1), ("o2", None, -10, 3, 1)]

@@ -6,7 +6,6 @@ from unittest.mock import Mock
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from marketmart.sources import files
 from marketmart.sources.csv_files import read_csv, write_csv
@@ -20,7 +19,7 @@ JOB_FAILURE = (Py4JJavaError, PySparkException)
 
 
 def failing_rows(spark):
-    return spark.range(4).select(F.col("id").cast("int").alias("key"), F.raise_error("stop").cast("string").alias("value"))
+    return spark.range(4).selectExpr("int(id) AS key", "string(raise_error('stop')) AS value")
 
 
 def test_all_short_texts_of_troublesome_characters_survive_csv(spark, tmp_path):

@@ -43,18 +43,19 @@ def crash_and_resume(make_job, feeds):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "exports", "statement"),
+    ("job_class", "statement"),
     [
-        (OrderStatusTracker, ["order_updates"], "stream_order_status"),
-        (LateDeliveryMonitor, ["order_updates"], "stream_late_delivery_monitor"),
-        (PaymentReconciliation, ["order_items", "payments"], "stream_payment_reconciliation"),
-        (DailyRevenue, ["order_items"], "stream_daily_revenue"),
+        (OrderStatusTracker, "stream_order_status"),
+        (LateDeliveryMonitor, "stream_late_delivery_monitor"),
+        (PaymentReconciliation, "stream_payment_reconciliation"),
+        (DailyRevenue, "stream_daily_revenue"),
     ],
 )
-def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, job_class, exports, statement):
+def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, job_class, statement):
     raw = RawTables(spark, awkward_dir)
     static = [Silver(raw)] if job_class is DailyRevenue else []
-    job = crash_and_resume(lambda: job_class(spark, str(tmp_path), *static), [replay(raw, name) for name in exports])
+    feeds = [replay(raw, name) for name in job_class.exports]
+    job = crash_and_resume(lambda: job_class(spark, str(tmp_path), *static), feeds)
     assert_same_table(job.result(), stated(open_raw_tables(awkward_dir), statement))
 
 
@@ -88,8 +89,8 @@ def test_a_late_update_finds_its_place_in_the_path(spark, tmp_path):
     def land(file_name, *steps):
         updates = [update(day, day, order("o1", status=status)) for day, status in steps]
         write_export(tmp_path / "feed" / file_name, "order_updates", updates)
-        job = OrderStatusTracker(spark, str(tmp_path / "job"))
-        return rows_of(job.catch_up(read_feed(spark, str(tmp_path / "feed"), "order_updates")), "updates", "status_path")
+        feed = read_feed(spark, str(tmp_path / "feed"), "order_updates")
+        return rows_of(OrderStatusTracker(spark, str(tmp_path / "job")).catch_up(feed), "updates", "status_path")
 
     assert land("1.parquet", (1, "approved"), (3, "approved"), (4, "delivered")) == [(3, "approved>delivered")]
     assert land("2.parquet", (2, None), (4, "delivered")) == [(4, "approved>unknown>approved>delivered")]
