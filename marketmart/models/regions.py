@@ -15,14 +15,12 @@ from marketmart.rules import Territory
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import Tables
 
-# The default territory has at most 30,000 such cells, and the globe about a million.
-CELLS_PER_DEGREE = 4
 RESTARTS = 10
 GRID_STEPS = 20
 SEED = 0
 
 # The steps end when no centre is farther than this from the mean position of its customers.
-TOLERANCE_DEGREES = 0.02
+TOLERANCE_DEGREES = 0.05
 
 
 def delivery_regions(silver: Tables, count: int = 8, territory: Territory = Territory()) -> DataFrame:
@@ -74,9 +72,8 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
 
 
 def _grid_centres(positions: DataFrame, count: int) -> list[tuple[float, float]]:
-    """The best of several k-means++ runs on the grid's cells."""
-    axes = [F.round(F.col(axis) * CELLS_PER_DEGREE) / CELLS_PER_DEGREE for axis in ("lat", "lng")]
-    cells = np.array(sorted(positions.groupBy(*axes).sum("weight").collect()))
+    """The best of several k-means++ runs on whole degrees, of which the default territory has under 2,000 pairs."""
+    cells = np.array(sorted(positions.groupBy(F.round("lat"), F.round("lng")).sum("weight").collect()))
     if not len(cells):
         return []
     random = np.random.default_rng(SEED)

@@ -25,14 +25,14 @@ from marketmart.sources.scratch import materialize
 # walks from items are the cheaper kind.
 ITEM_WEIGHT = 16
 
-# The pairs among the items that two baskets share are listed in pieces of about this many first items.
-PIECE_SIZE = 256
+# A join that multiplies rows gives a task about this many rows of any one group.
+PIECE_SIZE = 1024
 
 
 def repeated_pairs(contents: DataFrame, item_weight: int = ITEM_WEIGHT) -> DataFrame:
     """Return ``item_a < item_b`` and the number of ``baskets`` they share, where that is at least two.
 
-    ``contents`` has distinct, non-null rows of a basket and an item, both of one type. It is read twice.
+    ``contents`` has distinct, non-null rows of a basket and an item. It is read twice, so it should be stored.
     """
     links = materialize(_ranked_links(contents.toDF("basket", "item"), item_weight))
     tallies = _tallies_from_items(links).unionByName(_tallies_from_baskets(links))
@@ -44,17 +44,21 @@ def _ranked_links(contents: DataFrame, item_weight: int) -> DataFrame:
     for end in ("item", "basket"):
         degrees = contents.groupBy(end).agg(F.count("*").alias(f"{end}_links")).where(f"{end}_links > 1")
         contents = lookup(contents, degrees, end)
-    return contents.selectExpr(
-        "struct(basket_links AS weight, 0 AS side, basket AS id) AS basket",
-        f"struct(item_links * {item_weight} AS weight, 1 AS side, item AS id) AS item",
+    return contents.withColumns(
+        {
+            "basket": F.expr("struct(basket_links AS weight, 0 AS side, basket AS id)"),
+            "item": F.expr(f"struct(item_links * {item_weight} AS weight, 1 AS side, item AS id)"),
+        }
     )
 
 
 def _downhill_walks(links: DataFrame, start: str, middle: str) -> DataFrame:
     """The ids along all walks of two links that begin on side ``start`` and stay below their first node."""
-    first = links.where(f"{start} > {middle}").selectExpr(f"{start} AS origin", f"{middle}.id AS middle")
-    second = links.selectExpr(f"{middle}.id AS middle", f"{start} AS goal")
-    walks = first.join(second, "middle").where("origin > goal")
+    steps = links.withColumns({"middle": F.col(f"{middle}.id"), "size": F.col(f"{middle}_links")})
+    is_downhill = f"({start}.weight, {start}.side) > ({middle}.weight, {middle}.side)"
+    first = steps.where(is_downhill).selectExpr("middle", "size", f"{start} AS origin")
+    second = steps.selectExpr("middle", "size", f"{start} AS goal")
+    walks = _join_in_pieces(first, second, ["middle"]).where("origin > goal")
     return walks.selectExpr("origin.id AS origin", "middle", "goal.id AS goal")
 
 
@@ -68,10 +72,19 @@ def _tallies_from_baskets(links: DataFrame) -> DataFrame:
     """Pair up the items that two baskets share. Every pair listed here is part of the result."""
     ends = ["origin", "goal"]
     walks = _downhill_walks(links, "basket", "item")
-    overlaps = walks.groupBy(*ends).count().where("count > 1")
-    pieces = overlaps.selectExpr(*ends, f"CAST(ceil(count / {PIECE_SIZE}) AS int) AS pieces")
-    shared = materialize(lookup(walks, pieces, ends))
-    first = shared.selectExpr(*ends, "middle AS item_a", "pmod(hash(middle), pieces) AS piece")
-    second = shared.selectExpr(*ends, "middle AS item_b", "explode(sequence(0, pieces - 1)) AS piece")
-    pairs = first.join(second, [*ends, "piece"]).where("item_a < item_b")
+    overlaps = walks.groupBy(*ends).agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(lookup(walks, overlaps, ends))
+    first, second = (shared.withColumnRenamed("middle", name) for name in ("item_a", "item_b"))
+    pairs = _join_in_pieces(first, second, ends).where("item_a < item_b")
     return pairs.groupBy("item_a", "item_b", "origin").agg(F.expr("count(*) + 1 AS baskets")).drop("origin")
+
+
+def _join_in_pieces(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """A many-to-many join, salted by the ``size`` of each key's right side, which both sides carry.
+
+    Spark splits a task by the size of its input, and can't see that the output will be far larger.
+    """
+    pieces = f"int(ceil(size / {PIECE_SIZE}))"
+    copied = left.withColumn("piece", F.expr(f"explode(sequence(0, {pieces} - 1))")).drop("size")
+    dealt = right.withColumn("piece", F.expr(f"pmod(hash(*), {pieces})")).drop("size")
+    return copied.join(dealt, [*key, "piece"])

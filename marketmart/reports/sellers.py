@@ -16,8 +16,12 @@ def seller_revenue_by_place(star: Star) -> DataFrame:
     Many city names occur in several states, so a place is always the pair.
     """
     place = ["seller_state", "seller_city"]
-    seller = ["seller_key", *place, "seller_latitude", "seller_longitude"]
-    sellers = star.items(*seller, "price").groupBy(*seller).agg(F.sum("price").alias("revenue"))
+    position = ["seller_latitude", "seller_longitude"]
+    sellers = (
+        star.items("seller_key", *place, *position, "price")
+        .groupBy("seller_key", *place)
+        .agg(F.sum("price").alias("revenue"), *(F.max(name).alias(name) for name in position))
+    )
     return sellers.groupBy(*place).agg(
         sum_money("revenue").alias("total_revenue"),
         F.count("*").alias("sellers"),

@@ -16,6 +16,9 @@ from marketmart.operators.joins import lookup, union_all
 from marketmart.sources import files
 from marketmart.sources.tables import TableFolder
 
+# A merge table is rewritten in full only once its changes amount to this share of its rows.
+REWRITE_SHARE = 0.25
+
 
 class AppendTable:
     """A table that only grows."""
@@ -36,8 +39,8 @@ class AppendTable:
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given parts, or of all finished ones."""
-        paths = [self.path(part) for part in (self.parts() if parts is None else parts)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        parts = self.parts() if parts is None else parts
+        return self.spark.read.schema(self.schema).parquet(*map(self.path, parts))
 
     def parts(self) -> list[int]:
         """The numbers of the finished parts. Parts are written in turn, so only the newest can be unfinished."""
@@ -50,9 +53,10 @@ class AppendTable:
         """The number that the next part gets."""
         return max(self.parts(), default=-1) + 1
 
-    def row_count(self) -> int:
-        """The rows of all finished parts, from their load records."""
-        return sum(self._parts.record(_part_name(part)).row_count for part in self.parts())
+    def row_count(self, parts: Sequence[int] | None = None) -> int:
+        """The number of rows in the given parts, or in all finished ones, from their load records."""
+        parts = self.parts() if parts is None else parts
+        return sum(self._parts.record(_part_name(part)).row_count for part in parts)
 
     def notes(self) -> dict[str, Any]:
         """What was noted with the newest finished part."""
@@ -67,8 +71,9 @@ class AppendTable:
 class MergeTable:
     """A table in which each batch replaces all rows of the keys it names. Keys must not be null.
 
-    It consists of a full copy and the changes since. Reading lets each key's newest change win; after
-    ``max_changes`` batches they are folded into a new full copy, which keeps that work small.
+    It consists of a full copy and the changes since, and reading lets each key's newest change win. To keep that
+    cheap, ``max_changes`` batches are folded into one: into a new full copy if they have grown large, and
+    otherwise into a single change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], max_changes: int = 16):
@@ -78,48 +83,65 @@ class MergeTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        part = self._log.next_part()
-        self._log.append(rows, part, full_copy=part, batch_id=self.last_batch_id())
+        self._write(rows, [], self.last_batch_id())
 
-    def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Replace the stored rows of every key in ``rows`` or ``remove`` by that key's ``rows``, if any."""
+    def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+        """Replace the rows of every key in ``rows`` or ``remove`` by that key's ``rows``, and return them as stored."""
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_is_removal"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        live = self._live_parts()
-        self._log.append(rows, full_copy=min(live, default=0), batch_id=batch_id)
-        if len(live) >= self.max_changes:
-            self.overwrite(self.read())
+        earlier = self._live_parts()
+        stored = self._write(rows, earlier, batch_id)
+        if len(earlier) >= self.max_changes:
+            self._fold_changes()
+        return _without_removals(stored)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the distinct ``keys``."""
-
-        def scan(parts: Sequence[int]) -> DataFrame:
-            rows = self._log.read(parts)
-            return rows if keys is None else lookup(rows, keys.select(*self.key), self.key, "semi")
-
-        live = self._live_parts()
-        current, changes = scan(live[:1]), live[1:]
-        if changes:
-            changed = union_all(scan([part]).withColumn("_part", F.lit(part)) for part in changes)
-            newest = changed.groupBy(*self.key).agg(F.max("_part").alias("_part"))
-            if len(changes) > 1:
-                changed = lookup(changed, newest, [*self.key, "_part"], "semi")
-            current = lookup(current, newest, self.key, "anti").unionByName(changed.drop("_part"))
-        return current.where(F.isnull("_is_removal")).drop("_is_removal")
+        return _without_removals(self._resolve(self._live_parts(), keys))
 
     def last_batch_id(self) -> int | None:
         """The stream batch that was merged last, so that a replay of it can be skipped."""
         return self._log.notes().get("batch_id")
 
     def superseded_paths(self) -> list[str]:
-        """Parts older than the current full copy. A retention job may remove them once no query reads them."""
+        """The parts that were folded into others. A retention job may remove them once no query reads them."""
         live = self._live_parts()
-        return [self._log.path(part) for part in self._log.parts() if part not in live]
+        return [self._log.path(part) for part in self._log.parts() if part not in live and part < max(live)]
 
     def _live_parts(self) -> list[int]:
-        full_copy = self._log.notes().get("full_copy", 0)
-        return [part for part in self._log.parts() if part >= full_copy]
+        return self._log.notes().get("live_parts", [])
+
+    def _write(self, rows: DataFrame, on_top_of: list[int], batch_id: int | None) -> DataFrame:
+        part = self._log.next_part()
+        return self._log.append(rows, part, live_parts=[*on_top_of, part], batch_id=batch_id)
+
+    def _fold_changes(self) -> None:
+        full_copy, *changes = self._live_parts()
+        if self._log.row_count(changes) >= REWRITE_SHARE * self._log.row_count([full_copy]):
+            self.overwrite(self.read())
+        else:
+            self._write(self._resolve(changes), [full_copy], self.last_batch_id())
+
+    def _resolve(self, parts: list[int], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of ``parts`` that names it. The first part may be much the largest."""
+
+        def scan(numbers: list[int]) -> DataFrame:
+            rows = self._log.read(numbers)
+            return rows if keys is None else lookup(rows, keys.select(*self.key), self.key, "semi")
+
+        first, later = scan(parts[:1]), parts[1:]
+        if not later:
+            return first
+        changed = union_all(scan([part]).withColumn("_part", F.lit(part)) for part in later)
+        newest = changed.groupBy(*self.key).agg(F.max("_part").alias("_part"))
+        if len(later) > 1:
+            changed = lookup(changed, newest, [*self.key, "_part"], "semi")
+        return lookup(first, newest, self.key, "anti").unionByName(changed.drop("_part"))
+
+
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("_is_removal")).drop("_is_removal")
 
 
 def _part_name(part: int) -> str:

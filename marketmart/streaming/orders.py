@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.gold.orders import is_late
-from marketmart.operators.joins import lookup
 from marketmart.silver.clean import type_times
-from marketmart.sources.incremental import AppendTable, MergeTable
+from marketmart.sources.incremental import MergeTable
 from marketmart.sources.schemas import DELIVERED
 from marketmart.streaming.job import StreamJob
 
@@ -29,15 +28,16 @@ class OrderStatusTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.history = AppendTable(spark, f"{folder}/history", HISTORY_SCHEMA)
+        self.history = MergeTable(spark, f"{folder}/history", HISTORY_SCHEMA, ["order_id"])
         self.statuses = MergeTable(spark, f"{folder}/statuses", STATUS_SCHEMA, ["order_id"])
 
     def transform(self, order_updates: DataFrame) -> DataFrame:
-        return order_updates.select(*self.history.schema.names)
+        return order_updates.select("order_id", "updated_at", "update_id", "order_status")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.history.append(batch, batch_id).select("order_id").distinct()
-        self.statuses.upsert(status_histories(lookup(self.history.read(), changed, "order_id", "semi")))
+        earlier = self.history.read(keys=batch.select("order_id").distinct())
+        complete = self.history.upsert(earlier.unionByName(batch).distinct())
+        self.statuses.upsert(status_histories(complete))
 
     def result(self) -> DataFrame:
         return self.statuses.read()
@@ -72,13 +72,13 @@ class LateDeliveryMonitor(StreamJob):
 
 
 def status_histories(updates: DataFrame) -> DataFrame:
-    """One row per order from its updates, which may repeat and come in any order.
+    """One row per order from its distinct updates, which may come in any order.
 
     Paths are first made per hour and then joined, so no task gathers all updates of a very busy order.
     """
     hours = (
         updates.groupBy("order_id", F.struct(F.to_date("updated_at"), F.hour("updated_at")).alias("hour"))
-        .agg(F.sort_array(F.collect_set(F.struct("updated_at", "update_id", "order_status"))).alias("steps"))
+        .agg(F.sort_array(F.collect_list(F.struct("updated_at", "update_id", "order_status"))).alias("steps"))
         .withColumn("statuses", F.expr("transform(steps, step -> coalesce(step.order_status, 'unknown'))"))
         .withColumn("path", _without_repeats("statuses"))
     )

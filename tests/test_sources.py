@@ -100,11 +100,12 @@ def test_a_replayed_part_replaces_its_own_rows(spark, tmp_path):
     assert table.row_count() == 2
 
 
-def test_a_merge_table_follows_its_changes_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize(("bystanders", "is_rewritten"), [(0, True), (100, False)])
+def test_a_merge_table_follows_its_changes_as_they_are_folded(spark, tmp_path, bystanders, is_rewritten):
     table = MergeTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=3)
-    changes = [{1: "ab", 2: "c", 3: "d"}, {1: "e", 4: "f"}, {2: "", 4: "gh"}, {2: "i", 1: ""}, {9: ""}, {3: "j"}]
+    first = {1: "ab", 2: "c", 3: "d", 10: "x" * bystanders}
     expected = {}
-    for batch_id, change in enumerate(changes):
+    for batch_id, change in enumerate([first, {1: "e", 4: "f"}, {2: "", 4: "gh"}, {2: "i", 1: ""}, {3: "j", 9: ""}]):
         rows = frame(spark, SCHEMA, [(key, value) for key, values in change.items() for value in values])
         table.upsert(rows, remove=frame(spark, "key int", [(key,) for key in change]), batch_id=batch_id)
         expected |= change
@@ -113,7 +114,7 @@ def test_a_merge_table_follows_its_changes_across_compactions(spark, tmp_path):
     assert rows_of(table.read(keys=frame(spark, "key int", [(3,), (4,)]))) == [(3, "j"), (4, "g"), (4, "h")]
 
     superseded = table.superseded_paths()
-    assert len(superseded) == 4
+    assert [int(Path(path).name) for path in superseded] == ([0, 1, 2, 3] if is_rewritten else [1, 2, 3])
     assert not any(path in used for path in superseded for used in table.read().inputFiles())
 
 
