@@ -59,9 +59,11 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 def _count_kinds(rows: DataFrame) -> DataFrame:
     """The number of ``fields`` of each ``kind`` per column. A table without rows still lists its columns."""
     value = F.col("value")
+    # Spares most values the first of two regular expressions.
+    could_be_time = F.instr(value, "-") == len("yyyy-")
     kind = (
         F.when(F.coalesce(value, F.lit("")) == "", "empty")
-        .when(F.isnotnull(parse_timestamp("value")), "timestamp")
+        .when(could_be_time & F.isnotnull(parse_timestamp(value)), "timestamp")
         .when(~value.rlike(DECIMAL_FORM), "string")
         .when(value.contains(".") | value.contains("e") | value.contains("E"), "double")
         .otherwise("integer")

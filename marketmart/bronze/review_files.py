@@ -8,6 +8,7 @@ repair needs. So the texts are cut into records and fields by regular expression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.functions.times import TIME_FORM
 from marketmart.sources.schemas import SOURCES
 
 REVIEW_COLUMNS = list(SOURCES["reviews"].types)
@@ -24,9 +25,8 @@ _LINE_ENDS = r"(?:\r?\n)*+"
 _RECORD = rf"\G{_LINE_ENDS}(?!\z)({_FIELD}(?:,{_FIELD})*+{_LINE_ENDS})"
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_TIME = r"\A\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
-# A record begins with its review id and order id, each of 32 hex digits.
+# A record begins with its review id, which has 32 hex digits.
 _RECORD_START = r'\A"?\p{XDigit}{32}"?(?:,|\r?\n|\z)'
 
 
@@ -74,7 +74,7 @@ def repair_records(quarantine: DataFrame) -> DataFrame:
     ``defect``, ``is_repaired`` and, if it is, the review columns.
     """
     reviews = _join_fragments(quarantine).withColumn("fields", _split_fields(_quote_message("record_text")))
-    ends_in_time = F.exists(F.slice("fields", _MESSAGE + 2, 2), lambda field: field.rlike(_TIME))
+    ends_in_time = F.exists(F.slice("fields", _MESSAGE + 2, 2), lambda field: field.rlike(TIME_FORM))
     has_all_fields = F.array_size(_split_fields("record_text")) == len(REVIEW_COLUMNS)
     defect = (
         F.when(F.expr("is_repaired AND fragments > 1"), "unquoted_line_break")

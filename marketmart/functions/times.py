@@ -6,18 +6,18 @@ Times carry no zone and are kept as ``timestamp_ntz``, so the session's zone nev
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SATURDAY = 5
+# yyyy-MM-dd HH:mm:ss, or yyyy-MM-dd for midnight. Spark's cast alone would accept many more forms.
+TIME_FORM = r"\A(?!0000)\d{4}+-\d{2}+-\d{2}+(?: \d{2}+:\d{2}+:\d{2}+)?+\z"
 
+SATURDAY = 5
 
-def parse_timestamp(column: str, *, strict: bool = False) -> Column:
-    """Read a column of text in the form ``yyyy-MM-dd HH:mm:ss``, or ``yyyy-MM-dd`` for midnight.
 
-    Other forms and impossible times become null, or fail the job if ``strict``. Empty text is always null.
-    """
-    time = F.expr(f"if({_has_time_form(column)}, try_cast({column} AS timestamp_ntz), NULL)")
+def parse_timestamp(text: Column, *, strict: bool = False) -> Column:
+    """Read time text. Other forms and impossible times become null, or fail the job if ``strict`` and not empty."""
+    time = F.when(F.rlike(text, F.lit(TIME_FORM)), text.try_cast("timestamp_ntz"))
     if not strict:
         return time
-    return F.coalesce(time, F.when(F.col(column) != "", F.raise_error(F.concat(F.lit("Unreadable time: "), column))))
+    return F.coalesce(time, F.when(text != "", F.raise_error(F.concat(F.lit("Unreadable time: "), text))))
 
 
 def date_key(time: Column | str) -> Column:
@@ -47,17 +47,3 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one timestamp to another, untouched by daylight saving."""
     return (end - start).cast("bigint")
-
-
-def _has_time_form(column: str) -> str:
-    """SQL that picks the two time forms out of the many that Spark's cast accepts, by length and separators.
-
-    Looking at single bytes takes a third of the time of a regular expression, which would cost more than the cast.
-    """
-
-    def byte(position: int) -> str:
-        return f"string(substr(binary({column}), {position}, 1))"
-
-    has_date = f"{column} > '0001' AND {byte(5)} = '-' AND {byte(8)} = '-'"
-    has_clock = f"octet_length({column}) = 19 AND {byte(11)} = ' ' AND {byte(17)} = ':'"
-    return f"{has_date} AND (octet_length({column}) = 10 OR {has_clock}) AND {byte(-1)} BETWEEN '0' AND '9'"

@@ -30,7 +30,7 @@ def test_times_are_read_in_exactly_two_forms(spark):
     padded = [" 2017-03-01", "2017-03-01 ", "2017-03-01\n"]
     impossible = ["2017-02-29", "2017-13-01", "2017-03-01 24:00:00", "2017-03-01 23:59:60", "0000-01-01"]
     unreadable = dict.fromkeys([None, "", "n/a", *other_forms, *padded, *impossible])
-    check(spark, lambda _: times.parse_timestamp("text"), "text string", readable | unreadable)
+    check(spark, times.parse_timestamp, "text string", readable | unreadable)
 
 
 def test_all_texts_within_two_edits_of_a_time_are_read_as_python_reads_them(spark):
@@ -44,13 +44,14 @@ def test_all_texts_within_two_edits_of_a_time_are_read_as_python_reads_them(spar
                 return datetime.strptime(text, "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d")
 
     texts = {twice for time in ("2017-03-01", "2017-03-01 02:04:05") for once in edits(time) for twice in edits(once)}
-    found = frame(spark, "text string", [(text,) for text in texts]).withColumn("time", times.parse_timestamp("text"))
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    found = rows.withColumn("time", times.parse_timestamp(rows.text))
     assert dict(found.dropna().collect()) == {text: read(text) for text in texts if read(text)}
 
 
 def test_strict_reading_fails_on_unreadable_but_not_on_missing_times(spark):
-    def strictly(_):
-        return times.parse_timestamp("text", strict=True)
+    def strictly(column):
+        return times.parse_timestamp(column, strict=True)
 
     check(spark, strictly, "text string", {None: None, "": None, "2017-03-01": datetime(2017, 3, 1)})
     with pytest.raises(SparkRuntimeException, match="Unreadable time: n/a"):
