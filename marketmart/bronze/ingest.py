@@ -1,16 +1,22 @@
-"""Moving the nine source tables between CSV and stored tables."""
+"""Loading the nine exports and landed review files into Bronze."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.bronze.review_files import invalid_records, parse_review_files, repair_records, valid_records
 from marketmart.operators.joins import union_all
 from marketmart.session import map_concurrently
 from marketmart.sources.csv_files import CsvExports, write_csv
 from marketmart.sources.schemas import SOURCES, quoted
+from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import LoadRecord, TableFolder, Tables
 
+LANDED_REVIEWS = "landed_reviews"
+QUARANTINED_REVIEWS = "quarantined_reviews"
+REVIEW_REPAIRS = "review_repairs"
+
 
 def export_csv(spark: SparkSession, tables: Tables, folder: str) -> CsvExports:
     """Write the nine source tables into ``folder`` as CSV, under the names that a load expects."""
@@ -19,11 +25,29 @@ def export_csv(spark: SparkSession, tables: Tables, folder: str) -> CsvExports:
     return exports
 
 
-def ingest(exports: Tables, bronze: TableFolder) -> dict[str, LoadRecord]:
+def ingest_exports(exports: Tables, bronze: TableFolder) -> dict[str, LoadRecord]:
     """Replace each Bronze table by its export, rows and schema, and return what was stored."""
     return map_concurrently(bronze.spark, lambda name: bronze.overwrite(name, exports.read(name)), SOURCES)
 
 
+def ingest_review_files(files: DataFrame, bronze: TableFolder, *, repair: bool = False) -> None:
+    """Replace ``LANDED_REVIEWS`` by the valid records of the files, and ``QUARANTINED_REVIEWS`` by the others.
+
+    With ``repair``, the reviews that can be put together again leave the quarantine and join the valid ones.
+    ``REVIEW_REPAIRS`` then tells what became of each damaged review.
+    """
+    records = materialize(parse_review_files(files))
+    reviews, quarantine = valid_records(records), invalid_records(records)
+    if repair:
+        bronze.overwrite(REVIEW_REPAIRS, repair_records(quarantine))
+        repaired = bronze.read(REVIEW_REPAIRS).where("is_repaired")
+        fragments = F.expr("explode(sequence(record_number, record_number + fragments - 1)) AS record_number")
+        reviews = reviews.unionByName(repaired.select(*reviews.columns))
+        quarantine = quarantine.join(repaired.select("file_name", fragments), ["file_name", "record_number"], "anti")
+    tables = {LANDED_REVIEWS: reviews, QUARANTINED_REVIEWS: quarantine}
+    map_concurrently(bronze.spark, lambda name: bronze.overwrite(name, tables[name]), tables)
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals per column, to compare a load with its source: rows, nulls, code points of text, sums."""
     return union_all(_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())

@@ -1,29 +1,22 @@
 """Bronze jobs that run from a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marketmart.bronze import ingest
 from marketmart.bronze.inference import infer_types
-from marketmart.bronze.ingest import export_csv, ingest, profile_columns
-from marketmart.bronze.review_files import (
-    REVIEW_COLUMNS,
-    invalid_records,
-    parse_review_files,
-    repair_records,
-    valid_records,
-)
+from marketmart.bronze.review_files import REVIEW_COLUMNS
 from marketmart.session import map_concurrently
 from marketmart.sources.csv_files import CsvExports
 from marketmart.sources.schemas import SOURCES
-from marketmart.sources.scratch import materialize, scratch_folder
+from marketmart.sources.scratch import scratch_folder
 from marketmart.sources.tables import RawTables, TableFolder
 
 
 def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the nine tables as CSV, load them into Bronze and give control totals for every stored column."""
     bronze = TableFolder(spark, scratch_folder(spark, "bronze"))
-    ingest(_as_csv(spark, data_dir), bronze)
-    return profile_columns({name: bronze.read(name) for name in SOURCES})
+    ingest.ingest_exports(_as_csv(spark, data_dir), bronze)
+    return ingest.profile_columns({name: bronze.read(name) for name in SOURCES})
 
 
 def bronze_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,26 +26,19 @@ def bronze_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed review files into Bronze and quarantine malformed records. One row per record."""
-    records = materialize(parse_review_files(RawTables(spark, data_dir).read("review_files")))
-    bronze = _store(spark, {"landed_reviews": valid_records(records), "quarantine": invalid_records(records)})
-    loaded = bronze.read("landed_reviews").select("file_name", F.lit(True).alias("is_valid"), *REVIEW_COLUMNS)
-    set_aside = bronze.read("quarantine").select("file_name", F.lit(False).alias("is_valid"))
+    bronze = TableFolder(spark, scratch_folder(spark, "bronze"))
+    ingest.ingest_review_files(RawTables(spark, data_dir).read("review_files"), bronze)
+    loaded = bronze.read(ingest.LANDED_REVIEWS).selectExpr("file_name", "true AS is_valid", *REVIEW_COLUMNS)
+    set_aside = bronze.read(ingest.QUARANTINED_REVIEWS).selectExpr("file_name", "false AS is_valid")
     return loaded.unionByName(set_aside, allowMissingColumns=True)
 
 
 def bronze_review_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return reviews that unquoted commas or line breaks broke to Bronze. One row per damaged review."""
-    quarantine = invalid_records(parse_review_files(RawTables(spark, data_dir).read("review_files")))
-    outcome = materialize(repair_records(quarantine))
-    _store(spark, {"repaired_reviews": outcome.where("is_repaired").select("file_name", *REVIEW_COLUMNS)})
-    return outcome
+    bronze = TableFolder(spark, scratch_folder(spark, "bronze"))
+    ingest.ingest_review_files(RawTables(spark, data_dir).read("review_files"), bronze, repair=True)
+    return bronze.read(ingest.REVIEW_REPAIRS)
 
 
 def _as_csv(spark: SparkSession, data_dir: str) -> CsvExports:
-    return export_csv(spark, RawTables(spark, data_dir), scratch_folder(spark, "exports"))
-
-
-def _store(spark: SparkSession, tables: dict[str, DataFrame]) -> TableFolder:
-    bronze = TableFolder(spark, scratch_folder(spark, "bronze"))
-    map_concurrently(spark, lambda name: bronze.overwrite(name, tables[name]), tables)
-    return bronze
+    return ingest.export_csv(spark, RawTables(spark, data_dir), scratch_folder(spark, "exports"))

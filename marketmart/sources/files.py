@@ -24,10 +24,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """The size, number of files and modification time of a file or folder, to notice that it was replaced."""
+    """Enough to notice that an input was replaced: a file's size and time, or a folder's size and number of files.
+
+    Object stores keep no time for a folder.
+    """
     file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return [status.getLen(), status.getModificationTime()]
     summary = file_system.getContentSummary(location)
-    return [summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()]
+    return [summary.getLength(), summary.getFileCount()]
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:

@@ -65,7 +65,7 @@ class TableNotReady(LookupError):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Stored tables, each an ordinary Spark output folder with a ``_load.json`` record that is written last."""
+    """Stored tables, each a plain folder of Parquet or ORC files with a ``_load.json`` record that is written last."""
 
     spark: SparkSession
     folder: str
@@ -79,7 +79,7 @@ class TableFolder:
         """Replace a table's rows and schema. The rows are counted as they are written, not in a second pass."""
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.format(self.table_format)
-        writer = writer.mode("overwrite").options(partitionOverwriteMode="static", overwriteSchema=True)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.save(self.path(name), partitionBy=list(partition_by) or None)
         record = LoadRecord(written.get["rows"], self.table_format, rows.schema.jsonValue(), notes)
         files.write_record(self.spark, self._record_path(name), asdict(record))

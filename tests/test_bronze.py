@@ -6,9 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketmart.bronze import queries
+from marketmart.bronze import ingest, queries
 from marketmart.bronze.inference import infer_types, with_inferred_types
-from marketmart.bronze.ingest import export_csv, ingest
 from marketmart.bronze.review_files import REVIEW_COLUMNS, invalid_records, parse_review_files, repair_records
 from marketmart.sources.schemas import SOURCES
 from marketmart.sources.tables import RawTables, TableFolder
@@ -30,9 +29,10 @@ def in_file_order(records, *columns):
 
 def test_ingesting_twice_gives_the_source_tables(spark, awkward_dir, tmp_path):
     raw = RawTables(spark, awkward_dir)
-    exports, bronze = export_csv(spark, raw, str(tmp_path / "csv")), TableFolder(spark, str(tmp_path / "bronze"))
+    exports = ingest.export_csv(spark, raw, str(tmp_path / "csv"))
+    bronze = TableFolder(spark, str(tmp_path / "bronze"))
     bronze.overwrite("reviews", spark.range(5))
-    assert ingest(exports, bronze) == ingest(exports, bronze)
+    assert ingest.ingest_exports(exports, bronze) == ingest.ingest_exports(exports, bronze)
     for name in SOURCES:
         assert_same_table(bronze.read(name), raw.read(name).replace("", None))
 
@@ -123,6 +123,16 @@ def test_repair_guesses_nothing(spark):
     ]
 
 
+def test_repaired_reviews_move_from_quarantine_to_bronze(spark, tmp_path):
+    text = f"{REVIEW_HEADER}\n{IDS},1,,fine,{TIMES}\n{IDS},2,,one\ntwo,{TIMES}\n{IDS},3"
+    files, bronze = frame(spark, "file_name string, csv_text string", [("f", text)]), TableFolder(spark, str(tmp_path))
+    ingest.ingest_review_files(files, bronze)
+    assert rows_of(bronze.read(ingest.QUARANTINED_REVIEWS), "record_number") == [(2,), (3,), (4,)]
+    ingest.ingest_review_files(files, bronze, repair=True)
+    assert rows_of(bronze.read(ingest.LANDED_REVIEWS), "review_comment_message") == [("fine",), ("one\ntwo",)]
+    assert rows_of(bronze.read(ingest.QUARANTINED_REVIEWS)) == [("f", 4, f"{IDS},3")]
+
+
 def test_repair_accounts_for_every_quarantined_sample_record(spark, sample_dir):
     outcome = queries.bronze_review_repair(spark, sample_dir).toPandas()
     assert outcome.fragments.sum() == queries.bronze_review_files(spark, sample_dir).where("NOT is_valid").count()

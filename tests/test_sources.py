@@ -1,3 +1,4 @@
+import csv
 import itertools
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ from marketmart.sources.csv_files import read_csv, write_csv
 from marketmart.sources.incremental import AppendTable, MergeTable
 from marketmart.sources.scratch import materialize, scratch_folder
 from marketmart.sources.tables import TableFolder, TableNotReady
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 SCHEMA = "key int, value string"
 JOB_FAILURE = (Py4JJavaError, PySparkException)
@@ -46,6 +47,16 @@ def test_csv_columns_are_matched_by_name_and_text_is_unchanged(spark, tmp_path,
     assert rows_of(loaded) == [("x", 'a\r\n"b"\nc', 1037), ("y", None, 2)]
 
 
+def test_a_single_line_csv_file_is_split_over_tasks(spark, tmp_path):
+    rows = [(number, f'"{number}", too') for number in range(2000)]
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("key", "value"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        loaded = read_csv(spark, str(tmp_path / "in.csv"), {"key": "int"}, multiline=False)
+        assert loaded.rdd.getNumPartitions() > 1
+        assert rows_of(loaded) == rows
+
+
 @pytest.mark.parametrize("record", ["five,a", "5", "5,a,b"])
 def test_a_malformed_csv_record_fails_the_load(spark, tmp_path, record):
     (tmp_path / "in.csv").write_text(f"key,value\n{record}\n")
