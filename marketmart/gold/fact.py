@@ -91,7 +91,7 @@ def _items(silver: Tables) -> DataFrame:
 
 
 def _order_values(silver: Tables) -> DataFrame:
-    """All three inputs have one row per order and are partitioned by it already, so they join without a shuffle."""
+    """All three sides have one row per order, so no key is hot and plain joins can reuse the aggregates' shuffles."""
     orders = with_delivery_features(silver.read("orders")).withColumn("order_date_key", date_key(PURCHASED))
     scores = latest_reviews(silver.read("reviews")).select("order_id", "review_score")
     return orders.join(scores, "order_id", "left").join(payment_summary(silver.read("payments")), "order_id", "left")

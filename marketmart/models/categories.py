@@ -57,9 +57,9 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 
 
 def _moments(labelled: DataFrame) -> list[Row]:
-    """Per fold and category: its products, and the sums of all products of 1 and the measurements, two at a time.
+    """Per fold and category: its products, and the sum of the outer product of (1, x0, ..., x3) with itself.
 
-    There are at most ``FOLDS`` rows for each category of the translation list.
+    Only fully measured products enter the sum. There are at most ``FOLDS`` rows for each category of the translation list.
     """
     terms = ["1D", *(f"x{axis}" for axis in _AXES)]
     complete = f"measured = {(1 << len(_AXES)) - 1}"
@@ -85,6 +85,7 @@ def _fold_rules(moments: list[Row]) -> Iterator[dict[str, Any]]:
 
 
 def _fit(training: list[Row]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The categories, their log priors, their mean measurements, and the covariance that they share."""
     categories, positions = np.unique([row.category for row in training], return_inverse=True)
     side = len(_AXES) + 1
     sums = np.zeros((len(categories), side, side))

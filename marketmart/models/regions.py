@@ -49,6 +49,7 @@ def find_centres(positions: DataFrame, count: int) -> list[tuple[float, float]]:
         used = {row.region: centres[row.region - 1] for row in regions}
         divisible = [row for row in regions if len(row.extremes) > 1]
         if len(used) < count and divisible:
+            # A region is missing or went empty, so the largest is split at two of its own positions.
             largest = max(divisible, key=lambda row: (row.weight, row.region))
             del used[largest.region]
             centres = sorted([*used.values(), *map(tuple, largest.extremes)])
@@ -85,6 +86,8 @@ def _grid_centres(positions: DataFrame, count: int) -> list[tuple[float, float]]
 def _cluster_cells(
     points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
+    """One run of weighted k-means++: the sum of squared distances, and the centres."""
+
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 

@@ -1,4 +1,5 @@
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -55,6 +56,11 @@ def test_every_query_is_listed_with_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_condition_must_name_its_column_first(capsys):
     with pytest.raises(SystemExit):
         main(["measure", "anywhere", "total_revenue", "--where", "2017 = year"])
