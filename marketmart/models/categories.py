@@ -59,7 +59,8 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 def _moments(labelled: DataFrame) -> list[Row]:
     """Per fold and category: its products, and the sum of the outer product of (1, x0, ..., x3) with itself.
 
-    Only fully measured products enter the sum. There are at most ``FOLDS`` rows for each category of the translation list.
+    Only fully measured products enter the sum. There are at most ``FOLDS`` rows for each category of the
+    translation list.
     """
     terms = ["1D", *(f"x{axis}" for axis in _AXES)]
     complete = f"measured = {(1 << len(_AXES)) - 1}"

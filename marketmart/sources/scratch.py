@@ -1,10 +1,10 @@
 """Scratch space for intermediate tables, on storage that outlives any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.session import runs_on_one_machine
 from marketmart.sources.files import make_temporary_folder
 from marketmart.sources.tables import TableFolder
 
@@ -17,7 +17,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Only a session that runs on a single machine may leave that setting out.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not shared and not runs_on_one_machine(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return make_temporary_folder(spark, shared or tempfile.gettempdir(), f"marketmart-{label}")
 

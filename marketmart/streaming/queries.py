@@ -4,23 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.session import map_concurrently
 from marketmart.silver.clean import Silver
-from marketmart.sources.schemas import PURCHASED
-from marketmart.sources.scratch import materialize, scratch_folder
-from marketmart.sources.tables import Frames, RawTables
+from marketmart.sources.scratch import scratch_folder
+from marketmart.sources.tables import RawTables
 from marketmart.streaming.feeds import replay
 from marketmart.streaming.orders import LateDeliveryMonitor, OrderStatusTracker
 from marketmart.streaming.reviews import ReviewFileIngest
 from marketmart.streaming.sales import DailyRevenue, PaymentReconciliation
 
-# What streamed items are looked up in. It is cleaned once, not for every batch.
-_STATIC_COLUMNS = {
-    "orders": ("order_id", "customer_id", PURCHASED),
-    "customers": ("customer_id",),
-    "sellers": ("seller_id",),
-    "products": ("product_id", "product_category_name"),
-    "category_translation": (),
-}
-
 
 def stream_review_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load review files as they land, quarantine bad records and keep each order's latest review."""
@@ -43,10 +33,7 @@ def stream_late_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFram
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per purchase day and category current while sold items stream in."""
     raw = RawTables(spark, data_dir)
-    static = map_concurrently(
-        spark, lambda name: materialize(Silver(raw).read(name, *_STATIC_COLUMNS[name])), _STATIC_COLUMNS
-    )
-    job = DailyRevenue(spark, scratch_folder(spark, "stream"), Frames(static))
+    job = DailyRevenue(spark, scratch_folder(spark, "stream"), Silver(raw))
     return job.catch_up(replay(raw, "order_items"))
 
 

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.aggregates import sum_money
 from marketmart.functions.numbers import MONEY_TOTAL, differs
+from marketmart.gold.dimensions import members
 from marketmart.gold.orders import order_value
-from marketmart.gold.star import LiveStar
+from marketmart.operators.joins import lookup
 from marketmart.rules import DEFAULT_RULES, Rules
+from marketmart.session import map_concurrently
 from marketmart.sources.incremental import AppendTable, MergeTable
-from marketmart.sources.schemas import SOURCES
-from marketmart.sources.tables import Frames, Tables
+from marketmart.sources.schemas import PURCHASED, SOURCES
+from marketmart.sources.scratch import materialize
+from marketmart.sources.tables import Tables
 from marketmart.streaming.job import StreamJob
 
 TOTALS_SCHEMA = (
@@ -26,20 +29,27 @@ BALANCE_SCHEMA = (
 class DailyRevenue(StreamJob):
     """Keeps items, revenue and freight per purchase day and category, for the items that the fact would hold.
 
-    ``silver`` supplies the tables other than items and is read for every batch, so it should be stored. The
-    stream only removes repeated items. The joins run as a batch job, because only there can Spark split the
-    partition of a dominant seller or product.
+    Orders, products and sellers are taken from ``silver`` once, when the job is created. The stream only removes
+    repeated items. The joins run as a batch job, because only there can Spark split the partition of a dominant
+    seller or product.
     """
 
     exports = ("order_items",)
 
     def __init__(self, spark: SparkSession, folder: str, silver: Tables, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
-        self.silver = silver
-        self.rules = rules
         self.items = AppendTable(spark, f"{folder}/items", SOURCES["order_items"].schema)
         self.totals = MergeTable(spark, f"{folder}/totals", TOTALS_SCHEMA, ["purchase_date", "product_category"])
 
+        orders = silver.read("orders", "order_id", "customer_id", PURCHASED).where(rules.calendar.contains(PURCHASED))
+        counted_orders = lookup(orders, members(silver, "customer", ()), "customer_id")
+        static = {
+            "order_id": counted_orders.select("order_id", F.to_date(PURCHASED).alias("purchase_date")),
+            "product_id": members(silver, "product", ["product_category"]),
+            "seller_id": members(silver, "seller", ()),
+        }
+        self._lookups = map_concurrently(spark, lambda key: materialize(static[key]), static)
+
     def transform(self, order_items: DataFrame) -> DataFrame:
         return order_items.dropDuplicates(list(SOURCES["order_items"].key))
 
@@ -48,10 +58,10 @@ class DailyRevenue(StreamJob):
         new_items = self.items.append(batch, batch_id)
         if self.totals.last_batch_id() == batch_id:
             return
-        star = LiveStar(self.spark, Frames({"order_items": new_items}, self.silver), self.rules.calendar)
-        sold = star.items("date", "product_category", "price", "freight_value").selectExpr(
-            "date AS purchase_date",
-            "product_category",
+        for key, table in self._lookups.items():
+            new_items = lookup(new_items, table, key)
+        sold = new_items.selectExpr(
+            *self.totals.key,
             "1 AS total_items_sold",
             "price AS total_revenue",
             "freight_value AS total_freight",
