@@ -36,6 +36,9 @@ FEATURES = {
 PRIOR_ORDERS = 5
 RIDGE_PENALTY = 1e-4
 
+# Fitted numbers keep this many decimals. That hides the order in which sums were added, so refits agree exactly.
+DECIMALS = 6
+
 
 @dataclass(frozen=True)
 class Target:
@@ -48,6 +51,7 @@ class Target:
 
 # The logarithm makes the fit aim at the typical delivery instead of chasing the slow tail.
 _LOG_DAYS = "if(delivery_days >= 0, log1p(delivery_days), NULL)"
+_EXCESS_TYPE = f"decimal(8,{DECIMALS})"
 
 TARGETS = {
     "delivery_days": Target("gaussian", _LOG_DAYS, "expm1(greatest(least(score, 10), 0))"),
@@ -64,17 +68,17 @@ def describe_orders(star: LiveStar) -> DataFrame:
     outcome = ["is_delivered", "is_late_delivery"]
     items = star.items(*order, *outcome, PROMISED, *ROUTE_COLUMNS, "seller_id", "product_weight_g", "freight_value")
     return (
-        items.withColumn("distance_km", route_km())
+        items.withColumn("distance_km", F.rint(route_km()))
         .groupBy(
             *order,
             F.expr("if(is_delivered = 1, is_late_delivery, NULL) AS was_late"),
             days_between("date", PROMISED).alias("promised_days"),
         )
         .agg(
-            F.expr("max(struct(round(distance_km), seller_id)).seller_id AS seller_id"),
+            F.expr("max(struct(distance_km, seller_id)).seller_id AS seller_id"),
             F.expr("avg(distance_km) AS distance_km"),
             F.expr("sum(product_weight_g) AS weight_g"),
-            F.expr("avg(double(freight_value)) AS freight_per_item"),
+            F.expr("try_divide(double(sum(freight_value)), count(freight_value)) AS freight_per_item"),
         )
     )
 
@@ -96,7 +100,7 @@ class DeliveryModel:
             raise FileExistsError(f"{self._record_path} already holds a model")
         known = orders.withColumn("label", F.expr(TARGETS[target].label)).where(F.isnotnull("label"))
         size, typical = known.agg(F.count("*"), F.zeroifnull(F.avg(F.expr(_LOG_DAYS)))).first()
-        training = known.withColumn("excess", F.expr(_LOG_DAYS) - typical)
+        training = known.withColumn("excess", (F.expr(_LOG_DAYS) - round(typical, DECIMALS)).cast(_EXCESS_TYPE))
 
         def store_history(key: str) -> None:
             history = training.groupBy(key).agg(F.sum("excess").alias("total"), F.count("excess").alias("orders"))
@@ -114,7 +118,7 @@ class DeliveryModel:
             raise FileNotFoundError(f"{self._record_path} holds no fitted model")
         terms = (F.expr(FEATURES[name]) * weight for name, weight in record["weights"].items())
         return (
-            self._with_paces(orders.withColumn("excess", F.lit(None).cast("double")))
+            self._with_paces(orders.withColumn("excess", F.lit(None).cast(_EXCESS_TYPE)))
             .withColumn("score", sum(terms, F.lit(record["intercept"])))
             .select(*orders.columns, F.expr(TARGETS[record["target"]].prediction).alias("prediction"))
         )
@@ -124,14 +128,15 @@ class DeliveryModel:
         examples = materialize(self._with_paces(training).select("label", features.alias("features")))
         estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-4)
         fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-        return fitted.intercept, dict(zip(FEATURES, fitted.coefficients.tolist(), strict=True))
+        weights = fitted.coefficients.toArray().round(DECIMALS).tolist()
+        return round(fitted.intercept, DECIMALS), dict(zip(FEATURES, weights, strict=True))
 
     def _with_paces(self, orders: DataFrame) -> DataFrame:
         """Add how much slower than typical the other orders of the seller and of the state were.
 
         A training order's own ``excess`` is left out, or the fit would learn to trust the paces too much.
         """
-        pace = F.expr(f"(total - zeroifnull(excess)) / (orders - int(excess IS NOT NULL) + {PRIOR_ORDERS})")
+        pace = F.expr(f"double(total - zeroifnull(excess)) / (orders - int(excess IS NOT NULL) + {PRIOR_ORDERS})")
         for key in PACE_KEYS:
             with_history = lookup(orders, self._histories.read(key), key, "left")
             orders = with_history.withColumn(f"{key}_pace", pace).drop("total", "orders")

@@ -10,7 +10,8 @@ from marketmart.sources.tables import RawTables
 
 def read_feed(spark: SparkSession, folder: str, export: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the files that land anywhere under ``folder``, with the schema of the named export."""
-    reader = spark.readStream.schema(EXPORTS[export].schema)
+    # By default Spark skips a file whose modification time is over a week behind the newest one's.
+    reader = spark.readStream.schema(EXPORTS[export].schema).option("maxFileAge", "36500d")
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 

@@ -20,7 +20,16 @@ from marketmart.sources.schemas import APPROVED, DELIVERED, DISPATCHED
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import Frames
 from tests.marketplace import item, order, review, silver_of, star_of
-from tests.support import assert_same_table, frame, open_raw_tables, ranking_quality, rows_of, stated
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_table,
+    frame,
+    open_raw_tables,
+    ranking_quality,
+    rows_of,
+    settings,
+    stated,
+)
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +94,13 @@ def test_late_orders_get_the_higher_risk(spark, sample_dir):
     assert ranking_quality(found.was_late, found.late_risk) >= 0.62
 
 
+@pytest.mark.parametrize("query", [queries.late_delivery_risk, queries.delivery_regions])
+def test_refitting_on_other_partitions_gives_exactly_the_same_result(spark, sample_dir, query):
+    first = rows_of(query(spark, sample_dir))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "5"}):
+        assert rows_of(query(spark, sample_dir)) == first
+
+
 def test_a_stored_model_predicts_without_knowing_the_outcome(spark, awkward_dir, tmp_path):
     silver = Silver.from_raw(spark, awkward_dir)
     orders = materialize(describe_orders(LiveStar(spark, silver)))

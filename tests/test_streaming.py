@@ -1,5 +1,6 @@
 """Every job is crashed after storing a batch that Spark hasn't committed yet, which makes Spark deliver it again."""
 
+import os
 from collections import defaultdict
 from datetime import datetime
 
@@ -86,12 +87,15 @@ def test_every_review_file_counts_exactly_once(spark, sample_dir, sample_db, tmp
 
 
 def test_a_late_update_finds_its_place_in_the_path(spark, tmp_path):
-    def land(file_name, *steps):
+    def land(file_name, modified, *steps):
         updates = [update(day, day, order("o1", status=status)) for day, status in steps]
         write_export(tmp_path / "feed" / file_name, "order_updates", updates)
+        os.utime(tmp_path / "feed" / file_name, (modified.timestamp(),) * 2)
         feed = read_feed(spark, str(tmp_path / "feed"), "order_updates")
         return rows_of(OrderStatusTracker(spark, str(tmp_path / "job")).catch_up(feed), "updates", "status_path")
 
-    assert land("1.parquet", (1, "approved"), (3, "approved"), (4, "delivered")) == [(3, "approved>delivered")]
-    assert land("2.parquet", (2, None), (4, "delivered")) == [(4, "approved>unknown>approved>delivered")]
+    on_time = land("1.parquet", datetime(2017, 6, 1), (1, "approved"), (3, "approved"), (4, "delivered"))
+    assert on_time == [(3, "approved>delivered")]
+    restored_from_a_backup = land("2.parquet", datetime(2017, 4, 1), (2, None), (4, "delivered"))
+    assert restored_from_a_backup == [(4, "approved>unknown>approved>delivered")]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
