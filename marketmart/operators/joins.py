@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.session import warn_if_blind_to_skew
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -27,6 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     key, it would share one with the deduplication before it or with an aggregate after it, and the whole hot key
     would land in one task. So it joins on ``greatest(key, key)``: the same value, but a partitioning of its own.
     """
+    warn_if_blind_to_skew(rows.sparkSession)
     aliases = {name: f"_lookup_{name}" for name in ([key] if isinstance(key, str) else key)}
     equal = " AND ".join(f"greatest({name}, {name}) = greatest({alias}, {alias})" for name, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())

@@ -14,7 +14,7 @@ from marketmart.sources.tables import Tables
 HLL_REGISTER_BITS = 14
 
 # Ranks are off by at most 1 part in this many.
-PERCENTILE_ACCURACY = 2000
+PERCENTILE_ACCURACY = 1000
 
 # Tracking this many members keeps counts within 0.03% of all rows.
 TRACKED_MEMBERS = 10_000

@@ -1,13 +1,17 @@
 """Spark session settings, and running independent jobs side by side."""
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -16,6 +20,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of one key compress better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2,000 partitions Spark otherwise records only the mean size of shuffle blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Joins skip the sort when every partition of the lookup side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs share most of their stages. These let them share the compiled code too, instead of compiling it anew.
@@ -33,6 +41,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """Say, once, if a session that was built elsewhere would leave a hot join key to a single task."""
+    needed = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    missing = [name for name in needed if spark.conf.get(name).lower() != "true"]
+    block_sizes = "spark.shuffle.accurateBlockSkewedFactor"
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000 and float(spark.conf.get(block_sizes, "0")) <= 0:
+        missing.append(block_sizes)
+    for name in missing:
+        log.warning("Hot join keys won't be split unless the session is started with %s=%s", name, SETTINGS[name])
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

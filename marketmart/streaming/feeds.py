@@ -22,9 +22,10 @@ def replay(raw: RawTables, export: str, batches: int = 3) -> DataFrame:
     """
     spark, folder = raw.spark, raw.path(export)
     rows = raw.read(export)
-    if len(rows.inputFiles()) < batches:
+    file_count = len(rows.inputFiles())
+    if file_count < batches:
         folder = scratch_folder(spark, "feed")
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
         dealt.write.mode("append").partitionBy("delivery").parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, export, max(len(rows.inputFiles()) // batches, 1))
+        file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, export, max(file_count // batches, 1))

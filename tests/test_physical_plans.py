@@ -41,6 +41,21 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
         assert "skew=true" not in executed_plan(rows.join(table, "key", how).groupBy("key").agg(of_all_columns))
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark):
+    rows = spark.range(0, 90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    many = {"spark.sql.shuffle.partitions": "2001", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    with settings(spark, {**SENSITIVE_TO_SKEW, **many, "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert "skew=true" in executed_plan(lookup(rows, spark.range(90_000).toDF("key"), "key").agg(F.max("text")))
+
+
+def test_a_session_that_cannot_split_hot_keys_is_warned_once(spark, caplog):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for rows in (spark.range(1), session.range(1), session.range(2)):
+        lookup(rows, rows, "id")
+    assert [message.split()[-1] for message in caplog.messages] == ["spark.sql.adaptive.enabled=true"]
+
+
 def test_versions_of_an_order_are_thinned_out_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(Silver.from_raw(spark, awkward_dir).read("orders"))
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit.*Partial", plan)
