@@ -1,7 +1,8 @@
 """Reducing a table to one whole row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,3 +26,17 @@ def keep_least_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     order = [F.asc_nulls_last(quoted(name)) for name in rows.columns if name not in key]
     return first_per_key(rows, key, order) if order else rows.distinct()
+
+
+def drop_streamed_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let only the first row of each key through a stream, however many batches later its copies come.
+
+    Spark's streaming deduplication has no map-side step, so a row that is sent a billion times would reach one task
+    a billion times. Copies are therefore first removed within each Arrow batch, before the shuffle.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(key))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.gold.orders import is_late
+from marketmart.operators.dedupe import drop_streamed_copies
 from marketmart.silver.clean import type_times
 from marketmart.sources.incremental import MergeTable
 from marketmart.sources.schemas import DELIVERED
@@ -58,7 +59,7 @@ class LateDeliveryMonitor(StreamJob):
             type_times(order_updates, "order_updates")
             .where(F.isnotnull(DELIVERED))
             .select("update_id", "updated_at", is_late().alias("is_late"))
-            .dropDuplicates(["update_id"])
+            .transform(drop_streamed_copies, ["update_id"])
             .groupBy(F.window("updated_at", "7 days", "1 day"))
             .agg(F.count("*").alias("reports"), F.sum("is_late").alias("late_reports"))
             .withColumns({"window_start": F.to_date("window.start"), "late_share": F.expr("late_reports / reports")})

@@ -7,6 +7,7 @@ from marketmart.functions.aggregates import sum_money
 from marketmart.functions.numbers import MONEY_TOTAL, differs
 from marketmart.gold.dimensions import members
 from marketmart.gold.orders import order_value
+from marketmart.operators.dedupe import drop_streamed_copies
 from marketmart.operators.joins import lookup
 from marketmart.rules import DEFAULT_RULES, Rules
 from marketmart.session import map_concurrently
@@ -51,7 +52,7 @@ class DailyRevenue(StreamJob):
         self._lookups = map_concurrently(spark, lambda key: materialize(static[key]), static)
 
     def transform(self, order_items: DataFrame) -> DataFrame:
-        return order_items.dropDuplicates(list(SOURCES["order_items"].key))
+        return drop_streamed_copies(order_items, SOURCES["order_items"].key)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch has to be read to its end, or the stream's state isn't committed.
@@ -103,7 +104,7 @@ class PaymentReconciliation(StreamJob):
             payments.select("order_id", "payment_sequential", "payment_value"), allowMissingColumns=True
         )
         totals = (
-            entries.dropDuplicates(["order_id", "order_item_id", "payment_sequential"])
+            drop_streamed_copies(entries, ["order_id", "order_item_id", "payment_sequential"])
             .groupBy("order_id")
             .agg(
                 F.count("order_item_id").alias("items"),

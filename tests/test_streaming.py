@@ -86,6 +86,16 @@ def test_every_review_file_counts_exactly_once(spark, sample_dir, sample_db, tmp
     assert rows_of(queries.stream_review_file_ingest(spark, sample_dir)) == expected
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_export(tmp_path / "feed" / "1.parquet", "order_updates", [update(1, 1, order("o1"))] * 50_000)
+    job = LateDeliveryMonitor(spark, str(tmp_path / "job"))
+    query = job.start(read_feed(spark, str(tmp_path / "feed"), "order_updates"))
+    query.awaitTermination()
+    (state,) = [operator for operator in query.recentProgress[0].stateOperators if operator.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.result(), "reports") == [(1,)] * 7
+
+
 def test_a_late_update_finds_its_place_in_the_path(spark, tmp_path):
     def land(file_name, modified, *steps):
         updates = [update(day, day, order("o1", status=status)) for day, status in steps]
