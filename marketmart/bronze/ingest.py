@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketmart.bronze.review_files import invalid_records, parse_review_files, repair_records, valid_records
 from marketmart.operators.joins import union_all
 from marketmart.session import map_concurrently
-from marketmart.sources.csv_files import CsvExports, write_csv
+from marketmart.sources.csv_files import MALFORMED, CsvExports, write_csv
 from marketmart.sources.schemas import SOURCES, quoted
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import LoadRecord, TableFolder, Tables
@@ -30,6 +30,17 @@ def ingest_exports(exports: Tables, bronze: TableFolder) -> dict[str, LoadRecord
     return map_concurrently(bronze.spark, lambda name: bronze.overwrite(name, exports.read(name)), SOURCES)
 
 
+def sound_records(rows: DataFrame) -> DataFrame:
+    """A Bronze table without the malformed CSV records that it may have kept."""
+    return rows.where(F.isnull(MALFORMED)).drop(MALFORMED) if MALFORMED in rows.columns else rows
+
+
+def malformed_records(bronze: Tables) -> DataFrame:
+    """The text of every malformed CSV record that the nine Bronze tables have kept, with its ``table_name``."""
+    kept = union_all(bronze.read(name).select(F.lit(name).alias("table_name"), MALFORMED) for name in SOURCES)
+    return kept.where(F.isnotnull(MALFORMED))
+
+
 def ingest_review_files(files: DataFrame, bronze: TableFolder, *, repair: bool = False) -> None:
     """Replace ``LANDED_REVIEWS`` by the valid records of the files, and ``QUARANTINED_REVIEWS`` by the others.
 

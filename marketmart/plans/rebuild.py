@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.bronze.ingest import malformed_records, sound_records
 from marketmart.gold.dimensions import DIMENSIONS, dimension
 from marketmart.gold.fact import FACT, REJECTION_REASONS, fact_order_items, screen_items
 from marketmart.plans.warehouse import Run, Warehouse
@@ -19,12 +20,13 @@ from marketmart.sources import files
 from marketmart.sources.csv_files import CsvExports
 from marketmart.sources.schemas import SOURCES
 from marketmart.sources.scratch import materialize
-from marketmart.sources.tables import RawTables
+from marketmart.sources.tables import Frames, RawTables
 
 log = logging.getLogger(__name__)
 
 REPORT = "quality_report"
 QUARANTINE = "quarantined_items"
+MALFORMED_RECORDS = "malformed_records"
 QUARANTINE_REASONS = (*REJECTION_REASONS, *ROW_DEFECTS)
 
 
@@ -46,13 +48,16 @@ def rebuild(
     no field spans lines, which ``single_line`` vouches for. Parquet exports are named ``raw_<table>.parquet``;
     being typed and columnar already, they stand in for Bronze.
 
-    With ``quarantine``, the items that would fail the gate are set aside and the rest is published. With
-    ``resume``, the tables that the latest run has finished are kept and only the others are built.
+    With ``quarantine``, malformed CSV records and the items that would fail the gate are set aside, and the rest is
+    published. With ``resume``, the tables that the latest run has finished are kept and only the others are built.
 
     Raises ``QualityGateError`` if a critical check fails. The report is stored either way, and the Gold tables
     that were published before stay readable.
     """
-    formats = {"csv": CsvExports(spark, source, file_names or {}, single_line), "parquet": RawTables(spark, source)}
+    formats = {
+        "csv": CsvExports(spark, source, file_names or {}, single_line, keep_malformed=quarantine),
+        "parquet": RawTables(spark, source),
+    }
     warehouse = Warehouse(spark, target)
     Rebuild(formats[source_format], warehouse, rules, quarantine=quarantine, resume=resume).run()
     return warehouse
@@ -89,15 +94,18 @@ class Rebuild:
 
     def store_silver(self) -> None:
         """Clean the nine tables, each after loading it into Bronze if it is CSV."""
+        exports, bronze = self._exports, self.layers["bronze"]
+        is_csv = isinstance(exports, CsvExports)
 
         def store(name: str) -> None:
-            raw = self._exports
-            if isinstance(raw, CsvExports):
-                self._store("bronze", name, partial(raw.read, name))
-                raw = self.layers["bronze"]
-            self._store("silver", name, partial(Silver(raw).read, name))
+            if is_csv:
+                self._store("bronze", name, lambda: exports.read(name))
+            raw = Frames({name: sound_records(bronze.read(name))}) if is_csv else exports
+            self._store("silver", name, lambda: Silver(raw).read(name))
 
         map_concurrently(self._spark, store, SOURCES)
+        if is_csv and exports.keep_malformed:
+            self._store("quality", MALFORMED_RECORDS, lambda: malformed_records(bronze))
 
     def store_dimensions(self) -> None:
         """Build the five dimensions where readers don't see them yet."""

@@ -21,6 +21,8 @@ DIALECT = {
 # A file whose fields may span lines is read by a single task, so written files are kept to this size.
 ROWS_PER_FILE = 250_000
 
+MALFORMED = "malformed_record"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null and empty text both become an empty field."""
@@ -28,14 +30,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    *,
+    multiline: bool = True,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Empty fields become null.
 
-    Columns are matched to ``types`` by their name in the header; the others are kept as text. A missing
-    column, a record of the wrong length or a value that doesn't fit its type fails the load instead of
-    shifting or losing data. If no field spans lines, turn ``multiline`` off so that large files are split
-    over tasks.
+    Columns are matched to ``types`` by their name in the header; the others are kept as text. If no field spans
+    lines, turn ``multiline`` off so that large files are split over tasks.
+
+    A record of the wrong length, or with a value that doesn't fit its type, fails the load. With ``keep_malformed``
+    its text goes into a further column instead, ``MALFORMED``, which is null for sound records.
     """
     header = spark.read.text(path, lineSep="\n").first()
     if header is None:
@@ -44,11 +52,15 @@ def read_csv(
     if missing := [name for name in types if name not in columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
+    schema = {name: types.get(name, "string") for name in columns}
     reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+    if keep_malformed:
+        schema[MALFORMED] = "string"
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
     if multiline:
         # Left to detect the line end itself, Spark also rewrites the line breaks inside quoted fields.
         reader = reader.options(multiLine=True, lineSep="\r\n" if header.value.endswith("\r") else "\n")
-    return reader.schema(to_ddl({name: types.get(name, "string") for name in columns})).csv(path)
+    return reader.schema(to_ddl(schema)).csv(path)
 
 
 @dataclass(frozen=True)
@@ -56,22 +68,26 @@ class CsvExports:
     """The nine source tables as CSV in one folder.
 
     Each is the file or folder ``<name>.csv``, unless ``file_names`` names another. ``single_line`` lists
-    the tables in which no field spans lines.
+    the tables in which no field spans lines. ``keep_malformed`` is as in ``read_csv``.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
     single_line: Collection[str] = ()
+    keep_malformed: bool = False
 
     def path(self, name: str) -> str:
         """Where an export lies: one file or a folder of files."""
         return f"{self.folder}/{self.file_names.get(name, name + '.csv')}"
 
     def read(self, name: str, *columns: str) -> DataFrame:
-        rows = read_csv(self.spark, self.path(name), SOURCES[name].types, multiline=name not in self.single_line)
-        return project(rows, columns)
+        return project(self._read(name, SOURCES[name].types), columns)
 
     def read_text(self, name: str) -> DataFrame:
         """An export with every column as text."""
-        return read_csv(self.spark, self.path(name), multiline=name not in self.single_line)
+        return self._read(name, {})
+
+    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        multiline = name not in self.single_line
+        return read_csv(self.spark, self.path(name), types, multiline=multiline, keep_malformed=self.keep_malformed)

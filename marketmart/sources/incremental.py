@@ -81,9 +81,9 @@ class MergeTable:
         self.max_changes = max_changes
         self._log = AppendTable(spark, folder, f"{schema}, _is_removal boolean")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Replace the whole table."""
-        self._write(rows, [], self.last_batch_id())
+        self._write(rows, [], batch_id)
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows`` or ``remove`` by that key's ``rows``, and return them as stored."""
@@ -119,7 +119,7 @@ class MergeTable:
     def _fold_changes(self) -> None:
         full_copy, *changes = self._live_parts()
         if self._log.row_count(changes) >= REWRITE_SHARE * self._log.row_count([full_copy]):
-            self.overwrite(self.read())
+            self._write(self.read(), [], self.last_batch_id())
         else:
             self._write(self._resolve(changes), [full_copy], self.last_batch_id())
 

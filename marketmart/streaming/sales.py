@@ -62,11 +62,7 @@ class DailyRevenue(StreamJob):
         for key, table in self._lookups.items():
             new_items = lookup(new_items, table, key)
         sold = new_items.selectExpr(
-            *self.totals.key,
-            "1 AS total_items_sold",
-            "price AS total_revenue",
-            "freight_value AS total_freight",
-            "true AS is_new",
+            *self.totals.key, "1 AS total_items_sold", "price AS total_revenue", "freight_value AS total_freight"
         )
         merged = (
             sold.unionByName(self.totals.read(), allowMissingColumns=True)
@@ -75,10 +71,10 @@ class DailyRevenue(StreamJob):
                 F.sum("total_items_sold").alias("total_items_sold"),
                 sum_money("total_revenue").alias("total_revenue"),
                 sum_money("total_freight").alias("total_freight"),
-                F.bool_or("is_new").alias("has_changed"),
             )
         )
-        self.totals.upsert(merged.where("has_changed"), batch_id=batch_id)
+        # With one row per day and category, the table is cheaper to replace than to patch.
+        self.totals.overwrite(merged, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -1,5 +1,6 @@
 """Small marketplaces for tests. Every id, name, address and comment here is made up, the broken ones on purpose."""
 
+import csv
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from marketmart.gold.star import LiveStar
 from marketmart.silver.clean import Silver
-from marketmart.sources.schemas import EXPORTS
+from marketmart.sources.schemas import EXPORTS, SOURCES
 from marketmart.sources.tables import Frames, small_frame
 
 Rows = list[dict[str, Any]]
@@ -105,6 +106,16 @@ def write_raw_tables(folder: Path, tables: dict[str, Rows]) -> str:
     return str(folder)
 
 
+def write_csv_exports(folder: Path, tables: dict[str, Rows]) -> str:
+    """The nine source tables, each with a first column that the library knows nothing of."""
+    for name, export in SOURCES.items():
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, ["not_modelled", *export.types])
+            writer.writeheader()
+            writer.writerows(tables[name])
+    return str(folder)
+
+
 # The edges of the calendar, a night on which clocks in São Paulo skipped an hour, and text that is no time.
 TIMES = [
     "2015-12-31 23:59:59", "2016-01-01", "2016-01-01 00:00:01", "2016-02-29 12:00:00", "2017-10-09", "2017-10-10",

@@ -1,4 +1,3 @@
-import csv
 from pathlib import Path
 
 import pytest
@@ -6,8 +5,7 @@ import pytest
 from marketmart.catalog import all_queries
 from marketmart.cli import EXIT_GATE_FAILED, main
 from marketmart.plans.warehouse import Warehouse
-from marketmart.sources.schemas import SOURCES
-from tests.marketplace import item, marketplace, order, review, update, write_export
+from tests.marketplace import item, marketplace, order, review, update, write_csv_exports, write_export
 from tests.support import rows_of
 
 
@@ -17,11 +15,8 @@ def test_from_csv_files_to_measures_and_dashboards(spark, tmp_path, capsys):
         order_items=[item("o1", price=10), item("o2", 1, price=20), item("o2", 2, price=500)],
         reviews=[review("o1", message='made up,\n"twice"')],
     )
-    for name, export in SOURCES.items():
-        with open(tmp_path / ("paid.csv" if name == "payments" else f"{name}.csv"), "w", newline="") as file:
-            writer = csv.DictWriter(file, ["not_modelled", *export.types])
-            writer.writeheader()
-            writer.writerows(tables[name])
+    write_csv_exports(tmp_path, tables)
+    (tmp_path / "payments.csv").rename(tmp_path / "paid.csv")
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
     load = ["rebuild", str(tmp_path), warehouse, "--file", "payments=paid.csv"]
 

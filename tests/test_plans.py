@@ -4,14 +4,23 @@ import pytest
 
 from marketmart.gold.dimensions import key_tables
 from marketmart.gold.fact import FACT, fact_order_items
-from marketmart.plans.rebuild import QUARANTINE, REPORT, rebuild
+from marketmart.plans.rebuild import MALFORMED_RECORDS, QUARANTINE, REPORT, rebuild
 from marketmart.plans.updates import fact_table, merge_order_updates, orders_table, refresh_fact
 from marketmart.plans.warehouse import Warehouse
 from marketmart.quality.gate import QualityGateError
 from marketmart.rules import Calendar
 from marketmart.sources import files
 from marketmart.sources.tables import TableNotReady
-from tests.marketplace import item, marketplace, order, raw_frames, silver_of, update, write_raw_tables
+from tests.marketplace import (
+    item,
+    marketplace,
+    order,
+    raw_frames,
+    silver_of,
+    update,
+    write_csv_exports,
+    write_raw_tables,
+)
 from tests.support import rows_of
 
 
@@ -53,6 +62,19 @@ def test_only_a_sound_star_is_published(spark, tmp_path):
     assert rows_of(spark.sql("SELECT year, price FROM default.fact_order_items")) == [(2017, 20)]
 
 
+def test_quarantine_also_takes_malformed_csv_records(spark, tmp_path):
+    source = write_csv_exports(tmp_path, marketplace())
+    # Made-up damage: a price that is no number, and a record that is cut short.
+    damaged = [",o1,2,p1,s1,2017-03-03,ten,0", ",o1,3,p1"]
+    with open(tmp_path / "order_items.csv", "a", newline="") as file:
+        file.write("\r\n".join([*damaged, ",o1,4,p1,s1,2017-03-03,40,0"]))
+
+    warehouse = rebuild(spark, source, str(tmp_path / "warehouse"), quarantine=True)
+    assert published_prices(warehouse) == [10, 40]
+    set_aside = rows_of(warehouse.quality.read(MALFORMED_RECORDS))
+    assert [(table, text.strip()) for table, text in set_aside] == [("order_items", text) for text in damaged]
+
+
 def test_a_crashed_rebuild_resumes_without_redoing_anything(spark, tmp_path, monkeypatch):
     source, warehouse = exports_with_prices(tmp_path / "source", 10, 20), Warehouse(spark, str(tmp_path / "warehouse"))
     write_record = files.write_record
