@@ -1,10 +1,9 @@
 """All review files in these tests are made up, and the damage in them is deliberate."""
 
+import random
 import re
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from marketmart.bronze import ingest, queries
 from marketmart.bronze.inference import infer_types, with_inferred_types
@@ -19,7 +18,7 @@ TIMES = "2017-03-10 00:00:00,2017-03-11 08:00:00"
 
 
 def parse(spark, *texts):
-    landed = [(str(number), text) for number, text in enumerate(texts)]
+    landed = [(f"{number:05}", text) for number, text in enumerate(texts)]
     return parse_review_files(frame(spark, "file_name string, csv_text string", landed))
 
 
@@ -64,23 +63,21 @@ def test_the_sample_files_read_as_with_pythons_csv_reader(spark, sample_dir, sam
     assert sorted(rows_of(queries.bronze_review_files(spark, sample_dir)), key=repr) == sorted(expected, key=repr)
 
 
-@st.composite
-def review_files(draw):
-    field = st.text('",\n\r\\ a📦', max_size=5)
-    score = st.sampled_from(["", "5", "-1", "+3", "007", "4.5", "five", " 5", "2147483647", "2147483648"])
-    record = st.tuples(field, field, score, field, field, field, field) | st.lists(field, max_size=9)
-    line_end, quote_all = draw(st.sampled_from(["\n", "\r\n"])), draw(st.booleans())
+def random_review_file(rng: random.Random) -> str:
+    scores = ["", "5", "-1", "+3", "007", "4.5", "five", " 5", "2147483647", "2147483648"]
+    line_end, quote_all = rng.choice(["\n", "\r\n"]), rng.choice([True, False])
 
-    def written(value: str) -> str:
+    def field(position: int) -> str:
+        value = rng.choice(scores) if position == 2 else "".join(rng.choices('",\n\r\\ a📦', k=rng.randrange(6)))
         return '"' + value.replace('"', '""') + '"' if quote_all or re.search('[",\r\n]', value) else value
 
-    lines = [",".join(map(written, fields)) for fields in draw(st.lists(record, max_size=12))]
-    return line_end.join([REVIEW_HEADER, *lines]) + draw(st.sampled_from(["", line_end]))
+    lengths = rng.choices([*range(10), *[7] * 10], k=rng.randrange(12))
+    lines = [",".join(map(field, range(length))) for length in lengths]
+    return line_end.join([REVIEW_HEADER, *lines]) + rng.choice(["", line_end])
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(review_files(), min_size=3, max_size=9))
-def test_generated_files_read_as_with_pythons_csv_reader(spark, texts):
+def test_random_files_read_as_with_pythons_csv_reader(spark):
+    texts = [random_review_file(random.Random(seed)) for seed in range(2000)]
     expected = [record for text in texts for record in read_review_file(text)]
     assert in_file_order(parse(spark, *texts), "is_valid", *REVIEW_COLUMNS) == expected
 
