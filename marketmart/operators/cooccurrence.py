@@ -82,9 +82,12 @@ def _tallies_from_baskets(links: DataFrame) -> DataFrame:
 def _join_in_pieces(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """A many-to-many join, salted by the ``size`` of each key's right side, which both sides carry.
 
-    Spark splits a task by the size of its input, and can't see that the output will be far larger.
+    Spark sizes tasks by their input and can't see that the output will be far larger. So the number of partitions
+    is given outright, which keeps it from merging the pieces again.
     """
     pieces = f"int(ceil(size / {PIECE_SIZE}))"
     copied = left.withColumn("piece", F.expr(f"explode(sequence(0, {pieces} - 1))")).drop("size")
     dealt = right.withColumn("piece", F.expr(f"pmod(hash(*), {pieces})")).drop("size")
-    return copied.join(dealt, [*key, "piece"])
+    salted_key = [*key, "piece"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copied.repartition(partitions, *salted_key).join(dealt.repartition(partitions, *salted_key), salted_key)

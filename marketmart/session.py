@@ -30,7 +30,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
+    # Recording the Python call site costs over a millisecond for every column expression of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

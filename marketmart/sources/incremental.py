@@ -86,7 +86,10 @@ class MergeTable:
         self._write(rows, [], batch_id)
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
-        """Replace the rows of every key in ``rows`` or ``remove`` by that key's ``rows``, and return them as stored."""
+        """Replace the stored rows of every key in ``rows``, and return the new ones as stored.
+
+        A key in ``remove`` loses its stored rows even if ``rows`` has none for it.
+        """
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_is_removal"))
             rows = rows.unionByName(removals, allowMissingColumns=True)

@@ -30,9 +30,9 @@ BALANCE_SCHEMA = (
 class DailyRevenue(StreamJob):
     """Keeps items, revenue and freight per purchase day and category, for the items that the fact would hold.
 
-    Orders, products and sellers are taken from ``silver`` once, when the job is created. The stream only removes
-    repeated items. The joins run as a batch job, because only there can Spark split the partition of a dominant
-    seller or product.
+    Orders, products and sellers are taken from ``silver`` once, when the job is created; an item that refers to
+    others is not counted. The stream only removes repeated items. The joins run as a batch job, because only
+    there can Spark split the partition of a dominant seller or product.
     """
 
     exports = ("order_items",)
@@ -65,7 +65,7 @@ class DailyRevenue(StreamJob):
             *self.totals.key, "1 AS total_items_sold", "price AS total_revenue", "freight_value AS total_freight"
         )
         merged = (
-            sold.unionByName(self.totals.read(), allowMissingColumns=True)
+            sold.unionByName(self.totals.read())
             .groupBy(*self.totals.key)
             .agg(
                 F.sum("total_items_sold").alias("total_items_sold"),
@@ -83,8 +83,8 @@ class DailyRevenue(StreamJob):
 class PaymentReconciliation(StreamJob):
     """Keeps each order's balance between the value of its items and its payments.
 
-    The two streams are stacked and aggregated rather than joined. Either may then be late by any time, state
-    holds one small row per order, and an order's items are never multiplied by its payments.
+    The two streams are stacked and aggregated rather than joined. Either may then be late by any time, and an
+    order's items are never multiplied by its payments.
     """
 
     exports = ("order_items", "payments")
