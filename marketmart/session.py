@@ -29,7 +29,6 @@ SETTINGS = {
     # Jobs share most of their stages. These let them share the compiled code too, instead of compiling it anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs over a millisecond for every column expression of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
