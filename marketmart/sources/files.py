@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of ``path``, with the scheme of the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; empty if there is no folder."""
     file_system, location = _locate(spark, folder)
@@ -50,11 +56,16 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a JSON record. It appears whole or not at all, and never replaces another."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears whole or not at all, and never replaces another."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -1,6 +1,8 @@
 """Scratch space for intermediate tables, on storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from marketmart.sources.files import make_temporary_folder
 from marketmart.sources.tables import TableFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -34,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when the step ends, for a job that stores every step's result."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def store_result(name: str, rows: DataFrame) -> DataFrame:
     """Store the table of a job that was given no warehouse, with its load record, and return it as stored."""
     spark = rows.sparkSession
