@@ -94,6 +94,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut[spaces] = ~MAY_START_SPACE[data[spaces + 1]]
+    is_cut[offsets - 1] = False  # What follows a text's last byte belongs to the next text.
     before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[before_stops + 1] = IS_LETTER[data[before_stops]]
     is_cut[offsets] = True
