@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.operators.joins import lookup
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a != b")
     links = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links.toDF("node", "root")
 
 

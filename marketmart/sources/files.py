@@ -1,5 +1,6 @@
 """Folder listings and small JSON records, through the file system layer that Spark itself uses."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -29,17 +30,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """Enough to notice that an input was replaced: a file's size and time, or a folder's size and number of files.
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
 
-    Object stores keep no time for a folder.
-    """
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Enough to notice that an input was changed: a digest of the name, size and time of each of its files."""
     file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    if status.isFile():
-        return [status.getLen(), status.getModificationTime()]
-    summary = file_system.getContentSummary(location)
-    return [summary.getLength(), summary.getFileCount()]
+    listing, entries = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        status = listing.next()
+        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
@@ -81,6 +85,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

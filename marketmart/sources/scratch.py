@@ -1,18 +1,25 @@
 """Scratch space for intermediate tables, on storage that outlives any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.session import runs_on_one_machine
-from marketmart.sources.files import make_temporary_folder
+from marketmart.sources.files import make_temporary_folder, remove_own_folder
 from marketmart.sources.tables import TableFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that ``materialize`` has made, by table. Nothing else is ever removed through this module.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SHORT_LIVED: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts as long as the application, inside the one named by ``spark.checkpoint.dir``.
@@ -25,16 +32,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return make_temporary_folder(spark, shared or tempfile.gettempdir(), f"marketmart-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage like a checkpoint does. Later steps also read only the columns they need, and
-    the planner learns the table's real size.
+    the planner learns the table's real size. Joins on the column ``bucket_by`` needn't shuffle the table.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if bucket_by:
+        table = _write_buckets(rows, bucket_by, path)
+    else:
+        rows.write.mode("append").parquet(path)
+        table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    _SHORT_LIVED.get([]).append(table)
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the storage of a table that ``materialize`` returned, before the application ends."""
+    if folder := _FOLDERS.pop(table, None):
+        remove_own_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Release, at the end of the block, every table that this thread materializes in it."""
+    tables: list[DataFrame] = []
+    token = _SHORT_LIVED.set(tables)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for table in tables:
+            release(table)
 
 
 @contextmanager
@@ -54,3 +86,14 @@ def store_result(name: str, rows: DataFrame) -> DataFrame:
     folder = TableFolder(spark, scratch_folder(spark, "result"))
     folder.overwrite(name, rows)
     return folder.read(name)
+
+
+def _write_buckets(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Spark keeps buckets only for named tables. The name is needed just until the table has been opened."""
+    spark, name = rows.sparkSession, f"marketmart_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{path}/buckets")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
