@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketmart.gold.dimensions import MEASUREMENTS, UNKNOWN_CATEGORY
 from marketmart.operators.joins import lookup
+from marketmart.operators.ordering import number_rows
 from marketmart.sources.tables import small_frame
 
 FOLDS = 10
@@ -32,10 +33,13 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     A product's own category plays no part in its suggestion. Measurements that are missing or not positive are
     left out of its judgement.
     """
-    described = products.selectExpr(
+    # Dealt out in turn, with the labelled products first, no fold can get all of them.
+    order = [F.col("product_category") == UNKNOWN_CATEGORY, F.xxhash64("product_id"), "product_id"]
+    dealt = number_rows(products.select("product_id", "product_category", *MEASUREMENTS), order, "turn")
+    described = dealt.selectExpr(
         "product_id",
         "product_category",
-        f"int(pmod(xxhash64(product_id), {FOLDS})) AS fold",
+        f"int(turn % {FOLDS}) AS fold",
         *(f"ln({name}) AS x{axis}" for axis, name in enumerate(MEASUREMENTS)),
         " + ".join(f"if({name} > 0, {1 << axis}, 0)" for axis, name in enumerate(MEASUREMENTS)) + " AS measured",
     )

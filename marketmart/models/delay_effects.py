@@ -3,26 +3,26 @@
 A seller whose customers are remote looks slow in a plain mean. Here delivery days are modelled as the overall
 mean plus a seller's effect plus a state's effect, and all effects are fitted together by ridge regression.
 
-The solution is exact and needs no iteration. Given the state effects, each seller's effect follows from that
-seller's own rows. Substituting it leaves one linear equation per state, whose coefficients Spark adds up over
-the sellers. Only that small system is solved locally.
+Given the state effects, each seller's effect follows from that seller's own rows. Substituting it leaves one linear
+equation per state, which conjugate gradients solve. The matrix is never formed: multiplying by it is two joins over
+the pairs of seller and state that occur. So there may be any number of either, and only sums leave the executors.
 """
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.gold.star import Star
-from marketmart.sources.scratch import materialize
+from marketmart.operators.joins import lookup
+from marketmart.sources.scratch import materialize, release
 
-# State codes have two characters and number a few dozen. More than this means the column holds something else.
-MAX_STATES = 2000
+# The iteration ends when the residual has shrunk to this share of what it was.
+TOLERANCE = 1e-12
 
 
 def delay_effects(star: Star, penalty: float = 10.0) -> DataFrame:
     """Per seller and per customer state: its ``items``, and the overall mean plus its effect as ``adjusted_days``."""
+    if penalty <= 0:
+        raise ValueError("Without a positive penalty the effects aren't unique")
     cells = materialize(
         star.items("seller_id", "customer_state", "delivery_days")
         .toDF("seller", "state", "days")
@@ -30,41 +30,51 @@ def delay_effects(star: Star, penalty: float = 10.0) -> DataFrame:
         .groupBy("seller", "state")
         .agg(F.count("*").alias("items"), F.sum("days").alias("days"))
     )
-    states = cells.groupBy("state").agg(F.sum("items").alias("items"), F.sum("days").alias("days"))
-    totals = states.orderBy("state").take(MAX_STATES + 1)
-    if len(totals) > MAX_STATES:
-        raise ValueError(f"Expected at most {MAX_STATES} customer states")
-
-    mean = sum(row.days for row in totals) / max(sum(row.items for row in totals), 1)
-    effects = _solve_states(cells, totals, mean, penalty) if totals else []
-    by_state = F.map_from_arrays(F.lit([row.state for row in totals]), F.lit(effects)).cast("map<string,double>")
-    expected = F.try_element_at(by_state, "state") + mean
-
-    seller_effect = F.sum(F.col("days") - F.col("items") * expected) / (F.sum("items") + penalty)
-    sellers = cells.groupBy(F.lit("seller"), "seller").agg(F.sum("items"), seller_effect + mean)
-    return sellers.union(states.select(F.lit("state"), "state", "items", expected)).toDF(
+    (mean,) = cells.selectExpr("zeroifnull(sum(days) / sum(items))").first()
+    cells = cells.withColumn("excess", F.col("days") - F.col("items") * mean)
+    states = _solve_states(cells, penalty)
+
+    unexplained = F.sum(F.expr("excess - items * effect"))
+    sellers = (
+        lookup(cells, states.select("state", "effect"), "state")
+        .groupBy(F.lit("seller"), "seller")
+        .agg(F.sum("items"), unexplained / (F.sum("items") + penalty) + mean)
+    )
+    return sellers.union(states.select(F.lit("state"), "state", "items", F.col("effect") + mean)).toDF(
         "kind", "member", "items", "adjusted_days"
     )
 
 
-def _solve_states(cells: DataFrame, totals: list[Row], mean: float, penalty: float) -> list[float]:
-    """The effects of the states in ``totals``, with the sellers' effects eliminated."""
-    names = [row.state for row in totals]
-    sellers = cells.groupBy("seller").agg(
-        F.map_from_entries(F.collect_list(F.struct("state", "items"))).alias("items_by_state"),
-        (F.sum("items") + penalty).alias("inertia"),
-        (F.sum("days") - F.sum("items") * mean).alias("excess"),
-    )
-    spread = F.transform(F.lit(names), lambda state: F.zeroifnull(F.try_element_at("items_by_state", state)))
-    profile = array_to_vector(F.array_append(spread.cast("array<double>"), F.col("excess")))
-    absorbed = dict(
-        sellers.withColumn("profile", profile)
-        .select("profile", "inertia", F.explode("items_by_state").alias("state", "items"))
-        .groupBy("state")
-        .agg(Summarizer.sum(F.col("profile"), F.expr("items / inertia")))
-        .collect()
-    )
-    by_sellers = np.array([absorbed[name].toArray() for name in names])
-    items, days = np.array([(row.items, row.days) for row in totals], dtype=float).T
-    coefficients = np.diag(items + penalty) - by_sellers[:, :-1]
-    return np.linalg.solve(coefficients, days - items * mean - by_sellers[:, -1]).tolist()
+def _solve_states(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each state's ``items`` and ``effect``, by conjugate gradients with the states' sizes as preconditioner."""
+    size = F.col("items") + penalty
+    effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
+
+    totals = cells.groupBy("state").agg(F.sum("items").alias("items"), F.sum("excess").alias("excess"))
+    start = totals.join(_absorbed(cells, F.col("excess"), penalty), "state")
+    stored = materialize(start.selectExpr("state", "items", "0D AS effect", "excess - absorbed AS residual"))
+    states = stored.withColumn("direction", residual / size)
+    error = first_error = _total(states, residual * residual / size)
+
+    while error > TOLERANCE**2 * first_error:
+        moved = lookup(cells, states.select("state", "direction"), "state")
+        imaged = states.join(_absorbed(moved, F.col("items") * direction, penalty), "state")
+        earlier = stored
+        stored = materialize(imaged.withColumn("image", size * direction - F.col("absorbed")).drop("absorbed"))
+        release(earlier)
+        step = error / _total(stored, direction * image)
+        states = stored.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+        error, last_error = _total(states, residual * residual / size), error
+        states = states.withColumn("direction", residual / size + error / last_error * direction)
+    return states
+
+
+def _absorbed(cells: DataFrame, days: Column, penalty: float) -> DataFrame:
+    """Per state, the part of its cells' ``days`` that the effects of their sellers would take up."""
+    sellers = cells.groupBy("seller").agg((F.sum(days) / (F.sum("items") + penalty)).alias("per_item"))
+    shares = lookup(cells.select("seller", "state", "items"), sellers, "seller")
+    return shares.groupBy("state").agg(F.expr("sum(items * per_item) AS absorbed"))
+
+
+def _total(rows: DataFrame, value: Column) -> float:
+    return rows.agg(F.sum(value)).first()[0] or 0.0

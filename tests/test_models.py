@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.gold.dimensions import members
-from marketmart.gold.star import LiveStar
+from marketmart.gold.dimensions import MEASUREMENTS, members
+from marketmart.gold.fact import FACT
+from marketmart.gold.star import LiveStar, StoredStar
 from marketmart.models import queries
 from marketmart.models.categories import suggest_categories
 from marketmart.models.complaints import ComplaintModel, commented_reviews
+from marketmart.models.delay_effects import delay_effects
 from marketmart.models.delivery import TARGETS, DeliveryModel, describe_orders
 from marketmart.models.forecast import weekly_forecast
 from marketmart.models.regions import find_centres
@@ -77,6 +79,22 @@ def test_delay_effects_equal_a_dense_ridge_regression(spark, data_dir):
     assert found == {name: [count, pytest.approx(days, abs=1e-9)] for name, count, days in expected}
 
 
+def test_delay_effects_have_no_limit_on_states(spark):
+    rng = np.random.default_rng(1)
+    sellers, states = rng.integers(0, 50, 9000), np.arange(9000) % 3000
+    days = rng.integers(0, 30, 9000) + sellers % 7
+    rows = [(f"{seller:04}", f"{state:04}", int(n)) for seller, state, n in zip(sellers, states, days, strict=True)]
+    items = frame(spark, "seller_id string, customer_state string, delivery_days int", rows)
+    found = rows_of(delay_effects(StoredStar(Frames({FACT: items}))))
+
+    normal, right = 10 * np.eye(3050), np.zeros(3050)
+    for one in sellers, 50 + states:
+        np.add.at(right, one, days - days.mean())
+        for other in sellers, 50 + states:
+            np.add.at(normal, (one, other), 1)
+    np.testing.assert_allclose([row[-1] for row in found], days.mean() + np.linalg.solve(normal, right), 0, 1e-9)
+
+
 def test_predicted_delivery_days_beat_the_median(spark, sample_dir, sold):
     orders = sold.drop_duplicates("order_id")
     median = orders[(orders.date < queries.HOLD_OUT_FROM) & (orders.delivery_days >= 0)].delivery_days.median()
@@ -165,6 +183,13 @@ def test_a_product_cannot_teach_the_model_its_own_category(spark, awkward_dir):
     assert (found.suggested_category != found.product_id).all()
 
 
+def test_few_labelled_products_never_all_fall_into_one_fold(spark):
+    measurements = (f"id + 1 AS {name}" for name in MEASUREMENTS)
+    category = "if(pmod(xxhash64(string(id)), 10) = 0, 'lamps', 'unknown') AS product_category"
+    products = spark.range(200).selectExpr("string(id) AS product_id", category, *measurements)
+    assert rows_of(suggest_categories(products), "suggested_category") == [("lamps",)] * 200
+
+
 def test_the_forecast_beats_a_flat_one(spark, sample_dir, sold):
     history = sold[sold.date < queries.FORECAST_FROM]
     flat = 7 * float(history.price.sum()) / (queries.FORECAST_FROM - date(2016, 1, 1)).days
