@@ -58,6 +58,7 @@ def spelling_clusters(raw: Tables) -> DataFrame:
         normalized.selectExpr(f"{PREFIX} AS prefix", f"struct({STATE} AS state, {CITY} AS city) AS node", "points")
         .groupBy("prefix", "node")
         .agg(F.sum("points").alias("points"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     nodes = (
         spellings.groupBy("node")
@@ -77,17 +78,38 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
 
     A spelling is listed under every way of putting a gap into it, either in place of a character or between
     two. Spellings are one edit apart exactly when they share such a pattern, and linking each to the least
-    one that has the pattern connects them all.
+    one that has the pattern connects them all. Patterns are hashed, so the few links are confirmed at the end.
     """
-    # The table is small for the work it causes, so it is spread over all cores first.
-    spread = spellings.repartition(spellings.sparkSession.sparkContext.defaultParallelism, "prefix", "node")
-    patterns = spread.withColumn("gap", F.expr("explode(sequence(0, 2 * length(node.city)))")).selectExpr(
-        "node",
-        "prefix",
-        "node.state",
-        "left(node.city, int(gap DIV 2)) AS head",
-        "substr(node.city, int((gap + 1) DIV 2) + 1) AS tail",
-    )
+    patterns = _gap_patterns(_with_peers(spellings))
     # The spellings that share a pattern differ in one character, so there are no more than the alphabet has.
-    least = F.min("node").over(Window.partitionBy("head", "tail", "prefix", "state"))
-    return patterns.select("node", least.alias("least"))
+    least = F.min("id").over(Window.partitionBy("head", "tail", "place"))
+    links = patterns.withColumn("least", least).where("id != least").dropDuplicates(["id", "least"])
+    ends = links.join(spellings.select("id", "node"), "id")
+    ends = lookup(ends, spellings.selectExpr("id AS least", "node AS other"), "least")
+    confirmed = """node.state = other.state AND length(other.city) - before - after IN (0, 1)
+        AND left(node.city, before) = left(other.city, before) AND right(node.city, after) = right(other.city, after)"""
+    return ends.where(confirmed).select("node", "other")
+
+
+def _with_peers(spellings: DataFrame) -> DataFrame:
+    """The spellings whose prefix and state have another that is at most one character longer or shorter."""
+    sized = spellings.selectExpr("id", "node.city", "xxhash64(prefix, node.state) place", "length(node.city) size")
+    nearby = sized.selectExpr("place", "explode(sequence(size - 1, size + 1)) AS size")
+    return lookup(sized, nearby.groupBy("place", "size").count().where("count > 1"), ["place", "size"], "semi")
+
+
+def _gap_patterns(spellings: DataFrame) -> DataFrame:
+    """The characters ``before`` and ``after`` each gap, with their hashes ``head`` and ``tail``, in linear time.
+
+    A head combines its characters with their distances from the start, and a tail with those from the end. So both are
+    running totals. A mark after the last character gives the gap at the end a row.
+    """
+    characters = spellings.selectExpr("id", "place", "size", "posexplode(split(city || '$', '')) AS (position, letter)")
+    terms = characters.selectExpr("*", "xxhash64(position, letter) early", "xxhash64(size - position, letter) late")
+    running = terms.selectExpr(
+        "*",
+        "bit_xor(early) OVER (PARTITION BY id ORDER BY position) ^ early AS head",
+        "bit_xor(late) OVER (PARTITION BY id ORDER BY position DESC) AS rest",
+    )
+    tails = "stack(2, rest, size - position, rest ^ late, size - position - 1) AS (tail, after)"
+    return running.selectExpr("id", "place", "head", "position AS before", tails)

@@ -69,14 +69,32 @@ def _tallies_from_items(links: DataFrame) -> DataFrame:
 
 
 def _tallies_from_baskets(links: DataFrame) -> DataFrame:
-    """Pair up the items that two baskets share. Every pair listed here is part of the result."""
+    pairs = _pairs_in_overlaps(links)
+    return pairs.groupBy("item_a", "item_b", "origin").agg(F.expr("count(*) + 1 AS baskets")).drop("origin")
+
+
+def _pairs_in_overlaps(links: DataFrame) -> DataFrame:
+    """Pair up the items that two baskets share. Every pair listed here is part of the result.
+
+    Each item is tagged with its highest basket. Two items with one tag are fully counted from that basket, so no other
+    pairs them again. Many similar baskets thus list a pair once per basket, and not once per two of them.
+    """
     ends = ["origin", "goal"]
     walks = _downhill_walks(links, "basket", "item")
-    overlaps = walks.groupBy(*ends).agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(lookup(walks, overlaps, ends))
-    first, second = (shared.withColumnRenamed("middle", name) for name in ("item_a", "item_b"))
-    pairs = _join_in_pieces(first, second, ends).where("item_a < item_b")
-    return pairs.groupBy("item_a", "item_b", "origin").agg(F.expr("count(*) + 1 AS baskets")).drop("origin")
+    overlaps = walks.groupBy(*ends).count().where("count > 1")
+    tags = links.groupBy(F.col("item.id").alias("middle")).agg(F.max("basket")["id"].alias("tag"))
+    shared = materialize(lookup(lookup(walks, overlaps, ends, "semi"), tags, "middle"))
+
+    groups = materialize(shared.groupBy(*ends, "tag").agg(F.count("*").alias("items")))
+    sizes = groups.groupBy(*ends).agg(F.count("*").alias("size"))
+    own = shared.withColumnsRenamed({"middle": "item", "tag": "own_tag"})
+    with_groups = _join_in_pieces(lookup(own, sizes, ends), lookup(groups, sizes, ends), ends)
+    first = with_groups.where("own_tag < tag OR own_tag = tag AND tag = origin")
+    second = lookup(shared, groups, [*ends, "tag"])
+    pairs = _join_in_pieces(*(side.withColumnRenamed("items", "size") for side in (first, second)), [*ends, "tag"])
+    return pairs.where("own_tag < tag OR item < middle").selectExpr(
+        "least(item, middle) AS item_a", "greatest(item, middle) AS item_b", "origin"
+    )
 
 
 def _join_in_pieces(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.operators.components import connected_components
-from marketmart.operators.cooccurrence import repeated_pairs
+from marketmart.operators.cooccurrence import _pairs_in_overlaps, _ranked_links, repeated_pairs
 from marketmart.operators.dedupe import keep_least_version
 from marketmart.operators.joins import lookup
 from marketmart.operators.keys import ForeignKey, compare_keys
@@ -131,3 +131,11 @@ def test_a_basket_of_everything_is_not_paired_up(spark):
     couples = items.where("id > 0").selectExpr("id AS basket", "explode(array(0L, id)) AS item")
     pairs = repeated_pairs(everything.union(couples))
     assert rows_of(pairs.groupBy("item_a", "baskets").count()) == [(0, 2, 199_999)]
+
+
+@pytest.mark.parametrize("baskets", [2, 40])
+def test_similar_large_baskets_list_each_pair_about_once_per_basket(spark, baskets):
+    """Each basket lacks another one of 200 items."""
+    contents = spark.range(baskets * 200).selectExpr("id DIV 200 AS basket", "id % 200 AS item").where("item != basket")
+    listed = _pairs_in_overlaps(_ranked_links(contents, item_weight=0)).count()
+    assert listed == pytest.approx((baskets - 1) * math.comb(200, 2), rel=0.2)
