@@ -42,6 +42,11 @@ FACT_TYPES = {
     "bucket_sort_order": "int",
 }
 
+ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+
+# The folders into which the published fact is divided. Within them it is sorted by day.
+FACT_PARTITIONS = {"year": "int(order_date_key DIV 10000)", "month": "int(order_date_key DIV 100 % 100)"}
+
 # Why an item can miss the fact, in the order in which the reasons are tried.
 REJECTION_REASONS = ("missing_order", "missing_customer", "missing_seller", "missing_product", "outside_calendar")
 
@@ -87,7 +92,7 @@ def _rejection_reason(calendar: Calendar) -> Column:
 
 
 def _items(silver: Tables) -> DataFrame:
-    return silver.read("order_items", "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    return silver.read("order_items", *ITEM_COLUMNS)
 
 
 def _order_values(silver: Tables) -> DataFrame:

@@ -1,15 +1,15 @@
 """The star as reports see it: sold items with any fact or dimension columns."""
 
 from collections.abc import Set
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions.times import date_parts
 from marketmart.gold.dimensions import ATTRIBUTES, MEMBER_KINDS, dim_date, members
-from marketmart.gold.fact import FACT, match_items
+from marketmart.gold.fact import FACT, FACT_PARTITIONS, match_items
 from marketmart.gold.orders import (
     DELIVERY_COLUMNS,
     PAYMENT_COLUMNS,
@@ -21,7 +21,7 @@ from marketmart.operators.joins import lookup
 from marketmart.rules import Calendar
 from marketmart.silver.clean import Silver
 from marketmart.sources.schemas import PURCHASED, SOURCES
-from marketmart.sources.tables import Tables
+from marketmart.sources.tables import Frames, Tables
 
 DATE_COLUMNS = ("date", "year", "month", "month_name", "quarter", "weekday_name", "is_weekend", "day_of_month")
 
@@ -35,6 +35,9 @@ class Star(Protocol):
     def dates(self) -> DataFrame:
         """The date dimension, days without sales included."""
 
+    def during(self, days: Column) -> "Star":
+        """A star that may skip the items of days whose date columns fail this condition. It doesn't have to."""
+
 
 @dataclass(frozen=True)
 class StoredStar:
@@ -49,12 +52,25 @@ class StoredStar:
             if attributes := [name for name in (f"{kind}_id", *ATTRIBUTES[kind]) if name in wanted]:
                 rows = lookup(rows, self.gold.read(f"dim_{kind}", f"{kind}_key", *attributes), f"{kind}_key")
         if parts := [name for name in DATE_COLUMNS if name in wanted]:
-            rows = lookup(rows, self.dates().selectExpr("date_key AS order_date_key", *parts), "order_date_key")
+            # The calendar has one row per day, however many items there are.
+            calendar = F.broadcast(self.dates().selectExpr("date_key AS order_date_key", *parts))
+            rows = rows.join(calendar, "order_date_key")
         return rows.select(*columns)
 
     def dates(self) -> DataFrame:
         return self.gold.read("dim_date")
 
+    def during(self, days: Column) -> "StoredStar":
+        """Look the days up in the calendar, so that the fact's scan gets their partitions and their range of keys."""
+        fact = self.gold.read(FACT)
+        partitions = [name for name in FACT_PARTITIONS if name in fact.columns]
+        bounds = F.min("date_key"), F.max("date_key"), *map(F.collect_set, partitions)
+        first, last, *values = self.dates().where(days).agg(*bounds).first()
+        fact = fact.where(F.col("order_date_key").between(F.lit(first), F.lit(last)))
+        for name, wanted in zip(partitions, values, strict=True):
+            fact = fact.where(F.col(name).isin(wanted))
+        return replace(self, gold=Frames({FACT: fact}, self.gold))
+
 
 @dataclass(frozen=True)
 class LiveStar:
@@ -84,6 +100,10 @@ class LiveStar:
     def dates(self) -> DataFrame:
         return dim_date(self.spark, self.calendar)
 
+    def during(self, days: Column) -> "LiveStar":
+        """Raw purchase times are text and may have several versions, so nothing can be skipped."""
+        return self
+
     def _orders(self, wanted: Set[str]) -> DataFrame:
         if wanted.isdisjoint(DELIVERY_COLUMNS):
             orders = self._read("orders", wanted | {"order_id", "customer_id", PURCHASED})

@@ -2,11 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.gold.star import Star
+from marketmart.gold.star import DATE_COLUMNS, Star
 from marketmart.measures.catalog import MEASURES
 from marketmart.measures.model import FACT_ROW, Measure, Test, Total
 from marketmart.operators.joins import union_all, with_blank_row
@@ -89,11 +91,13 @@ def _aggregate(
     star: Star, names: Mapping[Total, str], axes: Sequence[str], grains: Sequence[Grouping], filters: Mapping[str, Test]
 ) -> DataFrame:
     """All totals at all grains. Filters that every total heeds reach the scan; the rest apply inside aggregates."""
-    rows = star.items(*dict.fromkeys([*axes, *filters, *(name for total in names for name in total.columns())]))
     disputed = {name: test for name, test in filters.items() if any(name in total.ignored for total in names)}
-    for name, test in filters.items():
-        if name not in disputed:
-            rows = rows.where(test(F.col(name)))
+    heeded = {name: test(F.col(name)) for name, test in filters.items() if name not in disputed}
+    if on_days := [condition for name, condition in heeded.items() if name in DATE_COLUMNS]:
+        star = star.during(reduce(and_, on_days))
+    rows = star.items(*dict.fromkeys([*axes, *filters, *(name for total in names for name in total.columns())]))
+    for condition in heeded.values():
+        rows = rows.where(condition)
     rows = rows.withColumn(FACT_ROW, F.lit(True))
     aggregates = [total.expression(disputed).alias(name) for total, name in names.items()]
     if len(grains) == 1:

@@ -32,4 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     warn_if_blind_to_skew(rows.sparkSession)
     aliases = {name: f"_lookup_{name}" for name in ([key] if isinstance(key, str) else key)}
     equal = " AND ".join(f"greatest({name}, {name}) = greatest({alias}, {alias})" for name, alias in aliases.items())
+    if how in ("inner", "semi"):
+        # Spark derives this filter only from bare keys.
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in aliases))
     return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())

@@ -12,10 +12,9 @@ from marketmart.sources.tables import RawTables, TableFolder
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, run the twenty checks on the stored tables and store the report."""
-    silver = Silver.from_raw(spark, data_dir)
     gold = TableFolder(spark, scratch_folder(spark, "gold"))
-    build_gold(silver, gold)
-    report = checks.quality_report(gold, expected_rows=silver.read("order_items").count())
+    silver_items = build_gold(Silver.from_raw(spark, data_dir), gold)
+    report = checks.quality_report(gold, expected_rows=silver_items)
     return store_result("quality_report", report).orderBy("check_name")
 
 

@@ -46,7 +46,8 @@ class Silver:
         if name in VERSIONED_TABLES:
             deciding = project(rows, _leading_columns(rows.columns, [*key, *columns]) if columns else ())
             return project(keep_least_version(type_times(deciding, name, strict=self.strict_times), key), columns)
-        return type_times(project(rows.dropDuplicates(key), columns), name, strict=self.strict_times)
+        distinct = project(rows, list(dict.fromkeys([*key, *columns])) if columns else ()).distinct()
+        return type_times(project(distinct, columns), name, strict=self.strict_times)
 
 
 def _leading_columns(columns: list[str], wanted: Sequence[str]) -> list[str]:
