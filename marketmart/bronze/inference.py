@@ -16,7 +16,7 @@ from marketmart.sources.schemas import SOURCES, quoted
 
 DECIMAL_FORM = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-SPARK_TYPES = {"integer": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
+INTEGER_TYPES = ("int", "bigint", "decimal(38,0)")
 
 TIME_COLUMNS = [f"{table}.{column}" for table, export in SOURCES.items() for column in export.times]
 
@@ -27,6 +27,25 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``inferred_type`` is the first of integer, double and timestamp that fits all non-empty values, else
     string. For the columns that Silver reads as times, ``unreadable_times`` counts the values it would lose.
     """
+    holds_times = F.concat_ws(".", "table_name", "column_name").isin(TIME_COLUMNS)
+    unreadable_times = F.when(holds_times, F.expr("filled - times")).alias("unreadable_times")
+    return _judge_columns(tables).select("table_name", "column_name", "inferred_type", "empty_values", unreadable_times)
+
+
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Cast each column of a table that holds only text to the type inferred for it, which loses no value.
+
+    Integers get the first of ``INTEGER_TYPES`` that holds them all, and stay text if none does.
+    """
+    values = {}
+    for column in _judge_columns({"rows": rows}).collect():
+        types = {"integer": [*INTEGER_TYPES, "string"][column.width], "timestamp": "timestamp_ntz"}
+        text = F.nullif(quoted(column.column_name), F.lit(""))
+        values[column.column_name] = text.cast(types.get(column.inferred_type, column.inferred_type))
+    return rows.withColumns(values)
+
+
+def _judge_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     kinds = union_all(_count_kinds(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     counts = kinds.groupBy("table_name", "column_name").agg(
         sum_counts("fields", F.expr("kind = 'empty'")).alias("empty_values"),
@@ -34,30 +53,20 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
         sum_counts("fields", F.expr("kind = 'integer'")).alias("integers"),
         sum_counts("fields", F.expr("kind = 'double'")).alias("doubles"),
         sum_counts("fields", F.expr("kind = 'timestamp'")).alias("times"),
+        F.max("width").alias("width"),
     )
     inferred_type = F.expr(
         "CASE filled WHEN 0 THEN 'string' WHEN integers THEN 'integer' WHEN integers + doubles THEN 'double'"
         " WHEN times THEN 'timestamp' ELSE 'string' END"
     )
-    holds_times = F.concat_ws(".", "table_name", "column_name").isin(TIME_COLUMNS)
-    return counts.select(
-        "table_name",
-        "column_name",
-        inferred_type.alias("inferred_type"),
-        "empty_values",
-        F.when(holds_times, F.expr("filled - times")).alias("unreadable_times"),
-    )
-
-
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Cast each column of a table that holds only text to the type inferred for it."""
-    inferred = dict(infer_types({"rows": rows}).select("column_name", "inferred_type").collect())
-    values = {name: F.nullif(quoted(name), F.lit("")) for name in rows.columns}
-    return rows.withColumns({name: value.cast(SPARK_TYPES[inferred[name]]) for name, value in values.items()})
+    return counts.withColumn("inferred_type", inferred_type)
 
 
 def _count_kinds(rows: DataFrame) -> DataFrame:
-    """The number of ``fields`` of each ``kind`` per column. A table without rows still lists its columns."""
+    """The number of ``fields`` of each ``kind`` per column. A table without rows still lists its columns.
+
+    ``width`` is the number of ``INTEGER_TYPES`` that are too small for some integer among them.
+    """
     value = F.col("value")
     # Spares most values the first of two regular expressions.
     could_be_time = F.instr(value, "-") == len("yyyy-")
@@ -69,8 +78,10 @@ def _count_kinds(rows: DataFrame) -> DataFrame:
         .otherwise("integer")
     )
     fields = rows.select(F.posexplode(F.array("*")).alias("position", "value"))
-    found = fields.groupBy("position", kind.alias("kind")).agg(F.count("*").alias("fields"))
+    fitting = (f"WHEN try_cast(value AS {name}) IS NOT NULL THEN {rank}" for rank, name in enumerate(INTEGER_TYPES))
+    width = F.expr(f"max(CASE WHEN kind != 'integer' THEN 0 {' '.join(fitting)} ELSE {len(INTEGER_TYPES)} END) width")
+    found = fields.withColumn("kind", kind).groupBy("position", "kind").agg(F.count("*").alias("fields"), width)
     every_column = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).selectExpr(
-        "CAST(id AS int) AS position", "'empty' AS kind", "0L AS fields"
+        "CAST(id AS int) AS position", "'empty' AS kind", "0L AS fields", "0 AS width"
     )
     return found.unionByName(every_column).withColumn("column_name", F.get(F.lit(rows.columns), "position"))

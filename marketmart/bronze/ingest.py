@@ -1,16 +1,17 @@
 """Loading the nine exports and landed review files into Bronze."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.bronze.inference import with_inferred_types
 from marketmart.bronze.review_files import invalid_records, parse_review_files, repair_records, valid_records
 from marketmart.operators.joins import union_all
 from marketmart.session import map_concurrently
 from marketmart.sources.csv_files import MALFORMED, CsvExports, write_csv
 from marketmart.sources.schemas import SOURCES, quoted
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import materialize, short_lived_tables
 from marketmart.sources.tables import LoadRecord, TableFolder, Tables
 
 LANDED_REVIEWS = "landed_reviews"
@@ -30,6 +31,16 @@ def ingest_exports(exports: Tables, bronze: TableFolder) -> dict[str, LoadRecord
     return map_concurrently(bronze.spark, lambda name: bronze.overwrite(name, exports.read(name)), SOURCES)
 
 
+def ingest_untyped(exports: CsvExports, names: Iterable[str], bronze: TableFolder) -> dict[str, LoadRecord]:
+    """Replace each named Bronze table by its export, with the types that all of a column's values allow."""
+
+    @short_lived_tables()
+    def load(name: str) -> LoadRecord:
+        return bronze.overwrite(name, with_inferred_types(materialize(exports.read_text(name))))
+
+    return map_concurrently(bronze.spark, load, names)
+
+
 def sound_records(rows: DataFrame) -> DataFrame:
     """A Bronze table without the malformed CSV records that it may have kept."""
     return rows.where(F.isnull(MALFORMED)).drop(MALFORMED) if MALFORMED in rows.columns else rows
@@ -60,20 +71,24 @@ def ingest_review_files(files: DataFrame, bronze: TableFolder, *, repair: bool =
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Control totals per column, to compare a load with its source: rows, nulls, code points of text, sums."""
+    """Control totals per column, to compare a load with its source: rows, nulls, text length, sum, latest time."""
     return union_all(_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
 def _profile(rows: DataFrame) -> DataFrame:
     totals = []
     for name, type_name in rows.dtypes:
-        column, is_text = quoted(name), type_name == "string"
+        column, is_text, is_time = quoted(name), type_name == "string", type_name == "timestamp_ntz"
         text_length = f"coalesce(sum(length({column})), 0)" if is_text else "NULL"
-        number_sum = "NULL" if is_text else f"sum({column} * 1.0)"
+        latest_time = f"max({column})" if is_time else "NULL"
+        # Money is added exactly. The widest integers could overflow an exact sum.
+        number = f"double({column})" if type_name == "decimal(38,0)" else f"{column} * 1.0"
+        number_sum = "NULL" if is_text or is_time else f"sum({number})"
         totals.append(
             F.expr(
-                f"struct(count(*) AS row_count, count(*) - count({column}) AS null_count,"
-                f" CAST({text_length} AS bigint) AS text_length, CAST({number_sum} AS double) AS number_sum)"
+                f"struct('{type_name}' AS stored_type, count(*) AS row_count, count(*) - count({column}) AS null_count,"
+                f" CAST({text_length} AS bigint) AS text_length, CAST({number_sum} AS double) AS number_sum,"
+                f" CAST({latest_time} AS timestamp_ntz) AS latest_time)"
             )
         )
     by_name = rows.agg(F.map_from_arrays(F.lit(rows.columns), F.array(*totals)).alias("by_name"))

@@ -16,7 +16,7 @@ def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the nine tables as CSV, load them into Bronze and give control totals for every stored column."""
     bronze = TableFolder(spark, scratch_folder(spark, "bronze"))
     ingest.ingest_exports(_as_csv(spark, data_dir), bronze)
-    return ingest.profile_columns({name: bronze.read(name) for name in SOURCES})
+    return ingest.profile_columns({name: bronze.read(name) for name in SOURCES}).drop("stored_type", "latest_time")
 
 
 def bronze_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,13 @@ def bronze_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(map_concurrently(spark, _as_csv(spark, data_dir).read_text, SOURCES))
 
 
+def bronze_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV without a schema into Bronze with inferred types, and give each column's type and control totals."""
+    bronze = TableFolder(spark, scratch_folder(spark, "bronze"))
+    ingest.ingest_untyped(_as_csv(spark, data_dir), SOURCES, bronze)
+    return ingest.profile_columns({name: bronze.read(name) for name in SOURCES})
+
+
 def bronze_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed review files into Bronze and quarantine malformed records. One row per record."""
     bronze = TableFolder(spark, scratch_folder(spark, "bronze"))

@@ -5,23 +5,27 @@ import inspect
 import logging
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.bronze.ingest import ingest_untyped
 from marketmart.catalog import all_queries
 from marketmart.measures.catalog import MEASURES
 from marketmart.measures.evaluation import evaluate
 from marketmart.measures.model import Test
 from marketmart.plans.dashboards import DASHBOARDS, refresh_dashboards
 from marketmart.plans.rebuild import rebuild
+from marketmart.plans.releases import compare_releases
 from marketmart.plans.warehouse import Warehouse
 from marketmart.quality.gate import QualityGateError
 from marketmart.rules import Calendar, Rules
 from marketmart.session import build_session
-from marketmart.sources.schemas import SOURCES
+from marketmart.sources.csv_files import CsvExports
+from marketmart.sources.schemas import FEEDS, SOURCES
+from marketmart.sources.tables import TableFolder
 from marketmart.streaming.feeds import read_feed
 from marketmart.streaming.job import StreamJob
 from marketmart.streaming.orders import LateDeliveryMonitor, OrderStatusTracker
@@ -36,7 +40,9 @@ STREAM_JOBS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
     "order_status": lambda warehouse, folder: OrderStatusTracker(warehouse.spark, folder),
     "late_deliveries": lambda warehouse, folder: LateDeliveryMonitor(warehouse.spark, folder),
     "payment_balances": lambda warehouse, folder: PaymentReconciliation(warehouse.spark, folder),
-    "daily_revenue": lambda warehouse, folder: DailyRevenue(warehouse.spark, folder, warehouse.silver),
+    "daily_revenue": lambda warehouse, folder: DailyRevenue(
+        warehouse.spark, folder, warehouse.silver, silver_version=warehouse.published_run
+    ),
 }
 
 
@@ -60,7 +66,9 @@ def _rebuild(options: argparse.Namespace) -> None:
         options.warehouse,
         source_format=options.format,
         file_names=dict(options.file),
-        single_line=options.single_line,
+        feeds=dict(options.feed),
+        table_format=options.table_format,
+        database=options.database,
         quarantine=options.quarantine,
         resume=options.resume,
         rules=Rules(calendar=Calendar(options.first_day, options.last_day)),
@@ -68,6 +76,18 @@ def _rebuild(options: argparse.Namespace) -> None:
     warehouse.load_audit().show(100, truncate=False)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    spark = build_session()
+    target = TableFolder(spark, options.target, options.table_format)
+    for name, record in ingest_untyped(CsvExports(spark, options.source), options.tables, target).items():
+        print(f"{target.path(name)}: {record.row_count} rows")
+
+
+def _diff(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    _emit(compare_releases(warehouse.gold(options.old), warehouse.gold(options.new)), options)
+
+
 def _dashboards(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse)
     for name, record in refresh_dashboards(warehouse, options.only).items():
@@ -117,11 +137,14 @@ def _condition(text: str) -> tuple[str, str]:
     return column.group(), text
 
 
-def _file_name(text: str) -> tuple[str, str]:
-    table, _, name = text.partition("=")
-    if table not in SOURCES or not name:
-        raise argparse.ArgumentTypeError(f"expected TABLE=FILE with one of the tables {', '.join(SOURCES)}")
-    return table, name
+def _assignment(names: Collection[str]) -> Callable[[str], tuple[str, str]]:
+    def parse(text: str) -> tuple[str, str]:
+        name, _, value = text.partition("=")
+        if name not in names or not value:
+            raise argparse.ArgumentTypeError(f"expected NAME=VALUE with one of the names {', '.join(names)}")
+        return name, value
+
+    return parse
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,19 +153,34 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     output.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    storage = argparse.ArgumentParser(add_help=False)
+    storage.add_argument("--table-format", choices=["parquet", "orc"], default="parquet")
 
-    command = commands.add_parser("rebuild", help="load the nine exports, check the star and publish it")
+    command = commands.add_parser("rebuild", parents=[storage], help="load the nine exports, check and publish")
     command.set_defaults(run=_rebuild)
     command.add_argument("source", help="the folder of exports")
     command.add_argument("warehouse", help="the folder of the warehouse")
     command.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    command.add_argument("--file", type=_file_name, action="append", default=[], metavar="TABLE=FILE")
-    command.add_argument("--single-line", nargs="+", choices=SOURCES, default=[], metavar="TABLE")
+    command.add_argument("--file", type=_assignment(SOURCES), action="append", default=[], metavar="TABLE=FILE")
+    command.add_argument("--feed", type=_assignment(FEEDS), action="append", default=[], metavar="FEED=PATH")
+    command.add_argument("--database", help="name the tables for SQL readers in this database")
     command.add_argument("--quarantine", action="store_true", help="set aside the items that would fail the gate")
     command.add_argument("--resume", action="store_true", help="keep the tables that the latest run finished")
     command.add_argument("--first-day", type=date.fromisoformat, default=Calendar.first_day)
     command.add_argument("--last-day", type=date.fromisoformat, default=Calendar.last_day)
 
+    command = commands.add_parser("ingest", parents=[storage], help="load any CSV exports, inferring their types")
+    command.set_defaults(run=_ingest)
+    command.add_argument("source", help="the folder that holds <table>.csv")
+    command.add_argument("target", help="the folder in which to store the tables")
+    command.add_argument("tables", nargs="+", metavar="TABLE")
+
+    command = commands.add_parser("diff", parents=[output], help="list the sold items in which two releases differ")
+    command.set_defaults(run=_diff)
+    command.add_argument("warehouse")
+    command.add_argument("old", type=int, help="the number of a published run")
+    command.add_argument("new", type=int, nargs="?", help="another one; by default the latest")
+
     command = commands.add_parser("dashboards", help="store the dashboard tables of the published star")
     command.set_defaults(run=_dashboards)
     command.add_argument("warehouse")

@@ -1,22 +1,30 @@
 """Whole loads that run from a folder of raw tables into a scratch warehouse, and report on what they stored."""
 
+import uuid
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.bronze.ingest import export_csv
-from marketmart.functions.numbers import money_or_zero
-from marketmart.gold.dimensions import key_tables
+from marketmart.functions.numbers import MONEY_TOTAL, money_or_zero
+from marketmart.gold.build import build_gold
+from marketmart.gold.dimensions import DIMENSIONS, key_tables
 from marketmart.gold.fact import FACT, fact_order_items
-from marketmart.plans.rebuild import QUARANTINE, QUARANTINE_REASONS, rebuild
-from marketmart.plans.updates import fact_table, merge_order_updates, orders_table, refresh_fact
+from marketmart.operators.joins import union_all
+from marketmart.plans.rebuild import QUARANTINE, QUARANTINE_REASONS, REPORT, rebuild
+from marketmart.plans.releases import compare_releases
+from marketmart.plans.sql_names import ORDER_LINES, sql_name
+from marketmart.plans.updates import SilverWithFeeds, fact_table, merge_order_updates, orders_table, refresh_fact
 from marketmart.plans.warehouse import Warehouse
 from marketmart.quality.gate import QualityGateError
 from marketmart.rules import Calendar
+from marketmart.session import map_concurrently
 from marketmart.silver.clean import Silver
-from marketmart.sources.scratch import scratch_folder
-from marketmart.sources.tables import RawTables, small_frame
+from marketmart.sources.schemas import FEEDS, SOURCES
+from marketmart.sources.scratch import materialize, scratch_folder
+from marketmart.sources.tables import RawTables, TableFolder, small_frame
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +53,33 @@ def warehouse_publish_with_quarantine(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def warehouse_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL readers see after each of three loads: with quarantine, with order updates too, and with neither."""
+    target, database = scratch_folder(spark, "warehouse"), f"marketmart_{uuid.uuid4().hex}"
+    updates = {"order_updates": RawTables(spark, data_dir).path("order_updates")}
+    loads = [{"quarantine": True}, {"quarantine": True, "feeds": updates}, {}]
+    load = partial(rebuild, spark, data_dir, target, source_format="parquet", table_format="orc", database=database)
+    warehouse, readings = Warehouse(spark, target), []
+    try:
+        for number, options in enumerate(loads, start=1):
+            with suppress(QualityGateError):
+                load(**options)
+            passed = warehouse.published_run() == warehouse.latest_run()
+            readings.append(materialize(_read_by_name(spark, database, number, passed)))
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    return union_all(readings)
+
+
+def fact_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold items that a release with the order updates and landed reviews adds, removes or restates."""
+    raw = RawTables(spark, data_dir)
+    silver = {"old": Silver(raw), "new": SilverWithFeeds(spark, raw, {name: raw.path(name) for name in FEEDS})}
+    releases = {name: TableFolder(spark, scratch_folder(spark, "gold")) for name in silver}
+    map_concurrently(spark, lambda name: build_gold(silver[name], releases[name]), releases)
+    return compare_releases(**releases)
+
+
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Silver orders, merge the feed of updates into them and return the stored table."""
     raw = RawTables(spark, data_dir)
@@ -64,3 +99,17 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     updated_orders = orders_table(spark, scratch_folder(spark, "orders"))
     refresh_fact(fact, updated_orders, raw.read("order_updates"), silver, dimensions)
     return fact.read()
+
+
+def _read_by_name(spark: SparkSession, database: str, load_number: int, passed: bool) -> DataFrame:
+    layers = {"silver": SOURCES, "gold": [*DIMENSIONS, FACT, ORDER_LINES], "quality": [REPORT]}
+    amounts = {"order_items": "price", FACT: "price", ORDER_LINES: "revenue"}
+
+    def summary(layer: str, table: str) -> str:
+        revenue = f"zeroifnull(sum({amounts[table]}))" if table in amounts else "NULL"
+        return f"""
+            SELECT {load_number} AS load_number, '{layer}' AS layer, '{table}' AS table_name, {passed} AS gate_passed,
+                count(*) AS row_count, CAST({revenue} AS {MONEY_TOTAL}) AS revenue
+            FROM {sql_name(database, layer, table)}"""
+
+    return spark.sql(" UNION ALL ".join(summary(layer, table) for layer, tables in layers.items() for table in tables))

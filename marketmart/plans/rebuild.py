@@ -1,7 +1,7 @@
 """The full load: exports through Bronze, Silver and Gold to the quality gate and publication."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from marketmart.bronze.ingest import malformed_records, sound_records
 from marketmart.gold.dimensions import DIMENSIONS, dimension
-from marketmart.gold.fact import FACT, REJECTION_REASONS, fact_order_items, screen_items
+from marketmart.gold.fact import FACT, FACT_PARTITIONS, REJECTION_REASONS, fact_order_items, screen_items
+from marketmart.plans.updates import SilverWithFeeds
 from marketmart.plans.warehouse import Run, Warehouse
 from marketmart.quality import gate
 from marketmart.quality.checks import ROW_DEFECTS, quality_report
 from marketmart.rules import DEFAULT_RULES, Rules
 from marketmart.session import map_concurrently
-from marketmart.silver.clean import Silver
 from marketmart.sources import files
 from marketmart.sources.csv_files import CsvExports
 from marketmart.sources.schemas import SOURCES
@@ -37,16 +37,21 @@ def rebuild(
     *,
     source_format: str = "csv",
     file_names: Mapping[str, str] | None = None,
-    single_line: Collection[str] = (),
+    feeds: Mapping[str, str] | None = None,
+    table_format: str = "parquet",
+    database: str | None = None,
     quarantine: bool = False,
     resume: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> Warehouse:
     """Rebuild the warehouse in ``target`` from the nine exports in ``source``, and publish it if it is sound.
 
-    CSV exports are named ``<table>.csv`` or as ``file_names`` says. A huge file can be split over tasks only if
-    no field spans lines, which ``single_line`` vouches for. Parquet exports are named ``raw_<table>.parquet``;
-    being typed and columnar already, they stand in for Bronze.
+    CSV exports are named ``<table>.csv`` or as ``file_names`` says. Parquet exports are named
+    ``raw_<table>.parquet``; being typed and columnar already, they stand in for Bronze. ``feeds`` gives the Parquet
+    paths of ``order_updates`` or ``review_files`` that Silver is to take in as well.
+
+    Tables are stored as ``table_format``, Parquet or ORC. Given a ``database``, the load creates it if need be and
+    keeps the SQL names in it up to date (see ``sql_names``).
 
     With ``quarantine``, malformed CSV records and the items that would fail the gate are set aside, and the rest is
     published. With ``resume``, the tables that the latest run has finished are kept and only the others are built.
@@ -55,11 +60,11 @@ def rebuild(
     that were published before stay readable.
     """
     formats = {
-        "csv": CsvExports(spark, source, file_names or {}, single_line, keep_malformed=quarantine),
+        "csv": CsvExports(spark, source, file_names or {}, keep_malformed=quarantine),
         "parquet": RawTables(spark, source),
     }
-    warehouse = Warehouse(spark, target)
-    Rebuild(formats[source_format], warehouse, rules, quarantine=quarantine, resume=resume).run()
+    warehouse = Warehouse(spark, target, table_format, database)
+    Rebuild(formats[source_format], warehouse, rules, feeds=feeds, quarantine=quarantine, resume=resume).run()
     return warehouse
 
 
@@ -72,11 +77,13 @@ class Rebuild:
         warehouse: Warehouse,
         rules: Rules = DEFAULT_RULES,
         *,
+        feeds: Mapping[str, str] | None = None,
         quarantine: bool = False,
         resume: bool = False,
     ) -> None:
         self._spark = warehouse.spark
         self._exports = exports
+        self._feeds = dict(feeds or {})
         self._warehouse = warehouse
         self._rules = rules
         self._quarantine = quarantine
@@ -87,6 +94,7 @@ class Rebuild:
 
     def run(self) -> None:
         """All steps in order."""
+        self._warehouse.update_sql_names("gold")
         self.store_silver()
         self.store_dimensions()
         self.store_fact()
@@ -101,9 +109,10 @@ class Rebuild:
             if is_csv:
                 self._store("bronze", name, lambda: exports.read(name))
             raw = Frames({name: sound_records(bronze.read(name))}) if is_csv else exports
-            self._store("silver", name, lambda: Silver(raw).read(name))
+            self._store("silver", name, lambda: SilverWithFeeds(self._spark, raw, self._feeds).read(name))
 
         map_concurrently(self._spark, store, SOURCES)
+        self._warehouse.update_sql_names("bronze", "silver")
         if is_csv and exports.keep_malformed:
             self._store("quality", MALFORMED_RECORDS, lambda: malformed_records(bronze))
 
@@ -116,7 +125,7 @@ class Rebuild:
         map_concurrently(self._spark, store, DIMENSIONS)
 
     def store_fact(self) -> None:
-        """Build the fact, partitioned by purchase year, and the quarantine if there is to be one."""
+        """Build the fact, partitioned by purchase month, and the quarantine if there is to be one."""
         inputs = (self.layers["silver"], self.layers["gold"], self._rules.calendar)
 
         @cache
@@ -126,9 +135,10 @@ class Rebuild:
 
         def fact() -> DataFrame:
             rows = screened().where("reason IS NULL").drop("reason") if self._quarantine else fact_order_items(*inputs)
-            return rows.withColumn("year", F.expr("int(order_date_key DIV 10000)"))
+            parts = rows.withColumns({name: F.expr(value) for name, value in FACT_PARTITIONS.items()})
+            return parts.sortWithinPartitions(*FACT_PARTITIONS, "order_date_key")
 
-        self._store("gold", FACT, fact, partition_by=["year"])
+        self._store("gold", FACT, fact, partition_by=list(FACT_PARTITIONS))
         if self._quarantine:
             self._store("quality", QUARANTINE, lambda: screened().where("reason IS NOT NULL"))
 
@@ -138,16 +148,18 @@ class Rebuild:
         set_aside = quality.record(QUARANTINE).row_count if self._quarantine else 0
         expected_rows = self.layers["silver"].record("order_items").row_count - set_aside
         self._store("quality", REPORT, lambda: quality_report(self.layers["gold"], expected_rows, self._rules))
+        self._warehouse.update_sql_names("quality")
         gate.enforce(quality.read(REPORT))
         self._warehouse.publish(self._run)
         log.info("Run %d is published", self._run.number)
 
     def _open_run(self, resume: bool) -> Run:
-        paths = [self._exports.path(name) for name in SOURCES]
+        paths = [*map(self._exports.path, SOURCES), *self._feeds.values()]
         settings = {
             "exports": {path: files.fingerprint(self._spark, path) for path in paths},
             "rules": repr(self._rules),
             "quarantine": self._quarantine,
+            "table_format": self._warehouse.table_format,
         }
         latest = self._warehouse.latest_run() if resume else None
         if latest and latest.settings != settings:

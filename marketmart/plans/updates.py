@@ -1,17 +1,21 @@
-"""Applying the feed of order updates to stored orders and a stored fact, without a rebuild."""
+"""Applying the later feeds: during a rebuild, or without one to stored orders and a stored fact."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.bronze.review_files import parse_review_files, valid_records
 from marketmart.gold.fact import FACT_TYPES, fact_order_items
 from marketmart.operators.dedupe import first_per_key
 from marketmart.operators.joins import lookup
 from marketmart.rules import Calendar
-from marketmart.silver.clean import type_times
+from marketmart.silver.clean import Silver, type_times
 from marketmart.sources.incremental import MergeTable
-from marketmart.sources.schemas import ORDER_TIMES, SOURCES, to_ddl
+from marketmart.sources.schemas import FEEDS, ORDER_TIMES, SOURCES, to_ddl
 from marketmart.sources.scratch import materialize
-from marketmart.sources.tables import Frames, Tables
+from marketmart.sources.tables import Frames, Tables, project
 
 # A Silver order, and the update that it last took its values from.
 VERSIONED_ORDER_TYPES = {
@@ -22,6 +26,43 @@ VERSIONED_ORDER_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class SilverWithFeeds:
+    """The Silver tables of ``raw``, brought up to date by the Parquet feeds at ``paths``.
+
+    Of ``order_updates``, each order's newest replaces or adds the order. Of ``review_files``, the valid records join
+    the exported reviews before these are cleaned.
+    """
+
+    spark: SparkSession
+    raw: Tables
+    paths: Mapping[str, str]
+
+    def __post_init__(self) -> None:
+        if unknown := self.paths.keys() - FEEDS.keys():
+            raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {list(FEEDS)}")
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        if name == "orders" and "order_updates" in self.paths:
+            updates, orders = self._feed("order_updates"), Silver(self.raw).read(name)
+            newest = type_times(newest_updates(updates), name).select(*SOURCES[name].types)
+            untouched = lookup(orders, updates.select("order_id").distinct(), "order_id", "anti")
+            return project(untouched.unionByName(newest, allowMissingColumns=True), columns)
+        if name == "reviews" and "review_files" in self.paths:
+            landed = valid_records(parse_review_files(self._feed("review_files"))).drop("file_name")
+            reviews = self.raw.read(name).unionByName(landed, allowMissingColumns=True)
+            return Silver(Frames({name: reviews})).read(name, *columns)
+        return Silver(self.raw).read(name, *columns)
+
+    def _feed(self, name: str) -> DataFrame:
+        return self.spark.read.schema(FEEDS[name].schema).parquet(self.paths[name], recursiveFileLookup=True)
+
+
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Each order's update with the latest time, and among those the greatest id."""
+    return first_per_key(updates, ["order_id"], [F.desc("updated_at"), F.desc("update_id")])
+
+
 def orders_table(spark: SparkSession, folder: str) -> MergeTable:
     """The stored orders that updates are merged into. Fill it first by overwriting it with the Silver orders."""
     return MergeTable(spark, folder, to_ddl(VERSIONED_ORDER_TYPES), ["order_id"])
@@ -37,7 +78,7 @@ def merge_order_updates(orders: MergeTable, updates: DataFrame) -> None:
 
     So batches may be merged in any order and any number of times.
     """
-    newest = first_per_key(updates, ["order_id"], [F.desc("updated_at"), F.desc("update_id")])
+    newest = newest_updates(updates)
     version = F.struct("updated_at", "update_id")
     stored = orders.read().where(F.isnotnull("update_id")).select("order_id", version.alias("stored"))
     newer = newest.join(stored, "order_id", "left").where(F.isnull("stored") | (F.col("stored") < version))

@@ -1,12 +1,13 @@
 """The layout of a warehouse on storage::
 
     bronze/  silver/  quality/   the tables of the latest run
-    gold/a/  gold/b/             the published star, and the slot in which the next one is built
+    gold/<run>/                  the star that each run built; no folder is ever used again
     reports/                     the tables that dashboards read
     streams/                     the tables and checkpoints of streaming jobs
     runs/  published/            one small record per run that was started, and per run that was published
 
-Publishing writes a single record, so all six Gold tables change together. One job at a time may write.
+Publishing writes a single record, so all six Gold tables change together. Their SQL names then follow within moments,
+one by one; each only ever shows a release that passed the gate. One job at a time may write.
 """
 
 from dataclasses import asdict, dataclass
@@ -15,8 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.gold.star import StoredStar
+from marketmart.plans.sql_names import create_database, name_tables
 from marketmart.sources import files
-from marketmart.sources.schemas import quoted
 from marketmart.sources.tables import LoadRecord, TableFolder, TableNotReady, small_frame
 
 AUDIT_SCHEMA = "layer string, table_name string, row_count bigint, attempt int"
@@ -27,44 +28,49 @@ class Run:
     """One rebuild, over all its attempts. ``settings`` describe its input and rules."""
 
     number: int
-    gold_slot: str
     settings: dict[str, Any]
 
 
 class Warehouse:
-    """The layers under one root folder."""
+    """The layers under one root folder, and optionally the ``database`` in which SQL readers find them."""
 
-    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet", database: str | None = None):
         self.spark = spark
         self.root = root
         self.table_format = table_format
+        self.database = database
         self.bronze = self._folder("bronze")
         self.silver = self._folder("silver")
         self.quality = self._folder("quality")
         self.reports = self._folder("reports")
 
-    def gold(self) -> TableFolder:
-        """The Gold tables that last passed the gate. They stay intact until the second rebuild after theirs."""
-        run = self.published_run()
+    def gold(self, run_number: int | None = None) -> TableFolder:
+        """The Gold tables that last passed the gate, or those of an earlier run that did. They never change."""
+        run = self.published_run() if run_number is None else self._read("published", _record_name(run_number))
         if run is None:
-            raise TableNotReady(f"Nothing has been published in {self.root}")
+            raise TableNotReady(f"{self.root} has no such published release")
         return self.layers(run)["gold"]
 
     def star(self) -> StoredStar:
         """The published star, for measures, reports and models."""
         return StoredStar(self.gold())
 
-    def register_views(self, database: str | None = None) -> None:
-        """Offer the published Gold tables to SQL under their names, and the others as ``<layer>_<name>``.
-
-        The views are temporary, or permanent in an existing ``database``. They point at one publication, so call
-        this again after each rebuild.
-        """
-        for prefix, folder in {"bronze_": self.bronze, "silver_": self.silver, "": self.gold()}.items():
-            for name, record in folder.records().items():
-                view = f"VIEW {database}.{prefix}{name}" if database else f"TEMPORARY VIEW {prefix}{name}"
-                stored = f"{record.table_format}.{quoted(folder.path(name))}"
-                self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM {stored}")
+    def update_sql_names(self, *layers: str) -> None:
+        """Point the names of these layers in ``database`` at their newest tables; for Gold, the newest published."""
+        if self.database is None:
+            return
+        create_database(self.spark, self.database, f"{self.root}/catalog")
+        folders = {"bronze": self.bronze, "silver": self.silver, "quality": self.quality}
+        if self.published_run():
+            folders["gold"] = self.gold()
+        for layer in folders.keys() & layers:
+            name_tables(self.database, layer, folders[layer])
+
+    def unused_gold_paths(self) -> list[str]:
+        """The Gold of all runs before the published one. A retention job may remove it once no query reads it."""
+        published = self.published_run()
+        names = files.list_names(self.spark, f"{self.root}/gold") if published else []
+        return [f"{self.root}/gold/{name}" for name in names if int(name) < published.number]
 
     def load_audit(self) -> DataFrame:
         """The tables that the latest run has finished, with their rows and the attempt that wrote them."""
@@ -77,7 +83,7 @@ class Warehouse:
 
     def layers(self, run: Run) -> dict[str, TableFolder]:
         """The folders that a run writes to."""
-        gold = self._folder(f"gold/{run.gold_slot}")
+        gold = self._folder(f"gold/{run.number:010d}")
         return {"bronze": self.bronze, "silver": self.silver, "gold": gold, "quality": self.quality}
 
     def finished_tables(self, run: Run) -> dict[tuple[str, str], LoadRecord]:
@@ -90,17 +96,17 @@ class Warehouse:
         }
 
     def start_run(self, settings: dict[str, Any]) -> Run:
-        """Record a new run, which will build Gold in the slot that readers aren't using."""
-        latest, published = self.latest_run(), self.published_run()
-        slot = "b" if published and published.gold_slot == "a" else "a"
-        run = Run(latest.number + 1 if latest else 1, slot, settings)
+        """Record a new run."""
+        latest = self.latest_run()
+        run = Run(latest.number + 1 if latest else 1, settings)
         self._append("runs", run)
         return run
 
     def publish(self, run: Run) -> None:
-        """Let readers see the Gold tables of ``run``."""
+        """Let readers see the Gold tables of ``run``, in Python and in SQL."""
         if self.published_run() != run:
             self._append("published", run)
+        self.update_sql_names("gold")
 
     def latest_run(self) -> Run | None:
         """The run that was started last."""
@@ -114,8 +120,16 @@ class Warehouse:
         return TableFolder(self.spark, f"{self.root}/{path}", self.table_format)
 
     def _append(self, log: str, run: Run) -> None:
-        files.write_record(self.spark, f"{self.root}/{log}/{run.number:010d}.json", asdict(run))
+        files.write_record(self.spark, f"{self.root}/{log}/{_record_name(run.number)}", asdict(run))
 
     def _newest(self, log: str) -> Run | None:
         names = files.list_names(self.spark, f"{self.root}/{log}")
-        return Run(**files.read_record(self.spark, f"{self.root}/{log}/{names[-1]}")) if names else None
+        return self._read(log, names[-1]) if names else None
+
+    def _read(self, log: str, name: str) -> Run | None:
+        record = files.read_record(self.spark, f"{self.root}/{log}/{name}")
+        return Run(**record) if record else None
+
+
+def _record_name(run_number: int) -> str:
+    return f"{run_number:010d}.json"

@@ -1,12 +1,18 @@
-"""CSV as the marketplace exports it: UTF-8, a header, quotes where needed and inner quotes doubled."""
+"""CSV as the marketplace exports it: UTF-8, a header, quotes where needed and inner quotes doubled.
+
+Spark's own reader gives a whole file to one task as soon as a field may span lines. So files are read here as plain
+lines, which Spark does split. The lines of a record are joined (see ``csv_records``) and then cut into fields.
+"""
 
 import csv
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketmart.sources.schemas import SOURCES, to_ddl
+from marketmart.sources.csv_records import read_records, split_fields
+from marketmart.sources.schemas import SOURCES, quoted
 from marketmart.sources.tables import project
 
 # By default Spark treats backslash and NUL as escapes and trims what it writes.
@@ -16,65 +22,63 @@ DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+    "lineSep": "\n",
 }
 
-# A file whose fields may span lines is read by a single task, so written files are kept to this size.
-ROWS_PER_FILE = 250_000
-
 MALFORMED = "malformed_record"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null and empty text both become an empty field."""
-    rows.write.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**DIALECT).csv(path)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    *,
-    multiline: bool = True,
-    keep_malformed: bool = False,
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, *, keep_malformed: bool = False
 ) -> DataFrame:
-    """Read a CSV file or a folder of them. Empty fields become null.
+    """Read a CSV file, or a folder of files with the same header. Lines end in LF or CRLF; empty fields become null.
 
-    Columns are matched to ``types`` by their name in the header; the others are kept as text. If no field spans
-    lines, turn ``multiline`` off so that large files are split over tasks.
+    Columns are matched to ``types`` by their name in the header; the others are kept as text.
 
     A record of the wrong length, or with a value that doesn't fit its type, fails the load. With ``keep_malformed``
     its text goes into a further column instead, ``MALFORMED``, which is null for sound records.
     """
-    header = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.first()
     if header is None:
         raise ValueError(f"{path} has no header")
     columns, types = next(csv.reader([header.value])), types or {}
     if missing := [name for name in types if name not in columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
-    schema = {name: types.get(name, "string") for name in columns}
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+    values, conditions = {}, [f"size(fields) = {len(columns)}"]
+    for position, name in enumerate(columns):
+        text = values[name] = f"nullif(get(fields, {position}), '')"
+        if types.get(name, "string") != "string":
+            values[name] = f"try_cast({text} AS {types[name]})"
+            conditions.append(f"({values[name]} IS NOT NULL OR {text} IS NULL)")
+    is_sound = " AND ".join(conditions)
+
+    records = read_records(lines, columns).withColumn("fields", split_fields(F.col("record")))
     if keep_malformed:
-        schema[MALFORMED] = "string"
-        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
-    if multiline:
-        # Left to detect the line end itself, Spark also rewrites the line breaks inside quoted fields.
-        reader = reader.options(multiLine=True, lineSep="\r\n" if header.value.endswith("\r") else "\n")
-    return reader.schema(to_ddl(schema)).csv(path)
+        values[MALFORMED] = f"if({is_sound}, NULL, record)"
+    else:
+        records = records.selectExpr(f"if({is_sound}, fields, raise_error('MALFORMED_RECORD: ' || record)) AS fields")
+    return records.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
 @dataclass(frozen=True)
 class CsvExports:
-    """The nine source tables as CSV in one folder.
+    """Tables as CSV in one folder.
 
-    Each is the file or folder ``<name>.csv``, unless ``file_names`` names another. ``single_line`` lists
-    the tables in which no field spans lines. ``keep_malformed`` is as in ``read_csv``.
+    Each is the file or folder ``<name>.csv``, unless ``file_names`` names another. ``keep_malformed`` is as in
+    ``read_csv``.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    single_line: Collection[str] = ()
     keep_malformed: bool = False
 
     def path(self, name: str) -> str:
@@ -82,12 +86,10 @@ class CsvExports:
         return f"{self.folder}/{self.file_names.get(name, name + '.csv')}"
 
     def read(self, name: str, *columns: str) -> DataFrame:
-        return project(self._read(name, SOURCES[name].types), columns)
+        """One of the nine source tables, with its declared types."""
+        rows = read_csv(self.spark, self.path(name), SOURCES[name].types, keep_malformed=self.keep_malformed)
+        return project(rows, columns)
 
     def read_text(self, name: str) -> DataFrame:
-        """An export with every column as text."""
-        return self._read(name, {})
-
-    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
-        multiline = name not in self.single_line
-        return read_csv(self.spark, self.path(name), types, multiline=multiline, keep_malformed=self.keep_malformed)
+        """Any export, with every column as text."""
+        return read_csv(self.spark, self.path(name), keep_malformed=self.keep_malformed)

@@ -1,13 +1,16 @@
 """All review files in these tests are made up, and the damage in them is deliberate."""
 
+import csv
 import random
 import re
+from datetime import datetime
 
 import pytest
 
 from marketmart.bronze import ingest, queries
 from marketmart.bronze.inference import infer_types, with_inferred_types
 from marketmart.bronze.review_files import REVIEW_COLUMNS, invalid_records, parse_review_files, repair_records
+from marketmart.sources.csv_files import CsvExports
 from marketmart.sources.schemas import SOURCES
 from marketmart.sources.tables import RawTables, TableFolder
 from tests.marketplace import REVIEW_HEADER
@@ -52,6 +55,30 @@ def test_one_odd_value_decides_the_type(spark):
     assert rows_of(with_inferred_types(rows), "whole", "real") == [(None, -500.0), (-2, 2.0), (1, 1.0)]
 
 
+def test_a_load_without_a_schema_stores_the_narrowest_type_that_loses_nothing(spark, tmp_path):
+    columns = {
+        "int": ["-2147483648", "+007"],
+        "bigint": ["2147483648", ""],
+        "decimal(38,0)": ["9" * 38, "9" * 38],
+        "string": ["9" * 39, "1"],
+        "double": ["1", "2e3"],
+        "timestamp_ntz": ["2017-10-15", "2017-10-15 00:30:00"],
+    }
+    with open(tmp_path / "anything.csv", "w", newline="") as file:
+        csv.writer(file).writerows([columns, *zip(*columns.values(), strict=True)])
+    bronze = TableFolder(spark, str(tmp_path / "bronze"))
+    assert ingest.ingest_untyped(CsvExports(spark, str(tmp_path)), ["anything"], bronze)["anything"].row_count == 2
+    profile = ingest.profile_columns({"anything": bronze.read("anything")})
+    assert rows_of(profile.where("column_name = stored_type").drop("table_name", "column_name", "row_count")) == [
+        ("bigint", 1, None, 2**31, None),
+        ("decimal(38,0)", 0, None, 2e38, None),
+        ("double", 0, None, 2001, None),
+        ("int", 0, None, 7 - 2**31, None),
+        ("string", 0, 40, None, None),
+        ("timestamp_ntz", 0, None, None, datetime(2017, 10, 15, 0, 30)),
+    ]
+
+
 def test_a_table_without_rows_has_string_columns(spark):
     found = infer_types({"reviews": frame(spark, "review_creation_date string", [])})
     assert rows_of(found) == [("reviews", "review_creation_date", "string", 0, 0)]

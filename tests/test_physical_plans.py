@@ -87,3 +87,15 @@ def test_a_stored_star_prunes_years_and_unused_dimensions(spark, awkward_dir, tm
     (scan,) = scans(executed_plan(evaluate(star, ["total_revenue", "total_customers"], filters=filters)))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2017", scan)
     assert "EqualTo(payment_type,voucher)" in scan
+
+    one_day = {"date": lambda day: day == "2017-10-15"}
+    on_the_day = evaluate(star, ["total_items_sold"], filters=one_day)
+    (scan,) = [scan for scan in scans(executed_plan(on_the_day)) if "fact_order_items" in scan]
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2017[^\]]*= 10\)", scan)
+    assert "GreaterThanOrEqual(order_date_key,20171015), LessThanOrEqual(order_date_key,20171015)" in scan
+    assert on_the_day.first()[0] == star.items("date").where("date = '2017-10-15'").count()
+    assert evaluate(star, ["total_items_sold"], filters={"quarter": lambda quarter: quarter == 5}).first()[0] is None
+
+
+def test_items_are_deduplicated_without_sorting(spark, awkward_dir):
+    assert "Sort" not in executed_plan(Silver.from_raw(spark, awkward_dir).read("order_items"))

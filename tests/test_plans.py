@@ -1,27 +1,32 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from marketmart.gold.build import build_gold
 from marketmart.gold.dimensions import key_tables
 from marketmart.gold.fact import FACT, fact_order_items
+from marketmart.plans import queries
 from marketmart.plans.rebuild import MALFORMED_RECORDS, QUARANTINE, REPORT, rebuild
+from marketmart.plans.releases import compare_releases
 from marketmart.plans.updates import fact_table, merge_order_updates, orders_table, refresh_fact
 from marketmart.plans.warehouse import Warehouse
 from marketmart.quality.gate import QualityGateError
 from marketmart.rules import Calendar
 from marketmart.sources import files
-from marketmart.sources.tables import TableNotReady
+from marketmart.sources.tables import TableFolder, TableNotReady
 from tests.marketplace import (
     item,
     marketplace,
     order,
     raw_frames,
+    row,
     silver_of,
     update,
     write_csv_exports,
     write_raw_tables,
 )
-from tests.support import rows_of
+from tests.support import open_raw_tables, read_review_file, rows_of, stated
 
 
 def exports_with_prices(folder, *prices):
@@ -56,10 +61,65 @@ def test_only_a_sound_star_is_published(spark, tmp_path):
         assert published_prices(warehouse) == [20]
         assert rows_of(warehouse.quality.read(QUARANTINE), "price", "reason") == [(-5, "negative_amount")]
 
-    warehouse.register_views()
-    warehouse.register_views("default")
-    assert rows_of(spark.sql("SELECT price FROM silver_order_items")) == [(-5,), (20,)]
-    assert rows_of(spark.sql("SELECT year, price FROM default.fact_order_items")) == [(2017, 20)]
+
+def test_sql_readers_never_see_gold_that_failed_the_gate(spark, tmp_path):
+    def load(*prices):
+        source = exports_with_prices(tmp_path / "source", *prices)
+        return rebuild(spark, source, str(tmp_path / "dw"), source_format="parquet", table_format="orc", database="dw")
+
+    def select(columns, name):
+        return rows_of(spark.newSession().sql(f"SELECT {columns} FROM dw.{name}"))
+
+    load()
+    assert select("year, price", "fact_order_items") == select("revenue", "order_lines") == []
+    warehouse = load(20, 30)
+    with pytest.raises(QualityGateError):
+        load(-5)
+
+    assert select("year, price", "fact_order_items") == [(2017, 20), (2017, 30)]
+    assert select("*", "order_lines") == [("o1", "p1", "s1", 2, 50, 0)]
+    assert select("price", "silver_order_items") == [(-5,)]
+    assert select("check_name", "quality_report WHERE is_critical = 1") == [("negative_amounts",)]
+    assert {path.suffix for path in (tmp_path / "dw").rglob("part-*")} == {".orc"}
+    assert warehouse.unused_gold_paths() == [warehouse.gold(1).folder]
+    assert rows_of(compare_releases(warehouse.gold(1), warehouse.gold()), "revenue_change") == [(20,), (30,)]
+    with pytest.raises(TableNotReady):
+        warehouse.gold(3)
+
+
+def test_releases_are_compared_by_ids_and_not_by_surrogate_keys(spark, tmp_path):
+    old, new = (TableFolder(spark, str(tmp_path / name)) for name in ("old", "new"))
+    build_gold(silver_of(spark, order_items=[item("o1", 1, price=None), item("o1", 2), item("o1", 3)]), old)
+    items = [item("o1", 1, price=None), item("o1", 2, seller="s0", price=None), item("o1", 4, price=7)]
+    sellers = [row("sellers", name, 1000, "vila", "SP") for name in ("s0", "s1")]
+    build_gold(silver_of(spark, order_items=items, sellers=sellers), new)
+    assert rows_of(compare_releases(old, new)) == [
+        ("o1", "2", "changed", "price, seller_id", 20170301, 20170301, -10),
+        ("o1", "3", "removed", None, 20170301, None, -10),
+        ("o1", "4", "added", None, None, 20170301, 7),
+    ]
+
+
+def test_the_release_with_both_feeds_differs_as_the_two_stated_facts_do(spark, sample_dir):
+    database = open_raw_tables(sample_dir)
+    old = stated(database, "gold_fact_order_items")
+    texts = database.sql("SELECT csv_text FROM raw_review_files").fetchall()
+    landed = [row("reviews", *values) for (text,) in texts for is_valid, *values in read_review_file(text) if is_valid]
+    reviews = database.table("raw_reviews").to_arrow_table()
+    database.register("raw_reviews", pa.concat_tables([reviews, pa.Table.from_pylist(landed, reviews.schema)]))
+    new = stated(database, "fact_incremental_refresh")
+
+    old, new = ({(r["order_id"], r["order_item_id"]): r for r in fact.to_pylist()} for fact in (old, new))
+    expected = []
+    for key in sorted(old | new):
+        before, after = old.get(key, {}), new.get(key, {})
+        change = "added" if not before else "removed" if not after else "changed"
+        columns = sorted(n.replace("customer_key", "customer_id") for n in after if after[n] != before.get(n))
+        days = before.get("order_date_key"), after.get("order_date_key")
+        amount = (after.get("price") or 0) - (before.get("price") or 0)
+        if before != after:
+            expected.append((*key, change, ", ".join(columns) if change == "changed" else None, *days, amount))
+    assert rows_of(queries.fact_release_diff(spark, sample_dir)) == expected != []
 
 
 def test_quarantine_also_takes_malformed_csv_records(spark, tmp_path):
