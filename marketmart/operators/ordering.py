@@ -18,7 +18,7 @@ SEQUENCE = "_sequence"
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a first column that numbers the rows in ``order`` without gaps. ``order`` must have no ties."""
-    ranged = _sort_into_ranges(rows, order)
+    ranged = sort_into_ranges(rows, order)
     shifts, number = {}, start
     for part, size, first in sorted(ranged.groupBy(RANGE).agg(F.count("*"), F.min(SEQUENCE)).collect()):
         shifts[part] = number - first
@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 def accumulate(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
     """Add each row's ``position`` in ``order``, the ``running_total`` of ``value`` and its ``grand_total``."""
-    ranged = _sort_into_ranges(rows, order)
+    ranged = sort_into_ranges(rows, order)
     totals = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.sum(value).alias("total"))
     offsets = totals.select(
         RANGE,
@@ -55,7 +55,7 @@ def nearest_rows(probes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     points = targets.select(key, F.struct("*").alias("_target")).unionByName(
         probes.select(key).distinct(), allowMissingColumns=True
     )
-    ranged = _sort_into_ranges(points.where(F.isnotnull(key)), [key, F.isnull("_target")])
+    ranged = sort_into_ranges(points.where(F.isnotnull(key)), [key, F.isnull("_target")])
 
     ends = (
         ranged.withColumn(SEQUENCE, F.when(F.isnotnull("_target"), F.col(SEQUENCE)))
@@ -79,7 +79,7 @@ def nearest_rows(probes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     return flanked.where(F.isnull("_target")).select(key, nearest.alias("nearest"))
 
 
-def _sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Label each row with its range, and with a sequence number that is consecutive within the range.
 
     Spark picks the range bounds by sampling, differently on every evaluation. Storing the result pins

@@ -27,6 +27,7 @@ class AppendTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self._parts = TableFolder(spark, folder)
+        self._last_written: int | None = None
 
     def append(self, rows: DataFrame, part: int | None = None, **notes: Any) -> DataFrame:
         """Store rows as the next part and return them as stored.
@@ -34,7 +35,9 @@ class AppendTable:
         A stream passes its batch number as ``part``, so that a replayed batch replaces its own rows.
         """
         part = self.next_part() if part is None else part
+        self._last_written = None
         self._parts.overwrite(_part_name(part), rows.to(self.schema), **notes)
+        self._last_written = part
         return self.read([part])
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
@@ -51,8 +54,16 @@ class AppendTable:
 
     def next_part(self) -> int:
         """The number that the next part gets."""
+        last = self._last_written
+        # The writer knows the newest part without listing all of them, unless another has taken over since.
+        if last is not None and self.has_part(last) and not self.has_part(last + 1):
+            return last + 1
         return max(self.parts(), default=-1) + 1
 
+    def has_part(self, part: int) -> bool:
+        """Whether a part has been begun."""
+        return files.exists(self.spark, self.path(part))
+
     def row_count(self, parts: Sequence[int] | None = None) -> int:
         """The number of rows in the given parts, or in all finished ones, from their load records."""
         parts = self.parts() if parts is None else parts
@@ -60,8 +71,8 @@ class AppendTable:
 
     def notes(self) -> dict[str, Any]:
         """What was noted with the newest finished part."""
-        parts = self.parts()
-        return self._parts.record(_part_name(parts[-1])).notes if parts else {}
+        newest = self.next_part() - 1
+        return self._parts.record(_part_name(newest)).notes if newest >= 0 else {}
 
     def path(self, part: int) -> str:
         """Where a part's files lie."""
@@ -74,15 +85,19 @@ class MergeTable:
     It consists of a full copy and the changes since, and reading lets each key's newest change win. To keep that
     cheap, ``max_changes`` batches are folded into one: into a new full copy if they have grown large, and
     otherwise into a single change.
+
+    Folded parts stay for running readers until the next fold. Then those that this object wrote are removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], max_changes: int = 16):
         self.key = list(key)
         self.max_changes = max_changes
         self._log = AppendTable(spark, folder, f"{schema}, _is_removal boolean")
+        self._own_parts: set[int] = set()
 
     def overwrite(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Replace the whole table."""
+        self._remove_own_superseded()
         self._write(rows, [], batch_id)
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
@@ -108,7 +123,7 @@ class MergeTable:
         return self._log.notes().get("batch_id")
 
     def superseded_paths(self) -> list[str]:
-        """The parts that were folded into others. A retention job may remove them once no query reads them."""
+        """The folded parts that are still there. A retention job may remove those that earlier runs have left."""
         live = self._live_parts()
         return [self._log.path(part) for part in self._log.parts() if part not in live and part < max(live)]
 
@@ -117,9 +132,17 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, on_top_of: list[int], batch_id: int | None) -> DataFrame:
         part = self._log.next_part()
-        return self._log.append(rows, part, live_parts=[*on_top_of, part], batch_id=batch_id)
+        stored = self._log.append(rows, part, live_parts=[*on_top_of, part], batch_id=batch_id)
+        self._own_parts.add(part)
+        return stored
+
+    def _remove_own_superseded(self) -> None:
+        for part in self._own_parts - set(self._live_parts()):
+            files.remove_own_folder(self._log.spark, self._log.path(part))
+            self._own_parts.remove(part)
 
     def _fold_changes(self) -> None:
+        self._remove_own_superseded()
         full_copy, *changes = self._live_parts()
         if self._log.row_count(changes) >= REWRITE_SHARE * self._log.row_count([full_copy]):
             self._write(self.read(), [], self.last_batch_id())

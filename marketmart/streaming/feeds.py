@@ -3,29 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.sources import files
 from marketmart.sources.schemas import EXPORTS
 from marketmart.sources.scratch import scratch_folder
 from marketmart.sources.tables import RawTables
 
+BATCH_BYTES = 2**36
 
-def read_feed(spark: SparkSession, folder: str, export: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the files that land anywhere under ``folder``, with the schema of the named export."""
+
+def read_feed(spark: SparkSession, folder: str, export: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the files that land anywhere under ``folder``, with the schema of the named export.
+
+    A batch takes as many files as fit into ``batch_bytes``, and at least one.
+    """
     # By default Spark skips a file whose modification time is over a week behind the newest one's.
     reader = spark.readStream.schema(EXPORTS[export].schema).option("maxFileAge", "36500d")
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+
+
+def replay(raw: RawTables, export: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a finished export from where it lies, one file or many, to fill a streaming job's tables from history."""
+    # A stream's path must be a folder or a pattern, and as a pattern it may match a single file.
+    *start, last = raw.path(export)
+    return read_feed(raw.spark, f"{''.join(start)}[{last}]", export, batch_bytes)
 
 
-def replay(raw: RawTables, export: str, batches: int = 3) -> DataFrame:
-    """Play a finished export as a feed of several batches, to fill a streaming job's tables from history.
+def deal_out(raw: RawTables, export: str, deliveries: int = 3) -> DataFrame:
+    """Copy an export row by row into several deliveries, and stream them in at least as many batches.
 
-    An export with fewer files than batches is first dealt out, row by row, into more files.
+    Neighbouring rows, and so the copies of a row, then arrive apart and out of order, whatever files they were in.
     """
-    spark, folder = raw.spark, raw.path(export)
-    rows = raw.read(export)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        folder = scratch_folder(spark, "feed")
-        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
-        dealt.write.mode("append").partitionBy("delivery").parquet(folder)
-        file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, export, max(file_count // batches, 1))
+    folder = scratch_folder(raw.spark, "feed")
+    dealt = raw.read(export).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt.write.mode("append").partitionBy("delivery").parquet(folder)
+    share = files.size(raw.spark, folder) // deliveries + 1
+    return read_feed(raw.spark, folder, export, min(share, BATCH_BYTES))

@@ -7,8 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmart.session import runs_on_one_machine
-
 # Without a watermark, state grows with the number of keys. RocksDB keeps it on disk instead of on the heap,
 # and with a changelog each batch checkpoints only what it changed. Counting its rows would cost a read per write.
 STATE_SETTINGS = {
@@ -23,7 +21,8 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in one folder. Started on that folder again, it resumes.
 
-    After a failure Spark delivers the unfinished batch again, so ``store`` must be safe to repeat.
+    After a failure Spark delivers the unfinished batch again, so ``store`` must be safe to repeat. The stream keeps
+    one state store for each of the shuffle partitions that the session has when it first starts.
     """
 
     # The exports whose feeds ``transform`` takes, in order.
@@ -50,11 +49,7 @@ class StreamJob(ABC):
         """Process what has landed and stop; or keep running, with a batch ``every`` interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*feeds).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        defaults = dict(STATE_SETTINGS)
-        if runs_on_one_machine(self.spark):
-            # Every shuffle partition has a state store of its own, and Spark's default of 200 is meant for a cluster.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _default_settings(self.spark, defaults):
+        with _default_settings(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.store).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Following orders through the feed of order updates."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.gold.orders import is_late
 from marketmart.operators.dedupe import drop_streamed_copies
+from marketmart.operators.joins import lookup
+from marketmart.operators.ordering import RANGE, SEQUENCE, sort_into_ranges
 from marketmart.silver.clean import type_times
-from marketmart.sources.incremental import MergeTable
+from marketmart.sources.incremental import AppendTable, MergeTable
 from marketmart.sources.schemas import DELIVERED
+from marketmart.sources.scratch import materialize, short_lived_tables
 from marketmart.streaming.job import StreamJob
 
 HISTORY_SCHEMA = "order_id string, updated_at timestamp_ntz, update_id bigint, order_status string"
@@ -21,24 +24,35 @@ WINDOW_SCHEMA = "window_start date, reports bigint, late_reports bigint, late_sh
 class OrderStatusTracker(StreamJob):
     """Keeps each order's current status and the path of statuses that led to it.
 
-    A late update can belong in the middle of a path, so every update is kept. They are kept in a table rather
-    than in stream state, where all updates of one order would have to fit in a single value.
+    A late update can belong in the middle of a path, so every update is kept: each batch appends its new ones to
+    ``history``, as a part that is numbered by the batch's time. The stream's state remembers only which parts hold
+    each order, so a batch reads just those and costs no more after years than after days.
     """
 
     exports = ("order_updates",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.history = MergeTable(spark, f"{folder}/history", HISTORY_SCHEMA, ["order_id"])
+        self.history = AppendTable(spark, f"{folder}/history", HISTORY_SCHEMA)
         self.statuses = MergeTable(spark, f"{folder}/statuses", STATUS_SCHEMA, ["order_id"])
 
     def transform(self, order_updates: DataFrame) -> DataFrame:
-        return order_updates.select("order_id", "updated_at", "update_id", "order_status")
+        # In a stream the current time is that of the batch, and a replayed batch gets it again.
+        updates = order_updates.select(*self.history.schema.names, F.unix_millis(F.current_timestamp()).alias("part"))
+        places = updates.groupBy("order_id").agg(F.collect_set("part").alias("parts"))
+        return updates.unionByName(places, allowMissingColumns=True)
 
+    @short_lived_tables()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.history.read(keys=batch.select("order_id").distinct())
-        complete = self.history.upsert(earlier.unionByName(batch).distinct())
-        self.statuses.upsert(status_histories(complete))
+        batch = materialize(batch)
+        updates, places = batch.where("parts IS NULL"), batch.where("parts IS NOT NULL")
+        if not (first := updates.select("part").first()):
+            return
+        parts = places.select(F.explode(F.array_remove("parts", first.part))).distinct().collect()
+        earlier = lookup(self.history.read([part for (part,) in parts]), places.select("order_id"), "order_id", "semi")
+        new = updates.select(earlier.columns).distinct().join(earlier, "update_id", "anti")
+        self.statuses.upsert(status_histories(earlier.unionByName(self.history.append(new, first.part))))
 
     def result(self) -> DataFrame:
         return self.statuses.read()
@@ -75,19 +89,18 @@ class LateDeliveryMonitor(StreamJob):
 def status_histories(updates: DataFrame) -> DataFrame:
     """One row per order from its distinct updates, which may come in any order.
 
-    Paths are first made per hour and then joined, so no task gathers all updates of a very busy order.
+    The updates are sorted into ranges, so that those of a very busy order spread over many tasks. Only the changes of
+    status are gathered, and the first status of each range.
     """
-    hours = (
-        updates.groupBy("order_id", F.struct(F.to_date("updated_at"), F.hour("updated_at")).alias("hour"))
-        .agg(F.sort_array(F.collect_list(F.struct("updated_at", "update_id", "order_status"))).alias("steps"))
-        .withColumn("statuses", F.expr("transform(steps, step -> coalesce(step.order_status, 'unknown'))"))
-        .withColumn("path", _without_repeats("statuses"))
-    )
-    orders = hours.groupBy("order_id").agg(
-        F.expr("sum(size(steps)) AS updates"),
-        F.expr("min(steps[0].updated_at) AS first_updated_at"),
-        F.expr("max(element_at(steps, -1)) AS last_step"),
-        F.expr("flatten(sort_array(collect_list(struct(hour, path))).path) AS statuses"),
+    ranged = sort_into_ranges(updates, ["order_id", "updated_at", "update_id"])
+    status = F.coalesce("order_status", F.lit("unknown"))
+    repeats = F.lag(status).over(Window.partitionBy(RANGE, "order_id").orderBy(SEQUENCE)) == status
+    changes = ranged.withColumn("change", F.when(repeats, None).otherwise(F.struct(SEQUENCE, status.alias("status"))))
+    orders = changes.groupBy("order_id").agg(
+        F.expr("count(*) AS updates"),
+        F.expr("min(updated_at) AS first_updated_at"),
+        F.expr("max(struct(updated_at, update_id, order_status)) AS last_step"),
+        F.expr("sort_array(collect_list(change)).status AS statuses"),
     )
     return orders.select(
         "order_id",

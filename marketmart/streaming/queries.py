@@ -6,7 +6,7 @@ from marketmart.session import map_concurrently
 from marketmart.silver.clean import Silver
 from marketmart.sources.scratch import scratch_folder
 from marketmart.sources.tables import RawTables
-from marketmart.streaming.feeds import replay
+from marketmart.streaming.feeds import deal_out
 from marketmart.streaming.orders import LateDeliveryMonitor, OrderStatusTracker
 from marketmart.streaming.reviews import ReviewFileIngest
 from marketmart.streaming.sales import DailyRevenue, PaymentReconciliation
@@ -15,30 +15,30 @@ from marketmart.streaming.sales import DailyRevenue, PaymentReconciliation
 def stream_review_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load review files as they land, quarantine bad records and keep each order's latest review."""
     job = ReviewFileIngest(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(RawTables(spark, data_dir), "review_files"))
+    return job.catch_up(deal_out(RawTables(spark, data_dir), "review_files"))
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each order's status and status history from updates that arrive repeated and out of order."""
     job = OrderStatusTracker(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(RawTables(spark, data_dir), "order_updates"))
+    return job.catch_up(deal_out(RawTables(spark, data_dir), "order_updates"))
 
 
 def stream_late_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of late deliveries over sliding seven-day windows."""
     job = LateDeliveryMonitor(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(RawTables(spark, data_dir), "order_updates"))
+    return job.catch_up(deal_out(RawTables(spark, data_dir), "order_updates"))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per purchase day and category current while sold items stream in."""
     raw = RawTables(spark, data_dir)
     job = DailyRevenue(spark, scratch_folder(spark, "stream"), Silver(raw))
-    return job.catch_up(replay(raw, "order_items"))
+    return job.catch_up(deal_out(raw, "order_items"))
 
 
 def stream_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of sold items with a stream of payments, and keep each order's balance."""
     raw = RawTables(spark, data_dir)
-    feeds = map_concurrently(spark, lambda export: replay(raw, export), ["order_items", "payments"])
+    feeds = map_concurrently(spark, lambda export: deal_out(raw, export), ["order_items", "payments"])
     return PaymentReconciliation(spark, scratch_folder(spark, "stream")).catch_up(*feeds.values())

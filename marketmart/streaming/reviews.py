@@ -13,6 +13,7 @@ from marketmart.bronze.review_files import (
 from marketmart.gold.orders import review_recency
 from marketmart.silver.clean import type_times
 from marketmart.sources.incremental import AppendTable, MergeTable
+from marketmart.sources.scratch import materialize, short_lived_tables
 from marketmart.streaming.job import StreamJob
 
 LATEST_SCHEMA = (
@@ -22,9 +23,13 @@ LATEST_SCHEMA = (
 
 
 class ReviewFileIngest(StreamJob):
-    """Appends valid records to ``bronze`` and the others to ``quarantine``, and keeps each order's latest review."""
+    """Appends valid records to ``bronze`` and the others to ``quarantine``, and keeps each order's latest review.
+
+    The stream carries both the records and the new totals of their orders, so no batch has to read a stored table.
+    """
 
     exports = ("review_files",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -33,26 +38,21 @@ class ReviewFileIngest(StreamJob):
         self.latest = MergeTable(spark, f"{folder}/latest", LATEST_SCHEMA, ["order_id"])
 
     def transform(self, review_files: DataFrame) -> DataFrame:
-        return parse_review_files(review_files)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.latest.last_batch_id() == batch_id:
-            return
-        batch.persist()
-        try:
-            loaded = self.bronze.append(valid_records(batch), batch_id)
-            self.quarantine.append(invalid_records(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-        arrivals = type_times(loaded, "reviews").where(F.isnotnull("order_id")).withColumn("records", F.lit(1))
-        earlier = self.latest.read(keys=arrivals.select("order_id").distinct())
-        merged = (
-            earlier.unionByName(arrivals.select(*earlier.columns))
+        records = parse_review_files(review_files)
+        latest = (
+            type_times(valid_records(records), "reviews")
+            .where(F.isnotnull("order_id"))
             .groupBy("order_id")
-            .agg(F.sum("records").alias("records"), F.max(review_recency()).alias("review"))
+            .agg(F.count("*").alias("records"), F.max(review_recency()).alias("review"))
         )
-        self.latest.upsert(merged.select("order_id", "records", "review.*"), batch_id=batch_id)
+        return records.unionByName(latest, allowMissingColumns=True)
+
+    @short_lived_tables()
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        self.bronze.append(valid_records(batch), batch_id)
+        self.quarantine.append(invalid_records(batch), batch_id)
+        self.latest.upsert(batch.where(F.isnotnull("records")).select("order_id", "records", "review.*"))
 
     def result(self) -> DataFrame:
         return self.latest.read().drop("review_answer_timestamp")

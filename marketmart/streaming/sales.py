@@ -1,7 +1,10 @@
 """Following revenue and payments while sold items stream in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.aggregates import sum_money
 from marketmart.functions.numbers import MONEY_TOTAL, differs
@@ -12,11 +15,14 @@ from marketmart.operators.joins import lookup
 from marketmart.rules import DEFAULT_RULES, Rules
 from marketmart.session import map_concurrently
 from marketmart.sources.incremental import AppendTable, MergeTable
-from marketmart.sources.schemas import PURCHASED, SOURCES
-from marketmart.sources.scratch import materialize
+from marketmart.sources.schemas import MONEY, PURCHASED, SOURCES
+from marketmart.sources.scratch import materialize, release
 from marketmart.sources.tables import Tables
 from marketmart.streaming.job import StreamJob
 
+ITEM_SCHEMA = (
+    f"order_id string, order_item_id bigint, product_id string, seller_id string, price {MONEY}, freight_value {MONEY}"
+)
 TOTALS_SCHEMA = (
     "purchase_date date, product_category string, total_items_sold bigint,"
     f" total_revenue {MONEY_TOTAL}, total_freight {MONEY_TOTAL}"
@@ -30,55 +36,85 @@ BALANCE_SCHEMA = (
 class DailyRevenue(StreamJob):
     """Keeps items, revenue and freight per purchase day and category, for the items that the fact would hold.
 
-    Orders, products and sellers are taken from ``silver`` once, when the job is created; an item that refers to
-    others is not counted. The stream only removes repeated items. The joins run as a batch job, because only
-    there can Spark split the partition of a dominant seller or product.
+    Orders, products and sellers come from ``silver``. They are read when the job starts, and again before a batch if
+    ``silver_version`` then returns something new. All stored items are counted afresh at those times, so an item that
+    came before its order counts once the order is known. The stream only removes repeated items. The joins run as a
+    batch job, because only there can Spark split the partition of a dominant seller or product.
     """
 
     exports = ("order_items",)
 
-    def __init__(self, spark: SparkSession, folder: str, silver: Tables, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        silver: Tables,
+        rules: Rules = DEFAULT_RULES,
+        silver_version: Callable[[], object] = lambda: None,
+    ) -> None:
         super().__init__(spark, folder)
-        self.items = AppendTable(spark, f"{folder}/items", SOURCES["order_items"].schema)
+        self.items = AppendTable(spark, f"{folder}/items", ITEM_SCHEMA)
         self.totals = MergeTable(spark, f"{folder}/totals", TOTALS_SCHEMA, ["purchase_date", "product_category"])
+        self._silver, self._rules, self._silver_version = silver, rules, silver_version
+        self._version: object = None
+        self._lookups: dict[str, DataFrame] = {}
 
-        orders = silver.read("orders", "order_id", "customer_id", PURCHASED).where(rules.calendar.contains(PURCHASED))
-        counted_orders = lookup(orders, members(silver, "customer", ()), "customer_id")
-        static = {
-            "order_id": counted_orders.select("order_id", F.to_date(PURCHASED).alias("purchase_date")),
-            "product_id": members(silver, "product", ["product_category"]),
-            "seller_id": members(silver, "seller", ()),
-        }
-        self._lookups = map_concurrently(spark, lambda key: materialize(static[key]), static)
+    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._follow_silver()
+        return super().start(*feeds, every=every)
 
     def transform(self, order_items: DataFrame) -> DataFrame:
-        return drop_streamed_copies(order_items, SOURCES["order_items"].key)
+        return drop_streamed_copies(order_items.select(self.items.schema.names), SOURCES["order_items"].key)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch has to be read to its end, or the stream's state isn't committed.
         new_items = self.items.append(batch, batch_id)
-        if self.totals.last_batch_id() == batch_id:
-            return
-        for key, table in self._lookups.items():
-            new_items = lookup(new_items, table, key)
-        sold = new_items.selectExpr(
-            *self.totals.key, "1 AS total_items_sold", "price AS total_revenue", "freight_value AS total_freight"
-        )
-        merged = (
-            sold.unionByName(self.totals.read())
-            .groupBy(*self.totals.key)
-            .agg(
-                F.sum("total_items_sold").alias("total_items_sold"),
-                sum_money("total_revenue").alias("total_revenue"),
-                sum_money("total_freight").alias("total_freight"),
-            )
-        )
-        # With one row per day and category, the table is cheaper to replace than to patch.
-        self.totals.overwrite(merged, batch_id=batch_id)
+        if self._silver_version() != self._version:
+            self._follow_silver()
+        elif self.totals.last_batch_id() != batch_id:
+            self._store_totals(self._sold(new_items).unionByName(self.totals.read()), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def _follow_silver(self) -> None:
+        """Take new lookups from Silver, and count all stored items against them."""
+        self._version, silver = self._silver_version(), self._silver
+        orders = silver.read("orders", "order_id", "customer_id", PURCHASED)
+        counted = lookup(orders, members(silver, "customer", ()), "customer_id")
+        counted = counted.where(self._rules.calendar.contains(PURCHASED))
+        days = counted.select("order_id", F.to_date(PURCHASED).alias("purchase_date"))
+        stores = {
+            "order_id": lambda: materialize(days, bucket_by="order_id"),
+            "product_id": lambda: materialize(members(silver, "product", ["product_category"])),
+            "seller_id": lambda: materialize(members(silver, "seller", ())),
+        }
+        for outdated in self._lookups.values():
+            release(outdated)
+        self._lookups = map_concurrently(self.spark, lambda key: stores[key](), stores)
+        if parts := self.items.parts():
+            self._store_totals(self._sold(self.items.read(parts)), parts[-1])
+
+    def _sold(self, items: DataFrame) -> DataFrame:
+        """Added up per order first, no key is hot in the join with the orders, which so can stay in their buckets."""
+        for key in "product_id", "seller_id":
+            items = lookup(items, self._lookups[key], key)
+        orders = items.groupBy("order_id", "product_category").agg(
+            F.count("*").alias("total_items_sold"),
+            F.sum("price").alias("total_revenue"),
+            F.sum("freight_value").alias("total_freight"),
+        )
+        return orders.join(self._lookups["order_id"], "order_id").drop("order_id")
+
+    def _store_totals(self, amounts: DataFrame, batch_id: int) -> None:
+        totals = amounts.groupBy(*self.totals.key).agg(
+            F.sum("total_items_sold").alias("total_items_sold"),
+            sum_money("total_revenue").alias("total_revenue"),
+            sum_money("total_freight").alias("total_freight"),
+        )
+        # With one row per day and category, the table is cheaper to replace than to patch.
+        self.totals.overwrite(totals, batch_id=batch_id)
+
 
 class PaymentReconciliation(StreamJob):
     """Keeps each order's balance between the value of its items and its payments.

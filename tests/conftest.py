@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone whose clocks skip midnight once a year. No result may notice.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -26,10 +27,24 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Raw tables with about 9,000 items."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A copy of the sample with further nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := given_tables("odd")):
+        pytest.skip(f"There is no {folder}")
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 import csv
 import itertools
+import os
+import random
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,9 +13,9 @@ from pyspark.errors import PySparkException
 from marketmart.sources import files
 from marketmart.sources.csv_files import read_csv, write_csv
 from marketmart.sources.incremental import AppendTable, MergeTable
-from marketmart.sources.scratch import materialize, scratch_folder
+from marketmart.sources.scratch import materialize, release, scratch_folder, short_lived_tables
 from marketmart.sources.tables import TableFolder, TableNotReady
-from tests.support import frame, rows_of, settings
+from tests.support import AS_IF_LARGE, executed_plan, frame, rows_of, settings
 
 SCHEMA = "key int, value string"
 JOB_FAILURE = (Py4JJavaError, PySparkException)
@@ -47,17 +49,45 @@ def test_csv_columns_are_matched_by_name_and_text_is_unchanged(spark, tmp_path,
     assert rows_of(loaded) == [("x", 'a\r\n"b"\nc', 1037), ("y", None, 2)]
 
 
-def test_a_single_line_csv_file_is_split_over_tasks(spark, tmp_path):
+def test_a_csv_file_of_single_lines_is_split_over_tasks_without_a_shuffle(spark, tmp_path):
     rows = [(number, f'"{number}", too') for number in range(2000)]
     with open(tmp_path / "in.csv", "w", newline="") as file:
         csv.writer(file).writerows([("key", "value"), *rows])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        loaded = read_csv(spark, str(tmp_path / "in.csv"), {"key": "int"}, multiline=False)
+        loaded = read_csv(spark, str(tmp_path / "in.csv"), {"key": "int"})
         assert loaded.rdd.getNumPartitions() > 1
         assert rows_of(loaded) == rows
+        assert "Exchange" not in executed_plan(loaded)
+
+
+def test_quoted_line_breaks_survive_every_split_in_files_with_either_line_end(spark, tmp_path):
+    rng = random.Random(1)
+    parts = ['"', ",", "\n", "\r\n", "\n\n", "text", '\n7,"', "\nkey,value\n"]
+    rows = [(number, "".join(rng.choices(parts, k=rng.randint(1, 9)))) for number in range(300)]
+    rows[40] = (40, "a field that is longer than several splits\n" * 30)
+    for name, line_end, some in ("a", "\n", rows[:150]), ("b", "\r\n", rows[150:]):
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("key", "value"), *some])
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "200"}):
+        loaded = read_csv(spark, str(tmp_path), {"key": "int"})
+        assert loaded.rdd.getNumPartitions() > 2
+        assert rows_of(loaded) == rows
+
+
+@pytest.mark.parametrize("last", ["x,y", '"x\n",y'])
+def test_a_stray_quote_is_text_and_a_row_may_equal_the_header(spark, tmp_path, last):
+    (tmp_path / "in.csv").write_text(f'a,b\n5" screen,1\na,b\n\n{last}')
+    assert rows_of(read_csv(spark, str(tmp_path / "in.csv")))[:2] == [('5" screen', "1"), ("a", "b")]
+
 
+def test_files_with_different_headers_fail_the_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("key,value\n1,2\n")
+    (tmp_path / "b.csv").write_text("value,key\n1,2\n")
+    with pytest.raises(ValueError, match="header of the other files"):
+        read_csv(spark, str(tmp_path))
 
-@pytest.mark.parametrize("record", ["five,a", "5", "5,a,b"])
+
+@pytest.mark.parametrize("record", ["five,a", "5", "5,a,b", '5,"never closed'])
 def test_a_malformed_csv_record_fails_the_load(spark, tmp_path, record):
     (tmp_path / "in.csv").write_text(f"key,value\n{record}\n")
     with pytest.raises(JOB_FAILURE, match="MALFORMED_RECORD"):
@@ -129,6 +159,44 @@ def test_a_merge_table_follows_its_changes_as_they_are_folded(spark, tmp_path, b
     assert not any(path in used for path in superseded for used in table.read().inputFiles())
 
 
+def test_a_long_running_merge_neither_lists_nor_keeps_its_past(spark, tmp_path, monkeypatch):
+    MergeTable(spark, str(tmp_path), SCHEMA, ["key"]).overwrite(frame(spark, SCHEMA, [(0, "from an earlier run")]))
+    table = MergeTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table.upsert(frame(spark, SCHEMA, [(0, "first")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", None)
+        for batch in range(9):
+            table.upsert(frame(spark, SCHEMA, [(batch % 2, str(batch))]))
+    assert rows_of(table.read()) == [(0, "8"), (1, "7")]
+    assert [int(path.name) for path in sorted(tmp_path.iterdir())] == [0, 12, 13, 14, 15]
+
+
+def test_a_fingerprint_sees_an_edit_that_keeps_the_size(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("10")
+    os.utime(tmp_path / "prices.csv", (0, 0))
+    before = files.fingerprint(spark, str(tmp_path))
+    assert files.fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "prices.csv").write_text("20")
+    assert files.fingerprint(spark, str(tmp_path)) != before
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    tables = [spark.read.parquet(str(tmp_path / "mine")), materialize(spark.range(3)), materialize(spark.range(3))]
+    with short_lived_tables():
+        tables.append(materialize(spark.range(3)))
+    release(tables[0])
+    release(tables[2])
+    assert [files.exists(spark, table.inputFiles()[0]) for table in tables] == [True, True, False, False]
+
+
+def test_a_bucketed_scratch_table_is_joined_where_it_lies(spark):
+    with settings(spark, AS_IF_LARGE):
+        joined = spark.range(0, 100, 2).join(materialize(spark.range(100), bucket_by="id"), "id")
+        assert executed_plan(joined).count("Exchange") == 1
+        assert joined.count() == 50
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.overwrite(frame(spark, SCHEMA, [(1, "a")]))

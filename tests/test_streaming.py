@@ -3,20 +3,21 @@
 import os
 from collections import defaultdict
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketmart.silver.clean import Silver
-from marketmart.sources.tables import RawTables
+from marketmart.sources.tables import Frames, RawTables
 from marketmart.streaming import queries
-from marketmart.streaming.feeds import read_feed, replay
+from marketmart.streaming.feeds import deal_out, read_feed, replay
 from marketmart.streaming.job import STATE_SETTINGS
-from marketmart.streaming.orders import LateDeliveryMonitor, OrderStatusTracker
+from marketmart.streaming.orders import LateDeliveryMonitor, OrderStatusTracker, status_histories
 from marketmart.streaming.reviews import ReviewFileIngest
 from marketmart.streaming.sales import DailyRevenue, PaymentReconciliation
-from tests.marketplace import order, update, write_export
-from tests.support import assert_same_table, open_raw_tables, read_review_file, rows_of, settings, stated
+from tests.marketplace import item, order, silver_of, update, write_export
+from tests.support import AS_IF_LARGE, assert_same_table, open_raw_tables, read_review_file, rows_of, settings, stated
 
 
 @pytest.fixture(autouse=True)
@@ -55,7 +56,7 @@ def crash_and_resume(make_job, feeds):
 def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, job_class, statement):
     raw = RawTables(spark, awkward_dir)
     static = [Silver(raw)] if job_class is DailyRevenue else []
-    feeds = [replay(raw, name) for name in job_class.exports]
+    feeds = [deal_out(raw, name) for name in job_class.exports]
     job = crash_and_resume(lambda: job_class(spark, str(tmp_path), *static), feeds)
     assert_same_table(job.result(), stated(open_raw_tables(awkward_dir), statement))
 
@@ -78,7 +79,7 @@ def test_every_review_file_counts_exactly_once(spark, sample_dir, sample_db, tmp
         created, _, review_id, score = max(candidates, key=lambda review: [(v is not None, v) for v in review])
         expected.append((order_id, len(candidates), review_id, score, created))
 
-    feed = replay(RawTables(spark, sample_dir), "review_files")
+    feed = deal_out(RawTables(spark, sample_dir), "review_files")
     job = crash_and_resume(lambda: ReviewFileIngest(spark, str(tmp_path)), [feed])
     valid = sum(record[0] for record in records)
     assert (job.bronze.read().count(), job.quarantine.read().count()) == (valid, len(records) - valid)
@@ -108,4 +109,64 @@ def test_a_late_update_finds_its_place_in_the_path(spark, tmp_path):
     assert on_time == [(3, "approved>delivered")]
     restored_from_a_backup = land("2.parquet", datetime(2017, 4, 1), (2, None), (4, "delivered"))
     assert restored_from_a_backup == [(4, "approved>unknown>approved>delivered")]
+    history = OrderStatusTracker(spark, str(tmp_path / "job")).history
+    assert [history.row_count([part]) for part in history.parts()] == [3, 1]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_an_export_is_replayed_alike_from_one_file_and_from_many(spark, tmp_path, monkeypatch):
+    updates = [update(day, day, order(name, status=str(day))) for day, name in enumerate(["o1", "o2", "o1"], 1)]
+    write_export(tmp_path / "one" / "raw_order_updates.parquet", "order_updates", updates)
+    for number, row in enumerate(updates):
+        write_export(tmp_path / "many" / "raw_order_updates.parquet" / f"{number}.parquet", "order_updates", [row])
+
+    for layout, batches in ("one", 1), ("many", 3):
+        job = OrderStatusTracker(spark, str(tmp_path / layout / "job"))
+        monkeypatch.setattr(job.history, "read", Mock(wraps=job.history.read))
+        result = job.catch_up(replay(RawTables(spark, str(tmp_path / layout)), "order_updates", batch_bytes=1))
+        assert rows_of(result, "order_id", "status_path") == [("o1", "1>3"), ("o2", "2")]
+        # Beyond each batch's own part, only the one with the other update of o1 was ever read.
+        assert sum(len(call.args[0]) for call in job.history.read.call_args_list) == batches + (batches > 1)
+
+
+def test_the_updates_of_a_very_busy_order_are_never_gathered(spark):
+    updates = spark.range(0, 12_000_000, numPartitions=8).selectExpr(
+        "'o1' AS order_id",
+        "timestamp_ntz'2017-03-01 10:00:00' AS updated_at",
+        "id AS update_id",
+        "if(id = 7000000, NULL, 'shipped') AS order_status",
+    )
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"}):
+        assert rows_of(status_histories(updates), "updates", "status_path") == [(12_000_000, "shipped>unknown>shipped")]
+
+
+def test_an_item_that_precedes_its_order_counts_once_the_order_is_known(spark, tmp_path):
+    def land(file_name, *items):
+        write_export(tmp_path / file_name, "order_items", list(items))
+        (tmp_path / "feed").mkdir(exist_ok=True)
+        os.link(tmp_path / file_name, tmp_path / "feed" / file_name)
+
+    def know(*order_ids):
+        orders["orders"] = silver_of(spark, orders=list(map(order, order_ids))).read("orders")
+
+    def new_job():
+        silver = Frames(orders, silver_of(spark))
+        return DailyRevenue(spark, str(tmp_path / "job"), silver, silver_version=lambda: orders["orders"])
+
+    orders = {}
+    know("o1")
+    land("1.parquet", item("o1", price=1), item("o2", price=20), item("o3", price=300))
+    feed = read_feed(spark, str(tmp_path / "feed"), "order_items")
+    assert rows_of(new_job().catch_up(feed), "total_revenue") == [(1,)]
+
+    know("o1", "o2")
+    job = new_job()
+    running = job.start(feed, every="100 milliseconds")
+    try:
+        assert rows_of(job.result(), "total_revenue") == [(21,)]
+        know("o1", "o2", "o3")
+        land("2.parquet", item("o2", price=20), item("o3", 2, price=4000))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result(), "total_items_sold", "total_revenue") == [(4, 4321)]
