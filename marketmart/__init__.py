@@ -5,4 +5,4 @@ per sold item (``gold``). ``quality`` guards the star, ``plans`` runs the whole
 ``measures``, ``reports``, ``geo``, ``models`` and ``streaming`` answer questions from it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
