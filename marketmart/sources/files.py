@@ -39,10 +39,13 @@ def size(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Enough to notice that an input was changed: a digest of the name, size and time of each of its files."""
     file_system, location = _locate(spark, path)
-    listing, entries = file_system.listFiles(location, True), []
-    while listing.hasNext():
-        status = listing.next()
-        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    waiting, entries = [location], []
+    while waiting:
+        for status in file_system.listStatus(waiting.pop()):
+            if status.isFile():
+                entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+            else:
+                waiting.append(status.getPath())
     return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
 
