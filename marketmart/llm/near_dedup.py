@@ -12,6 +12,7 @@ size, and a tile returns no more links than it has texts.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -106,25 +107,17 @@ def _roots(documents: DataFrame, likeness: Likeness) -> DataFrame:
     count, total_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
     weighting = Weighting(likeness.shingle_words, count, likeness.idf_power)
     threshold = likeness.threshold - ROUNDING
+    banding = partial(band_keys, bands=likeness.bands, rows=likeness.band_rows)
 
     with prompt_shuffle_cleanup(documents.sparkSession):
-        vectors = shingle_vectors(texts.dropDuplicates(["digest"]), weighting, total_bytes or 0, threshold)
-        vectors = materialize(_with_bands(vectors, likeness))
+        distinct = texts.dropDuplicates(["digest"])
+        vectors = materialize(shingle_vectors(distinct, weighting, total_bytes or 0, threshold, banding))
         compared = materialize(_compare_with_pivots(vectors))
         links = compared.where(F.col("similarity") >= threshold).select(LINK.names)
         links = links.union(_links_beside_pivots(compared, vectors, threshold, likeness.tile_elements))
         return connected_components(links).withColumnRenamed("node", "digest")
 
 
-def _with_bands(vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def bands(elements: pa.Array, weights: pa.Array) -> pa.Array:
-        keys = [band_keys(*vector, likeness.bands, likeness.band_rows) for vector in _unpacked(elements, weights)]
-        return pa.array(keys, pa.list_(pa.int64()))
-
-    return vectors.withColumns({"bands": bands("elements", "weights"), "size": F.expr("length(elements) DIV 8")})
-
-
 def _unpacked(elements: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return (unpack_vector(left.as_py(), right.as_py()) for left, right in zip(elements, weights, strict=True))
 
@@ -144,7 +137,7 @@ def _compare_with_pivots(vectors: DataFrame) -> DataFrame:
     pivots = vectors.selectExpr("digest AS pivot", "elements AS pivot_elements", "weights AS pivot_weights")
     both = lookup(pairs.join(vectors, "digest"), pivots, "pivot")
     measured = similarity("elements", "weights", "pivot_elements", "pivot_weights")
-    return both.select(*LINK.names, "size", measured.alias("similarity"))
+    return both.select(*LINK.names, F.expr("length(elements) DIV 8 AS size"), measured.alias("similarity"))
 
 
 def _links_beside_pivots(compared: DataFrame, vectors: DataFrame, threshold: float, tile_elements: int) -> DataFrame:

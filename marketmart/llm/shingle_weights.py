@@ -13,7 +13,7 @@ An entry is a 48-bit shingle hash and a 16-bit tag. For a shingle that occurs on
 of its text. Otherwise it is ``SEVERAL`` plus the number of its texts, and the block's own record lists which they are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,7 +52,17 @@ PARCEL = pa.schema(
         "sizes": pa.binary(),
     }
 )
-VECTOR = pa.schema({"digest": pa.binary(), "rarity": pa.float64(), "elements": pa.binary(), "weights": pa.binary()})
+VECTOR = pa.schema(
+    {
+        "digest": pa.binary(),
+        "rarity": pa.float64(),
+        "elements": pa.binary(),
+        "weights": pa.binary(),
+        "bands": pa.list_(pa.int64()),
+    }
+)
+
+Banding = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -84,11 +94,14 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(rolled[starts[owner] + position]), owner
 
 
-def shingle_vectors(texts: DataFrame, weighting: Weighting, total_bytes: int, min_shared: float) -> DataFrame:
+def shingle_vectors(
+    texts: DataFrame, weighting: Weighting, total_bytes: int, min_shared: float, banding: Banding
+) -> DataFrame:
     """The vectors of those distinct texts that have at least ``min_shared`` of their weight in shingles others have.
 
     No other text can be that similar to any. ``texts`` has a unique ``digest`` and a ``text``, of ``total_bytes`` in
-    all. Returns the ``digest``, the packed ``elements`` and ``weights``, and the ``rarity``: a shingle's mean weight.
+    all. Returns the ``digest``, the packed ``elements`` and ``weights``, the ``bands`` that ``banding`` makes of them,
+    and the ``rarity``: a shingle's mean weight.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -101,10 +114,13 @@ def shingle_vectors(texts: DataFrame, weighting: Weighting, total_bytes: int, mi
             for block in portions(sizes, BLOCK_BYTES):
                 yield from _parcels(batch[block], weighting.words, ranges)
 
+    def assemble(answers: pa.Table) -> pa.Table:
+        return _vectors(answers, weighting, min_shared, banding)
+
     # Sorted rows fall into the same blocks if a task has to run again.
     parcels = texts.sortWithinPartitions("digest").mapInArrow(send, from_arrow_schema(PARCEL))
     answers = parcels.groupBy("range").applyInArrow(_answers, parcels.schema).groupBy("block")
-    return answers.applyInArrow(lambda rows: _vectors(rows, weighting, min_shared), from_arrow_schema(VECTOR))
+    return answers.applyInArrow(assemble, from_arrow_schema(VECTOR))
 
 
 def unpack_vector(elements: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +178,7 @@ def _answers(rows: pa.Table) -> pa.Table:
     return pa.concat_tables([records, parcels.filter(np.diff(offsets) > 0)])
 
 
-def _vectors(rows: pa.Table, weighting: Weighting, min_shared: float) -> pa.Table:
+def _vectors(rows: pa.Table, weighting: Weighting, min_shared: float, banding: Banding) -> pa.Table:
     records, parcels = _records_and_parcels(rows)
     (record,) = records.to_pylist()
     postings, counts, frequencies = _shared_postings(record, parcels)
@@ -180,7 +196,8 @@ def _vectors(rows: pa.Table, weighting: Weighting, min_shared: float) -> pa.Tabl
             # No shingle has bits in the tag, so this element is the text's own.
             elements = np.append(elements, np.frombuffer(digest, np.uint64, 1) | np.uint64(1))
             amounts = np.append(amounts, private[text])
-        vectors.append((digest, amounts.sum() / sizes[text], elements.tobytes(), amounts.astype(np.float32).tobytes()))
+        rarity, amounts = amounts.sum() / sizes[text], amounts.astype(np.float32)
+        vectors.append((digest, rarity, elements.tobytes(), amounts.tobytes(), banding(elements, amounts)))
     return pa.Table.from_pylist([dict(zip(VECTOR.names, vector, strict=True)) for vector in vectors], VECTOR)
 
 
