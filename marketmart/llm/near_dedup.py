@@ -6,10 +6,11 @@ candidates of enough weighted Jaccard similarity are linked, and a class is a co
 
 No bucket is capped and none is expanded into pairs. Its most typical text is its pivot, and the others are compared
 with that alone, which settles a group of close copies in linear time however large it is. Only a text that fails
-against its pivot may still be linked to another of the pivot's candidates. Those are compared in tiles of bounded
-size, and a tile returns no more links than it has texts.
+against its pivot may still be linked to another of the pivot's candidates. Unless their weights rule that out, those
+are compared in tiles of bounded size, and a tile returns no more links than it has texts.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -44,7 +45,7 @@ class Likeness:
     ``idf_power`` damps the inverse document frequency: 1 is the textbook form and 0 ignores frequencies. Undamped, the
     text that a group of near copies shares weighs less the larger the group is, until its members no longer look alike.
 
-    ``tile_elements`` is about how many vector elements lie along each side of a tile. It changes no result.
+    ``tile_elements`` bounds the vector elements along each side of a tile, on average. It changes no result.
     """
 
     threshold: float = 0.8
@@ -137,18 +138,14 @@ def _compare_with_pivots(vectors: DataFrame) -> DataFrame:
     pivots = vectors.selectExpr("digest AS pivot", "elements AS pivot_elements", "weights AS pivot_weights")
     both = lookup(pairs.join(vectors, "digest"), pivots, "pivot")
     measured = similarity("elements", "weights", "pivot_elements", "pivot_weights")
-    return both.select(*LINK.names, F.expr("length(elements) DIV 8 AS size"), measured.alias("similarity"))
+    size = F.expr("length(elements) DIV 8 AS size")
+    return both.select(*LINK.names, "total", "shared", size, measured.alias("similarity"))
 
 
 def _links_beside_pivots(compared: DataFrame, vectors: DataFrame, threshold: float, tile_elements: int) -> DataFrame:
     """Link the texts that failed against a pivot, the rows of its grid of tiles, with all of its texts, the columns."""
-    texts = compared.withColumn("failed", F.col("similarity") < threshold)
-    grids = texts.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("failed"), F.col("size"))) / tile_elements).alias("rows"),
-        F.ceil(F.sum("size") / tile_elements).alias("columns"),
-        F.count("*").alias("texts"),
-    )
-    placed = lookup(texts, grids.where("rows > 0 AND texts > 1"), "pivot").selectExpr(
+    texts = materialize(_open_texts(compared, threshold))
+    placed = lookup(texts, _grids(texts, tile_elements), "pivot").selectExpr(
         "*", "if(failed, pmod(xxhash64(digest), rows), -1) AS own_row", "pmod(hash(digest), columns) AS own_column"
     )
     tiles = """explode(array_union(
@@ -160,6 +157,37 @@ def _links_beside_pivots(compared: DataFrame, vectors: DataFrame, threshold: flo
     return filled.applyInArrow(lambda tile: _link_tile(tile, threshold), from_arrow_schema(LINK))
 
 
+def _open_texts(compared: DataFrame, threshold: float) -> DataFrame:
+    """The texts of each pivot whose weights don't already rule out a link that involves a ``failed`` one.
+
+    Two texts have no more in common than the shared weight of either, which limits the total weight that a text's
+    partners can have. Pages that fill one template with words of their own all drop out here, however many they are.
+    """
+    reach = F.col("shared") * (1 + 1 / threshold) - F.col("total")
+    texts = compared.withColumns({"failed": F.col("similarity") < threshold, "reach": reach})
+    lightest = texts.groupBy("pivot").agg(F.min("total").alias("lightest"))
+    texts = lookup(texts, lightest, "pivot").where("reach >= lightest")
+    furthest = texts.where("failed").groupBy("pivot").agg(F.max("reach").alias("furthest"))
+    return lookup(texts, furthest, "pivot").where("failed OR total <= furthest")
+
+
+def _grids(texts: DataFrame, tile_elements: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles of each pivot that needs any.
+
+    Tiles are squares that give every task an equal share of the work (Okcan and Riedewald, "Processing Theta-Joins
+    using MapReduce", 2011), unless those would be too large for a task's memory.
+    """
+    measures = "sum(if(failed, size, 0)) height", "sum(size) width", "count_if(failed) failures", "count(*) texts"
+    grids = texts.groupBy("pivot").agg(*map(F.expr, measures)).where("failures > 0 AND texts > 1")
+    (area,) = grids.selectExpr("coalesce(sum(double(height) * width), 1)").first()
+    side = min(math.sqrt(area / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), tile_elements)
+    return grids.select(
+        "pivot",
+        F.least(F.ceil(F.col("height") / side), "failures").alias("rows"),
+        F.least(F.ceil(F.col("width") / side), "texts").alias("columns"),
+    )
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Enough links to join every text in the tile's row with the similar texts in its column that share a band."""
     to_pivot, in_column, digests = (tile[name].to_numpy() for name in ("similarity", "in_column", "digest"))

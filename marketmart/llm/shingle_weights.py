@@ -55,6 +55,8 @@ PARCEL = pa.schema(
 VECTOR = pa.schema(
     {
         "digest": pa.binary(),
+        "total": pa.float64(),
+        "shared": pa.float64(),
         "rarity": pa.float64(),
         "elements": pa.binary(),
         "weights": pa.binary(),
@@ -101,7 +103,7 @@ def shingle_vectors(
 
     No other text can be that similar to any. ``texts`` has a unique ``digest`` and a ``text``, of ``total_bytes`` in
     all. Returns the ``digest``, the packed ``elements`` and ``weights``, the ``bands`` that ``banding`` makes of them,
-    and the ``rarity``: a shingle's mean weight.
+    the ``total`` weight, its ``shared`` part, and the ``rarity``: a shingle's mean weight.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -196,8 +198,9 @@ def _vectors(rows: pa.Table, weighting: Weighting, min_shared: float, banding: B
             # No shingle has bits in the tag, so this element is the text's own.
             elements = np.append(elements, np.frombuffer(digest, np.uint64, 1) | np.uint64(1))
             amounts = np.append(amounts, private[text])
-        rarity, amounts = amounts.sum() / sizes[text], amounts.astype(np.float32)
-        vectors.append((digest, rarity, elements.tobytes(), amounts.tobytes(), banding(elements, amounts)))
+        total, amounts = amounts.sum(), amounts.astype(np.float32)
+        packed = elements.tobytes(), amounts.tobytes(), banding(elements, amounts)
+        vectors.append((digest, total, shared[text], total / sizes[text], *packed))
     return pa.Table.from_pylist([dict(zip(VECTOR.names, vector, strict=True)) for vector in vectors], VECTOR)
 
 

@@ -2,11 +2,12 @@ import itertools
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from marketmart.llm import queries
+from marketmart.llm import near_dedup, queries
 from marketmart.llm.near_dedup import Likeness, drop_near_copies, group_near_copies
 from marketmart.llm.weighted_minhash import signature, weighted_jaccard
 from tests.llm.support import (
@@ -50,7 +51,8 @@ def families():
         for _ in range(size - 1):
             words = list(chance.choice([members[0], chance.choice(members)]))
             for _ in range(chance.randint(0, 4)):
-                words[chance.randrange(len(words))] = chance.choice(["the", "of", f"w{chance.random()}"])
+                place = chance.randrange(len(words))
+                words[place : place + chance.choice([1, 1, 6])] = [chance.choice(["the", "of", f"w{chance.random()}"])]
             members.append(words)
         texts += map(" ".join, members)
     return chance.sample(texts, len(texts))
@@ -87,6 +89,14 @@ def test_a_group_with_most_of_the_texts_is_still_one_class(spark):
     assert rows_of(kept) == list(enumerate([texts[-1], *others], len(texts) - 1))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    """They share buckets and over four fifths of their weight, but no two are similar enough."""
+    texts = [" ".join(prose(0, 100) + prose(page, 7)) for page in range(1, 500)]
+    monkeypatch.setattr(near_dedup, "_grids", Mock(wraps=near_dedup._grids))
+    assert group_near_copies(numbered(spark, texts)).where("kept").count() == len(texts)
+    assert near_dedup._grids.call_args.args[0].isEmpty()
+
+
 def test_odd_rows_each_get_a_class(spark):
     long = prose(1, 200_000)
     rows = [*ODD_ROWS[:-1], (20, " ".join(long)), (21, "\n".join(long[1000:]).upper()), (22, " ".join(long[:100_000]))]
