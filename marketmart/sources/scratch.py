@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,20 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
 
 
+def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and free the scratch tables and shuffles that led to it."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: Any) -> DataFrame:
+        with prompt_shuffle_cleanup(rows.sparkSession), short_lived_tables():
+            result = materialize(job(rows, *arguments))
+            _SHORT_LIVED.get().remove(result)
+        _SHORT_LIVED.get([]).append(result)
+        return result
+
+    return run
+
+
 def store_result(name: str, rows: DataFrame) -> DataFrame:
     """Store the table of a job that was given no warehouse, with its load record, and return it as stored."""
     spark = rows.sparkSession

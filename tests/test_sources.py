@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from marketmart.sources import files
 from marketmart.sources.csv_files import read_csv, write_csv
 from marketmart.sources.incremental import AppendTable, MergeTable
-from marketmart.sources.scratch import materialize, release, scratch_folder, short_lived_tables
+from marketmart.sources.scratch import materialize, release, scratch_folder, self_cleaning, short_lived_tables
 from marketmart.sources.tables import TableFolder, TableNotReady
 from tests.support import AS_IF_LARGE, executed_plan, frame, rows_of, settings
 
@@ -190,6 +190,18 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
     assert [files.exists(spark, table.inputFiles()[0]) for table in tables] == [True, True, False, False]
 
 
+def test_a_self_cleaning_job_leaves_only_its_result(spark):
+    steps = []
+
+    @self_cleaning
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert rows_of(doubled(spark.range(3))) == [(0,), (2,), (4,)]
+    assert not files.exists(spark, steps[0].inputFiles()[0])
+
+
 def test_a_bucketed_scratch_table_is_joined_where_it_lies(spark):
     with settings(spark, AS_IF_LARGE):
         joined = spark.range(0, 100, 2).join(materialize(spark.range(100), bucket_by="id"), "id")
