@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from marketmart.llm.columns import ROW, boxed, lower_ascii, unboxed, whole_text
 from marketmart.llm.groups import group_totals, join_totals, salted
 from marketmart.operators.joins import union_all
-from marketmart.sources.scratch import materialize, prompt_shuffle_cleanup
+from marketmart.sources.scratch import materialize, self_cleaning
 
 FIRST_DIGIT_BYTES = 256
 DIGIT_GROWTH = 16
 MAX_DIGIT_BYTES = 2**22
 SPLIT = ["bucket", "digit"]
+RESULTS = ("keep_id", "group_size", "kept")
 
 
 def group_copies(documents: DataFrame, ignore_case: bool = True, digit_bytes: int = FIRST_DIGIT_BYTES) -> DataFrame:
@@ -30,29 +31,30 @@ def group_copies(documents: DataFrame, ignore_case: bool = True, digit_bytes: in
     rows that tie in their id exactly one is kept.
     """
     rows = boxed(documents, doc_id=F.col("doc_id"), text=F.col("text")).withColumn(ROW, F.col(ROW).dropFields("text"))
-    return unboxed(_partition(rows, ignore_case, digit_bytes, keep_texts=False), ["keep_id", "group_size", "kept"])
+    return unboxed(_partition(rows, ignore_case, digit_bytes), RESULTS)
 
 
 def drop_copies(documents: DataFrame, ignore_case: bool = True, digit_bytes: int = FIRST_DIGIT_BYTES) -> DataFrame:
     """The rows that ``group_copies`` keeps, unchanged."""
-    rows = boxed(documents, doc_id=F.col("doc_id"), text=F.col("text"))
-    rows = rows.withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
-    return unboxed(_partition(rows, ignore_case, digit_bytes, keep_texts=True).where("kept"), ["text"])
+    # Ids may be null or repeated, so verdicts return to their rows by this address. It has no part in comparing texts.
+    address = F.concat_ws(":", "doc_id", F.sha2(F.col("text").cast("binary"), 256))
+    verdicts = group_copies(documents.select("doc_id", "text", address.alias("address")), ignore_case, digit_bytes)
+    distinct = boxed(documents, address=address).dropDuplicates(["address"])
+    return unboxed(distinct.join(verdicts.where("kept"), "address", "semi"))
 
 
-def _partition(rows: DataFrame, ignore_case: bool, width: int, keep_texts: bool) -> DataFrame:
+@self_cleaning
+def _partition(rows: DataFrame, ignore_case: bool, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("A digit has at least one byte")
     unsettled = rows.withColumns({"bucket": F.lit(0).cast("long"), "serial": F.lit(None).cast("long")})
-    needs_text = ~F.col("settled") | (F.col("kept") & F.lit(keep_texts))
     passes, offset = [], 0
-    with prompt_shuffle_cleanup(rows.sparkSession):
-        while not passes or not unsettled.isEmpty():
-            split = _split(unsettled.withColumn("digit", _digit(offset, width, ignore_case)), width)
-            passes.append(materialize(split.withColumn("text", F.when(needs_text, F.col("text")))))
-            unsettled = passes[-1].where("NOT settled").select(unsettled.columns)
-            offset, width = offset + width, min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
-    return union_all(passes).where("settled")
+    while not passes or not unsettled.isEmpty():
+        split = _split(unsettled.withColumn("digit", _digit(offset, width, ignore_case)), width)
+        passes.append(materialize(split.withColumn("text", F.when(~F.col("settled"), F.col("text")))))
+        unsettled = passes[-1].where("NOT settled").select(unsettled.columns)
+        offset, width = offset + width, min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
+    return union_all(passes).where("settled").select(ROW, *RESULTS)
 
 
 def _digit(offset: int, width: int, ignore_case: bool) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketmart.llm.columns import ROW, boxed, unboxed, whole_text
 from marketmart.llm.text_signals import SIGNALS, let, text_signals
 from marketmart.operators.joins import lookup
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import materialize, self_cleaning
 
 DOCUMENT = ["host", "content"]
 RESULTS = (*SIGNALS, "n_removed_lines", "removed_share", "kept")
@@ -79,6 +79,7 @@ def _judge(documents: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
     )
 
 
+@self_cleaning
 def _losses(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document that loses lines, their numbers as ``removed`` and their share of its characters."""
     lines = materialize(_hashed_lines(texts))

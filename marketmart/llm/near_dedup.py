@@ -29,7 +29,7 @@ from marketmart.llm.weighted_minhash import band_keys, weighted_jaccard
 from marketmart.operators.components import connected_components
 from marketmart.operators.dedupe import first_per_key
 from marketmart.operators.joins import lookup
-from marketmart.sources.scratch import materialize, prompt_shuffle_cleanup
+from marketmart.sources.scratch import materialize, self_cleaning
 
 # Weights are single-precision, so a similarity that is exactly the threshold can come out this much lower.
 ROUNDING = 1e-6
@@ -101,6 +101,7 @@ def _class() -> Column:
     return F.coalesce("root", "digest")
 
 
+@self_cleaning
 def _roots(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``root`` of the class of each text's ``digest``. A text that is its own root has no row."""
     texts = documents.select(_digest().alias("digest"), whole_text().alias("text"))
@@ -110,13 +111,12 @@ def _roots(documents: DataFrame, likeness: Likeness) -> DataFrame:
     threshold = likeness.threshold - ROUNDING
     banding = partial(band_keys, bands=likeness.bands, rows=likeness.band_rows)
 
-    with prompt_shuffle_cleanup(documents.sparkSession):
-        distinct = texts.dropDuplicates(["digest"])
-        vectors = materialize(shingle_vectors(distinct, weighting, total_bytes or 0, threshold, banding))
-        compared = materialize(_compare_with_pivots(vectors))
-        links = compared.where(F.col("similarity") >= threshold).select(LINK.names)
-        links = links.union(_links_beside_pivots(compared, vectors, threshold, likeness.tile_elements))
-        return connected_components(links).withColumnRenamed("node", "digest")
+    distinct = texts.dropDuplicates(["digest"])
+    vectors = materialize(shingle_vectors(distinct, weighting, total_bytes or 0, threshold, banding))
+    compared = materialize(_compare_with_pivots(vectors))
+    links = compared.where(F.col("similarity") >= threshold).select(LINK.names)
+    links = links.union(_links_beside_pivots(compared, vectors, threshold, likeness.tile_elements))
+    return connected_components(links).withColumnRenamed("node", "digest")
 
 
 def _unpacked(elements: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
