@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before it kept. All but the last return them in the same columns.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from marketmart.llm.near_dedup import drop_near_copies
 from marketmart.llm.packing import cut_into_pieces, pack
 from marketmart.llm.personal_data import fit_tagger, mask_personal_data
 from marketmart.llm.queries import SEQUENCE_END_ID, SEQUENCE_LENGTH, SEQUENCE_TOKENIZER
-from marketmart.sources.scratch import materialize, prompt_shuffle_cleanup
+from marketmart.sources.scratch import release, self_cleaning
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,14 +53,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder. Each result is written to the shared folder and read again."""
+    """Apply all stages to the ``documents`` in a folder. Each result is written as Parquet and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    with prompt_shuffle_cleanup(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    for _, stage in STAGES:
+        earlier, docs = docs, _stored_stage(docs, stage, sf_dir)
+        release(earlier)
     return docs
 
 
+@self_cleaning
+def _stored_stage(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, up to date with a changed text."""
     if "n_chars" not in docs.columns:
