@@ -33,6 +33,10 @@ from marketmart.sources.scratch import materialize, self_cleaning
 
 # Weights are single-precision, so a similarity that is exactly the threshold can come out this much lower.
 ROUNDING = 1e-6
+
+# Tiles go to tasks by hash, which evens out only if there are several for each.
+TILES_PER_TASK = 4
+
 LINK = pa.schema({"pivot": pa.binary(), "digest": pa.binary()})
 
 
@@ -145,7 +149,7 @@ def _compare_with_pivots(vectors: DataFrame) -> DataFrame:
 def _links_beside_pivots(compared: DataFrame, vectors: DataFrame, threshold: float, tile_elements: int) -> DataFrame:
     """Link the texts that failed against a pivot, the rows of its grid of tiles, with all of its texts, the columns."""
     texts = materialize(_open_texts(compared, threshold))
-    placed = lookup(texts, _grids(texts, tile_elements), "pivot").selectExpr(
+    placed = _with_grids(texts, tile_elements).selectExpr(
         "*", "if(failed, pmod(xxhash64(digest), rows), -1) AS own_row", "pmod(hash(digest), columns) AS own_column"
     )
     tiles = """explode(array_union(
@@ -165,27 +169,29 @@ def _open_texts(compared: DataFrame, threshold: float) -> DataFrame:
     """
     reach = F.col("shared") * (1 + 1 / threshold) - F.col("total")
     texts = compared.withColumns({"failed": F.col("similarity") < threshold, "reach": reach})
-    lightest = texts.groupBy("pivot").agg(F.min("total").alias("lightest"))
-    texts = lookup(texts, lightest, "pivot").where("reach >= lightest")
-    furthest = texts.where("failed").groupBy("pivot").agg(F.max("reach").alias("furthest"))
-    return lookup(texts, furthest, "pivot").where("failed OR total <= furthest")
+    texts = _per_pivot(texts, "min(total) lightest").where("reach >= lightest")
+    return _per_pivot(texts, "max(if(failed, reach, NULL)) furthest").where("failed OR total <= furthest")
 
 
-def _grids(texts: DataFrame, tile_elements: int) -> DataFrame:
-    """The ``rows`` and ``columns`` of tiles of each pivot that needs any.
+def _with_grids(texts: DataFrame, tile_elements: int) -> DataFrame:
+    """Add the numbers of ``rows`` and ``columns`` of tiles that each text's pivot has.
 
     Tiles are squares that give every task an equal share of the work (Okcan and Riedewald, "Processing Theta-Joins
     using MapReduce", 2011), unless those would be too large for a task's memory.
     """
     measures = "sum(if(failed, size, 0)) height", "sum(size) width", "count_if(failed) failures", "count(*) texts"
-    grids = texts.groupBy("pivot").agg(*map(F.expr, measures)).where("failures > 0 AND texts > 1")
+    grids = texts.groupBy("pivot").agg(*map(F.expr, measures))
     (area,) = grids.selectExpr("coalesce(sum(double(height) * width), 1)").first()
-    side = min(math.sqrt(area / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), tile_elements)
-    return grids.select(
-        "pivot",
-        F.least(F.ceil(F.col("height") / side), "failures").alias("rows"),
-        F.least(F.ceil(F.col("width") / side), "texts").alias("columns"),
-    )
+    tiles = TILES_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(math.sqrt(area / tiles), tile_elements)
+    rows, columns = F.least(F.ceil(F.col("height") / side), "failures"), F.least(F.ceil(F.col("width") / side), "texts")
+    return _per_pivot(texts, *measures).where("texts > 1").withColumns({"rows": rows, "columns": columns})
+
+
+def _per_pivot(texts: DataFrame, *aggregates: str) -> DataFrame:
+    """Add aggregates over all texts of each text's pivot."""
+    texts = salted(texts, "digest")
+    return join_totals(texts, group_totals(texts, ["pivot"], *map(F.expr, aggregates)), ["pivot"])
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:

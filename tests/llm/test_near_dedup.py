@@ -2,7 +2,6 @@ import itertools
 import math
 import random
 from collections import Counter
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -92,9 +91,15 @@ def test_a_group_with_most_of_the_texts_is_still_one_class(spark):
 def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
     """They share buckets and over four fifths of their weight, but no two are similar enough."""
     texts = [" ".join(prose(0, 100) + prose(page, 7)) for page in range(1, 500)]
-    monkeypatch.setattr(near_dedup, "_grids", Mock(wraps=near_dedup._grids))
+    with_grids, tiled = near_dedup._with_grids, []
+
+    def watched(open_texts, tile_elements):
+        tiled.append(open_texts.count())
+        return with_grids(open_texts, tile_elements)
+
+    monkeypatch.setattr(near_dedup, "_with_grids", watched)
     assert group_near_copies(numbered(spark, texts)).where("kept").count() == len(texts)
-    assert near_dedup._grids.call_args.args[0].isEmpty()
+    assert tiled == [0]
 
 
 def test_odd_rows_each_get_a_class(spark):
