@@ -14,46 +14,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.llm.arrays import Words, text_portions
+from marketmart.llm.arrays import Words
 from marketmart.llm.columns import boxed, unboxed, whole_text
-from marketmart.llm.lattice import MIN_PROBABILITY, Lattice, Vocabulary
+from marketmart.llm.lattice import Vocabulary, expected_counts, log_likelihoods
 from marketmart.llm.text_signals import words_of
 from marketmart.llm.workers import map_texts, read_vocabulary, ship_library
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import materialize, short_lived_tables
 
 UNDETERMINED = "und"
 PORTION_BYTES = 2**23
-LATTICE_CELLS = 2**21
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``probabilities`` of the pieces, with a column for each language, and the languages' ``priors``."""
+    """The ``log_probabilities`` of the pieces, with a column for each language, and the languages' ``priors``."""
 
     vocabulary: Vocabulary
     languages: list[str]
-    probabilities: np.ndarray
+    log_probabilities: np.ndarray
     priors: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+    def score(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each language. No piece spans two words, so each is scored once."""
         words = Words.of(texts)
-        scores = np.zeros((len(words.distinct), len(self.languages)), order="F")
-        for portion in text_portions(words.distinct, LATTICE_CELLS // (4 + len(self.languages))):
-            scores[portion] = Lattice(self.vocabulary, words.distinct[portion]).log_likelihoods(self.probabilities)
+        scores = log_likelihoods(self.vocabulary, words.distinct, self.log_probabilities)
         return np.column_stack([np.bincount(words.owner, column[words.index], len(texts)) for column in scores.T])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The most probable language of each text, and its posterior probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            joint = self.log_likelihoods(texts) + np.log(self.priors)
+            joint = self.score(texts) + np.log(self.priors)
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             names[lettered] = np.array(self.languages, object)[joint.argmax(axis=1)][lettered]
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[lettered]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
+@short_lived_tables()
 def fit_language_model(
     documents: DataFrame, vocabulary_file: str, label: str = "lang", iterations: int = 3, smoothing: float = 1e-3
 ) -> LanguageModel:
@@ -62,8 +60,9 @@ def fit_language_model(
     ``vocabulary_file`` is a SentencePiece model, of which only the pieces are used. ``smoothing`` is the share of
     probability that is spread evenly over all pieces. A language whose texts have no word isn't learned.
     """
-    spark = documents.sparkSession
-    ship_library(spark)
+    if not 0 < smoothing < 1:
+        raise ValueError("The smoothing is a share between 0 and 1")
+    ship_library(documents.sparkSession)
     vocabulary = Vocabulary.from_sentencepiece(read_vocabulary(vocabulary_file))
     language, word = F.col(label).cast("string").alias("language"), F.explode(words_of(whole_text())).alias("word")
     words = documents.where(F.isnotnull(label)).select(language, word)
@@ -71,11 +70,12 @@ def fit_language_model(
     sizes = dict(sorted(counts.groupBy("language").sum("count").collect()))
 
     even = np.full((len(vocabulary.pieces), len(sizes)), 1 / len(vocabulary.pieces))
-    model = LanguageModel(vocabulary, list(sizes), even, np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
+    priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
+    model = LanguageModel(vocabulary, list(sizes), np.log(even), priors)
     for _ in range(iterations if sizes else 0):
         uses = _expected_uses(counts, model)
         smoothed = (1 - smoothing) * uses / uses.sum(axis=0) + smoothing * even
-        model = replace(model, probabilities=np.maximum(smoothed, MIN_PROBABILITY))
+        model = replace(model, log_probabilities=np.log(smoothed))
     return model
 
 
@@ -93,18 +93,16 @@ def _expected_uses(counts: DataFrame, model: LanguageModel) -> np.ndarray:
     """How often the words of each language use each piece, under the model so far."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros_like(model.probabilities)
+        uses = np.zeros_like(model.log_probabilities)
         for batch in batches:
-            for column, language in enumerate(model.languages):
+            for language, own_uses, scores in zip(model.languages, uses.T, model.log_probabilities.T, strict=True):
                 own = batch.filter(pc.equal(batch["language"], language))
-                for portion in text_portions(own["word"], LATTICE_CELLS // 4):
-                    lattice, occurrences = Lattice(model.vocabulary, own["word"][portion]), own["count"][portion]
-                    uses[:, column] += lattice.expected_counts(model.probabilities[:, column], occurrences.to_numpy())
+                own_uses += expected_counts(model.vocabulary, own["word"], own["count"].to_numpy(), scores)
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.flat[cells]})
 
     by_task = counts.mapInArrow(expect, "cell long, uses double")
     totals = by_task.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.zeros_like(model.probabilities)
+    uses = np.zeros_like(model.log_probabilities)
     uses.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
     return uses

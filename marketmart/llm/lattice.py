@@ -12,13 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from marketmart.llm.arrays import bytes_of, offsets_of, positions_within
+from marketmart.llm.arrays import bytes_of, offsets_of, portions, positions_within
 
-# The sums are plain doubles. No piece is less likely than MIN_PROBABILITY and each byte is scaled by BYTE_SCALE, so
-# they can neither underflow nor overflow within 63 bytes. A longer word is scored in stretches of about this size.
-MIN_PROBABILITY = 1e-9
-BYTE_SCALE = MIN_PROBABILITY**-0.5
-STRETCH_BYTES = 60
+# Text that runs on without white space is scored whole, as words of about this many bytes that each end a piece.
+WORD_BYTES = 1024
+
+# The numbers that one lattice holds for its nodes and edges, roughly.
+LATTICE_CELLS = 2**22
 
 
 class Vocabulary:
@@ -36,7 +36,6 @@ class Vocabulary:
         self._steps = pd.Index(list(steps))
         self.piece_at = np.full(len(steps) + 1, -1)
         self.piece_at[ends] = np.arange(len(ends))
-        self.scale = BYTE_SCALE ** np.minimum([len(piece) for piece in self.pieces], STRETCH_BYTES + 3)
 
     @classmethod
     def from_sentencepiece(cls, model: bytes) -> "Vocabulary":
@@ -51,62 +50,79 @@ class Vocabulary:
         return self._steps.get_indexer(states << 8 | next_bytes) + 1
 
 
-class Lattice:
-    """The lattices of some words, each in lower case and with the space that marks the start of a word."""
-
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
-        data, offsets = bytes_of(pc.binary_join_element_wise("", pc.utf8_lower(words.cast(pa.string())), " "))
-        word, number = positions_within(-(-np.diff(offsets) // STRETCH_BYTES))
-        starts = offsets[word] + number * STRETCH_BYTES
-        for _ in range(3):
-            starts -= data[starts] & 0xC0 == 0x80  # Back to the first byte of a character.
-        lengths = np.diff(starts, append=len(data))
+def log_likelihoods(vocabulary: Vocabulary, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
+    """For each word and each column of the pieces' ``log_probabilities``, the log of the sum over its segmentations."""
+    totals = np.zeros((len(words), log_probabilities.shape[1]), order="F")
+    for lattice in _lattices(vocabulary, words, log_probabilities.shape[1]):
+        for total, sums in zip(totals.T, lattice.forward(log_probabilities)[lattice.last_nodes].T, strict=True):
+            np.add.at(total, lattice.word, sums)
+    return totals
+
+
+def expected_counts(
+    vocabulary: Vocabulary, words: pa.Array, occurrences: np.ndarray, log_probabilities: np.ndarray
+) -> np.ndarray:
+    """How often each piece is used, on average over the segmentations, by words with these ``occurrences``."""
+    counts = np.zeros(len(log_probabilities))
+    for lattice in _lattices(vocabulary, words, columns=1):
+        forward = lattice.forward(np.ascontiguousarray(log_probabilities))
+        # Going back from the ends, the occurrences that pass a node are divided among the edges that lead to it.
+        passing = np.zeros_like(forward)
+        passing[lattice.last_nodes] = occurrences[lattice.word]
+        for source, target, piece in reversed(lattice.edges):
+            uses = passing[target] * np.exp(forward[source] + log_probabilities[piece] - forward[target])
+            passing[source] += uses
+            np.add.at(counts, piece, uses)
+    return counts
+
+
+class _Lattice:
+    """The lattices of the byte ranges between ``bounds``, each of which belongs to a ``word``."""
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> None:
+        lengths = np.diff(bounds)
         order = np.argsort(-lengths, kind="stable")
         reaching = np.cumsum(np.bincount(lengths)[::-1])[::-1]
-
-        self._vocabulary, self._bytes, self._word = vocabulary, np.diff(offsets), word[order]
         self._first_node = offsets_of(reaching)
-        self._last_nodes = self._first_node[lengths[order]] + np.arange(len(order))
-        self._edges = list(self._find_edges(data, starts[order], reaching))
-
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each word and each column of piece ``probabilities``, the log of the sum over its segmentations."""
-        sums = self._forward(probabilities * self._vocabulary.scale[:, None])[self._last_nodes]
-        scaled = [np.bincount(self._word, column) for column in np.log(sums).T]
-        return np.column_stack(scaled) - np.log(BYTE_SCALE) * self._bytes[:, None]
-
-    def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """How often each piece is used, on average over the segmentations, by words with these ``occurrences``."""
-        weights = probabilities * self._vocabulary.scale
-        forward = self._forward(weights)
-        backward, counts = np.zeros_like(forward), np.zeros_like(weights)
-        backward[self._last_nodes] = occurrences[self._word] / forward[self._last_nodes]
-        for source, target, piece in reversed(self._edges):
-            onward = backward[target] * weights[piece]
-            backward[source] += onward
-            np.add.at(counts, piece, forward[source] * onward)
-        return counts
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.zeros((self._first_node[-1], *weights.shape[1:]))
-        sums[: self._first_node[1]] = 1
-        for source, target, piece in self._edges:
-            sums[target] = sums.take(target, 0) + sums.take(source, 0) * weights.take(piece, 0)
+        self.word = word[order]
+        self.last_nodes = self._first_node[lengths[order]] + np.arange(len(order))
+        self.edges = list(self._find_edges(vocabulary, data, bounds[order], reaching))
+
+    def forward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each node, the log of the summed probabilities of all paths to it."""
+        sums = np.full((self._first_node[-1], *log_probabilities.shape[1:]), -np.inf)
+        sums[: self._first_node[1]] = 0
+        for source, target, piece in self.edges:
+            sums[target] = np.logaddexp(sums.take(target, 0), sums.take(source, 0) + log_probabilities.take(piece, 0))
         return sums
 
-    def _find_edges(self, data: np.ndarray, starts: np.ndarray, reaching: np.ndarray) -> Iterator[tuple]:
+    def _find_edges(
+        self, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, reaching: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The edges in groups of one start and end, by ascending end. A walk down the trie sets out from every byte."""
         walks = []
         for end, count in enumerate(reaching[1:], 1):
             column = data[starts[:count] + end - 1]
             current, walks = [*walks, (end - 1, np.arange(count), np.zeros(count, np.int64))], []
-            for begin, stretch, state in current:
-                stretch = stretch[: np.searchsorted(stretch, count)]
-                state = self._vocabulary.advance(state[: len(stretch)], column[stretch])
-                piece = self._vocabulary.piece_at[state]
+            for begin, words, state in current:
+                words = words[: np.searchsorted(words, count)]
+                state = vocabulary.advance(state[: len(words)], column[words])
+                piece = vocabulary.piece_at[state]
                 complete, alive = np.flatnonzero(piece >= 0), np.flatnonzero(state)
                 if len(complete):
-                    found = stretch[complete]
+                    found = words[complete]
                     yield self._first_node[begin] + found, self._first_node[end] + found, piece[complete]
                 if len(alive):
-                    walks.append((begin, stretch[alive], state[alive]))
+                    walks.append((begin, words[alive], state[alive]))
+
+
+def _lattices(vocabulary: Vocabulary, words: pa.Array, columns: int) -> Iterator[_Lattice]:
+    """Lattices of bounded size for the words, each in lower case and with the space that marks the start of a word."""
+    data, offsets = bytes_of(pc.binary_join_element_wise("", pc.utf8_lower(words.cast(pa.string())), " "))
+    word, number = positions_within(-(-np.diff(offsets) // WORD_BYTES))
+    starts = offsets[word] + number * WORD_BYTES
+    for _ in range(3):
+        starts -= data[starts] & 0xC0 == 0x80  # Back to the first byte of a character.
+    bounds = np.append(starts, len(data))
+    for some in portions(np.diff(bounds), LATTICE_CELLS // (10 + columns)):
+        yield _Lattice(vocabulary, data, bounds[some.start : some.stop + 1], word[some])

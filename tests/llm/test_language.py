@@ -9,7 +9,7 @@ import pytest
 
 from marketmart.llm import queries
 from marketmart.llm.language import fit_language_model, identify_languages
-from marketmart.llm.lattice import MIN_PROBABILITY, Lattice, Vocabulary
+from marketmart.llm.lattice import Vocabulary, expected_counts, log_likelihoods
 from tests.llm.support import ODD_ROWS, assert_clashing_columns_survive, documents, numbered, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -44,7 +44,7 @@ def model(spark):
 def test_the_forward_algorithm_sums_all_segmentations():
     probabilities = np.random.default_rng(1).dirichlet(np.ones(len(TINY.pieces)), size=2).T
     expected = [sum(probabilities[cut].prod(axis=0) for cut in segmentations(f" {w.lower()}".encode())) for w in WORDS]
-    np.testing.assert_allclose(Lattice(TINY, pa.array(WORDS)).log_likelihoods(probabilities), np.log(expected))
+    np.testing.assert_allclose(log_likelihoods(TINY, pa.array(WORDS), np.log(probabilities)), np.log(expected))
 
 
 def test_expected_counts_weigh_all_segmentations():
@@ -54,17 +54,25 @@ def test_expected_counts_weigh_all_segmentations():
         weights = [probabilities[cut].prod() for cut in cuts]
         for cut, weight in zip(cuts, weights, strict=True):
             np.add.at(expected, cut, occurrences * weight / sum(weights))
-    counts = Lattice(TINY, pa.array(WORDS)).expected_counts(probabilities, np.arange(1, len(WORDS) + 1))
+    counts = expected_counts(TINY, pa.array(WORDS), np.arange(1, len(WORDS) + 1), np.log(probabilities))
     np.testing.assert_allclose(counts, expected)
 
 
-@pytest.mark.parametrize("probability", [MIN_PROBABILITY, 1.0])
+@pytest.mark.parametrize("probability", [1e-9, 1.0])
 def test_a_huge_word_neither_underflows_nor_overflows(probability):
-    word = "x📦中" * 20_000
-    ((score,),) = Lattice(TINY, pa.array([word])).log_likelihoods(np.full((len(TINY.pieces), 1), probability))
+    word = "x📦中" * 100_000
+    ((score,),) = log_likelihoods(TINY, pa.array([word]), np.full((len(TINY.pieces), 1), math.log(probability)))
     assert score == pytest.approx((len(word.encode()) + 1) * math.log(probability), abs=1e-3)
 
 
+def test_a_long_word_of_ones_and_twos_has_a_fibonacci_number_of_segmentations():
+    fewer, ways = 1, 1
+    for _ in range(999):
+        fewer, ways = ways, fewer + ways
+    ((score,),) = log_likelihoods(Vocabulary([b"aa"]), pa.array(["a" * 1000]), np.zeros((257, 1)))
+    assert score == pytest.approx(math.log(ways), abs=1e-9)
+
+
 def test_unseen_texts_are_judged_by_all_their_words(spark, model):
     assert model.languages == ["east", "north", "south"]
     short = [invented(parts, seed=100, words=2).upper() for parts in SYLLABLES.values()]
