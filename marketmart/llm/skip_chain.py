@@ -116,7 +116,11 @@ def _per_feature(graph: Graph) -> np.ndarray:
 def _propagate(
     model: SkipChainModel, evidence: _Evidence, max_rounds: int, tolerance: float
 ) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sum-product message passing. Returns the beliefs, and the expected label pairs on each kind of edge."""
+    """Sum-product message passing. Returns the beliefs, and the expected label pairs on each kind of edge.
+
+    A message is sent only if it has changed by more than ``tolerance``. A text that has settled thus stays as it is
+    while others go on, and its beliefs don't depend on which texts share its batch.
+    """
     scores = evidence.scores(model.weights)
     factors = np.exp(model.transitions), np.exp(-model.disagreement * (1 - np.eye(len(scores))))
     # For each kind of edge, the log messages that the left ends and the right ends last received.
@@ -126,14 +130,17 @@ def _propagate(
         return _softmax(scores.take(evidence.edges[kind][side], axis=1) - received[kind][side])
 
     for _ in range(max_rounds):
-        change = 0.0
+        settled = True
         for kind, side in (0, 1), (0, 0), (1, 0), (1, 1):
             message = np.log((factors[kind].T if side else factors[kind]) @ without_partner(kind, 1 - side))
             difference = message - received[kind][side]
+            sent = np.abs(difference).max(axis=0) > tolerance
+            difference *= sent
             for row, values in zip(scores, difference, strict=True):
                 np.add.at(row, evidence.edges[kind][side], values)
-            received[kind][side], change = message, max(change, np.abs(difference).max(initial=0))
-        if change <= tolerance:
+            received[kind][side] += difference
+            settled &= not sent.any()
+        if settled:
             break
 
     pairs = []

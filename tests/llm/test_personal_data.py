@@ -77,6 +77,20 @@ def test_propagation_is_exact_without_loops_and_close_with_them():
         np.testing.assert_allclose(marginals, exact / exact.sum(axis=1, keepdims=True), atol=tolerance)
 
 
+def test_beliefs_do_not_depend_on_the_other_texts_of_a_batch():
+    chance = np.random.default_rng(1)
+    model = SkipChainModel(np.arange(80, dtype=np.uint64), chance.normal(size=(81, 3)), -3 * (1 - np.eye(3)), 3.0)
+
+    def beliefs(features):
+        """Every four tokens are a text, whose last token repeats its first."""
+        tokens = np.arange(len(features))
+        left = tokens[tokens % 4 < 3]
+        return model.marginals(Graph(features[:, None], np.stack([left, left + 1]), tokens - 3 * (tokens % 4 == 3)))
+
+    alone = np.vstack([beliefs(text) for text in model.features.reshape(-1, 4)])
+    np.testing.assert_allclose(beliefs(model.features), alone, atol=1e-12)
+
+
 def test_one_cue_labels_the_other_mentions_in_its_text_only(tagger):
     later = "The report was late, and Okafor's reply came from London."
     assert added(tagger, later) == []
