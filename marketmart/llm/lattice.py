@@ -5,6 +5,7 @@ are laid out side by side, longest first, so that each step of the algorithm is
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,8 @@ import sentencepiece
 
 from marketmart.llm.arrays import bytes_of, offsets_of, portions, positions_within
 
-# Text that runs on without white space is scored whole, as words of about this many bytes that each end a piece.
-WORD_BYTES = 1024
+# Text that runs on without white space is scored whole, in parts of about this many bytes (see ``_part_starts``).
+PART_BYTES = 1024
 
 # The numbers that one lattice holds for its nodes and edges, roughly.
 LATTICE_CELLS = 2**22
@@ -36,6 +37,8 @@ class Vocabulary:
         self._steps = pd.Index(list(steps))
         self.piece_at = np.full(len(steps) + 1, -1)
         self.piece_at[ends] = np.arange(len(ends))
+        self._is_inner_pair = np.zeros(2**16, bool)
+        self._is_inner_pair[[left << 8 | right for piece in self.pieces for left, right in pairwise(piece)]] = True
 
     @classmethod
     def from_sentencepiece(cls, model: bytes) -> "Vocabulary":
@@ -49,6 +52,10 @@ class Vocabulary:
         """The states after one more byte each; zero where no piece goes on that way."""
         return self._steps.get_indexer(states << 8 | next_bytes) + 1
 
+    def may_span(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Whether any piece holds the two bytes on either side of each position."""
+        return self._is_inner_pair[data[positions - 1].astype(np.intp) << 8 | data[positions]]
+
 
 def log_likelihoods(vocabulary: Vocabulary, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
     """For each word and each column of the pieces' ``log_probabilities``, the log of the sum over its segmentations."""
@@ -119,10 +126,27 @@ class _Lattice:
 def _lattices(vocabulary: Vocabulary, words: pa.Array, columns: int) -> Iterator[_Lattice]:
     """Lattices of bounded size for the words, each in lower case and with the space that marks the start of a word."""
     data, offsets = bytes_of(pc.binary_join_element_wise("", pc.utf8_lower(words.cast(pa.string())), " "))
-    word, number = positions_within(-(-np.diff(offsets) // WORD_BYTES))
-    starts = offsets[word] + number * WORD_BYTES
-    for _ in range(3):
-        starts -= data[starts] & 0xC0 == 0x80  # Back to the first byte of a character.
+    word, starts = _part_starts(vocabulary, data, offsets)
     bounds = np.append(starts, len(data))
     for some in portions(np.diff(bounds), LATTICE_CELLS // (10 + columns)):
         yield _Lattice(vocabulary, data, bounds[some.start : some.stop + 1], word[some])
+
+
+def _part_starts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the first byte of each part.
+
+    A long word is cut where no piece can span the cut. Every segmentation has a boundary there, so the sums of the
+    parts multiply to that of the word. Only if ``PART_BYTES`` in a row offer no such place, as when one letter is
+    repeated, is a boundary imposed between two characters.
+    """
+    word, number = positions_within(-(-np.diff(offsets) // PART_BYTES))
+    starts, waiting = offsets[word] + number * PART_BYTES, np.flatnonzero(number)
+    for back in range(PART_BYTES - 4):
+        if not len(waiting):
+            break
+        spanned = vocabulary.may_span(data, starts[waiting] - back)
+        starts[waiting[~spanned]] -= back
+        waiting = waiting[spanned]
+    for _ in range(3):
+        starts[waiting] -= data[starts[waiting]] & 0xC0 == 0x80  # Back to the first byte of a character.
+    return word, starts

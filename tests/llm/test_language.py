@@ -73,6 +73,16 @@ def test_a_long_word_of_ones_and_twos_has_a_fibonacci_number_of_segmentations():
     assert score == pytest.approx(math.log(ways), abs=1e-9)
 
 
+def test_a_long_run_without_spaces_loses_no_segmentation():
+    word = "".join(random.Random(1).choices(["abab", "ba", "bé", "x"], [20, 5, 1, 1], k=3000))
+    scores, data = np.log(np.random.default_rng(1).dirichlet(np.ones(len(TINY.pieces)))), f" {word}".encode()
+    of_piece, sums = dict(zip(TINY.pieces, scores, strict=True)), [0.0]
+    for end in range(1, len(data) + 1):
+        paths = [sums[start] + of_piece.get(data[start:end], -np.inf) for start in range(max(end - 4, 0), end)]
+        sums.append(np.logaddexp.reduce(paths))
+    assert log_likelihoods(TINY, pa.array(["a", word]), scores[:, None])[1, 0] == pytest.approx(sums[-1], abs=1e-6)
+
+
 def test_unseen_texts_are_judged_by_all_their_words(spark, model):
     assert model.languages == ["east", "north", "south"]
     short = [invented(parts, seed=100, words=2).upper() for parts in SYLLABLES.values()]
