@@ -4,9 +4,13 @@ The method is shortest-pack-first histogram packing (Krell et al., "Efficient Se
 Cross-contamination", 2021). Pieces of one length are interchangeable, so the plan is made from the histogram of
 lengths alone: a few thousand patterns, each with the number of sequences that follow it. Its size depends on the
 sequence length and not on the corpus. Each piece then finds its place in the plan by its rank.
+
+Documents of mixed lengths fill each other's gaps and are cut only at the sequence length. Where the histogram shows
+that they can't, as when all take just over half a sequence, they are cut further until the padding is small.
 """
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -22,10 +26,11 @@ from marketmart.llm.columns import boxed, unboxed, whole_text
 from marketmart.llm.tokenizing import PORTION_BYTES, shared_tokenizer
 from marketmart.llm.workers import read_vocabulary, ship_library
 from marketmart.operators.ordering import number_rows
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import materialize, release
 from marketmart.sources.tables import small_frame
 
 PIECE = pa.schema({**dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()), "ids": pa.binary()})
+PIECE_ORDER = ("doc_id", "start")
 
 
 class Pattern(NamedTuple):
@@ -42,9 +47,41 @@ class Pattern(NamedTuple):
         return Pattern(self.tokens + length, runs, sequences)
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_length: int,
+    max_padding: float = 0.02,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """The pieces of ``cut_into_pieces`` with their ``ids_crc32`` and the places that ``pack`` gives them.
+
+    Documents are cut no more finely than ``max_padding`` demands (see ``plan_cuts``); if that is anywhere but at
+    ``max_length``, they are encoded a second time. Without ``keep_ids``, the ids are neither stored nor returned.
+    """
+
+    def stored_pieces(halvings: int) -> DataFrame:
+        pieces = cut_into_pieces(documents, tokenizer_file, end_id, max_length, halvings)
+        pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+        return _store(pieces if keep_ids else pieces.drop("ids"), PIECE_ORDER)
+
+    stored = stored_pieces(0)
+    halvings, patterns = plan_cuts(_histogram(stored, max_length), max_length, max_padding)
+    if halvings:
+        release(stored)
+        stored = stored_pieces(halvings)
+        patterns = shortest_pack_first(_histogram(stored, max_length), max_length)
+    return _place(stored, patterns)
+
+
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int, halvings: int = 0
+) -> DataFrame:
     """Encode each whole text, add ``end_id``, and cut the ids after every ``max_length``.
 
+    With ``halvings``, half of ``max_length`` is cut off a document's rest if that is longer, then a quarter, and so on.
+
     Returns per piece ``doc_id``, its ``start`` and ``length`` in the document, ``doc_tokens`` and ``ids``, which holds
     little-endian unsigned 32-bit integers. A null or empty text gives ``end_id`` alone. Every row is cut, whatever
     its id, and other columns are ignored.
@@ -57,8 +94,10 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
             for portion in text_portions(batch["text"], PORTION_BYTES):
                 ids, offsets = shared_tokenizer(definition).encode(batch["text"][portion], end_id)
                 document, number = positions_within(-(-np.diff(offsets) // max_length))
-                starts, totals = number * max_length, np.diff(offsets)[document]
-                lengths = np.minimum(totals - starts, max_length)
+                lengths = np.minimum(np.diff(offsets)[document] - number * max_length, max_length)
+                lengths, origin = _halve(lengths, max_length, halvings)
+                document = document[origin]
+                starts, totals = offsets_of(lengths)[:-1] - offsets[document], np.diff(offsets)[document]
                 pieces = binary_column(ids.astype(ID_TYPE, copy=False), offsets_of(lengths))
                 yield pa.record_batch([batch["doc_id"][portion].take(document), starts, lengths, totals, pieces], PIECE)
 
@@ -66,29 +105,14 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
     return texts.mapInArrow(cut, from_arrow_schema(PIECE))
 
 
-def pack(pieces: DataFrame, max_length: int, order: Sequence[str] = ("doc_id", "start")) -> DataFrame:
+def pack(pieces: DataFrame, max_length: int, order: Sequence[str] = PIECE_ORDER) -> DataFrame:
     """Add the ``sequence_id`` of each piece and its ``offset`` there. Both count from zero, without gaps.
 
     Each ``length`` must lie between 1 and ``max_length``. Pieces of one length are ranked by the columns in ``order``.
     Pieces that tie in those too, such as repeated rows, get different places in no stated order.
     """
-    rows = boxed(pieces, length=F.col("length").cast("long"), order=F.struct(*order))
-    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
-    valid_length = F.when(F.col("length").between(1, max_length), F.col("length"))
-    histogram = dict(stored.groupBy(valid_length).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {max_length}")
-    slots = _slots(pieces.sparkSession, shortest_pack_first(histogram, max_length))
-
-    ranking = ["length", "order", "serial"]
-    ranked = number_rows(stored.select(ranking), ranking, "rank", start=0)
-    matched = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < first_rank + pieces")
-    places = matched.selectExpr(
-        "serial",
-        "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
-        "first_offset + (rank - first_rank) % repeats * length AS offset",
-    )
-    return unboxed(stored.join(places, "serial"), ["sequence_id", "offset"])
+    stored = _store(pieces, order)
+    return _place(stored, shortest_pack_first(_histogram(stored, max_length), max_length))
 
 
 def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int) -> DataFrame:
@@ -127,6 +151,62 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
+def plan_cuts(histogram: Mapping[int, int], max_length: int, max_padding: float) -> tuple[int, list[Pattern]]:
+    """The fewest halvings after which the pieces pack well, and the patterns that they then make.
+
+    They do if they need at most the share ``max_padding`` more sequences than their tokens would fill end to end. If
+    no number of halvings achieves that, the one that needs the fewest sequences is taken.
+    """
+    fewest = -(-sum(length * count for length, count in histogram.items()) // max_length)
+    uncut, counts, plans = np.array(list(histogram), np.int64), list(histogram.values()), []
+    for halvings in range(max_length.bit_length()):
+        finer = Counter()
+        for length, origin in zip(*_halve(uncut, max_length, halvings), strict=True):
+            finer[int(length)] += counts[origin]
+        patterns = shortest_pack_first(finer, max_length)
+        sequences = sum(pattern.sequences for pattern in patterns)
+        plans.append((sequences, halvings, patterns))
+        if sequences <= fewest * (1 + max_padding):
+            break
+    return min(plans)[1:]
+
+
+def _halve(lengths: np.ndarray, max_length: int, halvings: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of the parts that the halvings leave of some pieces, in order, and the piece that each came from."""
+    origin = np.arange(len(lengths))
+    for whole in (max_length >> step for step in range(halvings)):
+        heads = np.where(lengths < whole, np.minimum(lengths, whole // 2), lengths)
+        parts = np.column_stack([heads, lengths - heads]).ravel()
+        lengths, origin = parts[parts > 0], np.repeat(origin, 2)[parts > 0]
+    return lengths, origin
+
+
+def _store(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
+    rows = boxed(pieces, length=F.col("length").cast("long"), order=F.struct(*order))
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _histogram(stored: DataFrame, max_length: int) -> dict[int, int]:
+    valid_length = F.when(F.col("length").between(1, max_length), F.col("length"))
+    histogram = dict(stored.groupBy(valid_length).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {max_length}")
+    return histogram
+
+
+def _place(stored: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """Rank the pieces, and join each to the run of the plan that takes its rank."""
+    slots, ranking = _slots(stored.sparkSession, patterns), ["length", "order", "serial"]
+    ranked = number_rows(stored.select(ranking), ranking, "rank", start=0)
+    matched = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < first_rank + pieces")
+    places = matched.selectExpr(
+        "serial",
+        "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
+        "first_offset + (rank - first_rank) % repeats * length AS offset",
+    )
+    return unboxed(stored.join(places, "serial"), ["sequence_id", "offset"])
+
+
 def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
     """A row for each run of each pattern, with the ranks of the pieces that it takes when ranked by ascending length.
 

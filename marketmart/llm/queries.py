@@ -15,7 +15,7 @@ from marketmart.llm.exact_dedup import group_copies
 from marketmart.llm.language import fit_language_model, identify_languages
 from marketmart.llm.line_frequency import judge_quality
 from marketmart.llm.near_dedup import group_near_copies
-from marketmart.llm.packing import cut_into_pieces, pack
+from marketmart.llm.packing import pack_documents
 from marketmart.llm.personal_data import find_personal_data, fit_tagger
 from marketmart.llm.secret_scan import GENERIC_RULES, find_secrets
 from marketmart.llm.text_signals import SIGNALS
@@ -93,9 +93,9 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies, with a checksum of its ids."""
-    pieces = cut_into_pieces(_documents(spark, sf_dir), SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_LENGTH)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(digested, SEQUENCE_LENGTH)
+    documents = _documents(spark, sf_dir)
+    packed = pack_documents(documents, SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_LENGTH, keep_ids=False)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 
 from marketmart.llm import queries
-from marketmart.llm.packing import assemble_sequences, cut_into_pieces, pack, shortest_pack_first
+from marketmart.llm.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    pack,
+    pack_documents,
+    plan_cuts,
+    shortest_pack_first,
+)
 from tests.llm.support import (
     ODD_ROWS,
     assert_clashing_columns_survive,
@@ -61,6 +68,34 @@ def test_the_plan_for_a_trillion_pieces_stays_small():
     assert sum(p.tokens * p.sequences for p in patterns) == sum(length * count for length, count in histogram.items())
 
 
+def test_documents_of_any_one_length_pack_with_little_padding():
+    for length in range(1, 4097):
+        _, patterns = plan_cuts({length: 10**9}, 4096, max_padding=0.02)
+        assert sum(p.tokens * p.sequences for p in patterns) == length * 10**9
+        assert 0.98 * 4096 * sum(p.sequences for p in patterns) <= length * 10**9
+
+
+@pytest.mark.parametrize(
+    ("histogram", "halvings"),
+    [({}, 0), ({2100: 1}, 0), ({4096: 900}, 0), ({2100: 900, 1996: 900}, 0), ({2100: 900}, 1), ({1400: 900}, 2)],
+)
+def test_documents_are_cut_no_more_than_needed(histogram, halvings):
+    assert plan_cuts(histogram, 4096, max_padding=0.03)[0] == halvings
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fit(spark):
+    rows = [(doc_id, "one two three " * 11) for doc_id in range(100)] + [(100, None), (101, "long text " * 90)]
+    packed = pack_documents(documents(spark, rows), TOKENIZER, 2, max_length=64)
+    fills, found = gapless_fills(packed), defaultdict(list)
+    assert max(fills) <= 64
+    assert sum(fills) >= 0.97 * 64 * len(fills)
+    for doc_id, start, ids, checksum in rows_of(packed, "doc_id", "start", "ids", "ids_crc32"):
+        assert (start, checksum) == (len(found[doc_id]), zlib.crc32(ids))
+        found[doc_id] += unpacked(ids)
+    assert list(found.values()) == library_ids(TOKENIZER, [text for _, text in rows], 2)
+    assert rows_of(packed.where("doc_id = 101"), "start", "length") == [(0, 64), (64, 64), (128, 32), (160, 21)]
+
+
 def test_every_piece_gets_its_own_place(spark, as_if_large):
     chance = random.Random(1)
     rows = [(doc_id, 0, chance.randint(1, 64)) for doc_id in range(600)] + [(None, None, 9)] * 300
@@ -99,6 +134,7 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
 
 def test_no_rows(spark):
     assert pack(cut_into_pieces(documents(spark, []), TOKENIZER, 2, 100), 100).collect() == []
+    assert pack_documents(documents(spark, []), TOKENIZER, 2, 100).collect() == []
 
 
 def test_the_query_covers_every_document_with_little_padding(spark, corpus_dir):
