@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketmart.llm.exact_dedup import drop_copies
 from marketmart.llm.line_frequency import keep_quality
 from marketmart.llm.near_dedup import drop_near_copies
-from marketmart.llm.packing import cut_into_pieces, pack
+from marketmart.llm.packing import pack_documents
 from marketmart.llm.personal_data import fit_tagger, mask_personal_data
 from marketmart.llm.queries import SEQUENCE_END_ID, SEQUENCE_LENGTH, SEQUENCE_TOKENIZER
 from marketmart.sources.scratch import release, self_cleaning
@@ -39,8 +39,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every document's pieces with their token ids and their places in the training sequences."""
-    pieces = cut_into_pieces(docs, SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_LENGTH)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    return pack_documents(docs, SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_LENGTH)
 
 
 STAGES = [
