@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.gold.star import DATE_COLUMNS, Star
@@ -20,6 +20,9 @@ Grouping = frozenset[str]
 _UNGROUPED: Grouping = frozenset()
 _SLICE_ROWS = Total(F.count, None)
 
+# More data adds no values to these columns, so the slices that differ only in them fit into one window.
+_FEW_VALUED = frozenset({"is_delivered", "is_late_delivery", "review_score", *DATE_COLUMNS})
+
 
 def evaluate(
     star: Star,
@@ -51,7 +54,10 @@ def evaluate(
     axes = [*sorted(set().union(*grains) - set(by)), *by]
 
     slices = _aggregate(star, names, axes, grains, filters)
-    if any(_reaches_out(total, grouping) for grouping in groupings for total in totals):
+    borrowed = {total: name for total, name in names.items() if _reaches_out(total, frozenset(by))}
+    if borrowed and not subtotals and all(_has_few_peers(total, by) for total in borrowed):
+        slices = _share_among_peers(slices, borrowed, by)
+    elif borrowed:
         levels = materialize(slices.withColumn("_everything", F.lit(0)))
         slices = union_all(_gather(levels, names, axes, grouping) for grouping in groupings)
     slices = slices.where((F.col(names[_SLICE_ROWS]) > 0) | _is_at(_UNGROUPED, axes))
@@ -82,6 +88,11 @@ def _reaches_out(total: Total, grouping: Grouping) -> bool:
     return total.best_of is not None or not grouping.isdisjoint(total.ignored)
 
 
+def _has_few_peers(total: Total, by: Sequence[str]) -> bool:
+    """Whether only a few slices take the total from the same aggregated row."""
+    return total.best_of is None and total.ignored.intersection(by) <= _FEW_VALUED
+
+
 def _is_at(grain: Grouping, axes: Sequence[str]) -> Column:
     """Picks the aggregated rows of one grain, by the number that Spark's ``grouping_id`` gives it."""
     return F.col("_grain") == sum(1 << bit for bit, name in enumerate(reversed(axes)) if name not in grain)
@@ -108,6 +119,16 @@ def _aggregate(
     return rows.groupingSets(sets, *axes).agg(F.grouping_id().alias("_grain"), *aggregates)
 
 
+def _share_among_peers(levels: DataFrame, borrowed: Mapping[Total, str], by: Sequence[str]) -> DataFrame:
+    """The finest slices, with the totals of coarser grains copied to them by windows, so that nothing is stored."""
+    grouping, copies = frozenset(by), {}
+    for total, name in borrowed.items():
+        kept = grouping - total.ignored
+        source = F.first(F.when(_is_at(kept, by), F.col(name)), ignorenulls=True)
+        copies[name] = source.over(Window.partitionBy(*sorted(kept)))
+    return levels.withColumns(copies).where(_is_at(grouping, by))
+
+
 def _gather(levels: DataFrame, names: Mapping[Total, str], axes: Sequence[str], grouping: Grouping) -> DataFrame:
     """The slices of one grouping, each joined to the totals that it takes from another grain."""
     borrowed = defaultdict(list)

@@ -88,17 +88,28 @@ def measure_by_hand(fact: list[dict], conditions: list[tuple[str, list]]) -> dic
     ],
 )
 def test_all_measures_match_a_calculation_by_hand(star, by, filters):
+    assert_as_by_hand(star, list(MEASURES), by, filters)
+
+
+@pytest.mark.parametrize("by", [["review_score"], ["customer_state", "is_delivered", "is_late_delivery"]])
+def test_looking_past_flags_and_scores_stores_nothing(star, by, monkeypatch):
+    monkeypatch.delattr("marketmart.measures.evaluation.materialize")
+    measures = ["total_orders", "total_delivered", "late_delivery_rate", "review_score_percentage"]
+    assert_as_by_hand(star, measures, by, {"review_score": [0, 1, 5]})
+
+
+def assert_as_by_hand(star, measures, by, filters):
     fact = star.items(*STAR_COLUMNS).toArrow().to_pylist()
     passing = [r for r in fact if all(r[name] in allowed for name, allowed in filters.items())]
     groups = {tuple(r[name] for name in by) for r in passing} if by else {()}
     tests = {name: lambda column, allowed=allowed: column.isin(allowed) for name, allowed in filters.items()}
 
-    result = evaluate(star, list(MEASURES), by, tests).collect()
+    result = evaluate(star, measures, by, tests).collect()
     assert groups
     assert Counter(found[: len(by)] for found in result) == Counter(groups)
     for found in result:
         expected = measure_by_hand(fact, [*filters.items(), *((name, [found[name]]) for name in by)])
-        assert {name: found[name] for name in MEASURES} == pytest.approx(expected)
+        assert {name: found[name] for name in measures} == pytest.approx({name: expected[name] for name in measures})
 
 
 def test_stored_and_live_stars_agree(spark, awkward_dir, star):
