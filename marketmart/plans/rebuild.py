@@ -136,7 +136,8 @@ class Rebuild:
         def fact() -> DataFrame:
             rows = screened().where("reason IS NULL").drop("reason") if self._quarantine else fact_order_items(*inputs)
             parts = rows.withColumns({name: F.expr(value) for name, value in FACT_PARTITIONS.items()})
-            return parts.sortWithinPartitions(*FACT_PARTITIONS, "order_date_key")
+            # Otherwise every task writes a small file into every month. Spark splits a large month over many tasks.
+            return parts.hint("rebalance", *FACT_PARTITIONS).sortWithinPartitions(*FACT_PARTITIONS, "order_date_key")
 
         self._store("gold", FACT, fact, partition_by=list(FACT_PARTITIONS))
         if self._quarantine:

@@ -97,5 +97,16 @@ def test_a_stored_star_prunes_years_and_unused_dimensions(spark, awkward_dir, tm
     assert evaluate(star, ["total_items_sold"], filters={"quarter": lambda quarter: quarter == 5}).first()[0] is None
 
 
+def test_a_small_month_of_the_fact_is_one_file_however_many_tasks_built_it(spark, awkward_dir, tmp_path):
+    many_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with settings(spark, many_tasks):
+        warehouse = rebuild(spark, awkward_dir, str(tmp_path), source_format="parquet", quarantine=True)
+    months = [file.rpartition("/")[0] for file in warehouse.gold().read("fact_order_items").inputFiles()]
+    assert len(months) == len(set(months)) > 1
+
+
 def test_items_are_deduplicated_without_sorting(spark, awkward_dir):
     assert "Sort" not in executed_plan(Silver.from_raw(spark, awkward_dir).read("order_items"))
