@@ -5,7 +5,7 @@ of ids is therefore transposed into planes, each holding the same byte or the sa
 compressed on its own with Zstandard. Planes above the block's largest id are all zero and aren't stored.
 
 A chunk is, in little-endian order: the number of ids (4 bytes), their CRC-32 (4), the bits per plane (1), the number
-of planes (1), each plane's compressed size (4), and then the planes from the lowest up.
+of planes (1), each plane's compressed size (4), the CRC-32 of all this (4), and then the planes from the lowest up.
 """
 
 import math
@@ -34,15 +34,15 @@ def encode_chunk(ids: np.ndarray, plane_bits: int, level: int) -> bytes:
     compressor = zstandard.ZstdCompressor(level=level)
     frames = [compressor.compress(plane.tobytes()) for plane in planes.T[:used]]
     header = HEADER.pack(len(ids), zlib.crc32(ids), plane_bits, used) + struct.pack(f"<{used}I", *map(len, frames))
-    return b"".join([header, *frames])
+    return b"".join([header, _seal(header), *frames])
 
 
 def read_chunk(stream: BinaryIO) -> np.ndarray:
     """The ids of the chunk at the stream's position, which moves on to the next chunk."""
     try:
-        count, checksum, plane_bits, used = HEADER.unpack(stream.read(HEADER.size))
+        count, checksum, plane_bits, sizes = _read_header(stream)
         planes = np.zeros((math.ceil(count * plane_bits / 8), 8 * ID_TYPE.itemsize // plane_bits), np.uint8)
-        for plane, size in enumerate(struct.unpack(f"<{used}I", stream.read(4 * used))):
+        for plane, size in enumerate(sizes):
             planes[:, plane] = np.frombuffer(zstandard.decompress(stream.read(size)), np.uint8)
     except (struct.error, zstandard.ZstdError) as error:
         raise DamagedChunk(f"The chunk can't be unpacked: {error}") from error
@@ -52,3 +52,17 @@ def read_chunk(stream: BinaryIO) -> np.ndarray:
     if zlib.crc32(ids) != checksum:
         raise DamagedChunk("The chunk's ids don't match its checksum")
     return ids
+
+
+def _read_header(stream: BinaryIO) -> tuple[int, int, int, tuple[int, ...]]:
+    """The header is checked first, since a damaged count or size could ask for gigabytes of memory."""
+    fixed = stream.read(HEADER.size)
+    count, checksum, plane_bits, used = HEADER.unpack(fixed)
+    sizes = stream.read(4 * used)
+    if stream.read(4) != _seal(fixed + sizes):
+        raise DamagedChunk("The chunk's header doesn't match its checksum")
+    return count, checksum, plane_bits, struct.unpack(f"<{used}I", sizes)
+
+
+def _seal(header: bytes) -> bytes:
+    return zlib.crc32(header).to_bytes(4, "little")
