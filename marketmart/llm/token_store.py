@@ -63,8 +63,9 @@ def write_token_store(
     ``plane_bits`` is 8 for byte planes or 1 for bit planes, and ``level`` is Zstandard's. There is a shard for each
     shuffle partition. ``folder`` must not hold a store yet, and must lie where PyArrow can write from every executor.
 
-    A null or empty text is stored as ``end_id`` alone. Null ids come first, and rows with the same id are all stored,
-    in the order of their texts. An empty table gives a store without chunks. Other columns are ignored.
+    A null or empty text is stored as ``end_id`` alone. Null ids come first. Rows with the same id are all stored,
+    ordered by how their texts begin and then by a hash of the whole text; if they are many, they fill several shards.
+    An empty table gives a store without chunks. Other columns are ignored.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("A plane holds 1 or 8 bits of each id, and a block at least one id")
@@ -80,8 +81,7 @@ def write_token_store(
             yield _write_shard(chain([first], blocks), shards, plane_bits, level)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    chunks = materialize(ordered.mapInArrow(write, from_arrow_schema(CHUNK)))
+    chunks = materialize(_in_stream_order(texts).mapInArrow(write, from_arrow_schema(CHUNK)))
     placed = accumulate(chunks, ["file", "byte_offset"], "n_ids")
     placed.selectExpr("running_total - n_ids AS start", *CHUNK.names).write.parquet(f"{folder}/index")
 
@@ -105,6 +105,16 @@ def read_token_store(spark: SparkSession, folder: str, start: int = 0, stop: int
     return ordered.mapInArrow(read, from_arrow_schema(STORED_DOCUMENT)).where(f"start >= {start} AND start < {stop}")
 
 
+def _in_stream_order(texts: DataFrame) -> DataFrame:
+    """Sort into ranges by a short key, as Spark collects a sample of the keys to choose the bounds.
+
+    Repeated rows are told apart by the partition that they come from, which a retried task finds unchanged.
+    """
+    tie = F.struct(F.substring("text", 1, 16), F.xxhash64("text"), F.spark_partition_id())
+    keyed = texts.withColumn("tie", tie)
+    return keyed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
+
+
 def _shard_folder(spark: SparkSession, folder: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", files.full_uri(spark, f"{folder}/shards"))
 
