@@ -4,14 +4,13 @@ Patterns find what has a fixed form. A skip-chain conditional random field then
 text together, so that a name which one sentence gives away ("Dr. Okafor") is also found where it stands alone.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from marketmart.llm.columns import whole_text
+from marketmart.llm.masking import mask_spans
 from marketmart.llm.personal_examples import bootstrap_examples
 from marketmart.llm.personal_patterns import Span
 from marketmart.llm.personal_tagger import LABELS, Tagger
@@ -66,18 +65,4 @@ def mask_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
     Spans that overlap become one mark, that of the first. Texts without a span stay as they are, null ones too.
     """
-
-    def mask(texts: pa.Array) -> pa.Array:
-        found = zip(texts, (matched + added for matched, added in tagger.tag(texts)), strict=True)
-        return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
-
-    return documents.withColumn("text", F.coalesce(map_texts(documents.sparkSession, mask, "string"), "text"))
-
-
-def _masked(text: str, spans: Sequence[Span]) -> str:
-    parts, position = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if start >= position:
-            parts += [text[position:start], f"[{kind.upper()}]"]
-        position = max(position, end)
-    return "".join([*parts, text[position:]])
+    return mask_spans(documents, lambda texts: (matched + added for matched, added in tagger.tag(texts)))

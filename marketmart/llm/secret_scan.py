@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
+from marketmart.llm.masking import mask_spans
 from marketmart.llm.workers import map_texts
 
 FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "verified": pa.bool_()}))
@@ -93,7 +94,19 @@ CHECKSUM_RULES = (
     SecretRule("wallet", ("xprv", "yprv", "zprv"), f"[xyz]prv[{BASE58}]{{107}}", checksum=base58check_holds),
     SecretRule("age", ("age-secret-key-1",), f"AGE-SECRET-KEY-1[{BECH32.upper()}]{{58}}", checksum=bech32_holds),
 )
-RULES = GENERIC_RULES + CHECKSUM_RULES
+# Secrets that their frame gives away. A body ends before the next keyword, so failed matches take linear time in all.
+KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?"
+FRAMED_RULES = (
+    SecretRule(
+        "private_key",
+        ("-----begin ",),
+        rf"-----BEGIN {KEY_LABEL}-----([^-]*(?:-(?!----)[^-]*)*)-----END {KEY_LABEL}-----",
+        min_length=64,
+        group=1,
+    ),
+    SecretRule("url_password", ("://",), r"://[\w.%+-]*:([\w.%+~!$&*=-]+)@", min_length=8, group=1),
+)
+RULES = GENERIC_RULES + CHECKSUM_RULES + FRAMED_RULES
 
 
 class SecretScanner:
@@ -142,6 +155,20 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> D
     return documents.withColumn("secrets", findings)
 
 
+def mask_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+    """Replace each finding of ``find_secrets`` in ``text`` by its kind, as in ``[PRIVATE_KEY]``.
+
+    Findings that overlap become one mark, that of the first. Texts without one stay as they are, null ones too, and so
+    do repeated rows and other columns.
+    """
+    rules = tuple(rules)
+
+    def find(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+        return [[finding[:3] for finding in _shared_scanner(rules).scan(text)] for text in texts.to_pylist()]
+
+    return mask_spans(documents, find)
+
+
 @lru_cache(maxsize=1)
 def _shared_scanner(rules: tuple[SecretRule, ...]) -> SecretScanner:
     return SecretScanner(rules)

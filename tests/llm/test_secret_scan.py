@@ -7,7 +7,7 @@ import zlib
 import pytest
 
 from marketmart.llm import queries
-from marketmart.llm.secret_scan import BASE58, BASE62, SecretScanner, bech32_holds, find_secrets
+from marketmart.llm.secret_scan import BASE58, BASE62, SecretScanner, bech32_holds, find_secrets, mask_secrets
 from tests.llm.support import (
     ODD_ROWS,
     assert_clashing_columns_survive,
@@ -50,6 +50,10 @@ def wallet_key():
     return in_base(int.from_bytes(payload + checksum, "big"), BASE58, 111)
 
 
+def key_block(label, body="MadeUp+/" * 10):
+    return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
+
+
 def test_anchored_matches_equal_a_full_scan():
     keywords = ["password", "PassWd", "secret", "token", "secretoken", "api_key", "APIKEY", "AKIA", "akia", "ſecret"]
     values = ["0123456789abcdef", "ABCDEFGH1234", "x", "deadbeef"]
@@ -78,6 +82,34 @@ def test_bech32_agrees_with_its_published_examples():
     assert not bech32_holds("A12UEL5M")
 
 
+@pytest.mark.parametrize("label", ["PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+def test_a_private_key_is_found_from_its_first_line_to_its_last(label):
+    key = key_block(label, "Proc-Type: 4,ENCRYPTED\n\n" + "MadeUp+/" * 10)
+    harmless = [key_block("PUBLIC KEY"), key_block(label, "<your key>"), f"-----BEGIN {label}-----"]
+    before = "\n".join([*harmless, ""])
+    assert SecretScanner().scan(before + key) == [("private_key", len(before), len(before + key), False)]
+
+
+def test_a_password_in_a_url_is_told_from_a_port():
+    scanner = SecretScanner()
+    assert scanner.scan("db://ada:madeup123@example.org/") == [("url_password", 2, 19, False)]
+    assert scanner.scan("https://example.org:8080/people/ada@example.org ftp://ada@example.org") == []
+
+
+def test_a_flood_of_unfinished_frames_hides_nothing():
+    flood, key = "-----BEGIN PRIVATE KEY----- a-b ://a:madeup123 " * 100_000, key_block("PRIVATE KEY")
+    assert SecretScanner().scan(flood + key) == [("private_key", len(flood), len(flood + key), False)]
+
+
+def test_masking_replaces_the_findings_and_nothing_else(spark):
+    leaky = (2**41, f"é token={'ab12' * 8} and\n{key_block('EC PRIVATE KEY')}\nend")
+    result = mask_secrets(with_clashing_columns(documents(spark, [*ODD_ROWS, leaky])))
+    assert_clashing_columns_survive(result)
+    expected = documents(spark, [*ODD_ROWS, (2**41, "é [ASSIGN] and\n[PRIVATE_KEY]\nend")])
+    assert rows_of(result, "doc_id", "text") == rows_of(expected, "doc_id", "text")
+    assert mask_secrets(documents(spark, [])).collect() == []
+
+
 def test_odd_rows_are_scanned_to_their_end(spark):
     rows = [*ODD_ROWS, (9, "é" * 2_000_000 + "token=madeup123"), (10, "a" * 300_000)]
     result = find_secrets(with_clashing_columns(documents(spark, rows), "secrets"))
