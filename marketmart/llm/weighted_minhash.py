@@ -1,13 +1,11 @@
 """Improved consistent weighted sampling (Ioffe, 2010), and the weighted Jaccard similarity that it estimates."""
 
-from functools import lru_cache
-
 import numpy as np
 
 from marketmart.llm.arrays import mix
 
-TABLE_BITS = 13
-ELEMENTS_AT_ONCE = 512
+# The draws for this many elements stay in the processor's cache. It changes no result.
+ELEMENTS_AT_ONCE = 64
 
 
 def weighted_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
@@ -23,13 +21,11 @@ def signature(elements: np.ndarray, weights: np.ndarray, samples: int) -> np.nda
     Every element has, for each sample, its own r and c from Gamma(2, 1) and its own uniform beta. They divide the
     logarithm of its weight into steps and give the step that it reaches a cost. The sample is the cheapest of these.
     """
-    all_r, all_log_c, all_beta = _random_tables(samples)
     columns = np.arange(samples)
     least, chosen = np.full(samples, np.inf), np.zeros(samples, np.uint64)
     for start in range(0, len(elements), ELEMENTS_AT_ONCE):
         keys = mix(elements[start : start + ELEMENTS_AT_ONCE])
-        rows = [((keys >> shift * TABLE_BITS) % 2**TABLE_BITS).astype(np.intp) for shift in range(3)]
-        r, log_c, beta = all_r[rows[0]], all_log_c[rows[1]], all_beta[rows[2]]
+        r, log_c, beta = _draws(keys, samples)
         step = np.floor(np.log(weights[start : start + ELEMENTS_AT_ONCE, None]) / r + beta)
         cost = log_c - r * (step - beta + 1)
         best = cost.argmin(axis=0)
@@ -44,10 +40,12 @@ def band_keys(elements: np.ndarray, weights: np.ndarray, bands: int, rows: int)
     return mix(samples).reshape(bands, rows).sum(axis=1).view(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _random_tables(samples: int) -> tuple[np.ndarray, ...]:
-    """The draws of r, log c and beta. An element picks a row of each by other bits of its hash, instead of drawing."""
-    cells = np.arange(1, 5 * 2**TABLE_BITS * samples + 1, dtype=np.uint64).reshape(5, -1, samples)
-    uniform = [((mix(part * np.uint64(0x9E3779B97F4A7C15)) >> 12) + 0.5) / 2**52 for part in cells]
-    tables = -np.log(uniform[0] * uniform[1]), np.log(-np.log(uniform[2] * uniform[3])), uniform[4]
-    return tuple(table.astype(np.float32) for table in tables)
+def _draws(keys: np.ndarray, samples: int) -> tuple[np.ndarray, ...]:
+    """r, log c and beta for each key and sample, from the SplitMix64 sequence that the whole key seeds.
+
+    The cheapest of n elements has a draw as rare as 1 in n, so elements can't share draws from a pool of fixed size.
+    """
+    strides = np.arange(1, 3 * samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    halves = mix(keys[:, None] + strides).view(np.uint32).reshape(len(keys), 6, samples)
+    uniform = [(halves[:, part] + 0.5) * 2.0**-32 for part in range(5)]
+    return -np.log(uniform[0] * uniform[1]), np.log(-np.log(uniform[2] * uniform[3])), uniform[4]

@@ -71,6 +71,25 @@ def test_samples_agree_as_often_as_the_sets_are_similar(size):
     assert np.abs(errors).max() < 0.11
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_samples_of_very_many_light_elements_hold_their_own_against_a_heavy_one(similarity):
+    size, chance = 500_000, np.random.default_rng(int(100 * similarity))
+    shared = chance.integers(2, 2**63, size).astype(np.uint64)
+    weights = np.append(np.ones(size), size * (1 / similarity - 1) / 2).astype(np.float32)
+    left, right = ((np.append(shared, np.uint64(own)), weights) for own in range(2))
+    assert weighted_jaccard(left, right) == pytest.approx(similarity)
+    assert np.mean(signature(*left, 120) == signature(*right, 120)) == pytest.approx(similarity, abs=0.1)
+
+
+def test_very_long_texts_just_above_the_threshold_are_paired(spark):
+    """Two texts share 500,000 words and end in words of their own, for similarities of 0.805 and 0.85."""
+    chance, vocabulary, texts = np.random.default_rng(1), np.array(prose(1, 5_000), object), []
+    for own in 51_000, 37_000:
+        shared = " ".join(chance.choice(vocabulary, 500_000))
+        texts += [" ".join([shared, *chance.choice(vocabulary, own)]) for _ in range(2)]
+    assert rows_of(group_near_copies(numbered(spark, texts)), "doc_id", "class_id") == [(n, n | 1) for n in range(4)]
+
+
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(threshold=0.7, bands=60, idf_power=1, tile_elements=2000)])
 def test_classes_equal_those_from_comparing_all_pairs(spark, as_if_large, likeness):
     texts = families()
