@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketmart.llm.columns import whole_text
 from marketmart.llm.masking import mask_spans
-from marketmart.llm.personal_examples import bootstrap_examples
+from marketmart.llm.personal_examples import NAME_CUES, SURE_NAME_CUES, bootstrap_examples
 from marketmart.llm.personal_patterns import Span
 from marketmart.llm.personal_tagger import LABELS, Tagger
 from marketmart.llm.workers import map_texts
@@ -41,7 +41,7 @@ def fit_tagger(
     sample = drawn.orderBy(draw, "spans").limit(max_documents).collect()
     if spans:
         return Tagger.fit([(text, [Span(s.kind, s.start, s.end) for s in marked]) for text, marked in sample])
-    return Tagger.fit(bootstrap_examples([row.text for row in sample], made_up))
+    return Tagger.fit(bootstrap_examples([row.text for row in sample], made_up), NAME_CUES, SURE_NAME_CUES)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:

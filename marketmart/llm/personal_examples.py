@@ -19,6 +19,11 @@ NAME_CUES = (
     *("Herr", "Herrn", "Frau", "ich heiße"),
     *("Señor", "Señora", "Sr.", "Sra.", "me llamo"),
 )
+# Those that announce a name even if it lacks its capital. The others also lead into phrases like "written by hand".
+SURE_NAME_CUES = (
+    *("Mr.", "Mr", "Mrs.", "Mrs", "Ms.", "Dr.", "Prof.", "my name is"),
+    *("Mme", "je m'appelle", "ich heiße", "Sr.", "Sra.", "me llamo"),
+)
 PHONE_CUES = ("phone", "Phone:", "Tel.", "Tel:", "call", "call me at", "mobile", "téléphone", "Telefon", "teléfono")
 
 # A # stands for any digit.

@@ -1,5 +1,6 @@
 """Tagging the personal data that only its context gives away, such as names and local telephone numbers."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,25 +14,66 @@ from marketmart.llm.skip_chain import Graph, SkipChainModel, fit_skip_chain
 
 LABELS = ("other", *KINDS, "name")
 PUNCTUATION = "\"'“”‘’«»()[]{}<>.,;:!?¿¡*"
+CONSPICUOUS = r"^\pP*\p{Lu}|[0-9@]"
+
+# A word is ordinary if this many training texts have it without a capital.
+ORDINARY_TEXTS = 5
 
 Example = tuple[str, Sequence[Span]]
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Which words without a capital, a digit or an at sign could be personal all the same.
+
+    They follow one of the ``sure_cues``, or one of the ``cues`` where the text or the script has no capitals, and are
+    not ``ordinary``. With ``every_word`` no such rule applies, and the field judges all words.
+    """
+
+    cues: Sequence[str] = ()
+    sure_cues: Sequence[str] = ()
+    ordinary: Sequence[str] = ()
+    every_word: bool = False
+
+    @classmethod
+    def fit(cls, examples: Sequence[Example], cues: Sequence[str], sure_cues: Sequence[str]) -> "Lexicon":
+        """Take every word if the examples label an inconspicuous one. Otherwise learn which are ordinary."""
+        marked = [word for text, spans in examples for _, start, end in spans for word in text[start:end].split()]
+        marked = pa.array(marked, pa.string())
+        if (_matches(marked, r"\pL") & ~_matches(marked, CONSPICUOUS)).any():
+            return cls(every_word=True)
+        uses = Counter(core for text, _ in examples for core in {word.strip(PUNCTUATION) for word in text.split()})
+        return cls(cues, sure_cues, sorted(core for core, texts in uses.items() if texts >= ORDINARY_TEXTS))
+
+
 class Tokens:
-    """The words of some texts that could be personal: those that start with a capital or hold a digit or an at sign.
+    """The words of some texts that could be personal.
 
-    All other words are fixed to the label ``other``. They still give context, but need no node in the graph.
+    Those that start with a capital, hold a digit or an at sign, or that the ``lexicon`` admits, each have a ``node`` in
+    the graph. A repeat of one in lower case shares the node of its first mention, and so its label, unless it is an
+    ordinary word ("Dr. May ... it may rain"). All other words are fixed to the label ``other`` and only give context.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, lexicon: Lexicon = Lexicon()) -> None:
         words = Words.of(texts)
-        possible = pc.match_substring_regex(words.distinct, r"^\pP*\p{Lu}|[0-9@]").to_numpy(zero_copy_only=False)
-        position = np.flatnonzero(possible[words.index])
-        spellings = words.distinct.filter(possible)
-        spelling = (np.cumsum(possible) - 1)[words.index[position]]
-        opened = pc.utf8_ltrim(spellings, PUNCTUATION)
+        opened = pc.utf8_ltrim(words.distinct, PUNCTUATION)
         cores = pc.replace_substring_regex(pc.utf8_rtrim(opened, PUNCTUATION), "['’]s$", "")
-        whole, rest, core = (pc.utf8_length(part).to_numpy()[spelling] for part in (spellings, opened, cores))
+        lowered = hash_strings(pc.utf8_lower(words.distinct))
+        identity = hash_strings(pc.replace_substring_regex(pc.utf8_lower(cores), r"[-.()/+]", ""))[words.index]
+        thing = identity + mix(words.owner.astype(np.uint64))
+
+        has_node = (_matches(words.distinct, CONSPICUOUS) | lexicon.every_word)[words.index]
+        ordinary = pc.is_in(cores, pa.array(lexicon.ordinary, pa.string())).to_numpy(zero_copy_only=False)
+        unusual = ~has_node & (_matches(cores, r"^\pL") & ~ordinary)[words.index]
+        caseless = _matches(cores, r"^\p{Lo}")[words.index] | ~_matches(texts, r"\p{Lu}")[words.owner]
+        cued = unusual & (_after(words, lowered, lexicon.sure_cues) | caseless & _after(words, lowered, lexicon.cues))
+        has_node |= cued
+        nodes = np.flatnonzero(has_node)
+        things, first, alike = np.unique(thing[nodes], return_index=True, return_inverse=True)
+        position = np.flatnonzero(has_node | unusual & pc.is_in(thing, pa.array(things)).to_numpy(zero_copy_only=False))
+        self.has_node, spelling = has_node[position], words.index[position]
+        self.node = np.where(self.has_node, np.cumsum(self.has_node) - 1, first[things.searchsorted(thing[position])])
+        whole, rest, core = (pc.utf8_length(part).to_numpy()[spelling] for part in (words.distinct, opened, cores))
 
         data, offsets = bytes_of(texts)
         inner_bytes = np.flatnonzero(data & 0xC0 == 0x80)
@@ -48,11 +90,13 @@ class Tokens:
         # Neighbours are chained unless punctuation or a line break parts them.
         adjacent = (np.diff(position) == 1) & (np.diff(self.owner) == 0) & (rest == core)[:-1]
         left = np.flatnonzero(adjacent & (data[words.start[position[1:]] - 1] == ord(" ")))
-        identity = hash_strings(pc.replace_substring_regex(pc.utf8_lower(cores), r"[-.()/+]", ""))[spelling]
-        thing = identity + mix(self.owner.astype(np.uint64))
-        _, first, alike = np.unique(thing, return_index=True, return_inverse=True)
-        features = _features(words, position, identity, _shapes(cores)[spelling], self.pattern_labels)
-        self.graph = Graph(features, np.stack([left, left + 1]), first[alike])
+        self.chain = np.stack([left, left + 1])
+
+        # After a cue, a word counts as it would with a capital.
+        used, spelling = np.unique(words.index[nodes], return_inverse=True)
+        shape = np.where(cued[nodes], _shapes(pa.array(["Aa"])), _shapes(cores.take(used))[spelling])
+        features = _features(words, lowered, nodes, identity[nodes], shape, self.pattern_labels[self.has_node])
+        self.graph = Graph(features, self.node[self.chain[:, self.has_node[self.chain].all(axis=0)]], first[alike])
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """The label of each token, given the spans of each text."""
@@ -66,7 +110,7 @@ class Tokens:
     def spans(self, labels: np.ndarray) -> list[list[Span]]:
         """The spans of each text, given the label of each token. Chained tokens with one label make one span."""
         spans: list[list[Span]] = [[] for _ in self.patterns]
-        left, right = self.graph.chain
+        left, right = self.chain
         continuing = set(right[(labels[left] == labels[right]) & (labels[right] > 0)].tolist())
         for token in np.flatnonzero(labels).tolist():
             of_text, origin = spans[self.owner[token]], self._text_start[self.owner[token]]
@@ -81,35 +125,58 @@ class Tagger:
 
     model: SkipChainModel
     min_probability: float = 0.8
+    lexicon: Lexicon = Lexicon()
 
     @classmethod
-    def fit(cls, examples: Sequence[Example]) -> "Tagger":
-        """Learn from texts with all their spans."""
-        tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
-        return cls(fit_skip_chain(tokens.graph, tokens.labels([spans for _, spans in examples]), len(LABELS)))
+    def fit(cls, examples: Sequence[Example], cues: Sequence[str] = (), sure_cues: Sequence[str] = ()) -> "Tagger":
+        """Learn from texts with all their spans. ``Lexicon`` explains the cues."""
+        lexicon = Lexicon.fit(examples, cues, sure_cues)
+        tokens = Tokens(pa.array([text for text, _ in examples], pa.string()), lexicon)
+        labels = tokens.labels([spans for _, spans in examples])[tokens.has_node]
+        return cls(fit_skip_chain(tokens.graph, labels, len(LABELS)), lexicon=lexicon)
 
     def tag(self, texts: pa.Array) -> list[tuple[list[Span], list[Span]]]:
         """For each text, the spans of the patterns and those that the field adds outside them."""
-        tokens = Tokens(texts)
-        marginals = self.model.marginals(tokens.graph)
+        tokens = Tokens(texts, self.lexicon)
+        marginals = self.model.marginals(tokens.graph)[tokens.node]
         believed = (marginals.max(axis=1) >= self.min_probability) & (tokens.pattern_labels == 0)
         return list(zip(tokens.patterns, tokens.spans(marginals.argmax(axis=1) * believed), strict=True))
 
 
+def _matches(values: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(values, pattern).to_numpy(zero_copy_only=False)
+
+
+def _after(words: Words, lowered: np.ndarray, cues: Sequence[str]) -> np.ndarray:
+    """Whether each word directly follows one of the cues, in any case, in its own text."""
+    spoken, follows = lowered[words.index], np.zeros(len(words.index), bool)
+    for cue in cues:
+        parts = hash_strings(pa.array(cue.lower().split()))
+        starts = np.flatnonzero(spoken[: -len(parts)] == parts[0])
+        for step, part in enumerate(parts):
+            starts = starts[spoken[starts + step] == part]
+        follows[starts[words.owner[starts] == words.owner[starts + len(parts)]] + len(parts)] = True
+    return follows
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
-    """A hash of each word's runs of small letters and of capitals, its digits, and whether alone it fits a pattern."""
+    """A hash of each word's runs of letters of one case or none, its digits, and whether alone it fits a pattern."""
     fits = np.zeros(len(words), np.uint64)
     for number in np.flatnonzero(pc.match_substring_regex(words, "[0-9-]{13}")):
         fits[number] = bool(pattern_spans(words[number].as_py()))
-    for pattern, mark in (r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-9]", "9"):
+    for pattern, mark in (r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\p{Lo}[\p{Lo}\p{Lm}\pM]*", "x"), ("[0-9]", "9"):
         words = pc.replace_substring_regex(words, pattern, mark)
     return hash_strings(words) + fits
 
 
 def _features(
-    words: Words, position: np.ndarray, identity: np.ndarray, shape: np.ndarray, pattern_labels: np.ndarray
+    words: Words,
+    lowered: np.ndarray,
+    position: np.ndarray,
+    identity: np.ndarray,
+    shape: np.ndarray,
+    pattern_labels: np.ndarray,
 ) -> np.ndarray:
-    lowered = hash_strings(pc.utf8_lower(words.distinct))
     shapes = np.zeros(len(words.index), np.uint64)
     shapes[position] = shape
 

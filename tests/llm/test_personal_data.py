@@ -100,6 +100,35 @@ def test_one_cue_labels_the_other_mentions_in_its_text_only(tagger):
     assert [len(spans) for _, spans in in_one_batch] == [1, 0, 0, 0]
 
 
+def test_a_repeat_in_lower_case_gets_the_label_of_its_name(tagger):
+    assert added(tagger, "We met Dr. Ada Okafor, so ask okafor or (ada okafor).") == [
+        ("name", "Ada Okafor"),
+        ("name", "okafor"),
+        ("name", "ada okafor"),
+    ]
+    assert [len(spans) for _, spans in tagger.tag(pa.array(["Dr. Okafor", "ask okafor", "dr.", "ada"]))] == [1, 0, 0, 0]
+
+
+def test_a_cue_gives_away_a_name_without_a_capital(tagger):
+    assert added(tagger, "dear okafor, we met okafor's team") == [("name", "okafor")] * 2
+    assert added(tagger, "Hello, my name is okafor.") == [("name", "okafor")]
+    assert added(tagger, "Dear שרה, we met שרה") == [("name", "שרה")] * 2
+
+
+def test_ordinary_words_near_cues_and_names_stay(tagger):
+    assert added(tagger, "It was written by hand.") == added(tagger, "it was written by the team") == []
+    assert added(tagger, "Visited twice. Dr. Okafor visited us.") == [("name", "Okafor")]
+    assert added(tagger, "We met Dr. To, and went to town.") == [("name", "To")]
+
+
+@pytest.mark.parametrize(("letters", "name"), [("bdko", "quill"), ("אבגד", "שרה")])
+def test_hand_made_labels_teach_names_without_capitals(spark, letters, name):
+    people = map("".join, itertools.product(letters, repeat=3))
+    rows = [(f"ask agent {person} about {person * 2}", [("name", 10, 13)]) for person in people]
+    labelled = frame(spark, "text string, marked array<struct<kind: string, start: int, end: int>>", rows)
+    assert added(fit_tagger(labelled, "marked"), f"ask agent {name} about {name[::-1]}") == [("name", name)]
+
+
 def test_similar_numbers_share_their_label(tagger):
     text = "Order 555-0188 is late, so call 202-555-0134 today. Again: 202.555.0134."
     assert added(tagger, text) == [("phone", "202-555-0134"), ("phone", "202.555.0134")]
