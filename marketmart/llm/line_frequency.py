@@ -26,8 +26,9 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line goes if it is in more than ``max_documents`` of its host's documents and also in more than ``max_share`` of
-    them. The count protects small hosts, and the share keeps the rule the same as a host grows. A document is depleted
-    if such lines hold more than ``max_removed_share`` of its normalised characters. ``text_signals`` explains the rest.
+    them. The count protects small hosts, and the share raises the limit as a host grows, but not beyond ``ceiling``
+    documents: the footer of one section of a large host is boilerplate too. A document is depleted if such lines hold
+    more than ``max_removed_share`` of its normalised characters. ``text_signals`` explains the rest.
     """
 
     max_documents: int = 4
@@ -35,6 +36,7 @@ class QualityLimits:
     max_removed_share: float = 0.5
     min_words: int = 20
     max_repeat_percent: int = 30
+    ceiling: int = 100
 
 
 def judge_quality(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -87,7 +89,8 @@ def _losses(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     hosts = lines.groupBy("host").agg(documents.alias("of_host"))
     counts = lines.groupBy("host", "line").agg(documents.alias("with_line"))
     frequent = lookup(counts.where(F.col("with_line") > limits.max_documents), hosts, "host")
-    frequent = frequent.where(F.col("with_line") > limits.max_share * F.col("of_host")).select("host", "line")
+    allowed = F.least(limits.max_share * F.col("of_host"), F.lit(limits.ceiling))
+    frequent = frequent.where(F.col("with_line") > allowed).select("host", "line")
     removed = lookup(lines, frequent, ["host", "line"], "semi").drop("line").distinct()
     return removed.groupBy(*DOCUMENT).agg(
         F.collect_list("number").alias("removed"), (F.sum("chars") / F.max("all_chars")).alias("removed_share")

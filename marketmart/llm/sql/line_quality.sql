@@ -25,7 +25,7 @@ counted_lines AS (
     SELECT *,
            count(DISTINCT content) OVER (PARTITION BY source, normalized) AS with_line,
            count(DISTINCT content) FILTER (normalized != '') OVER (PARTITION BY source) AS of_host,
-           normalized != '' AND with_line > 4 AND with_line > 0.01 * of_host AS is_removed
+           normalized != '' AND with_line > 4 AND (with_line > 0.01 * of_host OR with_line > 100) AS is_removed
     FROM text_lines
 ),
 line_totals AS (

@@ -67,6 +67,15 @@ def test_the_share_limit_grows_with_the_host(spark):
     ]
 
 
+def test_a_line_of_many_documents_goes_however_large_its_host_is(spark):
+    rows = [(n, body(n, 3) + "\nSubscribe" * (n < 100) + "\nCookies" * (n < 101), "shop") for n in range(12_000)]
+    judged = judge_quality(sourced(spark, rows))
+    assert rows_of(judged.where("doc_id IN (0, 100)"), "doc_id", "clean_text") == [
+        (0, f"{body(0, 3)}\nSubscribe"),
+        (100, body(100, 3)),
+    ]
+
+
 def test_copies_of_a_text_do_not_delete_each_other(spark):
     assert keep_quality(sourced(spark, [(n, body(1), "shop") for n in range(50)])).count() == 50
 
