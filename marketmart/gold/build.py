@@ -1,28 +1,33 @@
 """Storing a whole star in one go. ``plans.rebuild`` does the same with a gate, a restart and a publication."""
 
+from dataclasses import replace
+
 from marketmart.gold.dimensions import DIMENSIONS, dimension
 from marketmart.gold.fact import FACT, ITEM_COLUMNS, fact_order_items
 from marketmart.rules import Calendar
 from marketmart.session import map_concurrently
-from marketmart.sources.scratch import materialize, scratch_folder
-from marketmart.sources.tables import Frames, LoadRecord, TableFolder, Tables
+from marketmart.silver.clean import Silver
+from marketmart.sources.scratch import materialize
+from marketmart.sources.tables import Frames, TableFolder, Tables
 
 
 def build_gold(silver: Tables, gold: TableFolder, calendar: Calendar = Calendar()) -> int:
     """Replace the five dimensions and the fact in ``gold``, and return the number of Silver items.
 
-    Silver need not be stored. Its items are cleaned, and counted on the way, while the dimensions are built.
+    Silver need not be stored. Its items are counted while the dimensions are built.
     """
     spark = gold.spark
-    stored = TableFolder(spark, scratch_folder(spark, "silver"))
-    # The only Silver table that is read more than once.
+    if isinstance(silver, Silver):
+        silver = replace(silver, find_repeats_first=True)
+    # The only Silver table that several dimensions read.
     silver = Frames({"geolocation": materialize(silver.read("geolocation"))}, silver)
+    items = silver.read("order_items", *ITEM_COLUMNS)
 
-    def store(name: str) -> LoadRecord:
+    def prepare(name: str) -> int:
         if name in DIMENSIONS:
-            return gold.overwrite(name, dimension(spark, silver, name, calendar))
-        return stored.overwrite(name, silver.read(name, *ITEM_COLUMNS))
+            return gold.overwrite(name, dimension(spark, silver, name, calendar)).row_count
+        return items.count()
 
-    records = map_concurrently(spark, store, ["order_items", *DIMENSIONS])
-    gold.overwrite(FACT, fact_order_items(Frames({"order_items": stored.read("order_items")}, silver), gold, calendar))
-    return records["order_items"].row_count
+    counts = map_concurrently(spark, prepare, ["order_items", *DIMENSIONS])
+    gold.overwrite(FACT, fact_order_items(Frames({"order_items": items}, silver), gold, calendar))
+    return counts["order_items"]

@@ -4,11 +4,12 @@ Order-level values repeat on each item. So means over the fact weigh an order by
 ``total_payment_value`` must be taken once per order, never summed over items.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.ids import pack_id, unpack_id
 from marketmart.functions.numbers import MONEY_TOTAL
 from marketmart.functions.times import date_key
 from marketmart.gold.dimensions import MEMBER_KINDS, members
@@ -44,6 +45,9 @@ FACT_TYPES = {
 
 ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
 
+# The ids that go through the joins in packed form. Sellers are few, so their ids are seldom shuffled.
+_PACKED_IDS = ("order_id", "customer_id", "product_id")
+
 # The folders into which the published fact is divided. Within them it is sorted by day.
 FACT_PARTITIONS = {"year": "int(order_date_key DIV 10000)", "month": "int(order_date_key DIV 100 % 100)"}
 
@@ -53,13 +57,14 @@ REJECTION_REASONS = ("missing_order", "missing_customer", "missing_seller", "mis
 
 def fact_order_items(silver: Tables, dimensions: Tables, calendar: Calendar) -> DataFrame:
     """Build the fact, taking the keys from ``dim_customer``, ``dim_seller`` and ``dim_product``."""
-    orders = _order_values(silver).where(calendar.contains(PURCHASED))
-    return _fact_columns(match_items(_items(silver), orders, _keys(dimensions)))
+    orders = _orders(silver).where(calendar.contains(PURCHASED))
+    return _fact_columns(match_items(_items(silver), orders, _keys(dimensions), details=_order_details(silver)))
 
 
 def screen_items(silver: Tables, dimensions: Tables, calendar: Calendar) -> DataFrame:
     """Every Silver item with the fact's columns as far as they are known, and the ``reason`` it is rejected for."""
-    return _fact_columns(_match_all(_items(silver), _order_values(silver), _keys(dimensions), calendar), "reason")
+    matched = _match_all(_items(silver), _orders(silver), _keys(dimensions), calendar, _order_details(silver))
+    return _fact_columns(matched, "reason")
 
 
 def item_outcomes(silver: Tables, calendar: Calendar) -> DataFrame:
@@ -70,20 +75,38 @@ def item_outcomes(silver: Tables, calendar: Calendar) -> DataFrame:
     return _match_all(items, orders, known, calendar).select("order_id", "order_item_id", "price", "reason")
 
 
-def match_items(items: DataFrame, orders: DataFrame, known: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def match_items(
+    items: DataFrame,
+    orders: DataFrame,
+    known: Mapping[str, DataFrame],
+    how: str = "inner",
+    details: Sequence[DataFrame] = (),
+) -> DataFrame:
     """Join items to their orders and to the ``known`` customers, sellers and products.
 
     Customers meet the orders, of which there are fewer than items. Orders are joined last, so their many
-    columns cross the network once instead of with every join of the items.
+    columns cross the network once instead of with every join of the items. For the same reason, orders get
+    their ``details``, tables with at most one row per order, only after they have met the customers.
     """
     for kind in ("seller", "product"):
         items = lookup(items, known[kind], f"{kind}_id", how)
-    return lookup(items, lookup(orders, known["customer"], "customer_id", how), "order_id", how)
-
-
-def _match_all(items: DataFrame, orders: DataFrame, known: Mapping[str, DataFrame], calendar: Calendar) -> DataFrame:
+    orders = lookup(orders, known["customer"], "customer_id", how)
+    for detail in details:
+        # No key is hot on either side, so a plain join can reuse the shuffle of the aggregate before it.
+        orders = orders.join(detail, "order_id", "left")
+    return lookup(items, orders, "order_id", how)
+
+
+def _match_all(
+    items: DataFrame,
+    orders: DataFrame,
+    known: Mapping[str, DataFrame],
+    calendar: Calendar,
+    details: Sequence[DataFrame] = (),
+) -> DataFrame:
     marked = {kind: rows.withColumn(f"_has_{kind}", F.lit(True)) for kind, rows in {"order": orders, **known}.items()}
-    return match_items(items, marked["order"], marked, "left").withColumn("reason", _rejection_reason(calendar))
+    matched = match_items(items, marked["order"], marked, "left", details)
+    return matched.withColumn("reason", _rejection_reason(calendar))
 
 
 def _rejection_reason(calendar: Calendar) -> Column:
@@ -92,19 +115,26 @@ def _rejection_reason(calendar: Calendar) -> Column:
 
 
 def _items(silver: Tables) -> DataFrame:
-    return silver.read("order_items", *ITEM_COLUMNS)
+    return _packed(silver.read("order_items", *ITEM_COLUMNS))
+
 
+def _orders(silver: Tables) -> DataFrame:
+    return with_delivery_features(_packed(silver.read("orders"))).withColumn("order_date_key", date_key(PURCHASED))
 
-def _order_values(silver: Tables) -> DataFrame:
-    """All three sides have one row per order, so no key is hot and plain joins can reuse the aggregates' shuffles."""
-    orders = with_delivery_features(silver.read("orders")).withColumn("order_date_key", date_key(PURCHASED))
-    scores = latest_reviews(silver.read("reviews")).select("order_id", "review_score")
-    return orders.join(scores, "order_id", "left").join(payment_summary(silver.read("payments")), "order_id", "left")
+
+def _order_details(silver: Tables) -> list[DataFrame]:
+    reviews, payments = (_packed(silver.read(name)) for name in ("reviews", "payments"))
+    return [latest_reviews(reviews).select("order_id", "review_score"), payment_summary(payments)]
 
 
 def _keys(dimensions: Tables) -> dict[str, DataFrame]:
-    return {kind: dimensions.read(f"dim_{kind}", f"{kind}_id", f"{kind}_key") for kind in MEMBER_KINDS}
+    return {kind: _packed(dimensions.read(f"dim_{kind}", f"{kind}_id", f"{kind}_key")) for kind in MEMBER_KINDS}
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: pack_id(name) for name in _PACKED_IDS if name in rows.columns})
 
 
 def _fact_columns(rows: DataFrame, *extra: str) -> DataFrame:
+    rows = rows.withColumn("order_id", unpack_id("order_id"))
     return rows.selectExpr(*(f"CAST({name} AS {type_name})" for name, type_name in FACT_TYPES.items()), *extra)

@@ -1,12 +1,16 @@
 """Reducing a table to one whole row per key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.sources.schemas import quoted
+from marketmart.sources.scratch import materialize, release
+
+# The most key hashes, of eight bytes each, that are sent to every executor.
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -28,6 +32,22 @@ def keep_least_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(rows, key, order) if order else rows.distinct()
 
 
+def reduce_repeated_keys(rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as ``reduce(rows)``, for a ``reduce`` that works key by key and leaves a key's only row as it is.
+
+    A first pass, which runs at once, shuffles only a hash of each key. Rows whose hash occurs once then stay where
+    they are, and the others go through ``reduce``, which compares the keys themselves. If too many hashes repeat to
+    broadcast them, all rows do. ``rows`` is read three times, so it should be a stored table.
+    """
+    key_hash = F.xxhash64(*key)
+    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash"))
+    if repeated.count() > MAX_BROADCAST_HASHES:
+        release(repeated)
+        return reduce(rows)
+    single, shared = (rows.join(F.broadcast(repeated), key_hash == F.col("_hash"), how) for how in ("anti", "semi"))
+    return single.unionByName(reduce(shared))
+
+
 def drop_streamed_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let only the first row of each key through a stream, however many batches later its copies come.
 

@@ -1,12 +1,17 @@
 """What a load changes for readers: the difference between two releases of the star."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.ids import pack_id, unpack_id
 from marketmart.functions.numbers import MONEY_TOTAL
 from marketmart.gold.dimensions import MEMBER_KINDS
-from marketmart.gold.fact import FACT_TYPES
-from marketmart.gold.star import StoredStar
+from marketmart.gold.fact import FACT, FACT_TYPES
+from marketmart.operators.joins import lookup, union_all
+from marketmart.session import map_concurrently
+from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import Tables
 
 ITEM = ["order_id", "order_item_id"]
@@ -15,6 +20,10 @@ ITEM = ["order_id", "order_item_id"]
 _NATURAL_IDS = {f"{kind}_key": f"{kind}_id" for kind in MEMBER_KINDS}
 COMPARED = sorted(_NATURAL_IDS.get(name, name) for name in FACT_TYPES if name not in ITEM)
 
+# An order's items are shuffled in runs of this many. The values that they repeat then compress away, and a huge order
+# still spreads over all tasks.
+_RUN_LENGTH = 16
+
 
 def compare_releases(old: Tables, new: Tables) -> DataFrame:
     """One row per sold item that differs between two sets of stored Gold tables, neither of which is changed.
@@ -22,17 +31,22 @@ def compare_releases(old: Tables, new: Tables) -> DataFrame:
     ``change`` is added, removed or changed; in the last case ``changed_columns`` lists where. Null equals null.
     ``revenue_change`` adds up to the difference in total revenue.
     """
-    before, after = (
-        StoredStar(gold).items(*ITEM, *COMPARED).select(*ITEM, F.struct(*COMPARED).alias(side))
-        for side, gold in (("old", old), ("new", new))
-    )
+    releases, spark = {"old": old, "new": new}, old.read(FACT).sparkSession
+    # Stored, so that Spark knows their size and shuffles the facts only for a dimension in which many keys shifted.
+    shifts = map_concurrently(spark, lambda kind: materialize(_key_shifts(releases, kind)), MEMBER_KINDS)
+    before, after = (_comparable_items(gold, side, shifts) for side, gold in releases.items())
+    # Written as an equality, the last condition would become part of the partitioning and scatter the runs.
+    same_item = "old_order = new_order AND old_run = new_run AND old_item >= new_item AND old_item <= new_item"
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in COMPARED)
     return (
-        before.join(after, ITEM, "full")
+        before.join(after, F.expr(same_item), "full")
         .where("old IS DISTINCT FROM new")
         .withColumn("change", F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' END"))
+        .withColumn("packed_order", F.coalesce("old_order", "new_order"))
+        .withColumn("order_id", unpack_id("packed_order"))
         .selectExpr(
-            *ITEM,
+            "order_id",
+            "coalesce(old_item, new_item) AS order_item_id",
             "coalesce(change, 'changed') AS change",
             f"if(change IS NULL, concat_ws(', ', {differing}), NULL) AS changed_columns",
             "old.order_date_key AS old_date_key",
@@ -40,3 +54,42 @@ def compare_releases(old: Tables, new: Tables) -> DataFrame:
             f"CAST(zeroifnull(new.price) - zeroifnull(old.price) AS {MONEY_TOTAL}) AS revenue_change",
         )
     )
+
+
+def _key_shifts(releases: Mapping[str, Tables], kind: str) -> DataFrame:
+    """The keys of either ``side`` that can't be compared as they are.
+
+    ``common_key`` is the new release's key for the same id, and null if it has none. An orphan is a key of the fact
+    that its own dimension lacks.
+    """
+    key, members, orphans = f"{kind}_key", [], []
+    for side, gold in releases.items():
+        dimension, label = gold.read(f"dim_{kind}", key, f"{kind}_id"), F.lit(side).alias("side")
+        members.append(dimension.select(key, pack_id(f"{kind}_id").alias("member"), label))
+        uses = gold.read(FACT).selectExpr(key, "false AS is_known").union(dimension.selectExpr(key, "true"))
+        known = uses.groupBy(key).agg(F.expr("bool_or(is_known) AS is_known"))
+        orphans.append(known.where("NOT is_known").select(key, label))
+    common = f"min(if(side = 'new', {key}, NULL)) OVER (PARTITION BY member) AS common_key"
+    shifted = union_all(members).selectExpr("side", key, common, "false AS is_orphan")
+    unknown = union_all(orphans).selectExpr("side", key, "NULL AS common_key", "true AS is_orphan")
+    return shifted.where(f"{key} IS DISTINCT FROM common_key").unionByName(unknown)
+
+
+def _comparable_items(gold: Tables, side: str, shifts: Mapping[str, DataFrame]) -> DataFrame:
+    """The items of a star. In place of each member's id stands a number that is equal exactly when the ids are."""
+    rows = gold.read(FACT)
+    for kind in MEMBER_KINDS:
+        key = f"{kind}_key"
+        rows = (
+            lookup(rows, shifts[kind].where(F.col("side") == side).drop("side"), key, "left")
+            .where(f"{key} IS NOT NULL AND is_orphan IS NOT TRUE")
+            .withColumn(f"{kind}_id", F.expr(f"if(is_orphan IS NULL, {key}, common_key)"))
+            .drop(key, "common_key", "is_orphan")
+        )
+    run = f"coalesce(try_cast(order_item_id AS bigint) DIV {_RUN_LENGTH}, xxhash64(order_item_id))"
+    return rows.select(
+        pack_id("order_id").alias(f"{side}_order"),
+        F.col("order_item_id").alias(f"{side}_item"),
+        F.expr(run).alias(f"{side}_run"),
+        F.struct(*COMPARED).alias(side),
+    )

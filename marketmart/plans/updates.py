@@ -1,7 +1,7 @@
 """Applying the later feeds: during a rebuild, or without one to stored orders and a stored fact."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +43,17 @@ class SilverWithFeeds:
             raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {list(FEEDS)}")
 
     def read(self, name: str, *columns: str) -> DataFrame:
+        silver = Silver(self.raw, find_repeats_first=True)
         if name == "orders" and "order_updates" in self.paths:
-            updates, orders = self._feed("order_updates"), Silver(self.raw).read(name)
+            updates, orders = self._feed("order_updates"), silver.read(name)
             newest = type_times(newest_updates(updates), name).select(*SOURCES[name].types)
             untouched = lookup(orders, updates.select("order_id").distinct(), "order_id", "anti")
             return project(untouched.unionByName(newest, allowMissingColumns=True), columns)
         if name == "reviews" and "review_files" in self.paths:
             landed = valid_records(parse_review_files(self._feed("review_files"))).drop("file_name")
             reviews = self.raw.read(name).unionByName(landed, allowMissingColumns=True)
-            return Silver(Frames({name: reviews})).read(name, *columns)
-        return Silver(self.raw).read(name, *columns)
+            return replace(silver, raw=Frames({name: reviews})).read(name, *columns)
+        return silver.read(name, *columns)
 
     def _feed(self, name: str) -> DataFrame:
         return self.spark.read.schema(FEEDS[name].schema).parquet(self.paths[name], recursiveFileLookup=True)

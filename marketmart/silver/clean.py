@@ -1,13 +1,14 @@
 """Typing and deduplicating the exports. No row is filtered out for its values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions.times import parse_timestamp
-from marketmart.operators.dedupe import keep_least_version
+from marketmart.operators.dedupe import keep_least_version, reduce_repeated_keys
 from marketmart.silver.geolocation import clean_geolocation
 from marketmart.sources.schemas import EXPORTS
 from marketmart.sources.tables import RawTables, Tables, project
@@ -28,10 +29,14 @@ class Silver:
     """The nine Silver tables, cleaned on demand from ``raw``, which may be Bronze or the exports themselves.
 
     With ``strict_times``, an unreadable time fails the job instead of becoming null.
+
+    With ``find_repeats_first``, reading a table starts a pass over its keys, and only rows that share one are shuffled.
+    The rows are the same. It pays for loads, which want most columns, and not for reports that want a few.
     """
 
     raw: Tables
     strict_times: bool = False
+    find_repeats_first: bool = False
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> "Silver":
@@ -45,10 +50,15 @@ class Silver:
         key = list(EXPORTS[name].key)
         if name in VERSIONED_TABLES:
             deciding = project(rows, _leading_columns(rows.columns, [*key, *columns]) if columns else ())
-            return project(keep_least_version(type_times(deciding, name, strict=self.strict_times), key), columns)
-        distinct = project(rows, list(dict.fromkeys([*key, *columns])) if columns else ()).distinct()
+            versions = type_times(deciding, name, strict=self.strict_times)
+            return project(self._reduce(versions, key, partial(keep_least_version, key=key)), columns)
+        copies = project(rows, list(dict.fromkeys([*key, *columns])) if columns else ())
+        distinct = self._reduce(copies, key, lambda some: some.distinct())
         return type_times(project(distinct, columns), name, strict=self.strict_times)
 
+    def _reduce(self, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return reduce_repeated_keys(rows, key, reduce) if self.find_repeats_first else reduce(rows)
+
 
 def _leading_columns(columns: list[str], wanted: Sequence[str]) -> list[str]:
     """The columns up to the last wanted one.

@@ -79,7 +79,8 @@ class TableFolder:
         """Replace a table's rows and schema. The rows are counted as they are written, not in a second pass."""
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.format(self.table_format)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        # Ids make up most of every table. Zstandard halves hexadecimal text, which Snappy leaves as it is.
+        writer = writer.mode("overwrite").options(partitionOverwriteMode="static", compression="zstd")
         writer.save(self.path(name), partitionBy=list(partition_by) or None)
         record = LoadRecord(written.get["rows"], self.table_format, rows.schema.jsonValue(), notes)
         files.write_record(self.spark, self._record_path(name), asdict(record))
