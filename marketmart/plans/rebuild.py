@@ -19,7 +19,7 @@ from marketmart.session import map_concurrently
 from marketmart.sources import files
 from marketmart.sources.csv_files import CsvExports
 from marketmart.sources.schemas import SOURCES
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import store_result
 from marketmart.sources.tables import Frames, RawTables
 
 log = logging.getLogger(__name__)
@@ -131,7 +131,8 @@ class Rebuild:
         @cache
         def screened() -> DataFrame:
             defects = (F.when(F.expr(condition), defect) for defect, condition in ROW_DEFECTS.items())
-            return materialize(screen_items(*inputs).withColumn("reason", F.coalesce("reason", *defects)))
+            items = screen_items(*inputs).withColumn("reason", F.coalesce("reason", *defects))
+            return store_result("screened_items", items)
 
         def fact() -> DataFrame:
             rows = screened().where("reason IS NULL").drop("reason") if self._quarantine else fact_order_items(*inputs)

@@ -12,10 +12,15 @@ from marketmart.sources.schemas import quoted
 from marketmart.sources.tables import TableFolder
 
 ORDER_LINES = "order_lines"
+# A dimension has one key per id, so items are grouped by the short keys before the ids are looked up.
 ORDER_LINES_SQL = """
-    SELECT order_id, product_id, seller_id, count(*) AS quantity, sum(price) AS revenue, sum(freight_value) AS freight
-    FROM ({fact}) JOIN ({products}) USING (product_key) JOIN ({sellers}) USING (seller_key)
-    GROUP BY order_id, product_id, seller_id
+    SELECT order_id, product_id, seller_id, quantity, revenue, freight
+    FROM (
+        SELECT order_id, product_key, seller_key,
+            count(*) AS quantity, sum(price) AS revenue, sum(freight_value) AS freight
+        FROM ({fact})
+        GROUP BY order_id, product_key, seller_key
+    ) JOIN ({products}) USING (product_key) JOIN ({sellers}) USING (seller_key)
 """
 
 

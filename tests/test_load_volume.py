@@ -1,6 +1,7 @@
 """How many bytes the loads move, and that saving them changes no row. All ids and rows here are made up."""
 
 import hashlib
+import re
 from contextlib import suppress
 from functools import partial
 from pathlib import Path
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from marketmart.functions.ids import pack_id, unpack_id
 from marketmart.gold.dimensions import MEMBER_KINDS
 from marketmart.gold.fact import FACT, FACT_TYPES
+from marketmart.gold.star import StoredStar
 from marketmart.operators import dedupe
 from marketmart.plans.releases import compare_releases
+from marketmart.plans.sql_names import ORDER_LINES_SQL
 from marketmart.plans.updates import SilverWithFeeds
+from marketmart.reports.sales import item_quantities
 from marketmart.sources.tables import Frames
 from tests.marketplace import item, raw_frames
-from tests.support import frame, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_table, executed_plan, frame, rows_of, settings
 
 ITEMS = 6000
 
@@ -102,3 +106,13 @@ def test_shifted_keys_are_no_change_but_an_unshifted_one_then_is(spark):
         ("1", "removed", None),
         ("2", "removed", None),
     ]
+
+
+def test_order_lines_are_grouped_by_keys_and_not_by_ids(spark):
+    gold = star(spark, seller_key="id % 2", price="nullif(id % 5, 0)")
+    tables = {"fact": FACT, "products": "dim_product", "sellers": "dim_seller"}
+    statement = ORDER_LINES_SQL.format(**{part: f"SELECT * FROM {{{part}}}" for part in tables})
+    with settings(spark, AS_IF_LARGE):
+        lines = spark.sql(statement, **{part: gold.read(name) for part, name in tables.items()})
+        assert not re.search(r"Exchange hashpartitioning\(.*(product|seller)_id", executed_plan(lines))
+    assert_same_table(lines, item_quantities(StoredStar(gold)))
