@@ -20,9 +20,9 @@ REVIEW_REPAIRS = "review_repairs"
 
 
 def export_csv(spark: SparkSession, tables: Tables, folder: str) -> CsvExports:
-    """Write the nine source tables into ``folder`` as CSV, under the names that a load expects."""
+    """Write the nine source tables into ``folder`` as gzipped CSV, under the names that a load expects."""
     exports = CsvExports(spark, folder)
-    map_concurrently(spark, lambda name: write_csv(tables.read(name), exports.path(name)), SOURCES)
+    map_concurrently(spark, lambda name: write_csv(tables.read(name), exports.path(name), compress=True), SOURCES)
     return exports
 
 

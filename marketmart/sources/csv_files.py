@@ -28,10 +28,13 @@ DIALECT = {
 
 MALFORMED = "malformed_record"
 
+# A compressed file is read by a single task, so each is kept small.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 100_000}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files. Null and empty text both become an empty field."""
-    rows.write.options(**DIALECT).csv(path)
+
+def write_csv(rows: DataFrame, path: str, *, compress: bool = False) -> None:
+    """Write a new folder of CSV files, plain or gzipped. Null and empty text both become an empty field."""
+    rows.write.options(**DIALECT, **(COMPRESSED if compress else {})).csv(path)
 
 
 def read_csv(

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from marketmart.bronze.ingest import export_csv
 from marketmart.functions.ids import pack_id, unpack_id
 from marketmart.gold.dimensions import MEMBER_KINDS
 from marketmart.gold.fact import FACT, FACT_TYPES
@@ -116,3 +117,13 @@ def test_order_lines_are_grouped_by_keys_and_not_by_ids(spark):
         lines = spark.sql(statement, **{part: gold.read(name) for part, name in tables.items()})
         assert not re.search(r"Exchange hashpartitioning\(.*(product|seller)_id", executed_plan(lines))
     assert_same_table(lines, item_quantities(StoredStar(gold)))
+
+
+def test_exports_are_compressed_into_several_files_and_read_back_whole(spark, tmp_path):
+    names = spark.range(0, 100_001, numPartitions=1).selectExpr(
+        "string(id) AS product_category_name", "'lamps,' || char(10) || 'shades' AS product_category_name_english"
+    )
+    exports = export_csv(spark, Frames({"category_translation": names}, raw_frames(spark)), str(tmp_path))
+    sizes = [path.stat().st_size for path in Path(exports.path("category_translation")).glob("part-*")]
+    assert len(sizes) == 2 and sum(sizes) < 500_000
+    assert_same_table(exports.read("category_translation"), names)
