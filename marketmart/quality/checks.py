@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.aggregates import sum_counts
+from marketmart.functions.ids import pack_id
 from marketmart.functions.numbers import differs, flag, percent
 from marketmart.functions.text import map_lookup
 from marketmart.gold.dimensions import LOCATED_KINDS
@@ -75,7 +76,7 @@ def quality_report(gold: Tables, expected_rows: int, rules: Rules = DEFAULT_RULE
 
 
 def _fact_checks(fact: DataFrame, expected_rows: int, rules: Rules) -> DataFrame:
-    orders = fact.groupBy("order_id").agg(
+    orders = fact.groupBy(pack_id("order_id")).agg(
         *(F.expr(f"count_if({condition}) AS {defect}") for defect, condition in ROW_DEFECTS.items()),
         order_value().alias("items_total"),
         F.expr("max(total_payment_value) AS paid_total"),

@@ -15,12 +15,15 @@ from marketmart.gold.dimensions import MEMBER_KINDS
 from marketmart.gold.fact import FACT, FACT_TYPES
 from marketmart.gold.star import StoredStar
 from marketmart.operators import dedupe
+from marketmart.plans.rebuild import Rebuild, rebuild
 from marketmart.plans.releases import compare_releases
 from marketmart.plans.sql_names import ORDER_LINES_SQL
 from marketmart.plans.updates import SilverWithFeeds
+from marketmart.plans.warehouse import Warehouse
+from marketmart.quality.checks import quality_report
 from marketmart.reports.sales import item_quantities
-from marketmart.sources.tables import Frames
-from tests.marketplace import item, raw_frames
+from marketmart.sources.tables import Frames, RawTables
+from tests.marketplace import item, marketplace, order, raw_frames, write_raw_tables
 from tests.support import AS_IF_LARGE, assert_same_table, executed_plan, frame, rows_of, settings
 
 ITEMS = 6000
@@ -127,3 +130,18 @@ def test_exports_are_compressed_into_several_files_and_read_back_whole(spark, tm
     sizes = [path.stat().st_size for path in Path(exports.path("category_translation")).glob("part-*")]
     assert len(sizes) == 2 and sum(sizes) < 500_000
     assert_same_table(exports.read("category_translation"), names)
+
+
+def test_a_resumed_load_shuffles_and_stores_ids_in_short_form(spark, tmp_path):
+    ids = [hex_id(n) for n in range(ITEMS)]
+    tables = marketplace(orders=list(map(order, ids)), order_items=list(map(item, ids)))
+    source, warehouse = write_raw_tables(tmp_path / "source", tables), Warehouse(spark, str(tmp_path / "warehouse"))
+    abandoned = Rebuild(RawTables(spark, source), warehouse)
+    abandoned.store_silver()
+    abandoned.store_dimensions()
+
+    gold = rebuild(spark, source, warehouse.root, source_format="parquet", resume=True).gold()
+    assert rows_of(gold.read(FACT), "order_id") == [(name,) for name in sorted(ids)]
+    assert sum(path.stat().st_size for path in Path(gold.path(FACT)).rglob("part-*")) < 25 * ITEMS
+    checks, size = shuffled_bytes(spark, lambda: quality_report(gold, ITEMS))
+    assert len(checks) == 20 and 0 < size < 30 * ITEMS
